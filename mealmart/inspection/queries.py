@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mealmart.functions import numbers, text
 from mealmart.operators import cleaning, masters, summaries
 from mealmart.plans import tables
-from mealmart.plans.queries import transform_snapshot
+from mealmart.plans.transform import transform_snapshot
 from mealmart.schemas import FOOD, MENU, ORDERS, RESTAURANT, USERS, Entity
 from mealmart.sources.snapshot import Snapshot
 

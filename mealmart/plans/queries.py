@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from mealmart.incremental.restaurants import current_listings
 from mealmart.operators import masters, summaries
-from mealmart.plans import intake, load, reports, tables, transform
+from mealmart.plans import intake, load, reports, tables
 from mealmart.plans.output import OutputFolder
+from mealmart.plans.transform import transform_snapshot
 from mealmart.runtime import scratch
 from mealmart.schemas import FOOD, MENU, ORDERS, RESTAURANT, RESTAURANT_UPDATES, USERS, Entity
 from mealmart.sinks import declared
@@ -184,17 +185,6 @@ def load_overwrite_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.load_in_turn(versions, declared.CITY_RESTAURANT_SUMMARY, target)
 
 
-def transform_snapshot(
-    spark: SparkSession, data_dir: str, derived: Sequence[tables.DerivedTable] = ()
-) -> OutputFolder:
-    """Stage one and the `derived` tables in a new scratch folder."""
-    data = Snapshot(spark, data_dir)
-    output = OutputFolder(spark, scratch.new_folder(spark, "output"))
-    transform.clean_export(data, output, data.run_date)
-    transform.build_tables(output, derived)
-    return output
-
-
 def _cleaned(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     return store_in_scratch(Snapshot(spark, data_dir).cleaned(entity), tables.cleaned_path(entity))
 

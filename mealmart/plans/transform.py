@@ -15,6 +15,7 @@ from mealmart.plans import tables
 from mealmart.plans.output import OutputFolder
 from mealmart.plans.tables import DerivedTable, cleaned_path
 from mealmart.quality import keys, preview
+from mealmart.runtime import scratch
 from mealmart.runtime.threads import map_concurrently
 from mealmart.schemas import ENTITIES, MENU, ORDERS, Entity
 from mealmart.sources.csv_export import CsvExport
@@ -52,6 +53,17 @@ def run_transform(
     return output
 
 
+def transform_snapshot(
+    spark: SparkSession, data_dir: str, derived: Sequence[DerivedTable] = ()
+) -> OutputFolder:
+    """Stage one and the `derived` tables, from a Parquet snapshot into a new scratch folder."""
+    snapshot = Snapshot(spark, data_dir)
+    output = OutputFolder(spark, scratch.new_folder(spark, "output"))
+    clean_export(snapshot, output, snapshot.run_date)
+    build_tables(output, derived)
+    return output
+
+
 def clean_export(
     export: CsvExport | Snapshot,
     output: OutputFolder,

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from mealmart.operators import cleaning, masters
 from mealmart.operators.dedup import without_redeliveries
 from mealmart.runtime import files
+from mealmart.runtime.threads import map_concurrently
 from mealmart.schemas import (
+    ENTITIES,
     FOOD,
     LINE_COLUMNS,
     MENU,
@@ -21,6 +23,7 @@ from mealmart.schemas import (
     Feed,
     as_ddl,
 )
+from mealmart.sources.csv_export import CsvExport
 
 # Named queries give undated orders this day instead of today, so that they can be repeated.
 CLOSING_DATE = datetime.date(2024, 12, 31)
@@ -36,6 +39,17 @@ class Snapshot:
         self.folder = folder
         self.run_date = run_date
 
+    @classmethod
+    def from_export(cls, export: CsvExport, folder: str) -> "Snapshot":
+        """Store the raw tables of a CSV export as Parquet, so that queries parse no text."""
+        snapshot = cls(export.spark, folder)
+
+        def convert(entity: Entity) -> None:
+            export.raw(entity).write.mode("overwrite").parquet(snapshot._path(entity.dataset))
+
+        map_concurrently(export.spark, convert, ENTITIES)
+        return snapshot
+
     def raw(self, source: Entity | Feed) -> DataFrame:
         return self._read(source.dataset, source.columns)
 
@@ -94,5 +108,7 @@ class Snapshot:
         return masters.complete_master_table(self.orders_users_master, self.restaurants)
 
     def _read(self, dataset: str, columns: Mapping[str, str]) -> DataFrame:
-        path = files.join(self.folder, f"{dataset}.parquet")
-        return self.spark.read.schema(as_ddl(columns)).parquet(path)
+        return self.spark.read.schema(as_ddl(columns)).parquet(self._path(dataset))
+
+    def _path(self, dataset: str) -> str:
+        return files.join(self.folder, f"{dataset}.parquet")
