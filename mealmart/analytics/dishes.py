@@ -30,8 +30,8 @@ def dish_city_prices(menu_master: DataFrame, min_offers: int = 2) -> DataFrame:
         )
         .where(F.col("n_restaurants") >= min_offers)
     )
-    local = ranking.median(offers, ["city", "f_id"], "price", "median_price", min_offers)
-    overall = ranking.median(offers, ["f_id"], "price", "overall_median", min_offers)
+    local = ranking.quantiles(offers, ["city", "f_id"], "price", {"median_price": 0.5}, min_offers)
+    overall = ranking.quantiles(offers, ["f_id"], "price", {"overall_median": 0.5}, min_offers)
     return (
         lookup(contested.join(local, ["city", "f_id"]), overall, "f_id")
         .withColumn("price_index", F.col("median_price") / F.col("overall_median"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mealmart.operators import ranking
 from mealmart.operators.joins import lookup
+from mealmart.runtime.scratch import materialize
 from mealmart.schemas import ORDERS
 
 
@@ -24,23 +25,24 @@ def repeated_orders(dated_orders: DataFrame) -> DataFrame:
     )
 
 
-def amount_outliers(numbered_orders: DataFrame, spread: float = 3, min_orders: int = 20) -> DataFrame:
+def amount_outliers(
+    numbered_orders: DataFrame, spread: float = 3, min_orders: int = 20
+) -> DataFrame:
     """Orders more than `spread` interquartile ranges above the upper quartile.
 
     Quartiles are exact and taken per restaurant and currency, where there are `min_orders`.
     """
     group = ["r_id", "currency"]
     paid = numbered_orders.where(F.col("r_id").isNotNull() & (F.col("sales_amount") > 0))
-    lower, upper = (ranking.quantile("sales_amount", fraction) for fraction in (0.25, 0.75))
-    fences = (
-        ranking.distribution(paid, group, "sales_amount")
-        .where(F.col("n_values") >= min_orders)
-        .groupBy(*group)
-        .agg((upper + spread * (upper - lower)).alias("upper_fence"), F.max("sales_amount").alias("top"))
-        .where(F.col("top") > F.col("upper_fence"))
+    fractions = {"lower": 0.25, "upper": 0.75, "top": 1.0}
+    fence = F.col("upper") + spread * (F.col("upper") - F.col("lower"))
+    crossed = (
+        ranking.quantiles(paid, group, "sales_amount", fractions, min_orders)
+        .where(F.col("top") > fence)
+        .select(*group, fence.alias("upper_fence"))
     )
     return (
-        lookup(paid, fences, group, "inner")
+        lookup(paid, materialize(crossed, "fences"), group, "inner")
         .where(F.col("sales_amount") > F.col("upper_fence"))
         .select("serial_no", *group, "sales_amount", "upper_fence")
     )

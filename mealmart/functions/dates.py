@@ -7,16 +7,22 @@ from pyspark.sql import functions as F
 
 from mealmart.functions.text import is_blank
 
-# yyyy-MM-dd and nothing else. The calendar has no year zero.
-_ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-
 
 def strict_date(text: Column) -> Column:
-    """A real day written exactly as yyyy-MM-dd; null for anything else.
+    """A real day written exactly as yyyy-MM-dd; null for anything else, the year zero included.
 
-    The outcome does not depend on the session's ANSI mode or time parser policy.
+    Spark's cast also accepts padding, signs, short parts and a trailing time. Ten bytes with both
+    dashes in place and a digit at the end leave no room for any of those, and are much cheaper to
+    check than a pattern. The outcome depends on neither ANSI mode nor the time parser policy.
     """
-    return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
+    is_plain = (
+        (F.octet_length(text) == 10)
+        & (text.substr(5, 1) == "-")
+        & (text.substr(8, 1) == "-")
+        & text.substr(10, 1).between("0", "9")
+        & ~text.startswith("0000")
+    )
+    return F.when(is_plain, text.try_cast("date"))
 
 
 def date_or_default(text: Column, default: datetime.date) -> Column:

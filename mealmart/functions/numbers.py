@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from mealmart.functions.text import lower_trimmed
 
+_LARGEST_INT = 2**31 - 1
+
 
 def digits(text: Column | str) -> Column:
     """Only the ASCII digits of a text."""
@@ -16,7 +18,9 @@ def integer_from_digits(text: Column | str) -> Column:
 
     'Rs. 1,200' gives 1200. Separate numbers run together, so '300 for 2' gives 3002.
     """
-    return digits(text).try_cast("int")
+    # A failing try_cast raises and catches an exception, so the common failures are kept from it.
+    number = F.nullif(digits(text), F.lit("")).try_cast("bigint")
+    return F.when(number <= _LARGEST_INT, number).cast("int")
 
 
 def decimal_from_digits(text: Column | str) -> Column:

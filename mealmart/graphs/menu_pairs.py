@@ -57,11 +57,9 @@ def _near_pairs(dishes: DataFrame, min_similarity: Fraction) -> DataFrame:
     rare_first = Sequences.of(lookup(dishes, frequency, "f_id"), "r_id", ["n_menus", "f_id"])
     # A menu shares at least this part of its dishes with a similar one that is smaller or larger.
     with_smaller, with_larger = min_similarity, 2 * min_similarity / (1 + min_similarity)
-    prefixes = (
-        rare_first.with_running_total("position", F.lit(1))
-        .where(_in_prefix(with_smaller) & (F.col("n_menus") > 1))
-        .rows
-    )
+    placed = rare_first.with_running_total("position", F.lit(1)).rows
+    shareable = placed.where(_in_prefix(with_smaller) & (F.col("n_menus") > 1))
+    prefixes = materialize(shareable, "prefixes")
     smaller = prefixes.where(_in_prefix(with_larger)).select("f_id", "r_id", "size")
     larger = prefixes.select("f_id", "r_id", "size").toDF("f_id", "other_r_id", "other_size")
     size, other_size, shared = F.col("size"), F.col("other_size"), F.col("shared_dishes")

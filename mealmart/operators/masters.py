@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mealmart.functions.measures import or_default
 from mealmart.operators.joins import lookup
+from mealmart.schemas import ORDERS
 
 
 class Detail(NamedTuple):
@@ -37,21 +38,35 @@ RESTAURANT_DETAILS = {
     "lic_no": Detail("lic_no"),
     "link": Detail("link"),
 }
+COMPLETE_MASTER_COLUMNS = (
+    *(name for name in ORDERS.fields if name != "r_id"),
+    *CUSTOMER_DETAILS,
+    "r_id",
+    *RESTAURANT_DETAILS,
+)
 
 
-def with_customer(
-    rows: DataFrame, users: DataFrame, details: Mapping[str, Detail] = CUSTOMER_DETAILS
+def with_details(
+    rows: DataFrame, table: DataFrame, key: str, details: Mapping[str, Detail]
 ) -> DataFrame:
-    """Add customer details by user_id. Guests and unknown customers get placeholders."""
-    joined = lookup(rows, _detail_table(users, "user_id", details), "user_id")
-    return _with_placeholders(joined, details)
+    """Every row of `rows` with the `details` of the row of `table` that has the same `key`."""
+    placeholders = {
+        name: or_default(name, detail.placeholder)
+        for name, detail in details.items()
+        if detail.placeholder is not None
+    }
+    return lookup(rows, _detail_table(table, key, details), key).withColumns(placeholders)
+
+
+def with_customer(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """Add the customer details by user_id. Guests and unknown customers get placeholders."""
+    return with_details(rows, users, "user_id", CUSTOMER_DETAILS)
 
 
 def with_restaurant(rows: DataFrame, restaurants: DataFrame, *only: str) -> DataFrame:
     """Add all restaurant details, or `only` those named, by r_id, with placeholders."""
     details = {name: RESTAURANT_DETAILS[name] for name in only or RESTAURANT_DETAILS}
-    joined = lookup(rows, _detail_table(by_r_id(restaurants), "r_id", details), "r_id")
-    return _with_placeholders(joined, details)
+    return with_details(rows, by_r_id(restaurants), "r_id", details)
 
 
 def by_r_id(restaurants: DataFrame) -> DataFrame:
@@ -82,24 +97,14 @@ def orders_users_master(orders: DataFrame, users: DataFrame) -> DataFrame:
 
 def complete_master_table(orders_users: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Every row of `orders_users_master` with its restaurant."""
-    others = [column for column in orders_users.columns if column != "r_id"]
-    return with_restaurant(orders_users.select(*others, "r_id"), restaurants)
+    further = [name for name in orders_users.columns if name not in COMPLETE_MASTER_COLUMNS]
+    return with_restaurant(orders_users, restaurants).select(*further, *COMPLETE_MASTER_COLUMNS)
 
 
 def widen_orders(orders: DataFrame, users: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """From cleaned orders to complete master rows. Further columns of `orders` are kept."""
+    """From cleaned orders to complete master rows. Further columns of `orders` come first."""
     return complete_master_table(orders_users_master(orders, users), restaurants)
 
 
 def _detail_table(table: DataFrame, key: str, details: Mapping[str, Detail]) -> DataFrame:
     return table.select(key, *(F.col(d.source).alias(name) for name, d in details.items()))
-
-
-def _with_placeholders(rows: DataFrame, details: Mapping[str, Detail]) -> DataFrame:
-    return rows.withColumns(
-        {
-            name: or_default(name, detail.placeholder)
-            for name, detail in details.items()
-            if detail.placeholder is not None
-        }
-    )

@@ -1,8 +1,8 @@
 """Neighbours and running totals within keys of any size.
 
-A window partitioned by key runs each key in one task. Here the rows are range-partitioned by key
-and order, which cuts a hot key into many slices. Windows run inside the slices, and one summary
-row per slice carries the state across their borders.
+A window partitioned by key runs each key in one task, which suits all but the hot keys. Those are
+range-partitioned by key and order, which cuts each into many slices. Windows run inside the
+slices, and one summary row per slice carries the state across their borders.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mealmart.functions.measures import or_default
 from mealmart.operators.joins import lookup
+from mealmart.operators.partitioning import split_hot_keys
 from mealmart.runtime.scratch import materialize
 
 
@@ -23,60 +24,83 @@ class Sequences:
     No two rows of a key may be equal in all order columns.
     """
 
-    sliced: DataFrame
+    ordinary: DataFrame
+    sliced: DataFrame | None
     key: str
     order: Sequence[str]
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "Sequences":
-        """The borders come from a sample, so the slices are stored to keep them fixed."""
-        sliced = rows.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id())
-        return cls(materialize(sliced, "slices"), key, order)
+        """Spark draws the borders anew for every action, so the slices are stored to fix them."""
+        ordinary, hot = split_hot_keys(materialize(rows, "sequences"), [key])
+        if hot is None:
+            return cls(ordinary, None, key, order)
+        sliced = hot.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id())
+        return cls(ordinary, materialize(sliced, "slices"), key, order)
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop("_slice")
+        if self.sliced is None:
+            return self.ordinary
+        return self.ordinary.unionByName(self.sliced.drop("_slice"))
 
     def where(self, condition: Column) -> "Sequences":
         """The shorter sequences of the rows that meet `condition`."""
-        return replace(self, sliced=materialize(self.sliced.where(condition), "slices"))
+        shorter = replace(self, ordinary=self.ordinary.where(condition))
+        if self.sliced is None:
+            return shorter
+        return replace(shorter, sliced=materialize(self.sliced.where(condition), "slices"))
 
     def with_previous(self, name: str, value: Column) -> "Sequences":
         """Add the preceding row's `value`, which must never be null. A first row gets null."""
-        return self._with_neighbour(name, value, F.lag, F.max_by)
+        last = F.max_by(value, F.struct(*self.order))
+        carry = F.lag("_summary").over(self._across_slices())
+        return self._with_column(name, F.lag(value), last, carry, F.coalesce)
 
     def with_next(self, name: str, value: Column) -> "Sequences":
         """Add the following row's `value`, which must never be null. A last row gets null."""
-        return self._with_neighbour(name, value, F.lead, F.min_by)
+        first = F.min_by(value, F.struct(*self.order))
+        carry = F.lead("_summary").over(self._across_slices())
+        return self._with_column(name, F.lead(value), first, carry, F.coalesce)
 
     def with_running_total(self, name: str, value: Column) -> "Sequences":
-        """Add the sum of `value` up to and including each row."""
+        """Add the sum of `value`, which must never be null, up to and including each row."""
         earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        carried = self._with_carry(F.sum(value), F.sum("_summary").over(earlier))
-        total = F.sum(value).over(self._inside_slice()) + or_default("_carry", 0)
-        return replace(self, sliced=carried.withColumn(name, total).drop("_carry"))
+        carry = F.sum("_summary").over(earlier)
+        return self._with_column(
+            name, F.sum(value), F.sum(value), carry, lambda own, other: own + or_default(other, 0)
+        )
 
-    def _with_neighbour(
-        self, name: str, value: Column, shift: Callable, at_border: Callable
+    def _with_column(
+        self,
+        name: str,
+        function: Column,
+        summary: Column,
+        carry: Column,
+        combine: Callable[[Column, Column], Column],
     ) -> "Sequences":
-        carried = self._with_carry(
-            at_border(value, F.struct(*self.order)), shift("_summary").over(self._across_slices())
-        )
-        neighbour = F.coalesce(shift(value).over(self._inside_slice()), F.col("_carry"))
-        return replace(self, sliced=carried.withColumn(name, neighbour).drop("_carry"))
-
-    def _with_carry(self, summary: Column, carry: Column) -> DataFrame:
-        """Add what other slices contribute. Only keys that span a border have any."""
-        carries = (
-            self.sliced.groupBy(self.key, "_slice")
-            .agg(summary.alias("_summary"))
-            .select(self.key, "_slice", carry.alias("_carry"))
-            .where(F.col("_carry").isNotNull())
+        """Add the window `function` over whole sequences.
+
+        Args:
+            summary: The aggregate of a slice that other slices need, as `_summary`.
+            carry: What a slice receives from the summaries of the others.
+            combine: The result for a sliced row, from that within its slice and the carry.
+        """
+        whole_key = Window.partitionBy(self.key).orderBy(*self.order)
+        extended = replace(self, ordinary=self.ordinary.withColumn(name, function.over(whole_key)))
+        if self.sliced is None:
+            return extended
+
+        one_slice = [self.key, "_slice"]
+        summaries = self.sliced.groupBy(*one_slice).agg(summary.alias("_summary"))
+        carries = summaries.select(*one_slice, carry.alias("_carry"))
+        within_slice = function.over(Window.partitionBy(*one_slice).orderBy(*self.order))
+        sliced = (
+            lookup(self.sliced, carries, one_slice)
+            .withColumn(name, combine(within_slice, F.col("_carry")))
+            .drop("_carry")
         )
-        return lookup(self.sliced, carries, [self.key, "_slice"])
-
-    def _inside_slice(self) -> WindowSpec:
-        return Window.partitionBy(self.key, "_slice").orderBy(*self.order)
+        return replace(extended, sliced=sliced)
 
     def _across_slices(self) -> WindowSpec:
         return Window.partitionBy(self.key).orderBy("_slice")

@@ -93,7 +93,7 @@ def customer_totals(orders: DataFrame) -> DataFrame:
 def describe_customers(totals: DataFrame, users: DataFrame) -> DataFrame:
     """`customer_totals` as summary rows, followed by the `n_orders` that their mean rests on."""
     return (
-        masters.with_customer(totals, users, _SUMMARY_DETAILS)
+        masters.with_details(totals, users, "user_id", _SUMMARY_DETAILS)
         .withColumn("avg_order_value", F.col("total_spent") / F.col("n_orders"))
         .select(*USER_BEHAVIOR_COLUMNS, "n_orders")
     )

@@ -11,6 +11,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from mealmart.operators import cleaning
+from mealmart.operators.partitioning import spread
 from mealmart.plans import tables
 from mealmart.plans.output import OutputFolder
 from mealmart.plans.tables import DerivedTable, cleaned_path
@@ -72,11 +73,15 @@ def clean_export(
 ) -> None:
     """Stage one: store the five cleaned tables."""
 
-    def clean(entity: Entity) -> None:
-        cleaned = cleaning.clean(export.raw(entity), entity, run_date)
-        output.ensure(cleaned_path(entity), lambda: cleaned.drop(*withhold))
+    def cleaned(entity: Entity) -> DataFrame:
+        # The tables with a key are shuffled anyway, to find its repeats.
+        raw = export.raw(entity) if entity.key else spread(export.raw(entity), "serial_no")
+        return cleaning.clean(raw, entity, run_date).drop(*withhold)
 
-    map_concurrently(output.spark, clean, ENTITIES)
+    def store(entity: Entity) -> None:
+        output.ensure(cleaned_path(entity), lambda: cleaned(entity))
+
+    map_concurrently(output.spark, store, ENTITIES)
 
 
 def build_tables(output: OutputFolder, wanted: Sequence[DerivedTable]) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mealmart.operators import cleaning, masters
 from mealmart.operators.dedup import without_redeliveries
+from mealmart.operators.partitioning import spread
 from mealmart.runtime import files
 from mealmart.runtime.threads import map_concurrently
 from mealmart.schemas import (
@@ -85,6 +86,11 @@ class Snapshot:
         """Cleaned orders that still carry their serial_no."""
         return cleaning.tidy(self.raw(ORDERS), ORDERS, self.run_date)
 
+    @cached_property
+    def spread_orders(self) -> DataFrame:
+        """`numbered_orders` on all cores, for jobs that widen and write every one of them."""
+        return cleaning.tidy(spread(self.raw(ORDERS), "serial_no"), ORDERS, self.run_date)
+
     @cached_property
     def dated_orders(self) -> DataFrame:
         """The numbered orders that state a real day."""
@@ -101,7 +107,7 @@ class Snapshot:
 
     @cached_property
     def orders_users_master(self) -> DataFrame:
-        return masters.orders_users_master(self.orders, self.users)
+        return masters.orders_users_master(self.spread_orders.drop("serial_no"), self.users)
 
     @cached_property
     def complete_master(self) -> DataFrame:
