@@ -33,11 +33,14 @@ class CustomerSummaryStore:
         self.spark = spark
         self.folder = folder
 
+    def exists(self) -> bool:
+        return self._next_batch() > 0
+
     def initialize(
         self, numbered_orders: DataFrame, users: DataFrame, buckets: int | None = None
     ) -> None:
         """Start from the cleaned orders of a full export, which must still carry serial_no."""
-        if self._next_batch() > 0:
+        if self.exists():
             raise FileExistsError(f"{self.folder} already holds a customer summary")
         totals = summaries.customer_totals(numbered_orders)
         summary = with_batch(summaries.describe_customers(totals, users), 0)

@@ -12,6 +12,7 @@ from mealmart.operators.sequences import Sequences
 from mealmart.runtime import files, scratch
 from mealmart.schemas import MENU
 from mealmart.sinks.keyed import KeyedTable
+from mealmart.sinks.partitioned import PartitionedTable
 
 
 def latest_entries(updates: DataFrame) -> DataFrame:
@@ -33,6 +34,10 @@ class MenuStore:
         KeyedTable.create(summary, files.join(folder, "summary"), ["r_id"], buckets)
         return cls.open(menu.sparkSession, folder)
 
+    @staticmethod
+    def exists(spark: SparkSession, folder: str) -> bool:
+        return PartitionedTable.exists(spark, files.join(folder, "summary"))
+
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "MenuStore":
         return cls(*(KeyedTable(spark, files.join(folder, name)) for name in ("menu", "summary")))

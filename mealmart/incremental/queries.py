@@ -6,47 +6,42 @@ later deliveries to it.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mealmart.incremental import menus, order_masters, restaurants
-from mealmart.incremental.customers import CustomerSummaryStore
-from mealmart.operators import masters
+from mealmart.incremental import menus, restaurants
+from mealmart.incremental.jobs import UPDATE_JOBS
 from mealmart.runtime.scratch import new_folder
-from mealmart.schemas import MENU_UPDATES, ORDER_FEED, RESTAURANT_UPDATES
-from mealmart.sinks.parquet import store, store_in_scratch
+from mealmart.schemas import MENU_UPDATES, RESTAURANT_UPDATES
+from mealmart.sinks.parquet import store_in_scratch
 from mealmart.sources.snapshot import Snapshot
 
 
 def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that an overlapping delivery adds to the keyless order master."""
-    data = Snapshot(spark, data_dir)
-    target_path = new_folder(spark, "master")
-    store(data.orders_users_master, target_path)
-    delivery = masters.orders_users_master(data.feed_orders, data.users)
-    return order_masters.append_missing(delivery, target_path)
+    return _update(spark, data_dir, "append-orders")
 
 
 def late_orders_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month of a master stored by month, the new and late orders that the feed adds."""
-    data = Snapshot(spark, data_dir)
-    master = masters.widen_orders(data.numbered_orders, data.users, data.restaurants)
-    table = order_masters.store_by_month(master, new_folder(spark, "master"))
-    return order_masters.backfill_orders(
-        table, data.raw(ORDER_FEED), data.users, data.restaurants, data.run_date
-    )
+    return _update(spark, data_dir, "backfill-months")
 
 
 def unknown_restaurant_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master rows whose unknown restaurant is filled in from a listing that came later."""
-    data = Snapshot(spark, data_dir)
-    path = new_folder(spark, "master")
-    table = order_masters.store_for_repair(data.orders, data.users, data.restaurants, path)
-    return order_masters.repair_unknown_restaurants(table, data.raw(RESTAURANT_UPDATES))
+    return _update(spark, data_dir, "repair-restaurants")
 
 
 def restaurant_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurant lookup table after later listings were merged in, with each row's outcome."""
-    data = Snapshot(spark, data_dir)
-    table = restaurants.store_listings(data.restaurants, new_folder(spark, "listings"))
-    return restaurants.upsert_listings(table, data.raw(RESTAURANT_UPDATES))
+    return _update(spark, data_dir, "merge-listings")
+
+
+def menu_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-restaurant menu summary after the menu updates were applied."""
+    return _update(spark, data_dir, "merge-menus")
+
+
+def user_behavior_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-customer summary after the feed's new orders were folded in."""
+    return _update(spark, data_dir, "refresh-customers")
 
 
 def restaurant_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,24 +51,12 @@ def restaurant_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_in_scratch(history, "restaurant_history")
 
 
-def menu_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-restaurant menu summary after the menu updates were applied."""
-    data = Snapshot(spark, data_dir)
-    stored = menus.MenuStore.create(data.menu, new_folder(spark, "menus"))
-    stored.apply(data.raw(MENU_UPDATES))
-    return stored.summary.read()
-
-
 def menu_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price change that the menu updates make."""
     data = Snapshot(spark, data_dir)
     return menus.price_changes(data.menu, data.raw(MENU_UPDATES))
 
 
-def user_behavior_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-customer summary after the feed's new orders were folded in."""
-    data = Snapshot(spark, data_dir)
-    stored = CustomerSummaryStore(spark, new_folder(spark, "customers"))
-    stored.initialize(data.numbered_orders, data.users)
-    stored.apply(data.raw(ORDER_FEED), data.users, data.run_date)
-    return stored.read()
+def _update(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    data, job = Snapshot(spark, data_dir), UPDATE_JOBS[name]
+    return job.run(data, data.raw(job.feed), new_folder(spark, name))

@@ -3,6 +3,7 @@
 import json
 import posixpath
 from typing import Any, NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,11 @@ class Footprint(NamedTuple):
     modified_at: int
 
 
+def safe_name(text: str) -> str:
+    """Any text as a single name that cannot lead out of its folder."""
+    return quote(text, safe="").replace(".", "%2E")
+
+
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path objects for `path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -28,6 +34,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root, so that it means the same everywhere."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def require(spark: SparkSession, path: str, description: str) -> None:
     """Refuse a path that was not given or is not there."""
     if not path:

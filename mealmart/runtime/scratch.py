@@ -32,8 +32,7 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """Make an empty folder that no other job uses."""
     folder = files.join(shared_root(spark), f"mealmart-{label}-{uuid.uuid4().hex}")
-    file_system, location = files.locate(spark, folder)
-    file_system.mkdirs(location)
+    files.make_folder(spark, folder)
     made = _folders_in_scope.get()
     if made is not None:
         made.append(folder)

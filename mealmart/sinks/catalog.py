@@ -1,9 +1,9 @@
 """A warehouse of Parquet tables in Spark's own catalog. It needs no database server."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from mealmart.runtime import scratch, threads
+from mealmart.runtime import files, scratch, threads
+from mealmart.schemas import as_ddl
 from mealmart.sinks.declared import DeclaredTable
 from mealmart.sinks.target import Target
 
@@ -12,7 +12,8 @@ class CatalogTarget(Target):
     """The declared tables in one catalog database, which is created if it is absent.
 
     Appended tables have one partition per load. Sending a load again overwrites its partition,
-    which is what makes an interrupted load safe to repeat.
+    which is what makes an interrupted load safe to repeat. Finished loads are recorded beside the
+    table's files, so a session whose catalog starts empty picks up where the last one stopped.
 
     Args:
         location: Where a new database keeps its files; by default in the session's warehouse.
@@ -31,8 +32,10 @@ class CatalogTarget(Target):
         self.spark = spark
         self.database = database
         self.holds_lists = holds_lists
-        place = f"LOCATION {_literal(location)}" if location else ""
+        place = f"LOCATION {_literal(files.qualified(spark, location))}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} {place}")
+        described = spark.sql(f"DESCRIBE DATABASE {_identifier(database)}")
+        self.location: str = dict(described.collect())["Location"]
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, holds_lists: bool = True) -> "CatalogTarget":
@@ -44,15 +47,21 @@ class CatalogTarget(Target):
         return f"{_identifier(self.database)}.{table.name}"
 
     def create(self, table: DeclaredTable) -> None:
+        name, folder = self.name_of(table), files.join(self.location, table.name)
+        if self.spark.catalog.tableExists(name):
+            return
+        has_earlier_loads = files.exists(self.spark, folder)
+        files.make_folder(self.spark, folder)
         types = dict(self.declaration(table).columns)
-        types.update({name: f"varchar({limit})" for name, limit in table.max_lengths.items()})
-        columns = ", ".join(f"{name} {kind}" for name, kind in types.items())
-        clauses = [f"CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({columns}) USING parquet"]
+        types.update({column: f"varchar({limit})" for column, limit in table.max_lengths.items()})
+        clauses = [f"CREATE TABLE {name} ({as_ddl(types)}) USING parquet"]
         if table.load_mode == "append":
             clauses.append("PARTITIONED BY (load_id string)")
         if table.primary_key:
             clauses.append(f"TBLPROPERTIES ('primary_key' = '{table.primary_key}')")
-        self.spark.sql(" ".join(clauses))
+        self.spark.sql(" ".join([*clauses, f"LOCATION {_literal(folder)}"]))
+        if has_earlier_loads and table.load_mode == "append":
+            self.spark.catalog.recoverPartitions(name)
 
     def read(self, table: DeclaredTable) -> DataFrame:
         return self.spark.table(self.name_of(table)).select(*table.columns)
@@ -61,21 +70,18 @@ class CatalogTarget(Target):
         rows.write.insertInto(self.name_of(table), overwrite=True)
 
     def send(self, table: DeclaredTable, rows: DataFrame, load_id: str) -> None:
-        partition = f"PARTITION (load_id = {_literal(load_id)})"
+        partition = f"PARTITION (load_id = {_literal(files.safe_name(load_id))})"
         statement = f"INSERT OVERWRITE {self.name_of(table)} {partition} SELECT * FROM {{rows}}"
         self.spark.sql(statement, rows=rows)
 
     def finish(self, table: DeclaredTable, load_id: str) -> None:
-        mark = f"{_literal(_finished_property(load_id))} = 'true'"
-        self.spark.sql(f"ALTER TABLE {self.name_of(table)} SET TBLPROPERTIES ({mark})")
+        files.write_note(self.spark, self._receipt_path(table, load_id), {"load_id": load_id})
 
     def is_finished(self, table: DeclaredTable, load_id: str) -> bool:
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.name_of(table)}")
-        return not properties.where(F.col("key") == _finished_property(load_id)).isEmpty()
+        return files.read_note(self.spark, self._receipt_path(table, load_id)) is not None
 
-
-def _finished_property(load_id: str) -> str:
-    return f"load.{load_id}.finished"
+    def _receipt_path(self, table: DeclaredTable, load_id: str) -> str:
+        return files.join(self.location, table.name, "_finished", files.safe_name(load_id))
 
 
 def _identifier(name: str) -> str:

@@ -39,7 +39,7 @@ class KeyedTable:
         spark = rows.sparkSession
         buckets = buckets or spark.sparkContext.defaultParallelism
         bucketed = rows.withColumn(BUCKET, _bucket_of(key, buckets))
-        PartitionedTable.create(bucketed, path, BUCKET, key=list(key), buckets=buckets)
+        PartitionedTable.create(bucketed, path, BUCKET, {"key": list(key), "buckets": buckets})
         return cls(spark, path)
 
     def read(self) -> DataFrame:
@@ -66,7 +66,7 @@ class KeyedTable:
             new_rows = changes.where("_stays").drop("_stays")
             self._table.overwrite_partitions(untouched.unionByName(new_rows))
             for bucket in emptied:
-                self._table.empty_partition(bucket)
+                self._table.write_partition(bucket, new_rows.limit(0))
 
     def accumulate(
         self, additions: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]
@@ -78,11 +78,10 @@ class KeyedTable:
         `LAST_BATCH` column, and keys that already carry this batch's number are passed over.
         """
         with scratch.scope(self.spark):
-            additions = scratch.materialize(additions, "additions")
-            stored = scratch.materialize(self.rows_for(additions), "stored")
-            together = additions.unionByName(stored.select(*additions.columns))
-            pending = self._match(together, stored.where(F.col(LAST_BATCH) >= batch), "left_anti")
-            self.merge(with_batch(combine(pending), batch))
+            done = self.read().where(F.col(LAST_BATCH) >= batch)
+            pending = scratch.materialize(self._match(additions, done, "left_anti"), "additions")
+            stored = self.rows_for(pending).select(*pending.columns)
+            self.merge(with_batch(combine(pending.unionByName(stored)), batch))
 
     def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         return lookup(rows, keys.select(*self.key), self.key, how, match_nulls=True)

@@ -33,14 +33,26 @@ class PartitionedTable:
 
     @classmethod
     def create(
-        cls, rows: DataFrame, path: str, partition_column: str, **properties: object
+        cls,
+        rows: DataFrame,
+        path: str,
+        partition_column: str,
+        properties: dict | None = None,
+        rebalance: bool = True,
     ) -> "PartitionedTable":
-        """Store `rows` as the whole content of the table."""
-        _writer(rows, partition_column, "static").mode("overwrite").parquet(path)
+        """Store `rows` as the whole content of the table.
+
+        Args:
+            properties: JSON values to keep with the table.
+            rebalance: Shuffle the rows into few, well-sized files. Without it every task writes to
+                every partition, which is cheaper if there are only two or three of them.
+        """
+        arranged = _rebalanced(rows, partition_column) if rebalance else rows
+        _overwriter(arranged, partition_column, "static").parquet(path)
         layout = {
             "schema": rows.schema.toNullable().jsonValue(),
             "partition_column": partition_column,
-            "properties": properties,
+            "properties": properties or {},
         }
         files.write_note(rows.sparkSession, files.join(path, _LAYOUT_NOTE), layout)
         return cls(rows.sparkSession, path)
@@ -54,7 +66,8 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the partitions that `rows` fall in. No stored file is touched."""
-        _writer(rows.to(self.schema), self.partition_column).mode("append").parquet(self.path)
+        arranged = _rebalanced(rows.to(self.schema), self.partition_column)
+        arranged.write.parquet(self.path, mode="append", partitionBy=self.partition_column)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the partitions they fall in.
@@ -62,17 +75,20 @@ class PartitionedTable:
         Spark swaps the folders only after every task has finished, so `rows` may be computed
         from the table itself, and a task that is lost and repeated still finds its input.
         """
-        writer = _writer(rows.to(self.schema), self.partition_column, "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        arranged = _rebalanced(rows.to(self.schema), self.partition_column)
+        _overwriter(arranged, self.partition_column, "dynamic").parquet(self.path)
 
-    def empty_partition(self, value: int) -> None:
-        """Leave a partition without rows, which `overwrite_partitions` cannot express."""
+    def write_partition(self, value: int, rows: DataFrame) -> None:
+        """Make `rows`, which may be none, the content of one partition that they do not read."""
+        fields = [field for field in self.schema if field.name != self.partition_column]
         folder = files.join(self.path, f"{self.partition_column}={value}")
-        nothing = self.spark.createDataFrame([], self.schema).drop(self.partition_column).limit(0)
-        nothing.write.mode("overwrite").parquet(folder)
+        rows.to(StructType(fields)).write.parquet(folder, mode="overwrite")
+
+
+def _rebalanced(rows: DataFrame, column: str) -> DataFrame:
+    """Adaptive execution combines the small partitions and splits the large ones."""
+    return rows.hint("rebalance", column)
 
 
-def _writer(rows: DataFrame, column: str, overwrite_mode: str = "static") -> DataFrameWriter:
-    """Rebalancing gives each partition few, well-sized files and splits the large partitions."""
-    writer = rows.hint("rebalance", column).write.partitionBy(column)
-    return writer.option("partitionOverwriteMode", overwrite_mode)
+def _overwriter(rows: DataFrame, column: str, scope: str) -> DataFrameWriter:
+    return rows.write.mode("overwrite").partitionBy(column).option("partitionOverwriteMode", scope)

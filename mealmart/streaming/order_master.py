@@ -32,15 +32,13 @@ class OrderMasterJob(FeedJob):
         return cleaning.tidy(orders, ORDERS, self.run_date)
 
     def create_table(self, no_rows: DataFrame) -> None:
-        PartitionedTable.create(self._master_rows(no_rows, 0), self.table_path, "batch")
+        master = masters.widen_orders(no_rows, self.users, self.restaurants)
+        numbered = master.withColumn("batch", F.lit(0).cast("bigint"))
+        PartitionedTable.create(numbered, self.table_path, "batch")
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        table = PartitionedTable(self.spark, self.table_path)
-        table.overwrite_partitions(self._master_rows(rows, batch))
+        master = masters.widen_orders(rows, self.users, self.restaurants)
+        PartitionedTable(self.spark, self.table_path).write_partition(batch, master)
 
     def read(self) -> DataFrame:
         return PartitionedTable(self.spark, self.table_path).read().drop("batch")
-
-    def _master_rows(self, orders: DataFrame, batch: int) -> DataFrame:
-        master = masters.widen_orders(orders, self.users, self.restaurants)
-        return master.withColumn("batch", F.lit(batch).cast("bigint"))
