@@ -15,7 +15,7 @@ def linked_listings(restaurants: DataFrame) -> DataFrame:
     """Every restaurant with the lowest id and the size of its group.
 
     A group is connected by equal licences, links or addresses, directly or through any number of
-    other listings. A licence without a digit, such as 'pending', is a placeholder and links nothing.
+    other listings. A licence without a digit, like 'pending', is a placeholder and links nothing.
     """
     trimmed = restaurants.select("id", *(F.trim(name).alias(name) for name in LINKING_COLUMNS))
     listings = materialize(trimmed, "listings")

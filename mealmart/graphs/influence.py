@@ -9,7 +9,6 @@ The walk is reversible, so the eigenvalues of a step lie between 0 and 1. Chebys
 """
 
 from collections.abc import Iterator
-from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,23 +18,24 @@ from mealmart.graphs.network import orders_per
 from mealmart.operators.joins import lookup
 from mealmart.runtime.scratch import materialize
 
+_STEPS_PER_CHECK = 3
+
 
 def restaurant_influence(
-    visits: DataFrame, damping: float = 0.85, tolerance: float = 0.008, max_steps: int = 100
+    visits: DataFrame, damping: float = 0.85, tolerance: float = 0.008, max_steps: int = 99
 ) -> DataFrame:
     """Each restaurant's orders and its influence, which averages 1 over all restaurants.
 
     `visits` comes from `network.visits`. With probability 1 - `damping` the walker jumps to any
     restaurant. Steps continue until no restaurant's relative error can exceed `tolerance`.
     """
-    hops = materialize(_with_hop_chances(visits), "hops")
-    state = orders_per(visits, "r_id").withColumns({"estimate": F.lit(1.0), "earlier": F.lit(1.0)})
+    state = _first_guess(visits, damping)
     stretch = 2 / (2 - damping)
-    for momentum in islice(_chebyshev_momenta(damping), max_steps):
-        state = materialize(_walk(state, hops, damping), "influence")
-        if _error_bound(state, damping) <= tolerance:
+    stretched = stretch * F.col("walked") + (1 - stretch) * F.col("estimate")
+    for step, momentum in zip(range(1, max_steps + 1), _chebyshev_momenta(damping), strict=False):
+        state = materialize(_walk(state, visits, damping), "influence")
+        if step % _STEPS_PER_CHECK == 0 and _error_bound(state, damping) <= tolerance:
             return state.select("r_id", "n_orders", F.col("walked").alias("influence"))
-        stretched = stretch * F.col("walked") + (1 - stretch) * F.col("estimate")
         state = state.select(
             "r_id",
             "n_orders",
@@ -45,32 +45,34 @@ def restaurant_influence(
     raise RuntimeError(f"influence did not settle within {max_steps} steps")
 
 
-def _with_hop_chances(visits: DataFrame) -> DataFrame:
-    """The chance that the walker takes a visit's edge, from either of its ends."""
-    totals = lookup(visits, orders_per(visits, "r_id", "at_restaurant"), "r_id")
-    totals = lookup(totals, orders_per(visits, "user_id", "by_customer"), "user_id")
-    return totals.select(
-        "user_id",
-        "r_id",
-        (F.col("n_orders") / F.col("at_restaurant")).alias("to_customer"),
-        (F.col("n_orders") / F.col("by_customer")).alias("to_restaurant"),
-    )
+def _first_guess(visits: DataFrame, damping: float) -> DataFrame:
+    """A walker that never jumped would spend its time in proportion to the orders."""
+    restaurants = materialize(orders_per(visits, "r_id"), "influence")
+    [mean_orders] = restaurants.agg(or_default(F.avg("n_orders"), 1.0)).first()
+    guess = 1 - damping + damping * F.col("n_orders") / mean_orders
+    return restaurants.withColumns({"estimate": guess, "earlier": guess})
 
 
-def _walk(state: DataFrame, hops: DataFrame, damping: float) -> DataFrame:
-    """Add `walked`: what each restaurant holds after the walker takes one step from `estimate`."""
-    at_customers = (
-        lookup(hops, state.select("r_id", "estimate"), "r_id")
+def _walk(state: DataFrame, visits: DataFrame, damping: float) -> DataFrame:
+    """Add `walked`: what each restaurant holds after the walker takes one step from `estimate`.
+
+    Either end of a visit hands what it holds to its orders in equal parts, `per_order`.
+    """
+    received = F.col("per_order") * F.col("n_orders")
+    restaurants = state.select("r_id", (F.col("estimate") / F.col("n_orders")).alias("per_order"))
+    customers = (
+        lookup(visits, restaurants, "r_id")
         .groupBy("user_id")
-        .agg(F.sum(F.col("estimate") * F.col("to_customer")).alias("held"))
+        .agg((F.sum(received) / F.sum("n_orders")).alias("per_order"))
     )
-    returned = F.sum(F.col("held") * F.col("to_restaurant"))
-    at_restaurants = (
-        lookup(hops, at_customers, "user_id")
+    unchanged = [F.max(name).alias(name) for name in state.columns if name != "r_id"]
+    return (
+        lookup(visits, customers, "user_id")
+        .select("r_id", received.alias("received"))
+        .unionByName(state, allowMissingColumns=True)
         .groupBy("r_id")
-        .agg((1 - damping + damping * returned).alias("walked"))
+        .agg(*unchanged, (1 - damping + damping * F.sum("received")).alias("walked"))
     )
-    return at_restaurants.join(state, "r_id")
 
 
 def _chebyshev_momenta(damping: float) -> Iterator[float]:
@@ -91,11 +93,10 @@ def _error_bound(state: DataFrame, damping: float) -> float:
     first kind and the rest to the second, and the best of several levels is taken.
     """
     jump = 1 - damping
-    movement = F.abs(F.col("walked") - F.col("estimate"))
+    movement = F.abs(F.col("walked") - F.col("estimate")) / jump
     orders_per_influence = F.max(F.col("n_orders") / F.greatest("estimate", F.lit(jump)))
-    bounds = [
-        level + F.max(F.greatest(movement / jump - level, F.lit(0.0)) / F.col("n_orders"))
-        * orders_per_influence
-        for level in (0.0, 1e-5, 1e-4, 1e-3, 2e-3, 4e-3, 6e-3)
-    ]
+    bounds = []
+    for level in (0.0, 1e-5, 1e-4, 1e-3, 2e-3, 4e-3, 6e-3):
+        rest_per_order = F.max(F.greatest(movement - level, F.lit(0.0)) / F.col("n_orders"))
+        bounds.append(level + rest_per_order * orders_per_influence)
     return state.agg(or_default(F.least(*bounds), 0.0)).first()[0]

@@ -66,7 +66,7 @@ def _choose_markets(
 
 
 def _trade(visits: DataFrame, customers: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """The orders from the customers of one market (buyer) to the restaurants of another (seller)."""
+    """The orders from one market's customers (buyer) to another's restaurants (seller)."""
     buyers = customers.select("user_id", F.col("market_id").alias("buyer"))
     sellers = restaurants.select("r_id", F.col("market_id").alias("seller"))
     return _add_up(lookup(lookup(visits, buyers, "user_id"), sellers, "r_id"))
@@ -82,7 +82,7 @@ def _choose_merges(trade: DataFrame, total: int) -> DataFrame:
         trade.select("seller", "buyer", zero, "n_orders")
     )
     sides = sides.toDF("market", "partner", "bought", "sold")
-    volumes = sides.groupBy("market").agg(F.sum("bought").alias("bought"), F.sum("sold").alias("sold"))
+    volumes = sides.groupBy("market").agg(*(F.sum(name).alias(name) for name in ("bought", "sold")))
     ties = (
         sides.where(F.col("market") != F.col("partner"))
         .groupBy("market", "partner")
@@ -94,7 +94,8 @@ def _choose_merges(trade: DataFrame, total: int) -> DataFrame:
     bought, sold = F.col("bought"), F.col("sold")
     partner_bought, partner_sold = F.col("partner_bought"), F.col("partner_sold")
     gain = F.col("between") - bought * (partner_sold / total) - sold * (partner_bought / total)
-    is_smaller = F.array(bought + sold, "market") < F.array(partner_bought + partner_sold, "partner")
+    volume, partner_volume = bought + sold, partner_bought + partner_sold
+    is_smaller = F.array(volume, "market") < F.array(partner_volume, "partner")
     offer = F.struct(gain.alias("gain"), "partner", is_smaller.alias("is_smaller"))
     movers = (
         ties.where(gain > 0)

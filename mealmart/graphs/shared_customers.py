@@ -44,7 +44,8 @@ def closest_neighbours(
     scored = _with_sizes(pairs.where(shared >= min_shared), sizes).select(
         F.inline(both_ways), shared, overlap.alias("overlap")
     )
-    ranked = top_per_key(scored, ["r_id"], [F.desc("overlap"), "other_r_id"], count, "neighbour_rank")
+    closest_first = [F.desc("overlap"), "other_r_id"]
+    ranked = top_per_key(scored, ["r_id"], closest_first, count, "neighbour_rank")
     return ranked.select("r_id", "neighbour_rank", "other_r_id", shared, "overlap")
 
 
@@ -89,7 +90,8 @@ def _roamer_candidates(roaming: DataFrame, count: int) -> DataFrame:
     )
     alike = ["user_id", "roamers_so_far"]
     smallest = top_per_key(walked.rows, alike, ["size", "r_id"], count + 1, "rank")
-    partners = materialize(smallest.select("user_id", F.col("r_id").alias("other_r_id")), "partners")
+    partners = smallest.select("user_id", F.col("r_id").alias("other_r_id"))
+    partners = materialize(partners, "partners")
     proposed = tiled_join(roaming.select("user_id", "r_id"), partners, "user_id")
     return proposed.where(F.col("r_id") != F.col("other_r_id")).select(*_PAIR)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealmart.functions.measures import or_default, sum_or_zero
+from mealmart.models.fitting import clamp
 from mealmart.operators import masters
 from mealmart.runtime.scratch import materialize
 
@@ -13,6 +14,11 @@ from mealmart.runtime.scratch import materialize
 _WEEKLY_DECAY = 0.85
 # A city's own weekday pattern outweighs the general one once it has this many orders.
 _PATTERN_SMOOTHING = 3000.0
+# Last year's change counts half where it rests on this many orders a week. One beyond the limits
+# is taken for a launch or an outage rather than for the season.
+_SEASON_SMOOTHING = 1000.0
+_SEASON_LIMITS = (0.8, 1.25)
+_YEAR_IN_WHOLE_WEEKS = 364
 
 
 def forecast_city_demand(
@@ -20,26 +26,23 @@ def forecast_city_demand(
 ) -> DataFrame:
     """For each city with orders before `start`: the forecast and the actual orders of each day.
 
-    The forecast is the city's recent weekly level, spread over the days by its weekday pattern.
-    Small cities borrow that pattern from all cities together.
+    The forecast is the city's recent weekly level, moved as all cities together moved at this time
+    last year, and spread over the days by its weekday pattern. Small cities borrow that pattern
+    from all cities too.
     """
     daily = materialize(_daily_orders(dated_orders, restaurants, start, days), "daily")
     history = daily.where(F.col("day") < 0)
     by_weekday = [
         sum_or_zero(F.when(_weekday() == weekday, F.col("n_orders"))) for weekday in range(7)
     ]
-    overall = [orders + 1 for orders in history.agg(*by_weekday).first()]
+    season, *overall = history.agg(_season(days), *(orders + 1 for orders in by_weekday)).first()
+    smoothed_total = F.sum("n_orders") + _PATTERN_SMOOTHING
     pattern = [
-        (own + _PATTERN_SMOOTHING * general / sum(overall)) / (F.sum("n_orders") + _PATTERN_SMOOTHING)
+        (own + _PATTERN_SMOOTHING * general / sum(overall)) / smoothed_total
         for own, general in zip(by_weekday, overall, strict=True)
     ]
-
-    weeks_ago = F.floor((-F.col("day") - 1) / 7)
-    weighted_orders = F.sum(F.col("n_orders") * F.pow(_WEEKLY_DECAY, weeks_ago))
-    # Weeks without orders count as zero, but only from the city's first week on.
-    total_weight = (1 - F.pow(_WEEKLY_DECAY, F.max(weeks_ago) + 1)) / (1 - _WEEKLY_DECAY)
     cities = history.groupBy("city").agg(
-        (weighted_orders / total_weight).alias("weekly_level"), F.array(*pattern).alias("pattern")
+        (_weekly_level(before=0) * season).alias("weekly_level"), F.array(*pattern).alias("pattern")
     )
     return (
         cities.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
@@ -53,6 +56,23 @@ def forecast_city_demand(
     )
 
 
+def _weekly_level(before: int) -> Column:
+    """Aggregate: the orders per week before a day, with the latest weeks counting most."""
+    weeks_ago = F.when(F.col("day") < before, F.floor((before - 1 - F.col("day")) / 7))
+    # Weeks without orders count as zero, but only from the first week with any.
+    total_weight = (1 - F.pow(_WEEKLY_DECAY, F.max(weeks_ago) + 1)) / (1 - _WEEKLY_DECAY)
+    return F.sum(F.col("n_orders") * F.pow(_WEEKLY_DECAY, weeks_ago)) / total_weight
+
+
+def _season(days: int) -> Column:
+    """Aggregate: how the same days a year ago compared with the level before them; else 1."""
+    start = -_YEAR_IN_WHOLE_WEEKS
+    same_days = F.when(F.col("day").between(start, start + days - 1), F.col("n_orders"))
+    outcome, level = sum_or_zero(same_days) * 7 / days, _weekly_level(before=start)
+    change = (outcome + _SEASON_SMOOTHING) / (level + _SEASON_SMOOTHING)
+    return or_default(clamp(change, *_SEASON_LIMITS), 1.0)
+
+
 def _daily_orders(
     dated_orders: DataFrame, restaurants: DataFrame, start: datetime.date, days: int
 ) -> DataFrame:

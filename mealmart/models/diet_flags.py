@@ -31,7 +31,9 @@ def predict_diet_flags(food: DataFrame) -> DataFrame:
     prior = (n_veg - is_veg + 1) / (n_veg + n_other - is_veg - is_other + 2)
 
     mentions = dishes.select("f_id", "known_flag", F.explode_outer(_terms()).alias("term"))
-    counts = mentions.groupBy("term").agg(F.sum(is_veg).alias("veg"), F.sum(is_other).alias("other"))
+    counts = mentions.groupBy("term").agg(
+        F.sum(is_veg).alias("veg"), F.sum(is_other).alias("other")
+    )
     in_favour = F.col("veg") - is_veg + _SMOOTHING * prior
     against = F.col("other") - is_other + _SMOOTHING * (1 - prior)
     evidence = F.log(in_favour / against) - _log_odds(prior)

@@ -22,6 +22,7 @@ _BELIEVABLE = {
     "typical_price": (1, 1e5),
 }
 _RIDGE = 0.01
+_MAX_RESIDUAL = 1.0
 _GROUP_SHRINKAGE = {"cuisine": 20.0, "chain": 2.0}
 
 
@@ -31,11 +32,12 @@ def estimate_ratings(restaurants: DataFrame, menu: DataFrame, orders: DataFrame)
     A ridge regression on cost, votes, sales and menu gives a first estimate. The errors that it
     makes on other restaurants of the same cuisine and the same chain then correct it.
     """
-    profiles = materialize(fitting.with_fold(_profiles(restaurants, menu, orders), "id"), "profiles")
+    profiles = fitting.with_fold(_profiles(restaurants, menu, orders), "id")
+    profiles = materialize(profiles, "profiles")
     fitted = profiles.withColumns(_ridge_fits(profiles, _features())).drop(*_BELIEVABLE)
     for group, shrinkage in _GROUP_SHRINKAGE.items():
         stored = materialize(fitted, "fit")
-        fitted = fitting.add_group_effect(stored, "known_rating", group, shrinkage, max_residual=1.0)
+        fitted = fitting.add_group_effect(stored, "known_rating", group, shrinkage, _MAX_RESIDUAL)
     estimate = fitting.clamp(fitting.held_out_fit(), LOWEST_RATING, HIGHEST_RATING)
     return fitted.select("id", "known_rating", estimate.alias("estimated_rating"))
 
@@ -75,14 +77,15 @@ def _ridge_fits(profiles: DataFrame, features: list[Column]) -> dict[str, Column
     """Every fold's regression from one pass: the sums of products are taken per fold and added."""
     middle = (LOWEST_RATING + HIGHEST_RATING) / 2
     values = F.array(F.lit(1.0), *features, F.col("known_rating") - middle)
+    width = len(features) + 2
     products = (
         profiles.where(F.col("known_rating").isNotNull())
         .select("fold", values.alias("values"))
         .select("*", F.posexplode("values").alias("row", "value"))
         .groupBy("fold", "row")
-        .agg(F.array(*(F.sum(F.col("value") * F.col("values")[i]) for i in range(len(features) + 2))))
+        .agg(F.array(*(F.sum(F.col("value") * F.col("values")[i]) for i in range(width))))
     )
-    sums = np.zeros((len(fitting.FOLDS), len(features) + 2, len(features) + 2))
+    sums = np.zeros((len(fitting.FOLDS), width, width))
     for fold, row, totals in products.collect():
         sums[fold, row] = totals
 

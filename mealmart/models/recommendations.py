@@ -16,6 +16,8 @@ from mealmart.runtime.threads import run_concurrently
 
 # Counted as further customers of every restaurant, so that a few shared ones prove little.
 _SCEPTICISM = 5
+# Lifts are whole multiples of this, so that their sum does not vary with the order of the rows.
+_LIFT_UNIT = 1e-9
 
 
 def recommend_restaurants(
@@ -23,13 +25,14 @@ def recommend_restaurants(
     restaurants: DataFrame,
     cutoff: datetime.date,
     count: int = 5,
-    neighbours: int = 20,
+    neighbours: int = 10,
 ) -> DataFrame:
     """The `count` best untried restaurants for every customer who ordered before `cutoff`.
 
-    A restaurant's score has two parts: the share of all customers who use it, and the share who
-    do among the customers of the person's own restaurants. Only the `neighbours` closest to those
-    and the most popular untried ones are scored, never all pairs of customer and restaurant.
+    This is item-based collaborative filtering. Every restaurant starts with the share of all
+    customers who use it. Each restaurant that the person has tried then lifts its closest
+    `neighbours` by the share of its own customers who use them. Those lifted and the most popular
+    of the rest are scored, which finds the exact best without scoring all restaurants for everyone.
     """
     history = dated_orders.where(F.col("order_date") < cutoff)
     listed = masters.by_r_id(restaurants).select("r_id")
@@ -40,34 +43,36 @@ def recommend_restaurants(
         lambda: _by_popularity(visits),
         lambda: closest_neighbours(visits, neighbours),
     )
-
-    affinities = lookup(related, popularity, "r_id").select(
-        "r_id",
-        "other_r_id",
-        (F.col("shared_customers") / (F.col("n_customers") + _SCEPTICISM)).alias("affinity"),
-    )
-    suggested = lookup(visits, affinities, "r_id", "inner").select(
-        "user_id", F.col("other_r_id").alias("r_id"), "affinity"
+    tried = lookup(visits, customers, "user_id")
+    lifts = lookup(tried, _affinities(related, popularity), "r_id", "inner").select(
+        "user_id",
+        F.col("other_r_id").alias("r_id"),
+        "n_customers",
+        F.ceil(F.col("affinity") / F.col("n_tried") / _LIFT_UNIT).alias("lift"),
     )
-    popular = _popular_choices(visits, customers, popularity, count)
-    candidates = (
-        suggested.unionByName(popular.withColumn("affinity", F.lit(0.0)))
-        .unionByName(visits.withColumn("tried", F.lit(True)), allowMissingColumns=True)
+    popular = _popular_choices(tried, customers, popularity, count).withColumn("lift", F.lit(0))
+    score = F.max("n_customers") / max(customers.count(), 1) + F.sum("lift") * _LIFT_UNIT
+    scored = (
+        lifts.unionByName(popular)
+        .unionByName(visits, allowMissingColumns=True)
         .groupBy("user_id", "r_id")
-        .agg(F.sum("affinity").alias("affinity"), F.count("tried").alias("tried"))
-        .where(F.col("tried") == 0)
-    )
-
-    n_customers = max(customers.count(), 1)
-    score = F.col("affinity") / F.col("n_tried") + F.col("n_customers") / n_customers
-    scored = lookup(lookup(candidates, popularity, "r_id"), customers, "user_id").select(
-        # Sums of doubles vary in their last bits with the order of the rows; ties must not.
-        "user_id", "r_id", F.round(score, 12).alias("score")
+        .agg(score.alias("score"), F.bool_or(F.isnull("lift")).alias("is_tried"))
+        .where(~F.col("is_tried"))
     )
     ranked = top_per_key(scored, ["user_id"], [F.desc("score"), "r_id"], count, "rec_rank")
     return ranked.select("user_id", "rec_rank", "r_id", "score")
 
 
+def _affinities(related: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Per restaurant and neighbour: the `affinity`, and the neighbour's own `n_customers`."""
+    affinity = F.col("shared_customers") / (F.col("n_customers") + _SCEPTICISM)
+    pairs = lookup(related, popularity, "r_id").select(
+        "r_id", "other_r_id", affinity.alias("affinity")
+    )
+    others = popularity.select(F.col("r_id").alias("other_r_id"), "n_customers")
+    return materialize(lookup(pairs, others, "other_r_id"), "affinities")
+
+
 def _by_popularity(visits: DataFrame) -> DataFrame:
     """Each restaurant's `n_customers` and its `place`, from 1, when all are ordered by that."""
     counted = visits.groupBy("r_id").agg(F.count("*").alias("n_customers"))
@@ -78,7 +83,7 @@ def _by_popularity(visits: DataFrame) -> DataFrame:
 
 
 def _popular_choices(
-    visits: DataFrame, customers: DataFrame, popularity: DataFrame, count: int
+    tried: DataFrame, customers: DataFrame, popularity: DataFrame, count: int
 ) -> DataFrame:
     """Restaurants that include each customer's `count` most popular untried ones.
 
@@ -86,11 +91,11 @@ def _popular_choices(
     that the customer has tried. That holds even for somebody who has tried nearly all of them.
     """
     in_the_way = (
-        lookup(lookup(visits, popularity, "r_id"), customers, "user_id")
+        lookup(tried, popularity, "r_id")
         .where(F.col("place") < F.col("n_tried") + count)
         .select("user_id", "place")
     )
     starts = in_the_way.unionByName(customers.select("user_id", F.lit(0).alias("place")))
     following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + count))
     places = starts.select("user_id", following.alias("place"))
-    return lookup(places, popularity, "place", "inner").select("user_id", "r_id")
+    return lookup(places, popularity, "place", "inner").drop("place")

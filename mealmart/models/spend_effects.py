@@ -42,7 +42,8 @@ def spend_effects(orders: DataFrame, users: DataFrame) -> DataFrame:
     )
     weights = _solve(products, moments) or [None] * len(terms)
     rows = [(term, weight, total_orders) for term, weight in zip(terms, weights, strict=True)]
-    return local_frame(orders.sparkSession, rows, "term string, coefficient double, n_orders bigint")
+    columns = "term string, coefficient double, n_orders bigint"
+    return local_frame(orders.sparkSession, rows, columns)
 
 
 def _terms() -> dict[str, Column]:
@@ -61,7 +62,7 @@ def _terms() -> dict[str, Column]:
 
 def _solve(matrix: Sequence[Sequence], right_side: Sequence[float]) -> list[float] | None:
     """Gauss-Jordan elimination. In normal equations a zero pivot means a dependent term."""
-    rows = [list(map(Fraction, (*row, value))) for row, value in zip(matrix, right_side, strict=True)]
+    rows = [[*map(Fraction, (*row, value))] for row, value in zip(matrix, right_side, strict=True)]
     for index in range(len(rows)):
         pivot = rows[index][index]
         if pivot == 0:
