@@ -35,7 +35,7 @@ def cuisine_performance(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
 
 
 def cuisine_trends(dated_orders: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Each cuisine's orders per month, with its share, its rank and its growth on the month before."""
+    """Each cuisine's orders per month, with its share, rank and growth on the month before."""
     n_orders = F.sum("n_orders").alias("n_orders")
     per_restaurant = dated_orders.groupBy("r_id", month_of("order_date").alias("order_month")).agg(
         F.count("*").alias("n_orders")

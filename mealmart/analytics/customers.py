@@ -1,12 +1,13 @@
 """How valuable and how loyal customers are. Guests and orders without a real date are left out."""
 
 import datetime
+import operator
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealmart.functions.dates import month_of
-from mealmart.functions.measures import home_currency_total
+from mealmart.functions.measures import home_currency_total, or_default
 from mealmart.operators import ranking
 from mealmart.runtime.scratch import materialize
 
@@ -55,12 +56,8 @@ def rfm_scores(dated_orders: DataFrame, as_of: datetime.date) -> DataFrame:
 
 def cohort_retention(dated_orders: DataFrame) -> DataFrame:
     """Of the customers who first ordered in a month, how many ordered in each later month."""
-    active_months = (
-        dated_orders.where(F.col("user_id").isNotNull())
-        .select("user_id", month_of("order_date").alias("order_month"))
-        .distinct()
-        .withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("user_id")))
-    )
+    first_month = F.min("order_month").over(Window.partitionBy("user_id"))
+    active_months = _active_months(dated_orders).withColumn("cohort_month", first_month)
     months_since = F.months_between("order_month", "cohort_month").cast("int")
     return (
         active_months.groupBy("cohort_month", months_since.alias("months_since"))
@@ -70,25 +67,55 @@ def cohort_retention(dated_orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_growth(dated_orders: DataFrame) -> DataFrame:
+    """Per month with orders, its customers split into new, retained and returning ones.
+
+    A retained customer also ordered in the month before, and a returning one only earlier than
+    that. `n_lapsed` counts the customers of the month before who did not order.
+    """
+    in_order = Window.partitionBy("user_id").orderBy("order_month")
+    months_away = F.months_between("order_month", "last_seen")
+    months = (
+        _active_months(dated_orders)
+        .withColumn("last_seen", F.lag("order_month").over(in_order))
+        .groupBy("order_month")
+        .agg(
+            F.count("*").alias("n_active"),
+            F.count_if(months_away.isNull()).alias("n_new"),
+            F.count_if(months_away == 1).alias("n_retained"),
+            F.count_if(months_away > 1).alias("n_returning"),
+        )
+    )
+    months = materialize(months, "months")
+    expected = months.select(
+        F.add_months("order_month", 1).alias("order_month"), F.col("n_active").alias("n_before")
+    )
+    n_lapsed = or_default("n_before", 0) - F.col("n_retained")
+    joined = months.join(expected, "order_month", "left")
+    return joined.select(*months.columns, n_lapsed.alias("n_lapsed"))
+
+
 def reorder_habits(dated_orders: DataFrame) -> DataFrame:
     """Per customer: the gaps between order days, the share of reorders, and their favourite."""
-    visits = (
-        dated_orders.where(F.col("user_id").isNotNull() & F.col("r_id").isNotNull())
-        .groupBy("user_id", "r_id", "order_date")
-        .agg(F.count("*").alias("n_orders"))
-    )
+    orders = dated_orders.where(F.col("user_id").isNotNull() & F.col("r_id").isNotNull())
     return (
-        _loyalty(visits)
-        .join(_gaps(visits), "user_id")
+        _loyalty(orders)
+        .join(_gaps(orders), "user_id")
         .select(
-            *("user_id", "n_orders", "n_order_days", "median_gap_days", "longest_gap_days"),
-            *("reorder_share", "favourite_r_id"),
+            "user_id",
+            "n_orders",
+            "n_order_days",
+            "median_gap_days",
+            "longest_gap_days",
+            "reorder_share",
+            "favourite_r_id",
         )
     )
 
 
-def _loyalty(visits: DataFrame) -> DataFrame:
+def _loyalty(orders: DataFrame) -> DataFrame:
     """Every order after a customer's first day at a restaurant is a reorder."""
+    visits = orders.groupBy("user_id", "r_id", "order_date").agg(F.count("*").alias("n_orders"))
     per_restaurant = visits.groupBy("user_id", "r_id").agg(
         F.sum("n_orders").alias("n_there"),
         F.min_by("n_orders", "order_date").alias("n_on_first_day"),
@@ -103,17 +130,24 @@ def _loyalty(visits: DataFrame) -> DataFrame:
     )
 
 
-def _gaps(visits: DataFrame) -> DataFrame:
-    """The window and the median see one row per calendar day, however much a customer orders."""
-    day_before = F.lag("order_date").over(Window.partitionBy("user_id").orderBy("order_date"))
+def _gaps(orders: DataFrame) -> DataFrame:
+    """The calendar bounds a customer's set of order days, however much they order."""
+    n_gaps = F.array_size("days") - 1
+    gaps = F.zip_with(F.slice("days", 2, n_gaps), F.slice("days", 1, n_gaps), operator.sub)
+    lower, upper = (F.get("gaps", F.shiftright(end, 1)) for end in (n_gaps - 1, n_gaps))
     return (
-        visits.select("user_id", "order_date")
-        .distinct()
-        .withColumn("gap", F.datediff("order_date", day_before))
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("n_order_days"),
-            F.median("gap").alias("median_gap_days"),
-            F.max("gap").alias("longest_gap_days"),
+        orders.groupBy("user_id")
+        .agg(F.sort_array(F.collect_set(F.unix_date("order_date"))).alias("days"))
+        .withColumn("gaps", F.sort_array(gaps))
+        .select(
+            "user_id",
+            F.array_size("days").cast("bigint").alias("n_order_days"),
+            ((lower + upper) / 2).alias("median_gap_days"),
+            F.array_max("gaps").alias("longest_gap_days"),
         )
     )
+
+
+def _active_months(dated_orders: DataFrame) -> DataFrame:
+    identified = dated_orders.where(F.col("user_id").isNotNull())
+    return identified.select("user_id", month_of("order_date").alias("order_month")).distinct()

@@ -94,6 +94,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(Snapshot(spark, data_dir).dated_orders)
 
 
+def customer_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new, retained, returning and lapsed customers."""
+    return customers.customer_growth(Snapshot(spark, data_dir).dated_orders)
+
+
 def customer_reorder_habits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: how often they come back, how loyal they are, and their favourite."""
     return customers.reorder_habits(Snapshot(spark, data_dir).dated_orders)

@@ -61,9 +61,10 @@ def scorecard(restaurants: DataFrame, dishes_on_menus: DataFrame, orders: DataFr
     `dishes_on_menus` comes from `masters.menu_with_dishes`.
     """
     flag = F.col("veg_or_non_veg")
+    veg_share = F.try_divide(F.count_if(flag == VEG), F.count_if(flag.isin(VEG, NON_VEG)))
     menus = dishes_on_menus.groupBy("r_id").agg(
         F.count("*").alias("n_items"),
-        F.try_divide(F.count_if(flag == VEG), F.count_if(flag.isin(VEG, NON_VEG))).alias("veg_share"),
+        veg_share.alias("veg_share"),
         F.avg(F.when(F.col("price") > 0, F.col("price"))).alias("avg_price"),
     )
     listed = _with_sales(restaurants.select("id", "name", "city"), orders)

@@ -4,7 +4,8 @@ WITH placed AS (
     FROM dated_orders WHERE user_id IS NOT NULL AND r_id IS NOT NULL
     WINDOW there AS (PARTITION BY user_id, r_id)
 ), spaced AS (
-    SELECT *, nullif(order_date - lag(order_date) OVER (PARTITION BY user_id ORDER BY order_date), 0)
+    SELECT *,
+        nullif(order_date - lag(order_date) OVER (PARTITION BY user_id ORDER BY order_date), 0)
                   AS gap
     FROM placed
 )

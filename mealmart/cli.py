@@ -6,22 +6,23 @@ import inspect
 import logging
 import os
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mealmart.incremental.jobs import UPDATE_JOBS
 from mealmart.plans import full_run, intake, load, reports, tables, transform
 from mealmart.plans.output import OutputFolder
 from mealmart.registry import named_queries
-from mealmart.runtime import scratch
-from mealmart.schemas import FOOD, RESTAURANT, USERS
-from mealmart.session import build_session
+from mealmart.runtime import files, scratch
+from mealmart.schemas import FOOD, RESTAURANT, USERS, as_ddl
+from mealmart.session import build_session, temporary_settings
 from mealmart.sinks.catalog import CatalogTarget
 from mealmart.sinks.jdbc import JdbcTarget
 from mealmart.sinks.target import Target
 from mealmart.sources.csv_export import CsvExport
 from mealmart.sources.drop_folders import read_lines
-from mealmart.sources.snapshot import Snapshot
+from mealmart.sources.snapshot import CLOSING_DATE, RUN_DATE, Snapshot
 from mealmart.streaming.customer_summary import CustomerSummaryJob
 from mealmart.streaming.daily_revenue import DailyRevenueJob
 from mealmart.streaming.job import FeedJob
@@ -112,6 +113,15 @@ def _intake(spark: SparkSession, args: Arguments) -> None:
         _show(intake.run_intake(lines, args.output).refused.groupBy("reason").count())
 
 
+def _update(spark: SparkSession, args: Arguments) -> None:
+    """Apply one delivery of a feed to a stored table, which the first call creates."""
+    files.require(spark, args.snapshot, "snapshot folder")
+    files.require(spark, args.delivery, "delivery")
+    job = UPDATE_JOBS[args.job]
+    delivery = spark.read.schema(as_ddl(job.feed.columns)).parquet(args.delivery)
+    _show(job.run(Snapshot(spark, args.snapshot, args.run_date), delivery, args.output))
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current from the deliveries that land in a folder."""
     _stream_job(spark, args).start(args.interval).awaitTermination()
@@ -124,7 +134,13 @@ def _snapshot(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query on a Parquet snapshot."""
-    result = named_queries()[args.name](spark, args.snapshot)
+    files.require(spark, args.snapshot, "snapshot folder")
+    query = named_queries()[args.name]
+    options = {"day": args.day} if args.day else {}
+    if not options.keys() <= inspect.signature(query).parameters.keys():
+        raise ValueError(f"{args.name} takes no reference day")
+    with temporary_settings(spark, {RUN_DATE: str(args.run_date)} if args.run_date else {}):
+        result = query(spark, args.snapshot, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -207,6 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_load, _add_output, _add_target, _add_load_options)
     command(_run, *cleaning, _add_resume, _add_target)
     command(_intake, _add_drops, _add_output, _add_run_date)
+    command(_update, _add_update_source, _add_output, _add_run_date)
     command(_stream, _add_stream_source, _add_output, _add_run_date)
     command(_snapshot, _add_export, _add_output)
     command(_query, _add_query)
@@ -264,6 +281,13 @@ def _add_drops(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def _add_update_source(parser: argparse.ArgumentParser) -> None:
+    parser.epilog = _listing("jobs", {name: job.run for name, job in UPDATE_JOBS.items()})
+    parser.add_argument("job", choices=UPDATE_JOBS, metavar="job", help="one of the jobs below")
+    parser.add_argument("delivery", help="Parquet file or folder with rows of the job's feed")
+    parser.add_argument("--snapshot", required=True, help="the full export as a Parquet snapshot")
+
+
 def _add_stream_source(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("job", choices=STREAMS)
     parser.add_argument("inbox", help="folder in which Parquet deliveries land")
@@ -273,9 +297,21 @@ def _add_stream_source(parser: argparse.ArgumentParser) -> None:
 
 def _add_query(parser: argparse.ArgumentParser) -> None:
     queries = named_queries()
-    parser.epilog = "queries:\n" + "\n".join(
-        f"  {name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in queries.items()
-    )
+    parser.epilog = _listing("queries", queries)
     parser.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
     parser.add_argument("snapshot", help="folder with the raw tables as Parquet")
     parser.add_argument("--output", help="new folder for the result (default: print some rows)")
+    parser.add_argument(
+        "--run-date",
+        type=datetime.date.fromisoformat,
+        help=f"date for orders that have none (default: {CLOSING_DATE})",
+    )
+    parser.add_argument(
+        "--day", type=datetime.date.fromisoformat, help="reference day of a score or forecast"
+    )
+
+
+def _listing(title: str, functions: Mapping[str, Callable]) -> str:
+    """Each name with the first line of its function's docstring."""
+    lines = (f"  {name}: {inspect.getdoc(run).splitlines()[0]}" for name, run in functions.items())
+    return "\n".join([f"{title}:", *lines])

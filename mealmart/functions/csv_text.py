@@ -4,7 +4,7 @@ Commas separate fields. A field that opens with a double quote runs to the closi
 end of the line, and a backslash inside it escapes a quote. Elsewhere quotes are plain text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,14 @@ _FIELD = rf'(?:{_QUOTED_TEXT}"?+)?+[^,]*+'
 _INTEGER = r"\A[+-]?+[0-9]++\z"
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
+# Per type, the fields that are sound beyond doubt. Longer numbers may be, but need a range check.
+_PLAIN_FIELDS = {
+    "string": rf'(?:{_QUOTED_TEXT}"|(?!")[^,]*+)',
+    "int": r"(?:-?+[0-9]{1,9}+)?+",
+    "bigint": r"(?:-?+[0-9]{1,18}+)?+",
+    "double": r"(?:-?+[0-9]++\.?+[0-9]*+)?+",
+}
+
 # Spark's CSV parser fails the task on a line with more fields than this.
 _PARSER_FIELD_LIMIT = 20480
 
@@ -27,6 +35,11 @@ def text_fields(line: Column, names: Sequence[str]) -> Column:
     return F.from_csv(parsable, ", ".join(f"{name} string" for name in names))
 
 
+def is_plain_record(line: Column, data_types: Iterable[str]) -> Column:
+    """A quick proof that a line has sound fields of these types. Most sound lines pass it."""
+    return line.rlike(r"\A" + ",".join(_PLAIN_FIELDS[kind] for kind in data_types) + r"\z")
+
+
 def field_count(line: Column) -> Column:
     """The number of fields in a line, empty ones included."""
     return F.regexp_count(F.concat(F.lit(","), line), F.lit(f",{_FIELD}"))

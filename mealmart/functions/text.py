@@ -3,12 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Space, tab, the two line ends and the no-break space.
+_WHITE_SPACE = (" ", "\t", "\r", "\n", "\N{NO-BREAK SPACE}")
+
 
 def is_blank(text: Column | str) -> Column:
     """True for null, empty text and text of spaces only."""
     return F.isnull(text) | (F.trim(text) == "")
 
 
+def has_padding(text: Column) -> Column:
+    """Whether a text begins or ends with white space, including kinds that trimming keeps."""
+    return text.substr(1, 1).isin(*_WHITE_SPACE) | text.substr(-1, 1).isin(*_WHITE_SPACE)
+
+
 def upper_trimmed(text: Column | str) -> Column:
     return F.upper(F.trim(text))
 

@@ -72,8 +72,7 @@ def price_changes(menu: DataFrame, updates: DataFrame) -> DataFrame:
     A price of 0 stands for an unknown price, so it neither is a change nor hides one.
     """
     usable = without_redeliveries(cleaning.complete_rows(updates, MENU))
-    later = cleaning.tidy(usable, MENU).select("serial_no", "menu_id", "r_id", "exported_at", "price")
-    later = scratch.materialize(later, "prices")
+    later = scratch.materialize(cleaning.tidy(usable, MENU).drop("f_id", "cuisine"), "prices")
     initial = menu.join(later.select("menu_id").distinct(), "menu_id", "left_semi")
     known = later.unionByName(initial.select("menu_id", "price"), allowMissingColumns=True)
     record = Sequences.of(known.where(F.col("price") > 0), "menu_id", ["exported_at", "serial_no"])

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mealmart.incremental import menus, restaurants
 from mealmart.incremental.jobs import UPDATE_JOBS
+from mealmart.operators import cleaning
+from mealmart.operators.dedup import without_redeliveries
 from mealmart.runtime.scratch import new_folder
-from mealmart.schemas import MENU_UPDATES, RESTAURANT_UPDATES
+from mealmart.schemas import MENU_UPDATES, ORDER_FEED, ORDERS, RESTAURANT_UPDATES
 from mealmart.sinks.parquet import store_in_scratch
 from mealmart.sources.snapshot import Snapshot
 
@@ -51,6 +53,13 @@ def restaurant_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_in_scratch(history, "restaurant_history")
 
 
+def orders_as_listed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order of the feed with its restaurant's listing as it was when the order came in."""
+    data = Snapshot(spark, data_dir)
+    orders = cleaning.tidy(without_redeliveries(data.raw(ORDER_FEED)), ORDERS, data.run_date)
+    return restaurants.as_listed(orders, restaurant_history(spark, data_dir))
+
+
 def menu_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price change that the menu updates make."""
     data = Snapshot(spark, data_dir)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mealmart.operators import cleaning, summaries
 from mealmart.operators.dedup import latest_per_key, top_per_key
+from mealmart.operators.joins import lookup
 from mealmart.operators.sequences import Sequences
 from mealmart.runtime.scratch import materialize
 from mealmart.schemas import RESTAURANT
@@ -77,3 +78,27 @@ def restaurant_history(restaurants: DataFrame, updates: DataFrame) -> DataFrame:
         "valid_from",
         F.col("successor.valid_from").alias("valid_to"),
     )
+
+
+def as_listed(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Feed orders, each once, with the version of their restaurant that held at `exported_at`.
+
+    The listing columns are null where there was none yet. A join on the periods would compare
+    each order of a busy restaurant with each of its versions. Instead, orders and versions are put
+    on one timeline, where the versions that precede an order count up to its version_no.
+
+    Args:
+        history: The stored result of `restaurant_history`.
+    """
+    openings = history.select(F.col("id").alias("r_id"), F.col("valid_from").alias("exported_at"))
+    events = orders.where(F.isnotnull("r_id")).unionByName(openings, allowMissingColumns=True)
+    timeline = Sequences.of(events, "r_id", ["exported_at", "serial_no"])
+    is_opening = F.isnull("serial_no")
+    numbered = (
+        timeline.with_running_total("version_no", is_opening.cast("int"))
+        .rows.where(~is_opening)
+        .withColumn("version_no", F.nullif("version_no", F.lit(0)).cast("int"))
+        .unionByName(orders.where(F.isnull("r_id")), allowMissingColumns=True)
+    )
+    versions = history.select(F.col("id").alias("r_id"), "version_no", *TRACKED_COLUMNS)
+    return lookup(numbered, versions, ["r_id", "version_no"])

@@ -5,7 +5,9 @@ leaves every other column alone, so that exports, feeds and streams all share th
 """
 
 import datetime
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,11 +80,14 @@ def first_rows(raw: DataFrame, entity: Entity, tie_breakers: Sequence[str] = ())
     return first_per_key(raw, entity.key, [F.asc_nulls_last("serial_no"), *tie_breakers])
 
 
+def lacks_any(columns: Sequence[str]) -> Column:
+    """Whether a row has a null in one of the columns."""
+    return reduce(operator.or_, map(F.isnull, columns), F.lit(False))
+
+
 def complete_rows(rows: DataFrame, entity: Entity) -> DataFrame:
     """The rows that have their key and every other required column."""
-    for column in (entity.key, *entity.required):
-        rows = rows.where(F.col(column).isNotNull())
-    return rows
+    return rows.where(~lacks_any(entity.needed))
 
 
 def kept_rows(raw: DataFrame, entity: Entity, tie_breakers: Sequence[str] = ()) -> DataFrame:
@@ -113,4 +118,6 @@ def clean(
 
 def dated_orders(raw: DataFrame) -> DataFrame:
     """Tidy orders that state a real day, for analyses that a defaulted date would mislead."""
-    return tidy(raw, ORDERS).where(F.col("order_date").isNotNull())
+    # Spark would copy the parsing into every filter on the date. Behind a generator it runs once.
+    parsed_once = tidy(raw, ORDERS).withColumn("order_date", F.explode(F.array("order_date")))
+    return parsed_once.where(F.col("order_date").isNotNull())

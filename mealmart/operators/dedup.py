@@ -29,5 +29,9 @@ def latest_per_key(updates: DataFrame, key: str) -> DataFrame:
 
 
 def without_redeliveries(feed: DataFrame) -> DataFrame:
-    """Each row of a feed once. On a stream this holds across all deliveries, however late."""
-    return feed.dropDuplicates(["serial_no"])
+    """Each row of a feed once. On a stream this holds across all deliveries, however late.
+
+    Rows with the same serial_no are equal throughout. A stream remembers only that number, which
+    keeps its state small. A batch compares whole rows, which Spark can do without sorting them.
+    """
+    return feed.dropDuplicates(["serial_no"]) if feed.isStreaming else feed.distinct()

@@ -17,4 +17,5 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     """A handful of rows as a DataFrame. Arrow spares the start of Python workers."""
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    table = pyarrow.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)

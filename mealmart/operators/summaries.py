@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealmart.operators import masters, ranking
+from mealmart.operators.sequences import Sequences
 from mealmart.schemas import FOOD
 
 # The listing columns that are published; link, address and menu path stay in the cleaned table.
@@ -42,7 +43,8 @@ def restaurant_metadata(restaurants: DataFrame) -> DataFrame:
 def restaurant_menu_summary(menu: DataFrame) -> DataFrame:
     """Per restaurant: its menu entries in order, their mean price and their number.
 
-    The list is one value, so a row is as large as its restaurant's menu.
+    The list is one value, so a row is as large as its restaurant's menu. Where that may be
+    millions of entries, `restaurant_menu_pages` holds the same lists in bounded rows.
     """
     return menu.groupBy("r_id").agg(
         F.sort_array(F.collect_list("menu_id")).alias("menu_ids"),
@@ -51,6 +53,15 @@ def restaurant_menu_summary(menu: DataFrame) -> DataFrame:
     )
 
 
+def restaurant_menu_pages(menu: DataFrame, page_size: int = 100) -> DataFrame:
+    """Every restaurant's menu entries in order, cut into numbered lists of `page_size`."""
+    entries = Sequences.of(menu.select("r_id", "menu_id"), "r_id", ["menu_id"])
+    numbered = entries.with_running_total("position", F.lit(1)).rows
+    return numbered.groupBy("r_id", F.ceil(F.col("position") / page_size).alias("page_no")).agg(
+        F.sort_array(F.collect_list("menu_id")).alias("menu_ids")
+    )
+
+
 def city_restaurant_summary(restaurants: DataFrame) -> DataFrame:
     """Per city: restaurants, mean rating, mean cost and the cuisine texts on offer.
 

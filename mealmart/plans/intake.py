@@ -21,8 +21,6 @@ from mealmart.schemas import ENTITIES, ORDERS, RESTAURANT, USERS, Entity
 from mealmart.sinks.parquet import store
 from mealmart.sources import csv_lines
 
-_QUARANTINE_COLUMNS = ("line_id", "file_path", "line_text", "reason", "bad_column")
-
 
 class Intake(NamedTuple):
     """Every record is in exactly one of these."""
@@ -59,16 +57,14 @@ def build_order_master(lines: DataFrame, output_dir: str, run_date: datetime.dat
 
 def _separate(lines: DataFrame, output_dir: str, entities: Sequence[Entity]) -> Intake:
     headers = store(csv_lines.sound_headers(lines), files.join(output_dir, "sound_headers"))
-    screened = {entity: csv_lines.screen(lines, headers, entity) for entity in entities}
-    is_sound = F.col("reason").isNull()
+
+    def accepted(entity: Entity) -> DataFrame:
+        records = csv_lines.screen(lines, headers, entity)
+        return records.where(F.col("reason").isNull()).select("line_id", *entity.columns)
+
     return Intake(
-        refused=union_all(
-            records.where(~is_sound).select(*_QUARANTINE_COLUMNS) for records in screened.values()
-        ),
-        accepted={
-            entity: records.where(is_sound).select("line_id", *entity.columns)
-            for entity, records in screened.items()
-        },
+        refused=union_all(csv_lines.refusals(lines, headers, entity) for entity in entities),
+        accepted={entity: accepted(entity) for entity in entities},
     )
 
 

@@ -69,6 +69,11 @@ def restaurant_menu_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build(tables.RESTAURANT_MENU_SUMMARY, Snapshot(spark, data_dir).menu)
 
 
+def restaurant_menu_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each restaurant's list of menu entries in pages, so that no row grows with a menu."""
+    return summaries.restaurant_menu_pages(Snapshot(spark, data_dir).menu)
+
+
 def food_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dish lookup table, published from the stored cleaned catalogue."""
     return _build(tables.FOOD_METADATA, clean_food(spark, data_dir))
@@ -170,7 +175,8 @@ def load_append_master(spark: SparkSession, data_dir: str) -> DataFrame:
         "export": data.orders_users_master,
         "feed": masters.orders_users_master(data.feed_orders, data.users),
     }
-    return load.load_in_turn(deliveries, declared.ORDERS_USERS_MASTER, CatalogTarget.in_scratch(spark))
+    target = CatalogTarget.in_scratch(spark)
+    return load.load_in_turn(deliveries, declared.ORDERS_USERS_MASTER, target)
 
 
 def load_overwrite_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,5 +32,6 @@ WITH numbers(entity, place, name, kind) AS (
     LEFT JOIN unreadable USING (line_id)
     WHERE is_record
 )
-SELECT line_id, file_path, line_text, reason, if(reason = 'bad_number', leftmost, NULL) AS bad_column
+SELECT line_id, file_path, line_text, reason,
+       if(reason = 'bad_number', leftmost, NULL) AS bad_column
 FROM judged WHERE reason IS NOT NULL

@@ -9,7 +9,8 @@ WITH o AS (
 )
 SELECT o.line_id,
        CASE WHEN coalesce(trim(order_date, ' '), '') = '' THEN DATE '2024-12-31'
-            WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND order_date >= '0001'
+            WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                AND order_date >= '0001'
             THEN TRY_CAST(order_date AS DATE) END AS order_date,
        if(sales_qty >= 0, sales_qty, 1) AS sales_qty,
        if(sales_amount >= 0, sales_amount, 0) AS sales_amount,

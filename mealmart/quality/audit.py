@@ -22,9 +22,10 @@ def row_losses(raw: DataFrame, entity: Entity) -> DataFrame:
         nothing = [F.lit(0).cast("bigint").alias(name) for name in _LOSSES]
         return raw.agg(F.count("*").alias("rows_read"), *nothing)
     has_key = F.col(entity.key).isNotNull()
+    is_incomplete = cleaning.lacks_any(entity.required)
     per_key = raw.groupBy(entity.key).agg(
         F.count("*").alias("n_rows"),
-        F.min_by(_lacks_required(entity), cleaning.row_order()).alias("first_is_incomplete"),
+        F.min_by(is_incomplete, cleaning.row_order()).alias("first_is_incomplete"),
     )
     losses = (
         sum_or_zero(F.when(~has_key, F.col("n_rows"))),
@@ -51,7 +52,7 @@ def rejected_rows(raw: DataFrame, entity: Entity) -> DataFrame:
     reason = (
         F.when(F.col(entity.key).isNull(), "null_key")
         .when(is_repeat, "repeated_key")
-        .when(_lacks_required(entity), "null_reference")
+        .when(cleaning.lacks_any(entity.required), "null_reference")
     )
     judged = lookup(raw, winners, entity.key).select(
         F.lit(entity.name).alias("table_name"),
@@ -108,10 +109,3 @@ def _count_rules(rows: DataFrame, table_name: str, rules: Mapping[str, Column])
         "n_affected",
         F.try_divide("n_affected", "n_rows").alias("affected_share"),
     )
-
-
-def _lacks_required(entity: Entity) -> Column:
-    lacking = F.lit(False)
-    for column in entity.required:
-        lacking |= F.col(column).isNull()
-    return lacking

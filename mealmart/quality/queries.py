@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mealmart.operators import summaries
 from mealmart.operators.frames import union_all
-from mealmart.quality import audit, constraints, keys, preview
-from mealmart.schemas import ENTITIES, FOOD, MENU, ORDERS, RESTAURANT, USERS
+from mealmart.quality import audit, constraints, feeds, keys, leftovers, preview
+from mealmart.schemas import ENTITIES, FEEDS, FOOD, MENU, ORDER_FEED, ORDERS, RESTAURANT, USERS
 from mealmart.sinks import declared
 from mealmart.sources.snapshot import Snapshot
 
@@ -36,6 +36,33 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.cleaning_audit({entity: data.raw(entity) for entity in audited})
 
 
+def profile_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The null, empty and still padded values in every text column of the cleaned tables."""
+    data = Snapshot(spark, data_dir)
+    return leftovers.profile_text({entity: data.cleaned(entity) for entity in ENTITIES})
+
+
+def city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings that split a city in the summaries, each with the usual one."""
+    return leftovers.city_spellings(Snapshot(spark, data_dir).restaurants)
+
+
+def shared_email_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that share an email with another, and so may be one customer."""
+    return leftovers.shared_emails(Snapshot(spark, data_dir).users)
+
+
+def feed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and day, the rows that were exported, delivered again, or are of no use."""
+    data = Snapshot(spark, data_dir)
+    return feeds.daily_deliveries({feed: data.raw(feed) for feed in FEEDS})
+
+
+def order_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late the feed's orders arrive, to choose when a day's figures may be closed."""
+    return feeds.order_lateness(Snapshot(spark, data_dir).raw(ORDER_FEED))
+
+
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the four keyed tables would meet the primary keys of the warehouse."""
     data = Snapshot(spark, data_dir)

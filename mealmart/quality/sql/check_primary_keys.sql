@@ -10,6 +10,7 @@ WITH counted(table_name, key_column, n_rows, n_keys, n_distinct) AS (
     SELECT 'city_restaurant_summary', 'city', count(*), count(city), count(DISTINCT city)
     FROM city_restaurant_summary
 )
-SELECT table_name, key_column, n_rows, n_rows - n_keys AS null_keys, n_keys - n_distinct AS dup_keys,
+SELECT table_name, key_column, n_rows, n_rows - n_keys AS null_keys,
+       n_keys - n_distinct AS dup_keys,
        null_keys = 0 AND dup_keys = 0 AS passed
 FROM counted

@@ -7,6 +7,7 @@ FROM (
     UNION ALL
     SELECT 'orders.r_id', r_id::VARCHAR FROM clean_orders ANTI JOIN clean_restaurant ON r_id = id
     UNION ALL
-    SELECT 'orders.user_id', user_id::VARCHAR FROM clean_orders ANTI JOIN clean_users USING (user_id)
+    SELECT 'orders.user_id', user_id::VARCHAR
+    FROM clean_orders ANTI JOIN clean_users USING (user_id)
 )
 WHERE key_value IS NOT NULL GROUP BY ALL

@@ -39,6 +39,11 @@ class Entity:
     def columns(self) -> dict[str, str]:
         return {"serial_no": "bigint", **self.fields}
 
+    @property
+    def needed(self) -> tuple[str, ...]:
+        """The key, if there is one, and the other required columns."""
+        return (self.key, *self.required) if self.key else self.required
+
 
 @dataclass(frozen=True, eq=False)
 class Feed:
@@ -130,6 +135,8 @@ ORDER_FEED = Feed("order_feed", ORDERS)
 RESTAURANT_UPDATES = Feed("restaurant_updates", RESTAURANT)
 MENU_UPDATES = Feed("menu_updates", MENU)
 
+FEEDS = (ORDER_FEED, RESTAURANT_UPDATES, MENU_UPDATES)
+
 # Unparsed CSV files as a table with one row per line; line 1 of a file is its header.
 LINE_COLUMNS = {
     "line_id": "bigint",

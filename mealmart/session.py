@@ -1,6 +1,7 @@
-"""The Spark session used by the command line."""
+"""The Spark session used by the command line, and settings that hold for a while."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,3 +21,19 @@ def build_session(
     """Start or join a session. Master, memory and shuffle width are left to the deployment."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings within the block, and restore the earlier ones afterwards."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

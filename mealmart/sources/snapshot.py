@@ -26,7 +26,9 @@ from mealmart.schemas import (
 )
 from mealmart.sources.csv_export import CsvExport
 
-# Named queries give undated orders this day instead of today, so that they can be repeated.
+# Unless this session setting names another day, named queries give undated orders the closing date
+# of the feeds. A fixed day, unlike today's, lets them be repeated.
+RUN_DATE = "spark.mealmart.runDate"
 CLOSING_DATE = datetime.date(2024, 12, 31)
 # The last day that the full export covers; later orders come through the feed.
 EXPORT_END = datetime.date(2024, 9, 30)
@@ -35,10 +37,12 @@ EXPORT_END = datetime.date(2024, 9, 30)
 class Snapshot:
     """Lazy DataFrames over `<folder>/<dataset>.parquet`. Only tables that are used must exist."""
 
-    def __init__(self, spark: SparkSession, folder: str, run_date: datetime.date = CLOSING_DATE):
+    def __init__(self, spark: SparkSession, folder: str, run_date: datetime.date | None = None):
         self.spark = spark
         self.folder = folder
-        self.run_date = run_date
+        self.run_date = run_date or datetime.date.fromisoformat(
+            spark.conf.get(RUN_DATE, str(CLOSING_DATE))
+        )
 
     @classmethod
     def from_export(cls, export: CsvExport, folder: str) -> "Snapshot":

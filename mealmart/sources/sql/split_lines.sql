@@ -5,7 +5,8 @@ WITH cut AS (
     FROM csv_lines
 ), unquoted AS (
     SELECT *, [
-        nullif(if(p LIKE '"%', replace(regexp_extract(p, '^"((?:\\"|[^"])*)', 1), '\"', '"'), p), '')
+        nullif(if(p LIKE '"%',
+                  replace(regexp_extract(p, '^"((?:\\"|[^"])*)', 1), '\"', '"'), p), '')
         FOR p IN pieces
     ] AS texts
     FROM cut WHERE entity <> ''

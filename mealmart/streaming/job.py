@@ -1,8 +1,6 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -12,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from mealmart.operators.frames import local_frame
 from mealmart.runtime import files, scratch
 from mealmart.schemas import Feed, as_ddl
+from mealmart.session import temporary_settings
 from mealmart.sinks.partitioned import PartitionedTable
 
 # An order may be delivered again at any time, so no watermark expires the row numbers seen so
@@ -78,7 +77,7 @@ class FeedJob(ABC):
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.transform(arrivals).writeStream.outputMode("update").trigger(**trigger)
-        with _default_settings(self.spark, _STATE_DEFAULTS):
+        with temporary_settings(self.spark, _state_settings(self.spark)):
             return writer.foreachBatch(self._process).start(checkpointLocation=self.checkpoint_path)
 
     def _process(self, rows: DataFrame, batch: int) -> None:
@@ -93,14 +92,6 @@ class FeedJob(ABC):
             self.apply_batch(self.spark.read.schema(rows.schema).parquet(path), batch)
 
 
-@contextmanager
-def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those settings that the session does not make itself."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """The defaults for keeping state, unless the session has settings of its own."""
+    return {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
