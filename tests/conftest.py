@@ -1,11 +1,13 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
+from mealmart.operators.partitioning import HOT_KEY_ROWS
 from mealmart.runtime import scratch
-from mealmart.session import build_session
+from mealmart.session import build_session, temporary_settings
 from tests.support import snapshots
 
 
@@ -35,19 +37,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for the length of one test."""
-    earlier: dict[str, str | None] = {}
-
-    def apply(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(temporary_settings(spark, settings))
 
 
 @pytest.fixture
@@ -60,6 +51,7 @@ def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            HOT_KEY_ROWS: "15",
         }
     )
 
@@ -79,7 +71,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return snapshots.write_snapshot(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=snapshots.KINDS)
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Each of the three snapshots in turn."""
     return request.getfixturevalue(f"{request.param}_dir")

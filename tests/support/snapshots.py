@@ -14,9 +14,10 @@ import pyarrow
 import pyarrow.parquet
 
 from mealmart import schemas
-from mealmart.schemas import FOOD, MENU, ORDERS, RESTAURANT, USERS, Entity
+from mealmart.schemas import FEEDS, FOOD, MENU, ORDERS, RESTAURANT, USERS, Entity
 
-FEEDS = (schemas.ORDER_FEED, schemas.RESTAURANT_UPDATES, schemas.MENU_UPDATES)
+# Each has a fixture `<kind>_dir`. The sample is the generated data in TEST_DATA_DIR.
+KINDS = ("sample", "awkward", "empty")
 LAYOUTS = {
     **{source.dataset: source.columns for source in (*schemas.ENTITIES, *FEEDS)},
     "csv_lines": schemas.LINE_COLUMNS,
@@ -44,7 +45,7 @@ _VALUES = {
     "item": _NAMES,
     "veg_or_non_veg": ["Veg", " veg ", "Non-veg", "", "Veg\t", "é" * 20, "v" * 21],
     "name": _NAMES,
-    "city": ["Oak", "Oak", " Oak ", "oak", "Elm", "", "Unknown City", "Öre"],
+    "city": ["Oak", "Oak", " Oak ", "oak", "Oak\t", "Elm", "", "Unknown City", "Öre"],
     "rating": ["4.1", "3.5", "4.", ".5", ".", "--", "", "4.2.1", "4.1/5", "4,1", "0", "0.0", "٤"],
     "rating_count": ["75+ votes", "1K+ votes", "none", "", "2147483647", "2147483648", "0" * 20],
     "cost": ["₹ 1,200", "Rs. 300", "300 for 2", "free", "-250", "99999999999"],
@@ -62,13 +63,18 @@ _VALUES = {
     "marital_status": ["Married", " Married", "married", "Single", " "],
     "occupation": ["Student", "Student ", "Cook", "Clerk", ""],
     "monthly_income": ["31500", "₹ 31,500", " No Earnings ", "Under Rs.12000", "12001 to 24000"]
-    + ["24001 to 48000", "Above 480000", "9999.99", "1 2 90000", "under 20000", "", "n/a", "9" * 400],
+    + ["24001 to 48000", "Above 480000", "9999.99", "1 2 90000", "under 20000", "", "n/a"]
+    + ["9" * 400],
     "educational_qualifications": ["Diploma", " "],
     "family_size": [1, 2, 3, 4, 6, -1],
     "sales_qty": [1, 2, 3, 0, -1, 2**31 - 1],
     "sales_amount": [*range(100, 700, 7), 0, -5, 9000, 2**31 - 1, -(2**31)],
     "currency": ["INR"] * 12 + [" inr ", "USD", "usd", "", " ", "INR\t", "r" * 10, "r" * 11],
 }
+_ODD_FIELDS = [
+    *("₹240.0", '"1,250"', "315.5", " 2", "+7", "2.5e2", "4000000000", "9" * 19, "1f"),
+    *('""', 'a"b', '"3"'),
+]
 _KEYS = {"id": _IDS, "r_id": _IDS, "user_id": _IDS, "f_id": _DISHES, "menu_id": _ENTRIES}
 _SIZES = {FOOD: 30, RESTAURANT: 90, MENU: 1200, USERS: 90, ORDERS: 1500}
 
@@ -164,8 +170,7 @@ def _csv_record(dice: random.Random, entity: Entity, row: Mapping) -> str:
     fields = [field(row[column]) for column in entity.columns]
     damage = dice.random()
     if damage < 0.25:
-        odd = ["₹240.0", '"1,250"', "315.5", " 2", "+7", "2.5e2", "4000000000", "1f", '""', 'a"b', '"3"']
-        fields[dice.randrange(len(fields))] = dice.choice(odd)
+        fields[dice.randrange(len(fields))] = dice.choice(_ODD_FIELDS)
     elif damage < 0.4:
         fields = dice.choice([fields[:-1], [*fields, ""], [*fields[:-2], '"open, \\"quote']])
     return ",".join(fields)

@@ -48,12 +48,12 @@ def test_placeholders_stand_in_for_nulls_but_not_for_empty_text(spark):
 
     sale = (CLOSING_DATE, 1, 0, "INR")
     person = ("unknown@example.com", 0, "UNKNOWN", "Unknown", "Unknown", 0)
-    place = (0.0, 0, 0, "Unknown", None, None)
+    nameless, place = "Unknown Restaurant", (0.0, 0, 0, "Unknown", None, None)
     assert_same_rows(
         master,
         [
-            (*sale, 1, "", *person, 1, "Unknown Restaurant", "", *place),
-            (*sale, None, "Unknown User", *person, None, "Unknown Restaurant", "Unknown City", *place),
+            (*sale, 1, "", *person, 1, nameless, "", *place),
+            (*sale, None, "Unknown User", *person, None, nameless, "Unknown City", *place),
         ],
     )
 

@@ -6,7 +6,7 @@ import pytest
 
 from mealmart.cli import main
 from mealmart.sinks.declared import MANIFEST
-from tests.support.builders import write_csv_export
+from tests.support.builders import data_files, write_csv_export
 
 
 def mealmart(*arguments):
@@ -56,10 +56,31 @@ def test_a_named_query_runs_on_a_converted_export(spark, export_dir, tmp_path):
     assert "r_score" in spark.read.parquet(str(result)).columns
 
 
+def test_a_named_query_takes_its_days_from_the_command_line(spark, awkward_dir, tmp_path):
+    def result(name, *options):
+        assert mealmart("query", name, awkward_dir, "--output", tmp_path / name, *options) == 0
+        return spark.read.parquet(str(tmp_path / name))
+
+    orders = result("clean_orders", "--run-date", "2030-01-02")
+    assert not orders.where("order_date = '2030-01-02'").isEmpty()
+    assert result("customer_rfm", "--day", "1000-01-01").isEmpty()
+    assert mealmart("query", "clean_food", awkward_dir, "--day", "2024-01-01") == 1
+
+
+def test_an_update_creates_its_table_and_can_be_repeated(spark, awkward_dir, tmp_path):
+    delivery = f"{awkward_dir}/restaurant_updates.parquet"
+    arguments = ("update", "merge-listings", delivery, tmp_path, "--snapshot", awkward_dir)
+    assert mealmart(*arguments) == 0
+    before = data_files(tmp_path)
+    assert mealmart(*arguments) == 0
+    assert before and data_files(tmp_path) == before
+
+
 def test_intake_quarantines_a_malformed_line(spark, tmp_path):
     # The broken record is made up for the test.
     (tmp_path / "drops/monday").mkdir(parents=True)
-    (tmp_path / "drops/monday/food.csv").write_text(",f_id,item,veg_or_non_veg\n1,f1,Pie,Veg\n2,f2\n")
+    text = ",f_id,item,veg_or_non_veg\n1,f1,Pie,Veg\n2,f2\n"
+    (tmp_path / "drops/monday/food.csv").write_text(text)
     assert mealmart("intake", tmp_path / "drops", tmp_path / "output") == 0
     [refused] = spark.read.parquet(str(tmp_path / "output/quarantine")).collect()
     assert (refused.line_text, refused.reason) == ("2,f2", "too_few_fields")

@@ -1,7 +1,5 @@
 """Reading real CSV files. The malformed files and lines are made up for the tests."""
 
-import pytest
-
 from mealmart.operators.frames import local_frame
 from mealmart.plans import intake
 from mealmart.schemas import ENTITIES, FOOD, LINE_COLUMNS, MENU, ORDERS, as_ddl

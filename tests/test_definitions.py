@@ -5,14 +5,43 @@ import pytest
 from mealmart.definitions import Definitions
 from mealmart.registry import named_queries
 from tests.support.comparison import assert_matches_sql, assert_same_rows
+from tests.support.side_by_side import started_checks
+from tests.support.snapshots import KINDS
 
 DEFINITIONS = Definitions()
 QUERIES = named_queries()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    def compare(name, data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), DEFINITIONS.statement(name), data_dir)
+
+    with started_checks(request, spark, compare) as outcomes:
+        yield outcomes
+
+
+@pytest.mark.parametrize("kind", KINDS)
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in DEFINITIONS])
-def test_query_matches_its_definition(spark, name, data_dir):
-    assert_matches_sql(QUERIES[name](spark, data_dir), DEFINITIONS.statement(name), data_dir)
+def test_query_matches_its_definition(comparisons, name, kind):
+    comparisons[name, kind].result()
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "complete_master_table",
+        "dish_city_prices",
+        "menu_price_changes",
+        "order_amount_outliers",
+        "orders_as_listed",
+        "restaurant_history",
+        "restaurant_menu_pages",
+    ],
+)
+def test_the_paths_for_large_tables_and_hot_keys_give_the_same_rows(spark, name, awkward_dir):
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), DEFINITIONS.statement(name), awkward_dir)
 
 
 def test_only_estimates_and_iterative_jobs_lack_a_definition():
@@ -23,10 +52,7 @@ def test_only_estimates_and_iterative_jobs_lack_a_definition():
     assert lacking == learned | sketched | iterative
 
 
-@pytest.mark.parametrize(
-    "other",
-    [[(1, 0.5)], [(1, 0.5)] * 3, [(1, 0.5), (1, 0.5001)], [(1, 0.5), (1, None)], [(1, 0.5), (2, 0.5)]],
-)
-def test_the_comparison_notices_differences(other):
+@pytest.mark.parametrize("rest", [[], [(1, 0.5)] * 2, [(1, 0.5001)], [(1, None)], [(2, 0.5)]])
+def test_the_comparison_notices_differences(rest):
     with pytest.raises(AssertionError):
-        assert_same_rows([(1, 0.5), (1, 0.5)], other)
+        assert_same_rows([(1, 0.5), (1, 0.5)], [(1, 0.5), *rest])

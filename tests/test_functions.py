@@ -1,6 +1,8 @@
 """The value rules, case by case. The malformed inputs are made up for the tests."""
 
+import contextlib
 import datetime
+import itertools
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +51,10 @@ def test_integer_from_digits(check):
         "12001 to 24000": 1200124000,
         "24001 to 48000": None,
         "Not enough votes": None,
+        "2147483647": 2147483647,
+        "2147483648": None,
+        "9" * 30: None,
+        "0" * 30 + "7": 7,
         "٤": None,
         None: None,
     }
@@ -93,14 +99,41 @@ def test_only_exact_real_days_are_parsed(check):
     check(lambda day: dates.date_or_default(day, RUN_DATE), cases)
 
 
+def test_no_near_miss_of_a_date_is_parsed(check):
+    def real_day(entry):
+        with contextlib.suppress(ValueError):
+            day = datetime.date.fromisoformat(entry)
+            return day if str(day) == entry else None
+
+    texts = set()
+    for places in itertools.combinations(range(10), 2):
+        for replacements in itertools.product(["", *"03-+ \tTé"], repeat=2):
+            changes = dict(zip(places, replacements, strict=True))
+            texts.add("".join(changes.get(n, letter) for n, letter in enumerate("2020-11-15")))
+    check(dates.strict_date, {entry: real_day(entry) for entry in texts})
+
+
 def test_fields_are_counted_around_quotes(check):
     cases = {"": 1, "a,,": 3, '"a,b",c': 2, '"a\\",b",c': 2, 'a"b,c"d': 2, 'a,"b,c': 2, ' "a,b"': 2}
     check(csv_text.field_count, cases)
 
 
 def test_open_quotes(check):
-    cases = {'a,"b': True, '"': True, 'a,"b\\"': True, 'a,"b"': False, 'a,b"': False, '"a,",b': False}
-    check(csv_text.has_open_quote, cases)
+    check(csv_text.has_open_quote, dict.fromkeys(['a,"b', '"', 'a,"b\\"'], True))
+    check(csv_text.has_open_quote, dict.fromkeys(['a,"b"', 'a,b"', '"a,",b'], False))
+
+
+def test_the_quick_check_passes_no_malformed_record(spark):
+    texts = [["".join(letters)] for letters in itertools.product('1-.,"\\', repeat=6)]
+    line = F.col("line")
+    number = csv_text.text_fields(line, ["text", "number"])["number"]
+    for kind in ("int", "double"):
+        passed = local_frame(spark, texts, "line string").where(
+            csv_text.is_plain_record(line, ["string", kind])
+        )
+        unreadable = number.isNotNull() & csv_text.typed_field(number, kind).isNull()
+        malformed = csv_text.has_open_quote(line) | (csv_text.field_count(line) != 2) | unreadable
+        assert passed.count() > 1000 and passed.where(malformed).collect() == []
 
 
 def test_only_plain_numbers_are_numbers(check):

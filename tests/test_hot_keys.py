@@ -11,6 +11,7 @@ from mealmart.operators import ranking
 from mealmart.operators.dedup import first_per_key
 from mealmart.operators.frames import local_frame
 from mealmart.operators.joins import lookup, tiled_join
+from mealmart.operators.partitioning import split_hot_keys, spread
 from mealmart.operators.sequences import Sequences
 from tests.support.builders import final_plan
 from tests.support.comparison import assert_same_rows
@@ -37,9 +38,10 @@ def uneven(spark, size, hot_key=7):
 def test_lookup_splits_a_hot_key(spark, how, hot_key, match_nulls):
     rows = uneven(spark, 60_000, hot_key)
     table = first_per_key(uneven(spark, 400), "key", ["value"]).toDF("key", "detail")
-    counted = lookup(rows, table, "key", how, match_nulls).groupBy("key").agg(F.max("value"))
+    figures = (F.count("*"), F.max("value"))
+    counted = lookup(rows, table, "key", how, match_nulls).groupBy("key").agg(*figures)
     assert "skew=true" in final_plan(counted)
-    assert_same_rows(counted, rows.join(table, "key", how).groupBy("key").agg(F.max("value")))
+    assert_same_rows(counted, rows.join(table, "key", how).groupBy("key").agg(*figures))
 
 
 def test_lookup_matches_nulls_only_on_request(spark):
@@ -62,6 +64,22 @@ def test_tiled_join_spreads_the_pairs_of_one_key(spark):
     assert max(per_task) < sum(per_task) / 4
 
 
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_only_hot_keys_are_split_off(spark, hot_key):
+    rows = uneven(spark, 3000, hot_key)
+    ordinary, hot = split_hot_keys(rows, ["key"])
+    assert_same_rows(hot, rows.where(F.col("key").eqNullSafe(hot_key)))
+    assert_same_rows(ordinary.union(hot), rows)
+    assert split_hot_keys(ordinary, ["key"]).hot is None
+
+
+def test_only_a_scan_with_few_splits_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide, narrow = spark.range(0, 1000, 1, cores), spark.range(0, 1000, 1, 1)
+    assert spread(wide, "id") is wide
+    assert ("REBALANCE" in final_plan(spread(narrow, "id"))) == (cores > 2)
+
+
 def test_sequences_cross_slice_borders(spark):
     rows = uneven(spark, 3000).withColumn("amount", F.col("value") % 100)
     sequences = Sequences.of(rows, "key", ["value"])
@@ -95,9 +113,13 @@ def test_ranks_and_quantiles_are_exact(spark, kind):
         assert row.n_below == sum(member < row.value for member in members)
         assert row.n_above == sum(member > row.value for member in members)
 
-    fractions = [0.0, 0.25, 0.5, 0.9, 1.0]
-    expected = [(name, *map(float, np.quantile(group, fractions))) for name, group in groups.items()]
+    fractions = {"least": 0.0, "quartile": 0.25, "median": 0.5, "high": 0.9, "most": 1.0}
+    expected = [
+        (name, *np.quantile(members, list(fractions.values())).tolist())
+        for name, members in groups.items()
+    ]
     assert_same_rows(
-        placed.groupBy("name").agg(*(ranking.quantile("value", f) for f in fractions)),
+        placed.groupBy("name").agg(*(ranking.quantile("value", f) for f in fractions.values())),
         [*expected, ("unknown", *[None] * len(fractions))],
     )
+    assert_same_rows(ranking.quantiles(rows, ["name"], "value", fractions), expected)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mealmart.definitions import Definitions
 from mealmart.incremental import menus, order_masters, restaurants
 from mealmart.incremental.customers import CustomerSummaryStore
+from mealmart.incremental.jobs import UPDATE_JOBS
 from mealmart.operators import cleaning, masters
 from mealmart.operators.frames import local_frame
 from mealmart.schemas import MENU, MENU_UPDATES, ORDER_FEED, RESTAURANT, RESTAURANT_UPDATES
@@ -31,6 +32,17 @@ def data(spark, awkward_dir):
     return Snapshot(spark, awkward_dir)
 
 
+@pytest.mark.parametrize("name", UPDATE_JOBS)
+def test_a_delivery_that_is_applied_again_changes_no_row(spark, data, tmp_path, name):
+    job, contents = UPDATE_JOBS[name], []
+    for _ in range(2):
+        job.run(data, data.raw(job.feed), str(tmp_path))
+        [table] = (path for path in tmp_path.iterdir() if path.name in ("table", "summary"))
+        contents.append(spark.read.parquet(str(table)).collect())
+    assert contents[0]
+    assert_same_rows(*contents)
+
+
 def test_only_the_surplus_of_equal_rows_is_appended(spark, tmp_path):
     def orders(**copies):
         counted = local_frame(spark, copies.items(), "currency string, copies int")
@@ -104,7 +116,8 @@ def test_a_return_to_earlier_values_opens_a_new_version(spark):
 
 def test_a_moved_menu_leaves_its_restaurant_even_after_a_stop(spark, tmp_path, monkeypatch):
     entry = {"menu_id": "m1", "f_id": "f", "r_id": 1, "price": 10.0}
-    stored = menus.MenuStore.create(cleaning.clean(raw_rows(spark, MENU, entry), MENU), str(tmp_path))
+    menu = cleaning.clean(raw_rows(spark, MENU, entry), MENU)
+    stored = menus.MenuStore.create(menu, str(tmp_path))
     move = raw_rows(spark, MENU_UPDATES, {**entry, "r_id": 2, "price": -30.0})
     monkeypatch.setattr(stored.menu, "merge", stop)
     with pytest.raises(Stopped):

@@ -22,7 +22,8 @@ def test_merge_inserts_replaces_and_deletes(spark, tmp_path):
 
 
 def test_only_the_buckets_of_changed_keys_are_rewritten(spark, tmp_path):
-    table = KeyedTable.create(amounts(spark, *[(n, n) for n in range(99)]), str(tmp_path), ["id"], 8)
+    rows = amounts(spark, *[(n, n) for n in range(99)])
+    table = KeyedTable.create(rows, str(tmp_path), ["id"], buckets=8)
     before = data_files(tmp_path)
     table.merge(amounts(spark))
     assert data_files(tmp_path) == before

@@ -79,6 +79,19 @@ def test_an_interrupted_load_is_finished_without_doubling(spark, staged, target,
     assert_same_rows(target.read(declared.MENU_MASTER), once.union(once))
 
 
+def test_a_session_with_an_empty_catalog_finds_the_earlier_loads(spark, tmp_path):
+    def load(database, **amounts):
+        target = CatalogTarget(spark, database, str(tmp_path / "a warehouse"))
+        deliveries = {
+            f"../{name}'s": local_frame(spark, [(amount,)], "sales_amount int")
+            for name, amount in amounts.items()
+        }
+        return load_in_turn(deliveries, declared.ORDERS_USERS_MASTER, target).select("sales_amount")
+
+    assert_same_rows(load("first_catalog", monday=1), [(1,)])
+    assert_same_rows(load("second_catalog", monday=9, tuesday=2), [(1,), (2,)])
+
+
 def test_replacing_keeps_the_declaration(spark, target):
     versions = {"old": dishes(spark, ("a", "Pie", None)), "new": dishes(spark, ("b", None, "VEG"))}
     assert_same_rows(load_in_turn(versions, declared.FOOD_METADATA, target), [("b", None, "VEG")])
@@ -148,7 +161,8 @@ def test_postgresql_tables_have_keys_lengths_and_arrays():
         'CREATE TABLE food_metadata ("f_id" VARCHAR(50) PRIMARY KEY, "item" TEXT, '
         '"veg_or_non_veg" VARCHAR(20))'
     )
-    assert '"menu_ids" TEXT[]' in jdbc.create_statement(declared.RESTAURANT_MENU_SUMMARY, postgresql)
+    with_list = jdbc.create_statement(declared.RESTAURANT_MENU_SUMMARY, postgresql)
+    assert '"menu_ids" TEXT[]' in with_list
 
 
 def test_a_missing_input_folder_is_refused(spark, tmp_path):

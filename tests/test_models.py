@@ -131,6 +131,16 @@ def test_demand_forecast(spark, data, has_signal):
         assert sum(abs(row.actual_orders - row.forecast_orders) for row in rows) < 0.9 * baseline
 
 
+def test_the_forecast_expects_the_rise_of_the_year_before(spark):
+    day = F.col("id") % 700 - 700
+    is_ordered = (F.col("id") < 700 * 1000) | day.between(-364, -337)
+    order_date = F.date_add(F.lit(LAST_FOUR_WEEKS_START), day.cast("int")).alias("order_date")
+    orders = spark.range(700 * 1200).where(is_ordered).select(F.lit(1).alias("r_id"), order_date)
+    listings = local_frame(spark, [(1, "Oak")], "id bigint, city string")
+    rows = demand.forecast_city_demand(orders, listings, LAST_FOUR_WEEKS_START).collect()
+    assert [row.forecast_orders for row in rows] == pytest.approx([1200] * 28, rel=0.03)
+
+
 def test_diet_flags(spark, data, has_signal):
     result = as_pandas(queries.diet_flag_prediction(spark, data.folder))
     assert len(result) == result.f_id.nunique() == data.food.count()
@@ -173,9 +183,10 @@ def test_spend_effects_equal_a_direct_fit(spark, data):
             + (row.marital_status == "Married", row.occupation == "Student")
             for row in rows
         ]
-        expected = np.linalg.lstsq(np.array(terms), np.log([row.sales_amount for row in rows]))[0]
+        weights = np.linalg.lstsq(np.array(terms), np.log([row.sales_amount for row in rows]))[0]
+        expected = pytest.approx(list(weights), rel=1e-7)
     result = queries.demographic_spend_model(spark, data.folder).collect()
-    assert [row.coefficient for row in result] == pytest.approx(list(expected), rel=1e-7)
+    assert [row.coefficient for row in result] == expected
     assert {row.n_orders for row in result} == {len(rows)}
 
 
