@@ -19,6 +19,7 @@ from mealmart.schemas import FOOD, RESTAURANT, USERS, as_ddl
 from mealmart.session import build_session, temporary_settings
 from mealmart.sinks.catalog import CatalogTarget
 from mealmart.sinks.jdbc import JdbcTarget
+from mealmart.sinks.keyed import KeyedTable
 from mealmart.sinks.target import Target
 from mealmart.sources.csv_export import CsvExport
 from mealmart.sources.drop_folders import read_lines
@@ -127,6 +128,11 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     _stream_job(spark, args).start(args.interval).awaitTermination()
 
 
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Write the present rows of a table that is updated by key as a plain Parquet folder."""
+    KeyedTable(spark, args.table).read().write.parquet(args.output)
+
+
 def _snapshot(spark: SparkSession, args: Arguments) -> None:
     """Store a CSV export as the Parquet snapshot that named queries read."""
     Snapshot.from_export(CsvExport(spark, args.export, args.multi_line), args.output)
@@ -225,6 +231,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_intake, _add_drops, _add_output, _add_run_date)
     command(_update, _add_update_source, _add_output, _add_run_date)
     command(_stream, _add_stream_source, _add_output, _add_run_date)
+    command(_publish, _add_publication)
     command(_snapshot, _add_export, _add_output)
     command(_query, _add_query)
     return parser
@@ -295,6 +302,11 @@ def _add_stream_source(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--interval", help="keep running, such as '1 minute' (default: catch up)")
 
 
+def _add_publication(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("table", help="a keyed table of an update or stream, such as OUTPUT/table")
+    parser.add_argument("output", help="new folder for its rows")
+
+
 def _add_query(parser: argparse.ArgumentParser) -> None:
     queries = named_queries()
     parser.epilog = _listing("queries", queries)

@@ -11,104 +11,98 @@ from mealmart.operators import summaries
 from mealmart.operators.joins import lookup
 from mealmart.runtime import files
 from mealmart.runtime.threads import run_concurrently
-from mealmart.sinks.keyed import KeyedTable, with_batch
+from mealmart.sinks.keyed import KeyedTable
 from mealmart.sinks.parquet import store
 
 _VISIT = ["user_id", "r_id"]
+_FULL_EXPORT = -1
 
 
 class CustomerSummaryStore:
     """The summary and the records that folding new orders into it needs.
 
-    Below the store's folder, with the full export as batch 0:
+    Below the store's folder, with the full export as batch -1:
         summary: The table itself, keyed by user_id.
         orders/batch=N: The orders of each batch, to recognise them if they come again. Of the
             full export only the row numbers are kept.
         visits/batch=N: The pairs of customer and restaurant first seen in each batch, which keep
             the count of restaurants tried exact.
-        folded/N: Present once the summary includes batch N.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.summary_path = files.join(folder, "summary")
 
     def exists(self) -> bool:
-        return self._next_batch() > 0
+        return KeyedTable.exists(self.spark, self.summary_path)
 
-    def initialize(
-        self, numbered_orders: DataFrame, users: DataFrame, buckets: int | None = None
-    ) -> None:
+    def initialize(self, numbered_orders: DataFrame, users: DataFrame) -> None:
         """Start from the cleaned orders of a full export, which must still carry serial_no."""
         if self.exists():
             raise FileExistsError(f"{self.folder} already holds a customer summary")
-        totals = summaries.customer_totals(numbered_orders)
-        summary = with_batch(summaries.describe_customers(totals, users), 0)
-        run_concurrently(
+        visits, _ = run_concurrently(
             self.spark,
-            lambda: KeyedTable.create(summary, self._path("summary"), ["user_id"], buckets),
-            lambda: store(numbered_orders.select("serial_no"), self._path("orders/batch=0")),
-            lambda: store(_visits(numbered_orders), self._path("visits/batch=0")),
+            lambda: store(_visits(numbered_orders), self._path("visits", _FULL_EXPORT)),
+            lambda: store(numbered_orders.select("serial_no"), self._path("orders", _FULL_EXPORT)),
         )
-        self._mark_folded(0)
+        summary = _summarise(_contributions(numbered_orders, visits), users)
+        KeyedTable.create(summary, self.summary_path, ["user_id"])
 
     def read(self) -> DataFrame:
-        return self._summary().read().select(*summaries.USER_BEHAVIOR_COLUMNS)
+        summary = KeyedTable(self.spark, self.summary_path)
+        return summary.read().select(*summaries.USER_BEHAVIOR_COLUMNS)
 
     def apply(self, feed: DataFrame, users: DataFrame, run_date: datetime.date) -> None:
         """Fold in the feed's new orders, after finishing a batch that an earlier run left open."""
-        batch = self._next_batch()
-        if batch == 0:
-            raise FileNotFoundError(f"{self.folder} holds no customer summary")
-        if files.is_committed(self.spark, self._path(f"orders/batch={batch}")):
-            self._fold(self.spark.read.parquet(self._path(f"orders/batch={batch}")), batch, users)
-            batch += 1
+        summary = KeyedTable(self.spark, self.summary_path)
+        left_open = self._path("orders", summary.last_batch + 1)
+        if files.is_committed(self.spark, left_open):
+            self._fold(self.spark.read.parquet(left_open), summary, users)
+        batch = summary.last_batch + 1
         unseen = unseen_orders(feed, self._earlier("orders", "serial_no bigint", batch), run_date)
-        self._fold(store(unseen, self._path(f"orders/batch={batch}")), batch, users)
+        self._fold(store(unseen, self._path("orders", batch)), summary, users)
 
-    def _fold(self, orders: DataFrame, batch: int, users: DataFrame) -> None:
+    def _fold(self, orders: DataFrame, summary: KeyedTable, users: DataFrame) -> None:
+        if orders.isEmpty():
+            return
+        batch = summary.last_batch + 1
         visits = _visits(orders)
         history = self._earlier("visits", "user_id bigint, r_id bigint", batch)
         # Narrowing the history to this batch's pairs first lets a small batch filter it in place.
         repeats = lookup(history, visits, _VISIT, "left_semi", match_nulls=True)
         first_visits = store(
             lookup(visits, repeats, _VISIT, "left_anti", match_nulls=True),
-            self._path(f"visits/batch={batch}"),
+            self._path("visits", batch),
         )
-        spending = orders.groupBy("user_id").agg(*summaries.spending_totals())
-        tried = first_visits.groupBy("user_id").agg(F.count("*").alias("unique_restaurants"))
-        self._summary().accumulate(
-            spending.unionByName(tried, allowMissingColumns=True),
-            batch,
-            lambda parts: summaries.describe_customers(_combine_totals(parts), users),
-        )
-        self._mark_folded(batch)
+        additions = _contributions(orders, first_visits)
+        summary.accumulate(additions, batch, lambda parts: _summarise(parts, users))
 
     def _earlier(self, record: str, columns: str, batch: int) -> DataFrame:
-        batches = self.spark.read.schema(f"{columns}, batch int").parquet(self._path(record))
+        reader = self.spark.read.schema(f"{columns}, batch int")
+        batches = reader.parquet(files.join(self.folder, record))
         return batches.where(F.col("batch") < batch).drop("batch")
 
-    def _next_batch(self) -> int:
-        return len(files.names_in(self.spark, self._path("folded")))
-
-    def _mark_folded(self, batch: int) -> None:
-        files.write_note(self.spark, self._path(f"folded/{batch}"), {})
-
-    def _summary(self) -> KeyedTable:
-        return KeyedTable(self.spark, self._path("summary"))
-
-    def _path(self, part: str) -> str:
-        return files.join(self.folder, part)
+    def _path(self, record: str, batch: int) -> str:
+        return files.join(self.folder, record, f"batch={batch}")
 
 
 def _visits(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("r_id").isNotNull()).select(*_VISIT).distinct()
 
 
-def _combine_totals(parts: DataFrame) -> DataFrame:
+def _contributions(orders: DataFrame, first_visits: DataFrame) -> DataFrame:
+    """What a batch adds to each customer: one row for their spending, one for new restaurants."""
+    spending = orders.groupBy("user_id").agg(*summaries.spending_totals())
+    tried = first_visits.groupBy("user_id").agg(F.count("*").alias("unique_restaurants"))
+    return spending.unionByName(tried, allowMissingColumns=True)
+
+
+def _summarise(parts: DataFrame, users: DataFrame) -> DataFrame:
     additive = ("n_orders", "total_spent", "total_orders", "unique_restaurants")
-    return parts.groupBy("user_id").agg(
+    totals = parts.groupBy("user_id").agg(
         *(sum_or_zero(name).alias(name) for name in additive),
         F.max("last_order_date").alias("last_order_date"),
         F.min("first_order_date").alias("first_order_date"),
     )
+    return summaries.describe_customers(totals, users)

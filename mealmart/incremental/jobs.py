@@ -54,7 +54,7 @@ def repair_restaurants(export: Snapshot, updates: DataFrame, folder: str) -> Dat
 def merge_listings(export: Snapshot, updates: DataFrame, folder: str) -> DataFrame:
     """Update and insert restaurants in the lookup table; return it with each row's outcome."""
     path = _table_path(folder)
-    if not PartitionedTable.exists(export.spark, path):
+    if not KeyedTable.exists(export.spark, path):
         restaurants.store_listings(export.restaurants, path)
     return restaurants.upsert_listings(KeyedTable(export.spark, path), updates)
 

@@ -12,7 +12,6 @@ from mealmart.operators.sequences import Sequences
 from mealmart.runtime import files, scratch
 from mealmart.schemas import MENU
 from mealmart.sinks.keyed import KeyedTable
-from mealmart.sinks.partitioned import PartitionedTable
 
 
 def latest_entries(updates: DataFrame) -> DataFrame:
@@ -28,15 +27,15 @@ class MenuStore:
     summary: KeyedTable
 
     @classmethod
-    def create(cls, menu: DataFrame, folder: str, buckets: int | None = None) -> "MenuStore":
-        entries = KeyedTable.create(menu, files.join(folder, "menu"), ["menu_id"], buckets)
+    def create(cls, menu: DataFrame, folder: str) -> "MenuStore":
+        entries = KeyedTable.create(menu, files.join(folder, "menu"), ["menu_id"])
         summary = summaries.restaurant_menu_summary(entries.read())
-        KeyedTable.create(summary, files.join(folder, "summary"), ["r_id"], buckets)
+        KeyedTable.create(summary, files.join(folder, "summary"), ["r_id"])
         return cls.open(menu.sparkSession, folder)
 
     @staticmethod
     def exists(spark: SparkSession, folder: str) -> bool:
-        return PartitionedTable.exists(spark, files.join(folder, "summary"))
+        return KeyedTable.exists(spark, files.join(folder, "summary"))
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "MenuStore":
@@ -50,6 +49,8 @@ class MenuStore:
         """
         with scratch.scope(updates.sparkSession):
             changed = scratch.materialize(self._changed_entries(updates), "entries")
+            if changed.isEmpty():
+                return
             entries = cleaning.without_row_number(changed, MENU)
             both_ends = F.explode(F.array_compact(F.array("r_id", "before.r_id")))
             affected = changed.select(both_ends.alias("r_id")).distinct()

@@ -27,9 +27,9 @@ def current_listings(restaurants: DataFrame, updates: DataFrame) -> DataFrame:
     return restaurants.join(latest, "id", "left_anti").unionByName(latest)
 
 
-def store_listings(restaurants: DataFrame, path: str, buckets: int | None = None) -> KeyedTable:
+def store_listings(restaurants: DataFrame, path: str) -> KeyedTable:
     """Store the restaurant lookup table in a form that `upsert_listings` can change."""
-    return KeyedTable.create(summaries.restaurant_metadata(restaurants), path, ["id"], buckets)
+    return KeyedTable.create(summaries.restaurant_metadata(restaurants), path, ["id"])
 
 
 def upsert_listings(table: KeyedTable, updates: DataFrame) -> DataFrame:
@@ -47,7 +47,8 @@ def upsert_listings(table: KeyedTable, updates: DataFrame) -> DataFrame:
         .select(*latest.columns, outcome),
         "listings",
     )
-    table.merge(changes.drop("outcome"))
+    if not changes.isEmpty():
+        table.merge(changes.drop("outcome"))
     outcomes = changes.select("id", "outcome")
     return table.read().join(outcomes, "id", "left").fillna({"outcome": "unchanged"})
 

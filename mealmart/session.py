@@ -9,6 +9,8 @@ SETTINGS = {
     # Adaptive execution sizes shuffles, picks broadcasts from measured sizes and splits hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A table too large to broadcast is still hashed if its pieces fit, so orders are not sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,103 +1,175 @@
-"""Insert, update and delete by key on plain Parquet."""
+"""Insert, update and delete by key on plain Parquet.
+
+A table is a full copy of its rows and the sets of changes since. The newest set that names a key
+decides that key's rows, so a merge costs as much as its own rows, however large the table is. Now
+and then all of it is folded into a new copy. Two folders take turns in holding it:
+
+    copy-0/                        the rows as they were when the copy was made
+    copy-0/_changes/change_set=1/  the rows of the first merge, and the keys it deleted
+    copy-1/                        the copy before, until the next one takes its place
+
+A copy or set counts only once its note has been written, and nothing that counts is rewritten. A
+job that stops at any point therefore leaves the table either changed or as it was.
+"""
 
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mealmart.operators.joins import lookup
-from mealmart.runtime import scratch
-from mealmart.sinks.partitioned import PartitionedTable
+from mealmart.runtime import files, scratch
+
+_NOTE = "_version.json"
+_CHANGES = "_changes"
+_SET = "change_set"
+_IS_DELETION = "is_deletion"
+
 
-BUCKET = "key_bucket"
-LAST_BATCH = "last_batch"
+@dataclass(frozen=True)
+class _Version:
+    """The state of a table after one write."""
+
+    key: list[str]
+    schema: dict
+    max_change_sets: int
+    copy_no: int = 0
+    change_sets: int = 0
+    last_batch: int = -1
 
 
 class KeyedTable:
-    """A table partitioned by a hash of its key, so that a change rewrites only its own buckets.
+    """A table in which a key may have several rows, and null is a key like any other.
 
-    A key may have several rows, and null is a key like any other. Every change gives the same
-    table when it is repeated, so a job that stopped between two buckets is simply run again.
     There must be only one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = PartitionedTable(spark, path)
         self.spark = spark
-        self.key: list[str] = self._table.properties["key"]
-        self._bucket = _bucket_of(self.key, self._table.properties["buckets"])
+        self.path = path
+        self.key = self._version().key
+
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        return _latest_version(spark, path) is not None
 
     @classmethod
     def create(
-        cls, rows: DataFrame, path: str, key: Sequence[str], buckets: int | None = None
+        cls, rows: DataFrame, path: str, key: Sequence[str], max_change_sets: int = 32
     ) -> "KeyedTable":
-        """Store `rows` as the whole content, by default in one bucket per core of the cluster.
-
-        More buckets make small changes cheaper. Fewer do not limit parallelism, as a large bucket
-        is written by several tasks.
-        """
-        spark = rows.sparkSession
-        buckets = buckets or spark.sparkContext.defaultParallelism
-        bucketed = rows.withColumn(BUCKET, _bucket_of(key, buckets))
-        PartitionedTable.create(bucketed, path, BUCKET, {"key": list(key), "buckets": buckets})
-        return cls(spark, path)
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop(BUCKET)
-
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in `keys`."""
-        return self._match(self.read(), keys, "left_semi")
+        """Store `rows` as a new table, which is compacted after every `max_change_sets` merges."""
+        if cls.exists(rows.sparkSession, path):
+            raise FileExistsError(f"{path} already holds a table")
+        version = _Version(list(key), rows.schema.toNullable().jsonValue(), max_change_sets)
+        _commit(rows, _copy_folder(path, version.copy_no), version)
+        return cls(rows.sparkSession, path)
+
+    @property
+    def last_batch(self) -> int:
+        """The number of the last batch that `accumulate` has folded in, or -1."""
+        return self._version().last_batch
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The present rows, or those whose key occurs in `keys`. Call again after a change."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else self._match(rows, keys, "left_semi")
+
+        version = self._version()
+        schema = StructType.fromJson(version.schema)
+        folder = _copy_folder(self.path, version.copy_no)
+        copied = wanted(self.spark.read.schema(schema).parquet(folder))
+        if version.change_sets == 0:
+            return copied
+
+        sets = self.spark.read.schema(_change_schema(version).add(_SET, "integer"))
+        finished = F.col(_SET) <= version.change_sets
+        changes = wanted(sets.parquet(files.join(folder, _CHANGES)).where(finished))
+        changed = self._newest(changes) if version.change_sets > 1 else changes
+        return self._match(copied, changes, "left_anti").unionByName(
+            changed.where(~F.col(_IS_DELETION)).select(*schema.names)
+        )
 
     def merge(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
         """Make `rows` the only rows of their keys, and remove the other keys of `delete`."""
-        changes = rows.withColumn("_stays", F.lit(True))
-        if delete is not None:
-            changes = changes.unionByName(delete.select(*self.key), allowMissingColumns=True)
-        key_types = {name: self._table.schema[name].dataType for name in self.key}
-        changes = changes.withColumns({name: F.col(name).cast(t) for name, t in key_types.items()})
-        with scratch.scope(self.spark):
-            changes = scratch.materialize(changes.withColumn(BUCKET, self._bucket), "changes")
-            arrivals = dict(changes.groupBy(BUCKET).agg(F.count("_stays")).collect())
-            if not arrivals:
-                return
-            untouched = self._match(self._table.read_partitions(arrivals), changes, "left_anti")
-            emptied = _buckets_without_rows(untouched, [b for b, n in arrivals.items() if n == 0])
-            new_rows = changes.where("_stays").drop("_stays")
-            self._table.overwrite_partitions(untouched.unionByName(new_rows))
-            for bucket in emptied:
-                self._table.write_partition(bucket, new_rows.limit(0))
+        self._add_change_set(self._version(), rows, delete)
 
     def accumulate(
         self, additions: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Fold a numbered batch into the stored rows of its keys, at most once.
+        """Fold a numbered batch into the stored rows of its keys, unless that was done before.
 
         `combine` receives those stored rows together with `additions`, in the columns of the
-        latter, and returns the new rows. Adding is not repeatable by itself, so the table has a
-        `LAST_BATCH` column, and keys that already carry this batch's number are passed over.
+        latter, and returns the new rows.
         """
+        version = self._version()
+        if batch <= version.last_batch:
+            return
         with scratch.scope(self.spark):
-            done = self.read().where(F.col(LAST_BATCH) >= batch)
-            pending = scratch.materialize(self._match(additions, done, "left_anti"), "additions")
-            stored = self.rows_for(pending).select(*pending.columns)
-            self.merge(with_batch(combine(pending.unionByName(stored)), batch))
+            additions = scratch.materialize(additions, "additions")
+            stored = self.read(additions).select(*additions.columns)
+            combined = combine(additions.unionByName(stored))
+            self._add_change_set(replace(version, last_batch=batch), combined)
+
+    def compact(self) -> None:
+        """Fold all changes into a new copy, which makes reading a plain scan again."""
+        version = self._version()
+        folded = replace(version, copy_no=version.copy_no + 1, change_sets=0)
+        _commit(self.read(), _copy_folder(self.path, folded.copy_no), folded)
+
+    def _add_change_set(
+        self, version: _Version, rows: DataFrame, delete: DataFrame | None = None
+    ) -> None:
+        changes = rows.withColumn(_IS_DELETION, F.lit(False))
+        if delete is not None:
+            deletions = delete.select(*self.key, F.lit(True).alias(_IS_DELETION))
+            changes = changes.unionByName(deletions, allowMissingColumns=True)
+        version = replace(version, change_sets=version.change_sets + 1)
+        folder = _set_folder(_copy_folder(self.path, version.copy_no), version.change_sets)
+        _commit(changes.to(_change_schema(version)), folder, version)
+        if version.change_sets >= version.max_change_sets:
+            self.compact()
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        last_sets = changes.groupBy(*self.key).agg(F.max(_SET).alias(_SET))
+        return lookup(changes, last_sets, [*self.key, _SET], "left_semi", match_nulls=True)
 
     def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         return lookup(rows, keys.select(*self.key), self.key, how, match_nulls=True)
 
+    def _version(self) -> _Version:
+        version = _latest_version(self.spark, self.path)
+        if version is None:
+            raise FileNotFoundError(f"no table has been created at {self.path}")
+        return version
+
+
+def _copy_folder(path: str, copy_no: int) -> str:
+    return files.join(path, f"copy-{copy_no % 2}")
+
+
+def _set_folder(copy_folder: str, number: int) -> str:
+    """Set 0 is the copy itself."""
+    return files.join(copy_folder, _CHANGES, f"{_SET}={number}") if number else copy_folder
+
 
-def with_batch(rows: DataFrame, batch: int = -1) -> DataFrame:
-    """Add the column that `KeyedTable.accumulate` needs. The default precedes every batch."""
-    return rows.withColumn(LAST_BATCH, F.lit(batch).cast("bigint"))
+def _change_schema(version: _Version) -> StructType:
+    return StructType.fromJson(version.schema).add(_IS_DELETION, "boolean")
 
 
-def _bucket_of(key: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+def _commit(rows: DataFrame, folder: str, version: _Version) -> None:
+    rows.write.parquet(folder, mode="overwrite")
+    files.write_note(rows.sparkSession, files.join(folder, _NOTE), asdict(version))
 
 
-def _buckets_without_rows(rows: DataFrame, candidates: list[int]) -> set[int]:
-    if not candidates:
-        return set()
-    occupied = rows.where(F.col(BUCKET).isin(candidates)).select(BUCKET).distinct().collect()
-    return set(candidates) - {row[BUCKET] for row in occupied}
+def _latest_version(spark: SparkSession, path: str) -> _Version | None:
+    notes = []
+    for copy in (_copy_folder(path, 0), _copy_folder(path, 1)):
+        last = len(files.names_in(spark, files.join(copy, _CHANGES)))
+        # Only the last write can be unfinished.
+        for number in {last, max(last - 1, 0)}:
+            notes.append(files.read_note(spark, files.join(_set_folder(copy, number), _NOTE)))
+    versions = [_Version(**note) for note in notes if note is not None]
+    return max(versions, key=lambda version: (version.copy_no, version.change_sets), default=None)

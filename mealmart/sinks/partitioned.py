@@ -25,7 +25,6 @@ class PartitionedTable:
         self.path = path
         self.schema = StructType.fromJson(layout["schema"])
         self.partition_column: str = layout["partition_column"]
-        self.properties: dict = layout["properties"]
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
@@ -33,17 +32,11 @@ class PartitionedTable:
 
     @classmethod
     def create(
-        cls,
-        rows: DataFrame,
-        path: str,
-        partition_column: str,
-        properties: dict | None = None,
-        rebalance: bool = True,
+        cls, rows: DataFrame, path: str, partition_column: str, rebalance: bool = True
     ) -> "PartitionedTable":
         """Store `rows` as the whole content of the table.
 
         Args:
-            properties: JSON values to keep with the table.
             rebalance: Shuffle the rows into few, well-sized files. Without it every task writes to
                 every partition, which is cheaper if there are only two or three of them.
         """
@@ -52,7 +45,6 @@ class PartitionedTable:
         layout = {
             "schema": rows.schema.toNullable().jsonValue(),
             "partition_column": partition_column,
-            "properties": properties or {},
         }
         files.write_note(rows.sparkSession, files.join(path, _LAYOUT_NOTE), layout)
         return cls(rows.sparkSession, path)
@@ -79,7 +71,7 @@ class PartitionedTable:
         _overwriter(arranged, self.partition_column, "dynamic").parquet(self.path)
 
     def write_partition(self, value: int, rows: DataFrame) -> None:
-        """Make `rows`, which may be none, the content of one partition that they do not read."""
+        """Make `rows` the whole content of one partition, which they must not be read from."""
         fields = [field for field in self.schema if field.name != self.partition_column]
         folder = files.join(self.path, f"{self.partition_column}={value}")
         rows.to(StructType(fields)).write.parquet(folder, mode="overwrite")

@@ -26,7 +26,6 @@ class CustomerSummaryJob(FeedJob):
 
     users: DataFrame
     run_date: datetime.date
-    buckets: int | None = None
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         is_sale = F.col("is_sale")
@@ -48,12 +47,10 @@ class CustomerSummaryJob(FeedJob):
 
     def create_table(self, no_rows: DataFrame) -> None:
         summary = summaries.describe_customers(no_rows, self.users)
-        KeyedTable.create(summary, self.table_path, ["user_id"], self.buckets)
+        KeyedTable.create(summary, self.table_path, ["user_id"])
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        table = KeyedTable(self.spark, self.table_path)
-        table.merge(summaries.describe_customers(rows, self.users))
+        self.table.merge(summaries.describe_customers(rows, self.users))
 
     def read(self) -> DataFrame:
-        table = KeyedTable(self.spark, self.table_path)
-        return table.read().select(*summaries.USER_BEHAVIOR_COLUMNS)
+        return self.table.read().select(*summaries.USER_BEHAVIOR_COLUMNS)

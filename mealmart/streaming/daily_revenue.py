@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mealmart.operators import cleaning, masters
 from mealmart.operators.dedup import without_redeliveries
 from mealmart.schemas import ORDER_FEED
-from mealmart.sinks.keyed import LAST_BATCH, KeyedTable, with_batch
+from mealmart.sinks.keyed import KeyedTable
 from mealmart.streaming.job import FeedJob
 
 _KEY = ("order_date", "city", "currency")
@@ -27,7 +27,6 @@ class DailyRevenueJob(FeedJob):
 
     restaurants: DataFrame
     grace_days: int = 7
-    buckets: int | None = None
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         late = (F.datediff(F.to_date("exported_at"), "order_date") > self.grace_days).cast("bigint")
@@ -42,14 +41,10 @@ class DailyRevenueJob(FeedJob):
         )
 
     def create_table(self, no_rows: DataFrame) -> None:
-        KeyedTable.create(with_batch(self._per_city(no_rows)), self.table_path, _KEY, self.buckets)
+        KeyedTable.create(self._per_city(no_rows), self.table_path, _KEY)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        table = KeyedTable(self.spark, self.table_path)
-        table.accumulate(self._per_city(rows), batch, lambda parts: _add_up(parts, *_KEY))
-
-    def read(self) -> DataFrame:
-        return KeyedTable(self.spark, self.table_path).read().drop(LAST_BATCH)
+        self.table.accumulate(self._per_city(rows), batch, lambda parts: _add_up(parts, *_KEY))
 
     def _per_city(self, orders: DataFrame) -> DataFrame:
         per_restaurant = _add_up(orders, "order_date", "r_id", "currency")

@@ -11,6 +11,7 @@ from mealmart.operators.frames import local_frame
 from mealmart.runtime import files, scratch
 from mealmart.schemas import Feed, as_ddl
 from mealmart.session import temporary_settings
+from mealmart.sinks.keyed import KeyedTable
 from mealmart.sinks.partitioned import PartitionedTable
 
 # An order may be delivered again at any time, so no watermark expires the row numbers seen so
@@ -34,6 +35,7 @@ class FeedJob(ABC):
     """
 
     feed: ClassVar[Feed]
+    table_type: ClassVar[type[KeyedTable | PartitionedTable]] = KeyedTable
 
     spark: SparkSession
     inbox: str
@@ -43,6 +45,10 @@ class FeedJob(ABC):
     def table_path(self) -> str:
         return files.join(self.output_dir, "table")
 
+    @property
+    def table(self) -> KeyedTable | PartitionedTable:
+        return self.table_type(self.spark, self.table_path)
+
     @property
     def checkpoint_path(self) -> str:
         return files.join(self.output_dir, "checkpoint")
@@ -59,14 +65,14 @@ class FeedJob(ABC):
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         """Bring the table up to date with one batch of the output of `transform`."""
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The table's present content."""
+        return self.table.read()
 
     def start(self, interval: str | None = None, files_per_batch: int = 10_000) -> StreamingQuery:
         """Look for new files at every `interval`, or else work off what is there and stop."""
         schema = as_ddl(self.feed.columns)
-        if not PartitionedTable.exists(self.spark, self.table_path):
+        if not self.table_type.exists(self.spark, self.table_path):
             self.create_table(self.transform(local_frame(self.spark, [], schema)))
         arrivals = (
             self.spark.readStream.schema(schema)

@@ -25,7 +25,6 @@ class MenuMasterJob(FeedJob):
     initial_master: DataFrame
     food: DataFrame
     restaurants: DataFrame
-    buckets: int | None = None
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         values = [name for name in MENU.fields if name != MENU.key]
@@ -34,14 +33,11 @@ class MenuMasterJob(FeedJob):
 
     def create_table(self, no_rows: DataFrame) -> None:
         master = self.initial_master.withColumn("updated_at", F.lit(None).cast("timestamp_ntz"))
-        KeyedTable.create(master, self.table_path, ["menu_id"], self.buckets)
+        KeyedTable.create(master, self.table_path, ["menu_id"])
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         entries = cleaning.tidy(rows.select("menu_id", "newest.*"), MENU).select(
             *MENU.fields, F.col("exported_at").alias("updated_at")
         )
         listed = masters.menu_restaurant_master(entries, self.food, self.restaurants)
-        KeyedTable(self.spark, self.table_path).merge(listed, delete=entries)
-
-    def read(self) -> DataFrame:
-        return KeyedTable(self.spark, self.table_path).read()
+        self.table.merge(listed, delete=entries)

@@ -22,6 +22,7 @@ class OrderMasterJob(FeedJob):
     """
 
     feed = ORDER_FEED
+    table_type = PartitionedTable
 
     users: DataFrame
     restaurants: DataFrame
@@ -38,7 +39,7 @@ class OrderMasterJob(FeedJob):
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         master = masters.widen_orders(rows, self.users, self.restaurants)
-        PartitionedTable(self.spark, self.table_path).write_partition(batch, master)
+        self.table.write_partition(batch, master)
 
     def read(self) -> DataFrame:
-        return PartitionedTable(self.spark, self.table_path).read().drop("batch")
+        return self.table.read().drop("batch")

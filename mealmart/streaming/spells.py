@@ -9,7 +9,7 @@ from mealmart.functions.measures import home_currency_total
 from mealmart.operators import cleaning
 from mealmart.operators.dedup import without_redeliveries
 from mealmart.schemas import ORDER_FEED
-from mealmart.sinks.keyed import LAST_BATCH, KeyedTable, with_batch
+from mealmart.sinks.keyed import KeyedTable
 from mealmart.streaming.job import FeedJob
 
 
@@ -25,7 +25,6 @@ class OrderingSpellsJob(FeedJob):
     feed = ORDER_FEED
 
     max_gap_days: int = 14
-    buckets: int | None = None
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         orders = cleaning.dated_orders(arrivals).where(F.col("user_id").isNotNull())
@@ -34,15 +33,10 @@ class OrderingSpellsJob(FeedJob):
         )
 
     def create_table(self, no_rows: DataFrame) -> None:
-        spells = with_batch(_one_day_spells(no_rows))
-        KeyedTable.create(spells, self.table_path, ["user_id"], self.buckets)
+        KeyedTable.create(_one_day_spells(no_rows), self.table_path, ["user_id"])
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        table = KeyedTable(self.spark, self.table_path)
-        table.accumulate(_one_day_spells(rows), batch, self._unite)
-
-    def read(self) -> DataFrame:
-        return KeyedTable(self.spark, self.table_path).read().drop(LAST_BATCH)
+        self.table.accumulate(_one_day_spells(rows), batch, self._unite)
 
     def _unite(self, spells: DataFrame) -> DataFrame:
         """Merge the spells of a customer that overlap or lie close enough together."""

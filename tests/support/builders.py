@@ -11,6 +11,14 @@ from mealmart.schemas import ENTITIES, Entity, Feed, as_ddl
 from mealmart.sources.snapshot import Snapshot
 
 
+class Stopped(Exception):
+    """Stands in for whatever ends a job midway."""
+
+
+def stop(*_: object) -> None:
+    raise Stopped
+
+
 def raw_rows(spark: SparkSession, source: Entity | Feed, *rows: Mapping) -> DataFrame:
     """Raw rows from the given values. They are numbered in order, and all else is null."""
     return local_frame(

@@ -42,7 +42,8 @@ def test_stages_run_one_by_one_and_feed_a_stream(spark, export_dir, awkward_dir,
     inbox.mkdir()
     shutil.copy(f"{awkward_dir}/order_feed.parquet", inbox)
     assert mealmart("stream", "daily-revenue", inbox, tmp_path / "live", "--tables", output) == 0
-    assert not spark.read.parquet(str(tmp_path / "live/table")).isEmpty()
+    assert mealmart("publish", tmp_path / "live/table", tmp_path / "revenue") == 0
+    assert not spark.read.parquet(str(tmp_path / "revenue")).isEmpty()
 
 
 def test_a_load_with_failed_tables_ends_with_an_error_status(tmp_path):

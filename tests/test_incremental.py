@@ -11,22 +11,15 @@ from mealmart.incremental.customers import CustomerSummaryStore
 from mealmart.incremental.jobs import UPDATE_JOBS
 from mealmart.operators import cleaning, masters
 from mealmart.operators.frames import local_frame
+from mealmart.runtime import files
 from mealmart.schemas import MENU, MENU_UPDATES, ORDER_FEED, RESTAURANT, RESTAURANT_UPDATES
 from mealmart.sinks.keyed import KeyedTable
 from mealmart.sinks.totals import measure
 from mealmart.sources.snapshot import Snapshot
-from tests.support.builders import data_files, october, raw_rows
+from tests.support.builders import Stopped, data_files, october, raw_rows, stop
 from tests.support.comparison import assert_matches_sql, assert_same_rows
 
 
-class Stopped(Exception):
-    pass
-
-
-def stop(*_):
-    raise Stopped
-
-
 @pytest.fixture
 def data(spark, awkward_dir):
     return Snapshot(spark, awkward_dir)
@@ -34,11 +27,15 @@ def data(spark, awkward_dir):
 
 @pytest.mark.parametrize("name", UPDATE_JOBS)
 def test_a_delivery_that_is_applied_again_changes_no_row(spark, data, tmp_path, name):
+    def stored_rows():
+        [path] = (str(path) for path in tmp_path.iterdir() if path.name in ("table", "summary"))
+        is_keyed = KeyedTable.exists(spark, path)
+        return KeyedTable(spark, path).read() if is_keyed else spark.read.parquet(path)
+
     job, contents = UPDATE_JOBS[name], []
     for _ in range(2):
         job.run(data, data.raw(job.feed), str(tmp_path))
-        [table] = (path for path in tmp_path.iterdir() if path.name in ("table", "summary"))
-        contents.append(spark.read.parquet(str(table)).collect())
+        contents.append(stored_rows().collect())
     assert contents[0]
     assert_same_rows(*contents)
 
@@ -134,8 +131,8 @@ def test_a_moved_menu_leaves_its_restaurant_even_after_a_stop(spark, tmp_path, m
 
 @pytest.mark.parametrize(
     "step",
-    [(KeyedTable, "accumulate"), (CustomerSummaryStore, "_mark_folded")],
-    ids=["before the summary is written", "after it"],
+    [(KeyedTable, "accumulate"), (files, "write_note")],
+    ids=["before the summary is written", "before it is committed"],
 )
 def test_each_order_is_folded_in_once_despite_a_stop(spark, data, tmp_path, monkeypatch, step):
     stored = CustomerSummaryStore(spark, str(tmp_path))

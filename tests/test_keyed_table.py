@@ -1,11 +1,14 @@
 """Changing stored Parquet tables by key."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from mealmart.operators.frames import local_frame
-from mealmart.sinks.keyed import LAST_BATCH, KeyedTable, with_batch
-from tests.support.builders import data_files
+from mealmart.runtime import files
+from mealmart.sinks.keyed import KeyedTable
+from tests.support.builders import Stopped, data_files, stop
 from tests.support.comparison import assert_same_rows
 
 
@@ -13,23 +16,26 @@ def amounts(spark, *rows):
     return local_frame(spark, rows, "id bigint, amount bigint")
 
 
+def add(parts):
+    return parts.groupBy("id").agg(F.sum("amount").alias("amount"))
+
+
 def test_merge_inserts_replaces_and_deletes(spark, tmp_path):
     rows = amounts(spark, (1, 10), (1, 11), (2, 20), (3, 30), (None, 0))
-    table = KeyedTable.create(rows, str(tmp_path), ["id"], buckets=2)
+    table = KeyedTable.create(rows, str(tmp_path), ["id"])
     table.merge(amounts(spark, (1, 12), (4, 40), (None, 5)), delete=amounts(spark, (2, 0), (4, 0)))
     reopened = KeyedTable(spark, str(tmp_path))
     assert_same_rows(reopened.read(), [(1, 12), (3, 30), (4, 40), (None, 5)])
 
 
-def test_only_the_buckets_of_changed_keys_are_rewritten(spark, tmp_path):
-    rows = amounts(spark, *[(n, n) for n in range(99)])
-    table = KeyedTable.create(rows, str(tmp_path), ["id"], buckets=8)
+def test_a_merge_writes_its_own_rows_and_rewrites_none(spark, tmp_path):
+    table = KeyedTable.create(amounts(spark, *[(n, n) for n in range(99)]), str(tmp_path), ["id"])
     before = data_files(tmp_path)
-    table.merge(amounts(spark))
-    assert data_files(tmp_path) == before
     table.merge(local_frame(spark, [(7, 0)], "id int, amount int"))
-    assert len({path.parent for path in before.keys() ^ data_files(tmp_path).keys()}) == 1
-    assert_same_rows(table.rows_for(amounts(spark, (7, None))), [(7, 0)])
+    after = data_files(tmp_path)
+    assert before.items() <= after.items()
+    assert spark.read.parquet(*map(str, after.keys() - before.keys())).count() == 1
+    assert_same_rows(table.read(amounts(spark, (7, None), (8, None))), [(7, 0), (8, 8)])
 
 
 def test_a_table_can_lose_all_rows_and_gain_new_ones(spark, tmp_path):
@@ -37,21 +43,49 @@ def test_a_table_can_lose_all_rows_and_gain_new_ones(spark, tmp_path):
     table = KeyedTable.create(rows, str(tmp_path), ["id"])
     table.merge(amounts(spark), delete=rows)
     assert table.read().isEmpty()
+    table.compact()
     table.merge(rows)
     assert_same_rows(table.read(), rows)
 
 
-def test_a_batch_is_added_once_even_if_part_of_it_was_added_before(spark, tmp_path):
-    def add(parts):
-        return parts.groupBy("id").agg(F.sum("amount").alias("amount"))
+def test_many_changes_and_compactions_equal_a_dictionary(spark, tmp_path):
+    dice, keys, expected = random.Random(6), [None, *range(8)], {}
+    table = KeyedTable.create(amounts(spark), str(tmp_path), ["id"], max_change_sets=3)
+    for step in range(8):
+        deleted, merged = (dict.fromkeys(dice.sample(keys, 3), step) for _ in range(2))
+        table.merge(amounts(spark, *merged.items()), delete=amounts(spark, *deleted.items()))
+        expected = {key: value for key, value in expected.items() if key not in deleted} | merged
+        assert_same_rows(table.read(), expected.items())
 
-    table = KeyedTable.create(with_batch(amounts(spark)), str(tmp_path), ["id"])
+
+def test_a_batch_is_added_once_even_if_it_was_written_before(spark, tmp_path, monkeypatch):
+    table = KeyedTable.create(amounts(spark), str(tmp_path), ["id"])
     table.accumulate(amounts(spark, (1, 1), (None, 1)), 0, add)
-    table.accumulate(amounts(spark, (None, 10)), 1, add)
-    table.accumulate(amounts(spark, (None, 10), (1, 10), (2, 10)), 1, add)
-    assert_same_rows(table.read().drop(LAST_BATCH), [(None, 11), (1, 11), (2, 10)])
+    second = amounts(spark, (None, 10), (1, 10), (2, 10))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "write_note", stop)
+        table.accumulate(second, 1, add)
+    assert_same_rows(table.read(), [(None, 1), (1, 1)])
+
+    table.accumulate(second, 1, add)
+    table.compact()
+    table.accumulate(second, 1, add)
+    assert_same_rows(table.read(), [(None, 11), (1, 11), (2, 10)])
+
+
+def test_an_unfinished_compaction_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
+    table = KeyedTable.create(amounts(spark, (1, 10)), str(tmp_path), ["id"])
+    table.merge(amounts(spark, (2, 20)))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "write_note", stop)
+        table.compact()
+    table.merge(amounts(spark, (3, 30)))
+    assert_same_rows(table.read(), [(1, 10), (2, 20), (3, 30)])
 
 
-def test_a_folder_without_a_finished_table_cannot_be_opened(spark, tmp_path):
+def test_a_table_is_opened_only_if_it_exists_and_created_only_if_not(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         KeyedTable(spark, str(tmp_path))
+    KeyedTable.create(amounts(spark), str(tmp_path), ["id"])
+    with pytest.raises(FileExistsError):
+        KeyedTable.create(amounts(spark), str(tmp_path), ["id"])
