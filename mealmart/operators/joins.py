@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmart.functions.measures import or_default
@@ -22,7 +22,8 @@ def lookup(
     sides are shuffled and adaptive execution splits the partition of a hot key, or of the null
     key, over many tasks. It declines to do so when either side reuses an earlier shuffle, as a
     freshly deduplicated table does, or when a later grouping relies on the join's partitioning.
-    Joining on derived copies of the keys rules out both.
+    Joining on derived copies of the keys rules out both. Two lookups in a row on the same key
+    would still share a shuffle, so join their tables to each other first.
 
     Args:
         how: "left", "inner", "left_semi" or "left_anti".
@@ -30,10 +31,8 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_lookup_{key}" for key in keys}
-    if match_nulls:
-        condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    else:
-        condition = [_derived(key) == _derived(other) for key, other in renamed.items()]
+    equals = "<=>" if match_nulls else "="
+    condition = [F.expr(f"{_derived(key)} {equals} {_derived(renamed[key])}") for key in keys]
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
@@ -70,6 +69,6 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _derived(key: str) -> Column:
+def _derived(key: str) -> str:
     """The key's value, in a form that Spark does not recognise as an existing partitioning."""
-    return F.when(F.col(key).isNotNull(), F.col(key))
+    return f"greatest(`{key}`, `{key}`)"

@@ -50,12 +50,7 @@ def with_details(
     rows: DataFrame, table: DataFrame, key: str, details: Mapping[str, Detail]
 ) -> DataFrame:
     """Every row of `rows` with the `details` of the row of `table` that has the same `key`."""
-    placeholders = {
-        name: or_default(name, detail.placeholder)
-        for name, detail in details.items()
-        if detail.placeholder is not None
-    }
-    return lookup(rows, _detail_table(table, key, details), key).withColumns(placeholders)
+    return _with_placeholders(lookup(rows, _detail_table(table, key, details), key), details)
 
 
 def with_customer(rows: DataFrame, users: DataFrame) -> DataFrame:
@@ -69,6 +64,12 @@ def with_restaurant(rows: DataFrame, restaurants: DataFrame, *only: str) -> Data
     return with_details(rows, by_r_id(restaurants), "r_id", details)
 
 
+def restaurant_details(restaurants: DataFrame) -> DataFrame:
+    """Per r_id, the details and placeholders that `with_restaurant` gives a listed restaurant."""
+    details = _detail_table(by_r_id(restaurants), "r_id", RESTAURANT_DETAILS)
+    return _with_placeholders(details, RESTAURANT_DETAILS)
+
+
 def by_r_id(restaurants: DataFrame) -> DataFrame:
     """Restaurants with their key under the name that menus and orders use for it."""
     return restaurants.withColumnRenamed("id", "r_id")
@@ -108,3 +109,13 @@ def widen_orders(orders: DataFrame, users: DataFrame, restaurants: DataFrame) ->
 
 def _detail_table(table: DataFrame, key: str, details: Mapping[str, Detail]) -> DataFrame:
     return table.select(key, *(F.col(d.source).alias(name) for name, d in details.items()))
+
+
+def _with_placeholders(rows: DataFrame, details: Mapping[str, Detail]) -> DataFrame:
+    return rows.withColumns(
+        {
+            name: or_default(name, detail.placeholder)
+            for name, detail in details.items()
+            if detail.placeholder is not None
+        }
+    )

@@ -69,8 +69,18 @@ class FeedJob(ABC):
         """The table's present content."""
         return self.table.read()
 
-    def start(self, interval: str | None = None, files_per_batch: int = 10_000) -> StreamingQuery:
-        """Look for new files at every `interval`, or else work off what is there and stop."""
+    def start(
+        self,
+        interval: str | None = None,
+        files_per_batch: int = 10_000,
+        state_partitions: int | None = None,
+    ) -> StreamingQuery:
+        """Look for new files at every `interval`, or else work off what is there and stop.
+
+        Args:
+            state_partitions: How many stores share the state; by default the session's number of
+                shuffle partitions. The first start fixes it for good.
+        """
         schema = as_ddl(self.feed.columns)
         if not self.table_type.exists(self.spark, self.table_path):
             self.create_table(self.transform(local_frame(self.spark, [], schema)))
@@ -83,7 +93,7 @@ class FeedJob(ABC):
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.transform(arrivals).writeStream.outputMode("update").trigger(**trigger)
-        with temporary_settings(self.spark, _state_settings(self.spark)):
+        with temporary_settings(self.spark, _state_settings(self.spark, state_partitions)):
             return writer.foreachBatch(self._process).start(checkpointLocation=self.checkpoint_path)
 
     def _process(self, rows: DataFrame, batch: int) -> None:
@@ -98,6 +108,9 @@ class FeedJob(ABC):
             self.apply_batch(self.spark.read.schema(rows.schema).parquet(path), batch)
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """The defaults for keeping state, unless the session has settings of its own."""
-    return {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+def _state_settings(spark: SparkSession, partitions: int | None) -> dict[str, str]:
+    """The defaults for keeping state give way to any that the session has of its own."""
+    settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    return settings

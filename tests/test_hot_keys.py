@@ -44,6 +44,14 @@ def test_lookup_splits_a_hot_key(spark, how, hot_key, match_nulls):
     assert_same_rows(counted, rows.join(table, "key", how).groupBy("key").agg(*figures))
 
 
+@pytest.mark.parametrize("match_nulls", [False, True])
+def test_lookup_splits_a_hot_key_that_cannot_be_null(spark, match_nulls):
+    rows = uneven(spark, 60_000).fillna(0)
+    assert not rows.schema["key"].nullable
+    found = lookup(rows, rows.select("key").distinct(), "key", "left_semi", match_nulls)
+    assert "skew=true" in final_plan(found)
+
+
 def test_lookup_matches_nulls_only_on_request(spark):
     rows = local_frame(spark, [(None,), (0,)], "key int")
     table = local_frame(spark, [(None, "found")], "key int, detail string")
