@@ -80,17 +80,15 @@ def frequent_cuisine_sets(
     n_baskets = baskets.agg(sum_or_zero("weight")).first()[0]
     min_count = math.ceil(min_support * n_baskets)
 
-    growing = baskets.withColumn("cuisines", F.lit(None).cast("string"))
+    growing = _without_rare_tags(baskets, min_count)
     levels = []
     for size in range(1, max_size + 1):
-        grown = materialize(_add_one_tag(growing, keep_rest=size < max_size), "sets")
-        frequent = (
-            grown.groupBy("cuisines")
-            .agg(F.lit(size).alias("set_size"), F.sum("weight").alias("n_baskets"))
-            .where(F.col("n_baskets") >= min_count)
-        )
-        levels.append(frequent)
-        growing = lookup(grown, frequent.select("cuisines"), "cuisines", "left_semi")
+        is_last = size == max_size
+        grown = _add_one_tag(growing, keep_rest=not is_last)
+        grown = grown if is_last else materialize(grown, "sets")
+        frequent = _frequent(grown, min_count)
+        levels.append(frequent.select("cuisines", F.lit(size).alias("set_size"), "n_baskets"))
+        growing = lookup(grown, frequent, "cuisines", "left_semi")
     return union_all(levels).withColumn("support", F.try_divide("n_baskets", F.lit(n_baskets)))
 
 
@@ -116,6 +114,25 @@ def _weighted_baskets(dated_orders: DataFrame, restaurants: DataFrame) -> DataFr
     )
 
 
+def _without_rare_tags(baskets: DataFrame, min_count: int) -> DataFrame:
+    """The baskets with their frequent tags only, each as an empty set that is still to grow.
+
+    There are at most as many frequent tags as the mean basket size divided by the support.
+    """
+    single = baskets.select(F.explode("rest").alias("cuisines"), "weight")
+    frequent = sorted(row.cuisines for row in _frequent(single, min_count).collect())
+    return baskets.select(
+        F.lit(None).cast("string").alias("cuisines"),
+        F.array_intersect("rest", F.lit(frequent).cast("array<string>")).alias("rest"),
+        "weight",
+    )
+
+
+def _frequent(sets: DataFrame, min_count: int) -> DataFrame:
+    counted = sets.groupBy("cuisines").agg(F.sum("weight").alias("n_baskets"))
+    return counted.where(F.col("n_baskets") >= min_count)
+
+
 def _add_one_tag(sets: DataFrame, keep_rest: bool) -> DataFrame:
     """Extend each set by every tag in `rest`, leaving the tags after it as the new `rest`."""
     length = F.array_size("rest") if keep_rest else F.lit(0)

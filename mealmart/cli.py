@@ -47,6 +47,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(f"mealmart {args.command}")
     try:
         with scratch.scope(spark):
+            if args.check_headers:
+                CsvExport(spark, args.export).require_sound_headers()
             status = args.run(spark, args) or 0
     except (FileNotFoundError, ValueError) as error:
         log.error("%s", error)
@@ -205,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="mealmart", description=__doc__)
     parser.add_argument("--log-file", help="write the log to this file as well")
     parser.add_argument("--verbose", action="store_true", help="also log sample rows")
+    parser.set_defaults(check_headers=False)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(run: Callable, *shared: Callable) -> argparse.ArgumentParser:
@@ -240,6 +243,9 @@ def _parser() -> argparse.ArgumentParser:
 def _add_export(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("export", help="folder with the five CSV files")
     parser.add_argument("--multi-line", action="store_true", help="allow line breaks in fields")
+    parser.add_argument(
+        "--check-headers", action="store_true", help="refuse files with shifted or swapped columns"
+    )
 
 
 def _add_output(parser: argparse.ArgumentParser) -> None:

@@ -20,14 +20,15 @@ def delivery_markets(visits: DataFrame, min_gain: float = 0.02) -> DataFrame:
 
     Markets stop merging when one more sweep of merges adds less than `min_gain` to the modularity.
     """
-    total = visits.agg(sum_or_zero("n_orders")).first()[0] or 1
+    customers = materialize(orders_per(visits, "user_id"), "markets")
+    restaurants = materialize(orders_per(visits, "r_id"), "markets")
+    total = restaurants.agg(sum_or_zero("n_orders")).first()[0] or 1
 
-    def regroup(restaurants: DataFrame) -> tuple[DataFrame, DataFrame]:
-        customers = _choose_markets(visits, "user_id", restaurants, "r_id", total)
-        return customers, _choose_markets(visits, "r_id", customers, "user_id", total)
+    def regroup(sellers: DataFrame) -> tuple[DataFrame, DataFrame]:
+        buyers = _choose_markets(visits, customers, "user_id", sellers, "r_id", total)
+        return buyers, _choose_markets(visits, sellers, "r_id", buyers, "user_id", total)
 
-    alone = orders_per(visits, "r_id").withColumn("market_id", F.col("r_id"))
-    customers, restaurants = regroup(alone)
+    customers, restaurants = regroup(restaurants.withColumn("market_id", F.col("r_id")))
 
     trade = _trade(visits, customers, restaurants)
     while True:
@@ -45,9 +46,17 @@ def delivery_markets(visits: DataFrame, min_gain: float = 0.02) -> DataFrame:
 
 
 def _choose_markets(
-    visits: DataFrame, chooser: str, partners: DataFrame, partner: str, total: int
+    visits: DataFrame,
+    choosers: DataFrame,
+    chooser: str,
+    partners: DataFrame,
+    partner: str,
+    total: int,
 ) -> DataFrame:
-    """Put each chooser in the market that it trades with most beyond what chance would give."""
+    """Put each chooser in the market that it trades with most beyond what chance would give.
+
+    `chooser` and `partner` are the key columns of the two kinds of member.
+    """
     sizes = orders_per(partners, "market_id", "market_orders")
     placed = lookup(partners.select(partner, "market_id"), sizes, "market_id")
     options = (
@@ -58,7 +67,7 @@ def _choose_markets(
     by_chance = F.col("n_orders") * (F.col("market_orders") / total)
     best = F.min(F.struct(by_chance - F.col("orders_there"), "market_id"))
     chosen = (
-        lookup(options, orders_per(visits, chooser), chooser)
+        lookup(options, choosers.select(chooser, "n_orders"), chooser)
         .groupBy(chooser, "n_orders")
         .agg(best["market_id"].alias("market_id"))
     )

@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import SparkSession
 
 from mealmart.plans import tables
-from mealmart.plans.load import TableLoad, run_load
+from mealmart.plans.load import TableLoad, delivery_name, run_load
 from mealmart.plans.transform import run_transform
 from mealmart.sinks.target import Target
 
@@ -21,8 +21,11 @@ def transform_and_load(
     """Build all fifteen folders from a CSV export and fill all ten warehouse tables.
 
     `transform_options` go to `run_transform`. With resume=True, a run that was interrupted in
-    either half continues where it stopped.
+    either half continues where it stopped. The load is named after the CSV files, so their orders
+    are appended once however often the tables are built from them.
     """
     derived = tables.MASTERS + tables.SUMMARIES + tables.ANALYSES
-    run_transform(spark, input_dir, output_dir, run_date, derived=derived, **transform_options)
-    return run_load(spark, output_dir, target)
+    output = run_transform(
+        spark, input_dir, output_dir, run_date, derived=derived, **transform_options
+    )
+    return run_load(spark, output_dir, target, load_id=delivery_name(output.run["export"]["files"]))

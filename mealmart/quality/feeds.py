@@ -1,15 +1,19 @@
-"""How the feeds behave: what arrives each day, and how late orders are."""
+"""How the feeds behave: what arrives each day, how late, and whether it resembles the past."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealmart.functions.dates import month_of
+from mealmart.functions.measures import in_home_currency, or_default
 from mealmart.operators import cleaning, ranking
 from mealmart.operators.dedup import without_redeliveries
 from mealmart.operators.frames import union_all
-from mealmart.schemas import Feed
+from mealmart.schemas import ORDERS, Feed
+
+# Larger orders share the bucket of this many portions.
+_MOST_PORTIONS = 10
 
 
 def daily_deliveries(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -39,6 +43,36 @@ def order_lateness(order_feed: DataFrame) -> DataFrame:
     )
 
 
+def order_drift(raw_orders: DataFrame, order_feed: DataFrame) -> DataFrame:
+    """How the orders of the export and of the feed divide over the buckets of several traits.
+
+    `trait_drift` is the trait's population stability index. Above about 0.1 something has changed,
+    in the business or in the source: a new date format, say, or amounts in another unit.
+    """
+    traits = {
+        "currency": F.when(in_home_currency(), "home").otherwise("other"),
+        "portions": F.least("sales_qty", F.lit(_MOST_PORTIONS)).cast("string"),
+        "amount_digits": F.length(F.col("sales_amount").cast("string")).cast("string"),
+        "weekday": or_default(F.dayname("order_date"), "undated"),
+        "customer": F.when(F.isnull("user_id"), "guest").otherwise("account"),
+    }
+    both = raw_orders.unionByName(without_redeliveries(order_feed), allowMissingColumns=True)
+    sides = {"n_export": F.isnull("exported_at"), "n_feed": F.isnotnull("exported_at")}
+    counts = (
+        cleaning.tidy(both, ORDERS)
+        .groupBy(*(trait.alias(name) for name, trait in traits.items()))
+        .agg(*(F.count_if(is_side).alias(side) for side, is_side in sides.items()))
+        .unpivot(list(sides), list(traits), "trait", "bucket")
+        .groupBy("trait", "bucket")
+        .agg(*(F.sum(side).alias(side) for side in sides))
+    )
+    # One further order in every bucket keeps an empty one from making the index infinite.
+    in_trait = Window.partitionBy("trait")
+    before, after = ((F.col(side) + 1) / F.sum(F.col(side) + 1).over(in_trait) for side in sides)
+    parts = counts.withColumn("part", (after - before) * F.log(after / before))
+    return parts.withColumn("trait_drift", F.sum("part").over(in_trait)).drop("part")
+
+
 def _per_day(rows: DataFrame, feed: Feed) -> DataFrame:
     once_each = rows.groupBy(
         "serial_no",

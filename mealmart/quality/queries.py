@@ -63,6 +63,12 @@ def order_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.order_lateness(Snapshot(spark, data_dir).raw(ORDER_FEED))
 
 
+def order_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the feed's orders still resemble the export's in currency, size, day and customer."""
+    data = Snapshot(spark, data_dir)
+    return feeds.order_drift(data.raw(ORDERS), data.raw(ORDER_FEED))
+
+
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the four keyed tables would meet the primary keys of the warehouse."""
     data = Snapshot(spark, data_dir)

@@ -1,11 +1,13 @@
 """A warehouse of Parquet tables in Spark's own catalog. It needs no database server."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mealmart.runtime import files, scratch, threads
 from mealmart.schemas import as_ddl
 from mealmart.sinks.declared import DeclaredTable
 from mealmart.sinks.target import Target
+from mealmart.sinks.totals import Totals, measure
 
 
 class CatalogTarget(Target):
@@ -74,6 +76,10 @@ class CatalogTarget(Target):
         statement = f"INSERT OVERWRITE {self.name_of(table)} {partition} SELECT * FROM {{rows}}"
         self.spark.sql(statement, rows=rows)
 
+    def sent_totals(self, table: DeclaredTable, load_id: str) -> Totals:
+        in_load = F.col("load_id") == files.safe_name(load_id)
+        return measure(self.spark.table(self.name_of(table)).where(in_load), table.amount_column)
+
     def finish(self, table: DeclaredTable, load_id: str) -> None:
         files.write_note(self.spark, self._receipt_path(table, load_id), {"load_id": load_id})
 

@@ -1,9 +1,12 @@
 """A full export: one headered CSV file, or folder of part files, per entity."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from mealmart.operators.frames import union_all
 from mealmart.runtime import files
 from mealmart.schemas import ENTITIES, Entity, as_ddl
+from mealmart.sources.headers import header_names, header_verdict
 
 # An unquoted empty field always reads as null. Naming a null marker that no export uses keeps
 # Spark from also turning a quoted empty text ("") into null.
@@ -40,9 +43,31 @@ class CsvExport:
             multiLine=self.multi_line,
         )
 
+    def require_sound_headers(self) -> None:
+        """Refuse an export with a shifted or reordered file. This takes one pass over its text."""
+        verdicts = union_all(self._verdicts(entity) for entity in ENTITIES)
+        if faulty := verdicts.where(F.col("verdict") != "ok").first():
+            raise ValueError(f"the header of {faulty.file_path} is faulty: {faulty.verdict}")
+
     def identity(self) -> dict:
         """A description of the export that changes when any of its files is replaced."""
         footprints = {
             entity.name: list(files.footprint(self.spark, self.path(entity))) for entity in ENTITIES
         }
         return {"folder": self.folder, "multi_line": self.multi_line, "files": footprints}
+
+    def _verdicts(self, entity: Entity) -> DataFrame:
+        # Within one split, these ids rise in the order of the lines.
+        lines = self.spark.read.text(self.path(entity)).select(
+            "value",
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("position"),
+        )
+        return (
+            lines.where(F.col("file_block_start") == 0)
+            .groupBy("file_path")
+            .agg(F.min_by("value", "position").alias("header"))
+            .withColumn("names", header_names(F.col("header")))
+            .select("file_path", header_verdict(F.col("names"), entity).alias("verdict"))
+        )

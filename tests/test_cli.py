@@ -18,13 +18,13 @@ def export_dir(spark, awkward_dir, tmp_path_factory):
     return write_csv_export(spark, awkward_dir, tmp_path_factory.mktemp("export"))
 
 
-def test_a_full_run_fills_all_ten_tables_and_can_be_resumed(spark, export_dir, tmp_path):
+def test_a_full_run_fills_all_ten_tables_and_never_doubles_them(spark, export_dir, tmp_path):
     target = ("--database", "full_run", "--location", tmp_path / "warehouse")
     sizes = []
-    for _ in range(2):
-        assert mealmart("run", export_dir, tmp_path / "output", "--resume", *target) == 0
+    for options in (["--check-headers"], ["--resume"], []):
+        assert mealmart("run", export_dir, tmp_path / "output", *options, *target) == 0
         sizes.append([spark.table(f"full_run.{table.name}").count() for table in MANIFEST])
-    assert all(sizes[0]) and sizes[1] == sizes[0]
+    assert all(sizes[0]) and sizes[0] == sizes[1] == sizes[2]
 
 
 def test_stages_run_one_by_one_and_feed_a_stream(spark, export_dir, awkward_dir, tmp_path, capsys):

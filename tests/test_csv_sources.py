@@ -1,5 +1,7 @@
 """Reading real CSV files. The malformed files and lines are made up for the tests."""
 
+import pytest
+
 from mealmart.operators.frames import local_frame
 from mealmart.plans import intake
 from mealmart.schemas import ENTITIES, FOOD, LINE_COLUMNS, MENU, ORDERS, as_ddl
@@ -44,6 +46,8 @@ def test_a_malformed_field_is_null_and_its_row_stays(spark, tmp_path):
 def test_a_file_without_row_numbers_shifts(spark, tmp_path):
     shifted = export_with(spark, tmp_path, FOOD, "f_id,item,veg_or_non_veg\nf1,Stew,Veg\n")
     assert_same_rows(shifted, [(None, "Stew", "Veg", None)])
+    with pytest.raises(ValueError, match="food.csv is faulty: no_row_number"):
+        CsvExport(spark, str(tmp_path)).require_sound_headers()
 
 
 def test_line_breaks_inside_fields_need_multi_line(spark, tmp_path):

@@ -46,7 +46,7 @@ def test_lookup_splits_a_hot_key(spark, how, hot_key, match_nulls):
 
 @pytest.mark.parametrize("match_nulls", [False, True])
 def test_lookup_splits_a_hot_key_that_cannot_be_null(spark, match_nulls):
-    rows = uneven(spark, 60_000).fillna(0)
+    rows = uneven(spark, 60_000).withColumn("key", F.coalesce("key", F.lit(0)))
     assert not rows.schema["key"].nullable
     found = lookup(rows, rows.select("key").distinct(), "key", "left_semi", match_nulls)
     assert "skew=true" in final_plan(found)

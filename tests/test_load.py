@@ -79,6 +79,20 @@ def test_an_interrupted_load_is_finished_without_doubling(spark, staged, target,
     assert_same_rows(target.read(declared.MENU_MASTER), once.union(once))
 
 
+def test_a_load_whose_money_does_not_arrive_fails_until_it_does(spark, target, monkeypatch):
+    table, send = declared.ORDERS_USERS_MASTER, target.send
+    delivery = {"only": local_frame(spark, [(5,), (7,)], "sales_amount int")}
+
+    def send_wrong_amounts(table, rows, load_id):
+        send(table, rows.withColumn("sales_amount", F.lit(5)), load_id)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="amount=10"):
+        patch.setattr(target, "send", send_wrong_amounts)
+        load_in_turn(delivery, table, target)
+    load_in_turn(delivery, table, target)
+    assert target.totals(table) == (2, 12)
+
+
 def test_a_session_with_an_empty_catalog_finds_the_earlier_loads(spark, tmp_path):
     def load(database, **amounts):
         target = CatalogTarget(spark, database, str(tmp_path / "a warehouse"))
