@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mealmart.incremental import versions
 from mealmart.operators import cleaning, summaries
-from mealmart.operators.dedup import latest_per_key, without_redeliveries
+from mealmart.operators.dedup import without_redeliveries
 from mealmart.operators.joins import lookup
 from mealmart.operators.sequences import Sequences
 from mealmart.runtime import files, scratch
@@ -14,11 +15,6 @@ from mealmart.schemas import MENU
 from mealmart.sinks.keyed import KeyedTable
 
 
-def latest_entries(updates: DataFrame) -> DataFrame:
-    """The newest complete update of each menu entry, tidy and with its export time and number."""
-    return cleaning.tidy(latest_per_key(cleaning.complete_rows(updates, MENU), "menu_id"), MENU)
-
-
 @dataclass(frozen=True)
 class MenuStore:
     """The cleaned menu and its per-restaurant summary, stored side by side and kept in step."""
@@ -28,7 +24,8 @@ class MenuStore:
 
     @classmethod
     def create(cls, menu: DataFrame, folder: str) -> "MenuStore":
-        entries = KeyedTable.create(menu, files.join(folder, "menu"), ["menu_id"])
+        exported = versions.as_exported(menu)
+        entries = KeyedTable.create(exported, files.join(folder, "menu"), ["menu_id"])
         summary = summaries.restaurant_menu_summary(entries.read())
         KeyedTable.create(summary, files.join(folder, "summary"), ["r_id"])
         return cls.open(menu.sparkSession, folder)
@@ -48,10 +45,10 @@ class MenuStore:
         restaurant a moved entry came from, so a job that stopped in between could not catch up.
         """
         with scratch.scope(updates.sparkSession):
-            changed = scratch.materialize(self._changed_entries(updates), "entries")
+            changed = versions.pending_updates(self.menu, updates, MENU)
             if changed.isEmpty():
                 return
-            entries = cleaning.without_row_number(changed, MENU)
+            entries = changed.drop("before")
             both_ends = F.explode(F.array_compact(F.array("r_id", "before.r_id")))
             affected = changed.select(both_ends.alias("r_id")).distinct()
             their_menus = lookup(self.menu.read(), affected, "r_id", "left_semi")
@@ -59,13 +56,6 @@ class MenuStore:
             self.summary.merge(summaries.restaurant_menu_summary(merged), delete=affected)
             self.menu.merge(entries)
 
-    def _changed_entries(self, updates: DataFrame) -> DataFrame:
-        """The latest updates that differ from the stored entry, which is added as `before`."""
-        values = F.struct(*MENU.fields)
-        stored = self.menu.read().select("menu_id", values.alias("before"))
-        compared = latest_entries(updates).join(stored, "menu_id", "left")
-        return compared.where(~values.eqNullSafe(F.col("before")))
-
 
 def price_changes(menu: DataFrame, updates: DataFrame) -> DataFrame:
     """Every update whose price differs from the entry's last known one.

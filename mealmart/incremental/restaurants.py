@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mealmart.incremental import versions
 from mealmart.operators import cleaning, summaries
-from mealmart.operators.dedup import latest_per_key, top_per_key
+from mealmart.operators.dedup import top_per_key
 from mealmart.operators.joins import lookup
 from mealmart.operators.sequences import Sequences
-from mealmart.runtime.scratch import materialize
 from mealmart.schemas import RESTAURANT
 from mealmart.sinks.keyed import KeyedTable
 
@@ -15,42 +15,32 @@ from mealmart.sinks.keyed import KeyedTable
 TRACKED_COLUMNS = ("name", "city", "rating", "cost", "cuisine")
 
 
-def latest_listings(updates: DataFrame) -> DataFrame:
-    """The newest version of each restaurant in a delivery, cleaned like the full export."""
-    tidy = cleaning.tidy(latest_per_key(updates, "id"), RESTAURANT)
-    return cleaning.without_row_number(tidy, RESTAURANT)
-
-
 def current_listings(restaurants: DataFrame, updates: DataFrame) -> DataFrame:
     """The cleaned restaurants as a delivery would leave them, without storing anything."""
-    latest = latest_listings(updates)
+    latest = versions.latest_updates(updates, RESTAURANT).drop("version")
     return restaurants.join(latest, "id", "left_anti").unionByName(latest)
 
 
 def store_listings(restaurants: DataFrame, path: str) -> KeyedTable:
     """Store the restaurant lookup table in a form that `upsert_listings` can change."""
-    return KeyedTable.create(summaries.restaurant_metadata(restaurants), path, ["id"])
+    listings = versions.as_exported(summaries.restaurant_metadata(restaurants))
+    return KeyedTable.create(listings, path, ["id"])
 
 
 def upsert_listings(table: KeyedTable, updates: DataFrame) -> DataFrame:
-    """Replace or insert the latest version of each restaurant in a delivery.
+    """Replace or insert each restaurant of a delivery, unless the table holds a newer version.
 
     Returns the whole table afterwards with an `outcome` of 'inserted', 'updated' or 'unchanged'.
     """
-    latest = summaries.restaurant_metadata(latest_listings(updates))
-    values = F.struct(*latest.columns)
-    before = table.read().select("id", values.alias("before"))
-    outcome = F.when(F.isnull("before"), "inserted").otherwise("updated").alias("outcome")
-    changes = materialize(
-        latest.join(before, "id", "left")
-        .where(~values.eqNullSafe(F.col("before")))
-        .select(*latest.columns, outcome),
-        "listings",
-    )
-    if not changes.isEmpty():
-        table.merge(changes.drop("outcome"))
-    outcomes = changes.select("id", "outcome")
-    return table.read().join(outcomes, "id", "left").fillna({"outcome": "unchanged"})
+    pending = versions.pending_updates(table, updates, RESTAURANT)
+    if not pending.isEmpty():
+        table.merge(pending.drop("before"))
+    values = F.struct(*summaries.LISTING_COLUMNS)
+    differs = ~values.eqNullSafe(F.col("before").dropFields("version"))
+    outcome = F.when(F.isnull("before"), "inserted").otherwise("updated")
+    outcomes = pending.where(differs).select("id", outcome.alias("outcome"))
+    listings = summaries.restaurant_metadata(table.read())
+    return listings.join(outcomes, "id", "left").fillna({"outcome": "unchanged"})
 
 
 def restaurant_history(restaurants: DataFrame, updates: DataFrame) -> DataFrame:
@@ -65,14 +55,14 @@ def restaurant_history(restaurants: DataFrame, updates: DataFrame) -> DataFrame:
     states = restaurants.unionByName(later, allowMissingColumns=True).select(
         "id", "valid_from", F.struct(*TRACKED_COLUMNS).alias("state")
     )
-    versions = (
+    periods = (
         Sequences.of(states, "id", ["valid_from"])
         .with_previous("previous_state", F.col("state"))
         .where(~F.col("state").eqNullSafe(F.col("previous_state")))
         .with_running_total("version_no", F.lit(1))
         .with_next("successor", F.struct("valid_from"))
     )
-    return versions.rows.select(
+    return periods.rows.select(
         "id",
         F.col("version_no").cast("int"),
         "state.*",
@@ -101,5 +91,5 @@ def as_listed(orders: DataFrame, history: DataFrame) -> DataFrame:
         .withColumn("version_no", F.nullif("version_no", F.lit(0)).cast("int"))
         .unionByName(orders.where(F.isnull("r_id")), allowMissingColumns=True)
     )
-    versions = history.select(F.col("id").alias("r_id"), "version_no", *TRACKED_COLUMNS)
-    return lookup(numbered, versions, ["r_id", "version_no"])
+    listings = history.select(F.col("id").alias("r_id"), "version_no", *TRACKED_COLUMNS)
+    return lookup(numbered, listings, ["r_id", "version_no"])

@@ -40,6 +40,16 @@ def test_a_delivery_that_is_applied_again_changes_no_row(spark, data, tmp_path,
     assert_same_rows(*contents)
 
 
+@pytest.mark.parametrize("name", ["merge-listings", "merge-menus"])
+def test_deliveries_may_be_applied_in_any_order(data, tmp_path, name):
+    job = UPDATE_JOBS[name]
+    updates, is_late = data.raw(job.feed), F.month("exported_at") == 11
+    job.run(data, updates.where(is_late), str(tmp_path / "reversed"))
+    result = job.run(data, updates.where(~is_late), str(tmp_path / "reversed"))
+    at_once = job.run(data, updates, str(tmp_path / "at_once"))
+    assert_same_rows(result.drop("outcome"), at_once.drop("outcome"))
+
+
 def test_only_the_surplus_of_equal_rows_is_appended(spark, tmp_path):
     def orders(**copies):
         counted = local_frame(spark, copies.items(), "currency string, copies int")
