@@ -1,7 +1,8 @@
 """A warehouse of Parquet tables in Spark's own catalog. It needs no database server."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mealmart.runtime import files, scratch, threads
 from mealmart.schemas import as_ddl
@@ -9,13 +10,15 @@ from mealmart.sinks.declared import DeclaredTable
 from mealmart.sinks.target import Target
 from mealmart.sinks.totals import Totals, measure
 
+_RECEIPTS = "_finished"
+
 
 class CatalogTarget(Target):
     """The declared tables in one catalog database, which is created if it is absent.
 
-    Appended tables have one partition per load. Sending a load again overwrites its partition,
-    which is what makes an interrupted load safe to repeat. Finished loads are recorded beside the
-    table's files, so a session whose catalog starts empty picks up where the last one stopped.
+    Appended tables have one partition per load. Its folder is written in place of any earlier
+    attempt and joins the table only when the load is finished. Finished loads are also recorded
+    beside the files, so a session whose catalog starts empty picks up where the last one stopped.
 
     Args:
         location: Where a new database keeps its files; by default in the session's warehouse.
@@ -49,10 +52,9 @@ class CatalogTarget(Target):
         return f"{_identifier(self.database)}.{table.name}"
 
     def create(self, table: DeclaredTable) -> None:
-        name, folder = self.name_of(table), files.join(self.location, table.name)
+        name, folder = self.name_of(table), self._path(table)
         if self.spark.catalog.tableExists(name):
             return
-        has_earlier_loads = files.exists(self.spark, folder)
         files.make_folder(self.spark, folder)
         types = dict(self.declaration(table).columns)
         types.update({column: f"varchar({limit})" for column, limit in table.max_lengths.items()})
@@ -62,8 +64,8 @@ class CatalogTarget(Target):
         if table.primary_key:
             clauses.append(f"TBLPROPERTIES ('primary_key' = '{table.primary_key}')")
         self.spark.sql(" ".join([*clauses, f"LOCATION {_literal(folder)}"]))
-        if has_earlier_loads and table.load_mode == "append":
-            self.spark.catalog.recoverPartitions(name)
+        if earlier_loads := files.names_in(self.spark, self._path(table, _RECEIPTS)):
+            self._add_partitions(table, earlier_loads)
 
     def read(self, table: DeclaredTable) -> DataFrame:
         return self.spark.table(self.name_of(table)).select(*table.columns)
@@ -72,22 +74,33 @@ class CatalogTarget(Target):
         rows.write.insertInto(self.name_of(table), overwrite=True)
 
     def send(self, table: DeclaredTable, rows: DataFrame, load_id: str) -> None:
-        partition = f"PARTITION (load_id = {_literal(files.safe_name(load_id))})"
-        statement = f"INSERT OVERWRITE {self.name_of(table)} {partition} SELECT * FROM {{rows}}"
-        self.spark.sql(statement, rows=rows)
+        rows.write.parquet(self._load_folder(table, files.safe_name(load_id)), mode="overwrite")
 
     def sent_totals(self, table: DeclaredTable, load_id: str) -> Totals:
-        in_load = F.col("load_id") == files.safe_name(load_id)
-        return measure(self.spark.table(self.name_of(table)).where(in_load), table.amount_column)
+        reader = self.spark.read.schema(as_ddl(self.declaration(table).columns))
+        sent = reader.parquet(self._load_folder(table, files.safe_name(load_id)))
+        return measure(sent, table.amount_column)
 
     def finish(self, table: DeclaredTable, load_id: str) -> None:
-        files.write_note(self.spark, self._receipt_path(table, load_id), {"load_id": load_id})
+        name = files.safe_name(load_id)
+        self._add_partitions(table, [name])
+        files.write_note(self.spark, self._path(table, _RECEIPTS, name), {"load_id": load_id})
 
     def is_finished(self, table: DeclaredTable, load_id: str) -> bool:
-        return files.read_note(self.spark, self._receipt_path(table, load_id)) is not None
+        return files.exists(self.spark, self._path(table, _RECEIPTS, files.safe_name(load_id)))
+
+    def _add_partitions(self, table: DeclaredTable, names: Sequence[str]) -> None:
+        partitions = " ".join(
+            f"PARTITION (load_id = '{name}') LOCATION {_literal(self._load_folder(table, name))}"
+            for name in names
+        )
+        self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD IF NOT EXISTS {partitions}")
+
+    def _load_folder(self, table: DeclaredTable, name: str) -> str:
+        return self._path(table, f"load_id={name}")
 
-    def _receipt_path(self, table: DeclaredTable, load_id: str) -> str:
-        return files.join(self.location, table.name, "_finished", files.safe_name(load_id))
+    def _path(self, table: DeclaredTable, *parts: str) -> str:
+        return files.join(self.location, table.name, *parts)
 
 
 def _identifier(name: str) -> str:

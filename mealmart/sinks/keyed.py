@@ -84,9 +84,9 @@ class KeyedTable:
         if version.change_sets == 0:
             return copied
 
-        sets = self.spark.read.schema(_change_schema(version).add(_SET, "integer"))
-        finished = F.col(_SET) <= version.change_sets
-        changes = wanted(sets.parquet(files.join(folder, _CHANGES)).where(finished))
+        reader = self.spark.read.schema(_change_schema(version).add(_SET, "integer"))
+        sets = [_set_folder(folder, number + 1) for number in range(version.change_sets)]
+        changes = wanted(reader.option("basePath", files.join(folder, _CHANGES)).parquet(*sets))
         changed = self._newest(changes) if version.change_sets > 1 else changes
         return self._match(copied, changes, "left_anti").unionByName(
             changed.where(~F.col(_IS_DELETION)).select(*schema.names)

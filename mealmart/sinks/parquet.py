@@ -1,5 +1,7 @@
 """Plain Parquet folders."""
 
+import secrets
+
 from pyspark.sql import DataFrame
 
 from mealmart.runtime import files, scratch
@@ -15,6 +17,16 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def append(rows: DataFrame, path: str, partition_column: str | None = None) -> None:
+    """Add files with `rows` to the folder.
+
+    A write that is killed leaves the files of its finished tasks in a hidden folder, and the next
+    write with the same attempt number would publish them as its own. So each gets a new number.
+    """
+    writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer.parquet(path, mode="append", partitionBy=partition_column)
+
+
 def store_in_scratch(rows: DataFrame, path: str) -> DataFrame:
     """`store` at `path` below a new scratch folder."""
     return store(rows, files.join(scratch.new_folder(rows.sparkSession, "output"), path))

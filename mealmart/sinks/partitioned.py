@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mealmart.runtime import files
+from mealmart.sinks import parquet
 
 _LAYOUT_NOTE = "_layout.json"
 
@@ -59,7 +60,7 @@ class PartitionedTable:
     def append(self, rows: DataFrame) -> None:
         """Add files to the partitions that `rows` fall in. No stored file is touched."""
         arranged = _rebalanced(rows.to(self.schema), self.partition_column)
-        arranged.write.parquet(self.path, mode="append", partitionBy=self.partition_column)
+        parquet.append(arranged, self.path, self.partition_column)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the partitions they fall in.

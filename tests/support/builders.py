@@ -1,6 +1,7 @@
 """Short ways to write down small inputs."""
 
 import datetime
+import shutil
 from collections.abc import Mapping
 from pathlib import Path
 
@@ -53,6 +54,15 @@ def data_files(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
 
 
+def leave_killed_write(folder: Path) -> None:
+    """Add what a write to `folder` leaves if it is killed after one of its tasks has finished."""
+    task = folder / "_temporary/0/task_202410010000_0000_m_000000"
+    for path in data_files(folder):
+        copy = task / path.parent.relative_to(folder) / f"killed-{path.name}"
+        copy.parent.mkdir(parents=True, exist_ok=True)
+        shutil.copy(path, copy)
+
+
 def final_plan(frame: DataFrame) -> str:
     """The physical plan that adaptive execution settled on."""
     frame.collect()

@@ -16,7 +16,7 @@ from mealmart.schemas import MENU, MENU_UPDATES, ORDER_FEED, RESTAURANT, RESTAUR
 from mealmart.sinks.keyed import KeyedTable
 from mealmart.sinks.totals import measure
 from mealmart.sources.snapshot import Snapshot
-from tests.support.builders import Stopped, data_files, october, raw_rows, stop
+from tests.support.builders import Stopped, data_files, leave_killed_write, october, raw_rows, stop
 from tests.support.comparison import assert_matches_sql, assert_same_rows
 
 
@@ -40,6 +40,16 @@ def test_a_delivery_that_is_applied_again_changes_no_row(spark, data, tmp_path,
     assert_same_rows(*contents)
 
 
+@pytest.mark.parametrize("name", ["append-orders", "backfill-months"])
+def test_nothing_of_a_killed_append_reaches_the_table(spark, data, tmp_path, name):
+    job, sizes = UPDATE_JOBS[name], []
+    for _ in range(2):
+        job.run(data, data.raw(job.feed), str(tmp_path))
+        sizes.append(spark.read.parquet(str(tmp_path / "table")).count())
+        leave_killed_write(tmp_path / "table")
+    assert sizes[0] == sizes[1]
+
+
 @pytest.mark.parametrize("name", ["merge-listings", "merge-menus"])
 def test_deliveries_may_be_applied_in_any_order(data, tmp_path, name):
     job = UPDATE_JOBS[name]
@@ -133,7 +143,7 @@ def test_a_moved_menu_leaves_its_restaurant_even_after_a_stop(spark, tmp_path, m
     reopened = menus.MenuStore.open(spark, str(tmp_path))
     reopened.apply(move)
     assert_same_rows(reopened.summary.read(), [(2, ["m1"], 30.0, 1)])
-    assert_same_rows(reopened.menu.read(), [("m1", 2, "f", None, 30.0)])
+    assert_same_rows(reopened.menu.read(), [("m1", 2, "f", None, 30.0, (october(1), 0))])
     before = data_files(tmp_path)
     reopened.apply(move)
     assert data_files(tmp_path) == before

@@ -13,6 +13,7 @@ from mealmart.plans.transform import build_tables, clean_export
 from mealmart.sinks import conform, declared, jdbc
 from mealmart.sinks.catalog import CatalogTarget
 from mealmart.sources.snapshot import CLOSING_DATE, Snapshot
+from tests.support.builders import leave_killed_write
 from tests.support.comparison import assert_same_rows
 
 
@@ -93,6 +94,17 @@ def test_a_load_whose_money_does_not_arrive_fails_until_it_does(spark, target, m
     assert target.totals(table) == (2, 12)
 
 
+def test_nothing_of_a_killed_load_reaches_a_catalog_table(spark, tmp_path):
+    table, target = declared.ORDERS_USERS_MASTER, CatalogTarget(spark, "killed_load", str(tmp_path))
+    rows = conform.conform(local_frame(spark, [(5,)], "sales_amount int"), table)
+    target.create(table)
+    target.send(table, rows, "monday")
+    leave_killed_write(tmp_path / table.name)
+    visible_meanwhile = target.totals(table)
+    load_in_turn({"monday": rows}, table, target)
+    assert (visible_meanwhile, target.totals(table)) == ((0, 0), (1, 5))
+
+
 def test_a_session_with_an_empty_catalog_finds_the_earlier_loads(spark, tmp_path):
     def load(database, **amounts):
         target = CatalogTarget(spark, database, str(tmp_path / "a warehouse"))
