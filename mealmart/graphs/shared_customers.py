@@ -1,9 +1,10 @@
 """Each restaurant's closest neighbours by the overlap of their customers. The result is exact.
 
 A customer of k restaurants supports about k*k/2 pairs. That is little for the regulars, who have
-a few dozen restaurants at most. A roamer, such as a company account, may have ordered everywhere,
-so the pairs of a roamer are never listed: `_roamer_candidates` proposes only those that can reach
-a top list, and the roamers of each proposed pair are then counted directly.
+a few dozen restaurants at most. A roamer, such as a company account, may have ordered everywhere.
+So `_roamer_candidates` proposes only those pairs of a roamer that can reach a top list, and the
+roamers of each proposed pair are then counted directly. The proposals per restaurant grow with the
+number of different combinations of roamers that occur, not with the number of restaurants.
 """
 
 from pyspark.sql import Column, DataFrame

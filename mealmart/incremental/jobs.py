@@ -61,9 +61,7 @@ def merge_listings(export: Snapshot, updates: DataFrame, folder: str) -> DataFra
 
 def merge_menus(export: Snapshot, updates: DataFrame, folder: str) -> DataFrame:
     """Apply menu updates to the stored menu and its summary, and return the summary."""
-    if not menus.MenuStore.exists(export.spark, folder):
-        menus.MenuStore.create(export.menu, folder)
-    stored = menus.MenuStore.open(export.spark, folder)
+    stored = menus.MenuStore.open(folder, export.menu)
     stored.apply(updates)
     return stored.summary.read()
 

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmart.incremental import versions
@@ -23,20 +23,17 @@ class MenuStore:
     summary: KeyedTable
 
     @classmethod
-    def create(cls, menu: DataFrame, folder: str) -> "MenuStore":
-        exported = versions.as_exported(menu)
-        entries = KeyedTable.create(exported, files.join(folder, "menu"), ["menu_id"])
-        summary = summaries.restaurant_menu_summary(entries.read())
-        KeyedTable.create(summary, files.join(folder, "summary"), ["r_id"])
-        return cls.open(menu.sparkSession, folder)
+    def open(cls, folder: str, initial_menu: DataFrame) -> "MenuStore":
+        """The store in `folder`. A table that is not there yet is made from `initial_menu`."""
 
-    @staticmethod
-    def exists(spark: SparkSession, folder: str) -> bool:
-        return KeyedTable.exists(spark, files.join(folder, "summary"))
+        def table(name: str, initial_rows: DataFrame, key: str) -> KeyedTable:
+            spark, path = initial_rows.sparkSession, files.join(folder, name)
+            if KeyedTable.exists(spark, path):
+                return KeyedTable(spark, path)
+            return KeyedTable.create(initial_rows, path, [key])
 
-    @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "MenuStore":
-        return cls(*(KeyedTable(spark, files.join(folder, name)) for name in ("menu", "summary")))
+        menu = table("menu", versions.as_exported(initial_menu), "menu_id")
+        return cls(menu, table("summary", summaries.restaurant_menu_summary(menu.read()), "r_id"))
 
     def apply(self, updates: DataFrame) -> None:
         """Merge a delivery, summarising again only the restaurants whose entries it changes.

@@ -134,13 +134,13 @@ def test_a_return_to_earlier_values_opens_a_new_version(spark):
 def test_a_moved_menu_leaves_its_restaurant_even_after_a_stop(spark, tmp_path, monkeypatch):
     entry = {"menu_id": "m1", "f_id": "f", "r_id": 1, "price": 10.0}
     menu = cleaning.clean(raw_rows(spark, MENU, entry), MENU)
-    stored = menus.MenuStore.create(menu, str(tmp_path))
+    stored = menus.MenuStore.open(str(tmp_path), menu)
     move = raw_rows(spark, MENU_UPDATES, {**entry, "r_id": 2, "price": -30.0})
     monkeypatch.setattr(stored.menu, "merge", stop)
     with pytest.raises(Stopped):
         stored.apply(move)
 
-    reopened = menus.MenuStore.open(spark, str(tmp_path))
+    reopened = menus.MenuStore.open(str(tmp_path), menu)
     reopened.apply(move)
     assert_same_rows(reopened.summary.read(), [(2, ["m1"], 30.0, 1)])
     assert_same_rows(reopened.menu.read(), [("m1", 2, "f", None, 30.0, (october(1), 0))])
