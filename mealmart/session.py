@@ -5,24 +5,30 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Each gives way to a value that the deployment sets itself.
 SETTINGS = {
     # Adaptive execution sizes shuffles, picks broadcasts from measured sizes and splits hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Orders leave a join several times as wide as they enter it, so split a hot key early.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A table too large to broadcast is still hashed if its pieces fit, so orders are not sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every expression makes wide plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Recording the Python call site of every expression makes wide plans slow to build.
+_START_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 
 def build_session(
     app_name: str = "mealmart", overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to the deployment."""
-    settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    settings = {**_START_SETTINGS, **(overrides or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    for name, default in SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, default))
+    return spark
 
 
 @contextmanager

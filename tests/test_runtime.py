@@ -1,4 +1,4 @@
-"""Scratch space, notes and concurrent jobs."""
+"""Session settings, scratch space, notes and concurrent jobs."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,12 +7,20 @@ import pytest
 
 from mealmart.runtime import files, scratch
 from mealmart.runtime.threads import map_concurrently
+from mealmart.session import SETTINGS, build_session
 
 
 def as_local_path(folder):
     return Path(folder.removeprefix("file:"))
 
 
+def test_the_settings_of_the_deployment_win_over_the_defaults(spark, configure):
+    own = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g"}
+    configure(own)
+    session = build_session()
+    assert {name: session.conf.get(name) for name in SETTINGS} == SETTINGS | own
+
+
 def test_a_scope_removes_its_own_folders_and_no_others(spark):
     outside = scratch.new_folder(spark, "outside")
     with scratch.scope(spark):
