@@ -25,7 +25,8 @@ def started_checks(
         with scratch.scope(spark):
             check(name, data_dir)
 
-    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    own_tests = [test for test in request.session.items if test.module is request.module]
+    users = [test for test in own_tests if request.fixturename in test.fixturenames]
     cases = [(test.callspec.params["name"], test.callspec.params["kind"]) for test in users]
     pool = ThreadPoolExecutor(_THREADS)
     try:
