@@ -22,7 +22,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     )
     links = materialize(oriented.where(F.col("high") != F.col("low")).distinct(), "links")
     while not _forms_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = materialize(_small_star(_large_star(links)), "links", supersedes=links)
     return links.toDF("node", "root")
 
 

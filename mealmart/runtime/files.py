@@ -75,16 +75,21 @@ def footprint(spark: SparkSession, path: str) -> Footprint:
     return Footprint(content.getFileCount(), content.getLength(), modified_at)
 
 
-def write_note(spark: SparkSession, path: str, note: dict) -> None:
-    """Store a small JSON document, replacing an earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file, replacing an earlier one."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(note).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Store a small JSON document, replacing an earlier one."""
+    write_bytes(spark, path, json.dumps(note).encode())
+
+
 def read_note(spark: SparkSession, path: str) -> dict | None:
     """The JSON document at `path`, or None if it is absent or was only partly written."""
     file_system, location = locate(spark, path)

@@ -1,32 +1,39 @@
 """Intermediate tables in the shared folder that the cluster names in `spark.checkpoint.dir`.
 
 A written table outlives any executor, cuts the lineage of iterative jobs, and gives the optimizer
-a true size to choose join strategies from.
+a true size to choose join strategies from. Only folders that were made here are ever removed.
 """
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mealmart.runtime import files
 
 _folders_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+_folder_of_table: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_local_root: str | None = None
+
+
+def set_local_root(folder: str) -> None:
+    """Name the folder for single-machine sessions that do not set `spark.checkpoint.dir`."""
+    global _local_root
+    _local_root = folder
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder. Only a single-machine session may fall back on a temporary one."""
+    """The shared folder. A single-machine session that names none uses its warehouse folder."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="mealmart-"))
-    return context.getCheckpointDir()
+    return _local_root or files.join(spark.conf.get("spark.sql.warehouse.dir"), "scratch")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -39,12 +46,30 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once and continue from the stored result."""
-    spark = rows.sparkSession
-    path = files.join(new_folder(spark, label), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def materialize(rows: DataFrame, label: str, supersedes: DataFrame | None = None) -> DataFrame:
+    """Compute `rows` once and continue from the stored result.
+
+    Args:
+        supersedes: An earlier result of this function, to be released once `rows` is stored.
+    """
+    stored = _store(rows, new_folder(rows.sparkSession, label))
+    if supersedes is not None:
+        release(supersedes)
+    return stored
+
+
+def distil(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that `build` returns, and remove the tables that it made on the way."""
+    folder = new_folder(spark, label)
+    with scope(spark):
+        return _store(build(), folder)
+
+
+def release(table: DataFrame) -> None:
+    """Remove a table that `materialize` returned. Any other DataFrame is left alone."""
+    folder = _folder_of_table.pop(table, None)
+    if folder is not None:
+        _remove(table.sparkSession, folder)
 
 
 @contextmanager
@@ -60,5 +85,17 @@ def scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _folders_in_scope.reset(token)
         for folder in made:
-            file_system, location = files.locate(spark, folder)
-            file_system.delete(location, True)
+            _remove(spark, folder)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    path = files.join(folder, "rows")
+    rows.write.parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _folder_of_table[stored] = folder
+    return stored
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, location = files.locate(spark, folder)
+    file_system.delete(location, True)
