@@ -13,6 +13,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """`name`, lengthened if need be so that no column of the frames has it."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A handful of rows as a DataFrame. Arrow spares the start of Python workers."""
     schema = StructType.fromDDL(ddl)

@@ -1,12 +1,20 @@
 """Joins that stay balanced when one key holds much of the data."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealmart.functions.measures import or_default
-from mealmart.operators.frames import union_all
+from mealmart.operators.frames import union_all, unused_name
+
+# Hot keys are estimated from this share of the rows, and only if they are seen often enough. The
+# estimate decides which task gets a row, never what the row is joined to.
+_CENSUS_SHARE = 0.01
+_MIN_SIGHTINGS = 8
+_MAX_HOT_KEYS = 500
 
 
 def lookup(
@@ -15,24 +23,48 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     match_nulls: bool = False,
+    spread_by: Sequence[str] = (),
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be very uneven, to `table` on equally named columns.
 
-    No broadcast is forced: Spark broadcasts `table` only if its size allows. Otherwise both
-    sides are shuffled and adaptive execution splits the partition of a hot key, or of the null
-    key, over many tasks. It declines to do so when either side reuses an earlier shuffle, as a
-    freshly deduplicated table does, or when a later grouping relies on the join's partitioning.
-    Joining on derived copies of the keys rules out both. Two lookups in a row on the same key
-    would still share a shuffle, so join their tables to each other first.
+    If either side is small, this is a plain join and no broadcast is forced. Otherwise a short job
+    finds the keys, null included, that would fill more than one shuffle partition. Their rows are
+    dealt into slices, and their rows of `table` are repeated for each slice. That needs no help
+    from adaptive execution, which overlooks skew in shuffles of over 2,000 partitions.
 
     Args:
         how: "left", "inner", "left_semi" or "left_anti".
         match_nulls: Treat null as a key like any other, as a grouping does.
+        spread_by: Columns that tell the rows of one key apart; by default all.
+        keys_like: Rows with about the same keys that are cheaper to compute than `rows`.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    renamed = {key: f"_lookup_{key}" for key in keys}
+    if rows.isStreaming or _is_small(table) or _is_small(rows):
+        return equi_join(rows, table, keys, how, match_nulls)
+
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    n_slices = _slices_per_key(rows if keys_like is None else keys_like, key_hash)
+    if n_slices is None:
+        return equi_join(rows, table, keys, how, match_nulls)
+
+    slice_no = unused_name("_slice_no", rows, table)
+    dealt = rows.withColumn(slice_no, F.pmod(F.xxhash64(*spread_by or "*"), n_slices))
+    repeated = table.withColumn(slice_no, F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    return equi_join(dealt, repeated, [*keys, slice_no], how, match_nulls).drop(slice_no)
+
+
+def equi_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    match_nulls: bool = False,
+) -> DataFrame:
+    """A plain join for evenly spread keys: the columns of `rows`, then the others of `table`."""
+    renamed = {key: unused_name(f"_{key}_sought", rows, table) for key in keys}
     equals = "<=>" if match_nulls else "="
-    condition = [F.expr(f"{_derived(key)} {equals} {_derived(renamed[key])}") for key in keys]
+    condition = [F.expr(f"`{key}` {equals} `{other}`") for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
@@ -69,6 +101,29 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _derived(key: str) -> str:
-    """The key's value, in a form that Spark does not recognise as an existing partitioning."""
-    return f"greatest(`{key}`, `{key}`)"
+def _is_small(rows: DataFrame) -> bool:
+    """Whether Spark knows `rows` to be within the size that it would broadcast."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def _slices_per_key(rows: DataFrame, key_hash: Column) -> Column | None:
+    """Into how many slices each key is cut, or None if no key needs more than one."""
+    sightings = (
+        rows.select(key_hash.alias("key"))
+        .sample(_CENSUS_SHARE, seed=0)
+        .rollup("key")
+        .count()
+        .orderBy(F.desc("count"), "key")
+        .limit(_MAX_HOT_KEYS + 1)
+    )
+    counts = dict(map(tuple, sightings.collect()))
+    fair_share = counts.pop(None, 0) / shuffle_width(rows)
+    keys_by_slices = defaultdict(list)
+    for key, count in counts.items():
+        if count >= max(fair_share, _MIN_SIGHTINGS):
+            keys_by_slices[2 ** math.ceil(math.log2(2 * count / max(fair_share, 1)))].append(key)
+    if not keys_by_slices:
+        return None
+    choices = [F.when(key_hash.isin(keys), slices) for slices, keys in keys_by_slices.items()]
+    return F.coalesce(*choices, F.lit(1)).cast("bigint")

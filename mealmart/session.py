@@ -16,8 +16,12 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
 }
-# Recording the Python call site of every expression makes wide plans slow to build.
-_START_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+_START_SETTINGS = {
+    # Recording the Python call site of every expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Wide shuffles report average block sizes, which hides skew, unless a block stands out so much.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+}
 
 
 def build_session(
