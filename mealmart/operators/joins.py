@@ -43,7 +43,8 @@ def lookup(
     if rows.isStreaming or _is_small(table) or _is_small(rows):
         return equi_join(rows, table, keys, how, match_nulls)
 
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    key_fields = rows.select(*keys).schema.toNullable()
+    key_hash = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in key_fields))
     n_slices = _slices_per_key(rows if keys_like is None else keys_like, key_hash)
     if n_slices is None:
         return equi_join(rows, table, keys, how, match_nulls)
