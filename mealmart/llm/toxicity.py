@@ -1,10 +1,11 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
 A few abusive words make a long text toxic, and a cosine over all words would drown them in its
-topic. The vectors therefore span only the terms, words and word stems, that the labels tie to
-toxicity. Their document frequencies are counted over the whole corpus. Every document then looks up
-its nearest examples in a block-max index. They vote with their squared similarity, and the vote is
-calibrated on examples that had no part in choosing the terms.
+topic. So only the terms, words and word stems, that the labels tie to toxicity have a dimension of
+their own, weighted by their rarity in the whole corpus. All other words are pooled in one further
+dimension, which lets the angle tell a stray word in a long text from a text full of them. Every
+document looks up its nearest examples in a block-max index. They vote with their squared
+similarity, and the vote is calibrated on examples that had no part in choosing the terms.
 """
 
 import math
@@ -18,13 +19,15 @@ from pyspark.sql import functions as F
 from mealmart.llm.block_max import NOTHING, BlockMaxIndex, Vector
 from mealmart.llm.columns import attach
 from mealmart.llm.learning import fit_logistic, sigmoid, with_labels
-from mealmart.llm.words import Words, sorted_distinct
+from mealmart.llm.words import Words, sequence_hashes, sorted_distinct
 from mealmart.llm.workers import frugal, text_udf
 from mealmart.operators.dedup import top_per_key
 from mealmart.runtime.scratch import materialize, scope
 
 # A word's stem is its first letters, which catches its inflections and compounds.
 _STEM_LETTERS = 4
+# The pooled words weigh this much times the root of their number, as separate dimensions would.
+_POOLED_WEIGHT = 0.5
 # The weight with which the base rate takes part in every vote.
 _PRIOR_WEIGHT = 0.5
 # One example in this many is kept from the choice of terms, to calibrate on.
@@ -73,12 +76,9 @@ class ToxicityModel:
         texts = docs.select("doc_id", "text")
         with frugal(spark), scope(spark):
             labelled = with_labels(texts, labels, "toxic", max_examples).dropna(subset="label")
-            hashed = labelled.withColumn("text_hash", F.xxhash64("text"))
-            distinct = top_per_key(hashed, ["text_hash", "label"], ["doc_id"], 1, "copy_no")
-            calibrates = F.pmod("text_hash", F.lit(_CALIBRATION_FOLDS)) == 0
-            examples = materialize(distinct.withColumn("calibrates", calibrates), "examples")
-
-            vocabulary = _telling_terms(examples.where("NOT calibrates"), max_terms)
+            examples = materialize(_distinct_examples(labelled), "examples")
+            teachers = examples.where("NOT calibrates")
+            vocabulary = _telling_terms(_one_per(teachers, "family", "text_hash"), max_terms)
             fields = "terms array<bigint>, counts array<bigint>"
             bag = text_udf(spark, partial(_count_terms, vocabulary=vocabulary), fields)("text")
             idf = _inverse_frequencies(texts.select(bag.terms.alias("terms")), len(vocabulary))
@@ -108,14 +108,15 @@ class ToxicityModel:
     def _of_examples(
         cls, rows: list[Row], vocabulary: np.ndarray, idf: np.ndarray, neighbours: int
     ) -> "ToxicityModel":
-        silent = [row for row in rows if not row.bag.terms]
-        indexed = [(row, _tf_idf(*map(np.array, row.bag), idf)) for row in rows if row.bag.terms]
-        # Examples with the same leading term share blocks, which keeps the bounds tight.
-        indexed.sort(key=lambda example: example[1][0][example[1][1].argmax()])
+        examples = [(row, _tf_idf(*map(np.array, row.bag), idf)) for row in rows]
+        silent = [row for row, (terms, _) in examples if not len(terms)]
+        indexed = [(row, vector) for row, vector in examples if len(vector[0])]
+        # Examples that give the pooled words a like weight share blocks, which tightens the bounds.
+        indexed.sort(key=lambda example: example[1][1][-1])
         model = cls(
             vocabulary,
             idf,
-            BlockMaxIndex([vector for _, vector in indexed], len(vocabulary)),
+            BlockMaxIndex([vector for _, vector in indexed], len(vocabulary) + 1),
             np.array([row.doc_id for row, _ in indexed], np.int64),
             np.array([row.label for row, _ in indexed], np.int64),
             (sum(row.label for row in silent) + 0.5) / (len(silent) + 1),
@@ -145,6 +146,28 @@ class ToxicityModel:
         return math.log(toxic / (weights.sum() + _PRIOR_WEIGHT - toxic))
 
 
+def _distinct_examples(labelled: DataFrame) -> DataFrame:
+    """One row per text and label, with its `family`, a min-hash that near copies tend to share.
+
+    A family speaks once in the choice of terms, or its rare words would all look toxic.
+    """
+
+    def families(texts: list[str]) -> list[int]:
+        words = Words.of_letters(texts)
+        lists = words.per_text(words.hashes())
+        phrases = (sequence_hashes(hashes, min(max(len(hashes), 1), 3)) for hashes in lists)
+        return [int(hashes.view(np.int64).min(initial=2**63 - 1)) for hashes in phrases]
+
+    distinct = _one_per(labelled.withColumn("text_hash", F.xxhash64("text")), "text_hash", "doc_id")
+    family = text_udf(labelled.sparkSession, families, "bigint")("text")
+    calibrates = F.pmod("family", F.lit(_CALIBRATION_FOLDS)) == 0
+    return distinct.withColumn("family", family).withColumn("calibrates", calibrates)
+
+
+def _one_per(examples: DataFrame, key: str, order: str) -> DataFrame:
+    return top_per_key(examples, [key, "label"], [order], 1, "place").drop("place")
+
+
 def _terms(texts: list[str]) -> list[np.ndarray]:
     """The hashes of each text's words and of their stems."""
     words = Words.of_letters(texts)
@@ -153,17 +176,24 @@ def _terms(texts: list[str]) -> list[np.ndarray]:
 
 
 def _count_terms(texts: list[str], vocabulary: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each text, the numbers of the vocabulary's terms in it and how often each occurs."""
+    """For each text, the numbers of the vocabulary's terms in it and how often each occurs.
+
+    The last term, numbered after all others, stands for the pooled words.
+    """
     bags = []
     padded = np.append(vocabulary, 0)
     for terms in map(np.sort, _terms(texts)):
         numbers = np.searchsorted(vocabulary, terms)
-        bags.append(np.unique(numbers[padded[numbers] == terms], return_counts=True))
+        found, counts = np.unique(numbers[padded[numbers] == terms], return_counts=True)
+        bags.append((np.append(found, len(vocabulary)), np.append(counts, len(terms) // 2)))
     return bags
 
 
 def _tf_idf(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> Vector:
-    weights = (1 + np.log(counts)) * idf[terms]
+    if len(terms) == 1:
+        return NOTHING
+    own = (1 + np.log(counts[:-1])) * idf[terms[:-1]]
+    weights = np.append(own, _POOLED_WEIGHT * math.sqrt(counts[-1]))
     return terms, weights / math.sqrt(weights @ weights)
 
 
@@ -196,7 +226,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         .agg(F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("clean"))
         .where(toxic / n_toxic >= 2 * clean / n_clean)
         .withColumn("gain", split_fit - fit(F.lit(n_toxic), F.lit(n_clean)))
-        .where(F.col("gain") >= 1.5 * math.log((n_toxic + n_clean) / 2))
+        .where(F.col("gain") >= math.log((n_toxic + n_clean) / 2))
         .orderBy(F.desc("gain"), "term")
         .limit(max_terms)
     )
@@ -204,9 +234,9 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
 
 
 def _inverse_frequencies(bags: DataFrame, n_terms: int) -> np.ndarray:
-    """Each term's smoothed inverse document frequency. A further term, in all bags, counts them."""
-    terms = F.explode(F.array_append("terms", F.lit(n_terms).cast("bigint")))
+    """Each term's smoothed inverse document frequency. The pooled term counts the documents."""
     frequencies = np.zeros(n_terms + 1)
-    for term, count in bags.select(terms.alias("term")).groupBy("term").count().collect():
+    counted = bags.select(F.explode("terms").alias("term")).groupBy("term").count()
+    for term, count in counted.collect():
         frequencies[term] = count
     return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
