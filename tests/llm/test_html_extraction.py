@@ -101,7 +101,8 @@ def test_a_large_host_is_spread_over_tasks(spark):
     made = [(f"https://{layout[:4]}.example/", *page(dice, layout)) for layout in layouts]
     pages = table(spark, "pages", [(n, url, html) for n, (url, html, _) in enumerate(made)])
     extracted = extract_main_text(pages, cohort_pages=16)
-    assert_same_rows(extracted, [(n, url, text, len(text)) for n, (url, _, text) in enumerate(made)])
+    expected = [(n, url, text, len(text)) for n, (url, _, text) in enumerate(made)]
+    assert_same_rows(extracted, expected)
     per_task = extracted.groupBy(F.spark_partition_id()).count()
     assert per_task.agg(F.max("count")).first()[0] < len(made) / 2
 

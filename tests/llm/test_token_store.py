@@ -15,7 +15,8 @@ from tests.llm.support import documents, prose, with_clashes
 
 END_ID = 1
 ODD_TEXTS = [
-    *(None, "", " \n ", "It's 12:30!! Don't... 'S", "a\x01b \x01 c", "<|endoftext|> x<|endoftext|>"),
+    *(None, "", " \n ", "It's 12:30!! Don't... 'S", "a\x01b \x01 c"),
+    "<|endoftext|> x<|endoftext|>. <|ENDOFTEXT|>",
     *("e\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT}e", "ΟΔΟΣ İ ß 😀\0 中文", "y" * 5000),
     "one\N{NO-BREAK SPACE}two \N{EM SPACE} three\x1cfour",
 ]
