@@ -11,7 +11,7 @@ from mealmart.functions.measures import sum_or_zero
 from mealmart.functions.text import tags
 from mealmart.operators import masters
 from mealmart.operators.frames import union_all
-from mealmart.operators.joins import lookup
+from mealmart.operators.joins import equi_join, lookup
 from mealmart.runtime.scratch import materialize
 
 
@@ -22,7 +22,7 @@ def cuisine_performance(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     )
     rated_orders = F.when(F.col("rating") != 0, F.col("n_orders"))
     return (
-        masters.with_restaurant(sales, restaurants, "restaurant_cuisine", "rating")
+        masters.with_restaurant(sales, restaurants, "restaurant_cuisine", "rating", join=equi_join)
         .withColumn("cuisine", F.explode(_tags_or_unknown()))
         .groupBy("cuisine")
         .agg(

@@ -7,6 +7,7 @@ from mealmart.functions.dates import month_of
 from mealmart.functions.measures import in_home_currency, sum_or_zero
 from mealmart.functions.numbers import stated_income
 from mealmart.operators import cleaning, masters
+from mealmart.operators.joins import equi_join
 from mealmart.schemas import USERS
 
 AGE_BAND_YEARS = 10
@@ -31,7 +32,7 @@ def demographic_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Orders and spend by gender, marital status, occupation and age band."""
     age_band = (F.floor(F.col("age") / AGE_BAND_YEARS) * AGE_BAND_YEARS).try_cast("int")
     return (
-        masters.with_customer(_spend_per_user(orders), users)
+        masters.with_customer(_spend_per_user(orders), users, equi_join)
         .groupBy("gender", "marital_status", "occupation", age_band.alias("age_band"))
         .agg(*_added_spend())
         .select("*", _avg_order_value())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mealmart.functions.measures import or_default
 from mealmart.operators.frames import union_all, unused_name
+from mealmart.runtime.scratch import materialize
 
 # Hot keys are estimated from this share of the rows, and only if they are seen often enough. The
 # estimate decides which task gets a row, never what the row is joined to.
@@ -83,6 +84,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile: int = 1000) ->
         .agg(*(F.ceil(F.count_if(F.col("_side") == side) / tile).alias(side) for side in sides))
         .where(F.col("_left") * F.col("_right") > 1)
     )
+    grids = materialize(grids, "grids")
 
     def placed(own: str, other: str) -> DataFrame:
         rows = sides[own]

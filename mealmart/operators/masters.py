@@ -1,6 +1,7 @@
 """Master tables: cleaned rows widened with the details of what they point to."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,9 @@ from mealmart.functions.measures import or_default
 from mealmart.operators.joins import lookup
 from mealmart.schemas import ORDERS
 
+# `lookup` suits any rows. For rows that are already one per key, `equi_join` spares its census.
+Join = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
+
 
 class Detail(NamedTuple):
     """A column of a cleaned table, and what stands in when the row or the value is missing."""
@@ -47,27 +51,29 @@ COMPLETE_MASTER_COLUMNS = (
 
 
 def with_details(
-    rows: DataFrame, table: DataFrame, key: str, details: Mapping[str, Detail]
+    rows: DataFrame, table: DataFrame, key: str, details: Mapping[str, Detail], join: Join = lookup
 ) -> DataFrame:
     """Every row of `rows` with the `details` of the row of `table` that has the same `key`."""
-    return _with_placeholders(lookup(rows, _detail_table(table, key, details), key), details)
+    return _with_placeholders(join(rows, _detail_table(table, key, details), [key]), details)
 
 
-def with_customer(rows: DataFrame, users: DataFrame) -> DataFrame:
+def with_customer(rows: DataFrame, users: DataFrame, join: Join = lookup) -> DataFrame:
     """Add the customer details by user_id. Guests and unknown customers get placeholders."""
-    return with_details(rows, users, "user_id", CUSTOMER_DETAILS)
+    return with_details(rows, users, "user_id", CUSTOMER_DETAILS, join)
 
 
-def with_restaurant(rows: DataFrame, restaurants: DataFrame, *only: str) -> DataFrame:
+def with_restaurant(
+    rows: DataFrame, restaurants: DataFrame, *only: str, join: Join = lookup
+) -> DataFrame:
     """Add all restaurant details, or `only` those named, by r_id, with placeholders."""
     details = {name: RESTAURANT_DETAILS[name] for name in only or RESTAURANT_DETAILS}
-    return with_details(rows, by_r_id(restaurants), "r_id", details)
+    return with_details(rows, by_r_id(restaurants), "r_id", details, join)
 
 
-def restaurant_details(restaurants: DataFrame) -> DataFrame:
-    """Per r_id, the details and placeholders that `with_restaurant` gives a listed restaurant."""
-    details = _detail_table(by_r_id(restaurants), "r_id", RESTAURANT_DETAILS)
-    return _with_placeholders(details, RESTAURANT_DETAILS)
+def restaurant_details(restaurants: DataFrame, *further: str) -> DataFrame:
+    """Per r_id, what `with_restaurant` gives a listed restaurant, and any `further` columns."""
+    details = {**RESTAURANT_DETAILS, **{name: Detail(name) for name in further}}
+    return _with_placeholders(_detail_table(by_r_id(restaurants), "r_id", details), details)
 
 
 def by_r_id(restaurants: DataFrame) -> DataFrame:
@@ -96,15 +102,19 @@ def orders_users_master(orders: DataFrame, users: DataFrame) -> DataFrame:
     return with_customer(orders, users)
 
 
-def complete_master_table(orders_users: DataFrame, restaurants: DataFrame) -> DataFrame:
+def complete_master_table(
+    orders_users: DataFrame, restaurants: DataFrame, join: Join = lookup
+) -> DataFrame:
     """Every row of `orders_users_master` with its restaurant."""
     further = [name for name in orders_users.columns if name not in COMPLETE_MASTER_COLUMNS]
-    return with_restaurant(orders_users, restaurants).select(*further, *COMPLETE_MASTER_COLUMNS)
+    widened = with_restaurant(orders_users, restaurants, join=join)
+    return widened.select(*further, *COMPLETE_MASTER_COLUMNS)
 
 
 def widen_orders(orders: DataFrame, users: DataFrame, restaurants: DataFrame) -> DataFrame:
     """From cleaned orders to complete master rows. Further columns of `orders` come first."""
-    return complete_master_table(orders_users_master(orders, users), restaurants)
+    join = partial(lookup, keys_like=orders, spread_by=orders.columns)
+    return complete_master_table(orders_users_master(orders, users), restaurants, join)
 
 
 def _detail_table(table: DataFrame, key: str, details: Mapping[str, Detail]) -> DataFrame:

@@ -47,3 +47,11 @@ def spread(scan: DataFrame, column: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.hint("rebalance", column) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the largest stored table that `rows` are computed from; 0 if there is none."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(number) for number in range(leaves.size()))
+    stored = (source for source in sources if source.nodeName() == "LogicalRelation")
+    return max((source.relation().sizeInBytes() for source in stored), default=0)

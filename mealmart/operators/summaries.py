@@ -8,19 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealmart.operators import masters, ranking
+from mealmart.operators.joins import equi_join
 from mealmart.operators.sequences import Sequences
 from mealmart.schemas import FOOD
 
 # The listing columns that are published; link, address and menu path stay in the cleaned table.
 LISTING_COLUMNS = ("id", "name", "city", "rating", "rating_count", "cost", "cuisine", "lic_no")
 
-_SUMMARY_DETAILS = {
+SUMMARY_DETAILS = {
     "name": masters.Detail("name", "Unknown"),
     **{name: masters.CUSTOMER_DETAILS[name] for name in ("age", "gender", "occupation")},
 }
 USER_BEHAVIOR_COLUMNS = (
     "user_id",
-    *_SUMMARY_DETAILS,
+    *SUMMARY_DETAILS,
     "total_spent",
     "total_orders",
     "avg_order_value",
@@ -104,7 +105,7 @@ def customer_totals(orders: DataFrame) -> DataFrame:
 def describe_customers(totals: DataFrame, users: DataFrame) -> DataFrame:
     """`customer_totals` as summary rows, followed by the `n_orders` that their mean rests on."""
     return (
-        masters.with_details(totals, users, "user_id", _SUMMARY_DETAILS)
+        masters.with_details(totals, users, "user_id", SUMMARY_DETAILS, equi_join)
         .withColumn("avg_order_value", F.col("total_spent") / F.col("n_orders"))
         .select(*USER_BEHAVIOR_COLUMNS, "n_orders")
     )
@@ -124,7 +125,7 @@ def restaurant_performance(orders: DataFrame, restaurants: DataFrame) -> DataFra
         (F.sum("sales_amount") / F.count("*")).alias("avg_order_value"),
         F.count_distinct("user_id").alias("unique_customers"),
     )
-    named = masters.with_restaurant(totals, restaurants, "restaurant_name", "city")
+    named = masters.with_restaurant(totals, restaurants, "restaurant_name", "city", join=equi_join)
     return named.select("r_id", "restaurant_name", "city", *totals.columns[1:])
 
 

@@ -29,10 +29,17 @@ def started_checks(
     users = [test for test in own_tests if request.fixturename in test.fixturenames]
     cases = [(test.callspec.params["name"], test.callspec.params["kind"]) for test in users]
     pool = ThreadPoolExecutor(_THREADS)
+
+    def start(name: str, kind: str) -> Future:
+        """A folder that cannot be had fails its own cases and no others."""
+        try:
+            return pool.submit(in_own_scope, name, request.getfixturevalue(f"{kind}_dir"))
+        except KeyError as unset:
+            failure: Future = Future()
+            failure.set_exception(unset)
+            return failure
+
     try:
-        yield {
-            (name, kind): pool.submit(in_own_scope, name, request.getfixturevalue(f"{kind}_dir"))
-            for name, kind in cases
-        }
+        yield {case: start(*case) for case in cases}
     finally:
         pool.shutdown(cancel_futures=True)

@@ -13,6 +13,9 @@ from mealmart.operators.frames import local_frame
 from mealmart.operators.joins import lookup, tiled_join
 from mealmart.operators.partitioning import split_hot_keys, spread
 from mealmart.operators.sequences import Sequences
+from mealmart.schemas import FOOD, MENU, ORDERS, RESTAURANT, USERS
+from mealmart.sinks.parquet import store
+from mealmart.sources.snapshot import Snapshot
 from tests.support.builders import final_plan
 from tests.support.comparison import assert_same_rows
 
@@ -24,6 +27,11 @@ def uneven(spark, size, hot_key=7):
     return spark.range(0, size, 1, 8).select(key.alias("key"), F.xxhash64("id").alias("value"))
 
 
+def busiest_task(rows):
+    per_task = rows.groupBy(F.spark_partition_id()).count().collect()
+    return max((count for _, count in per_task), default=0)
+
+
 @pytest.mark.parametrize(
     ("how", "hot_key", "match_nulls"),
     [
@@ -39,8 +47,9 @@ def test_lookup_splits_a_hot_key(spark, how, hot_key, match_nulls):
     rows = uneven(spark, 60_000, hot_key)
     table = first_per_key(uneven(spark, 400), "key", ["value"]).toDF("key", "detail")
     figures = (F.count("*"), F.max("value"))
-    counted = lookup(rows, table, "key", how, match_nulls).groupBy("key").agg(*figures)
-    assert "skew=true" in final_plan(counted)
+    found = lookup(rows, table, "key", how, match_nulls)
+    assert busiest_task(found.where(F.col("key").eqNullSafe(hot_key))) < 12_000
+    counted = found.groupBy("key").agg(*figures)
     assert_same_rows(counted, rows.join(table, "key", how).groupBy("key").agg(*figures))
 
 
@@ -49,7 +58,34 @@ def test_lookup_splits_a_hot_key_that_cannot_be_null(spark, match_nulls):
     rows = uneven(spark, 60_000).withColumn("key", F.coalesce("key", F.lit(0)))
     assert not rows.schema["key"].nullable
     found = lookup(rows, rows.select("key").distinct(), "key", "left_semi", match_nulls)
-    assert "skew=true" in final_plan(found)
+    assert busiest_task(found.where("key = 7")) < 12_000
+
+
+@pytest.mark.parametrize("master", ["menu_master", "complete_master"])
+def test_the_masters_split_hot_keys_without_adaptive_execution(spark, configure, tmp_path, master):
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 200)
+    tables = {
+        FOOD: (200, {"f_id": F.col("id")}),
+        RESTAURANT: (200, {"id": F.col("id")}),
+        USERS: (200, {"user_id": F.col("id")}),
+        MENU: (30_000, {"menu_id": F.col("id"), "r_id": key, "f_id": key}),
+        ORDERS: (30_000, {"sales_amount": F.col("id"), "r_id": key, "user_id": key}),
+    }
+    for entity, (size, values) in tables.items():
+        values = {"serial_no": F.col("id"), **values}
+        columns = (values.get(c, F.lit(None)).cast(t).alias(c) for c, t in entity.columns.items())
+        path = tmp_path / f"{entity.dataset}.parquet"
+        spark.range(0, size, 1, 1).select(*columns).write.parquet(str(path))
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"})
+    rows = getattr(Snapshot(spark, str(tmp_path)), master)
+    assert busiest_task(rows) < rows.count() / 10
+
+
+def test_a_key_filter_reaches_both_sides_of_a_split_lookup(spark, tmp_path):
+    rows = store(uneven(spark, 60_000), str(tmp_path / "rows"))
+    table = store(rows.select("key").distinct(), str(tmp_path / "table"))
+    plan = final_plan(lookup(rows, table, "key", "inner").where("key = 8"))
+    assert "_slice_no" in plan and plan.count("EqualTo(key,8)") == plan.count("IsNotNull(key)") == 2
 
 
 def test_lookup_matches_nulls_only_on_request(spark):

@@ -55,3 +55,13 @@ def test_concurrent_jobs_keep_the_callers_properties(spark):
         assert map_concurrently(spark, context.getLocalProperty, ["owner"] * 3) == ["nightly"] * 3
     finally:
         context.setLocalProperty("owner", None)
+
+
+def test_only_stored_intermediate_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    first = scratch.materialize(given, "first", supersedes=given)
+    first_files = first.inputFiles()
+    second = scratch.materialize(first, "second", supersedes=first)
+    assert not any(as_local_path(path).exists() for path in first_files)
+    assert given.count() == second.count() == 3
