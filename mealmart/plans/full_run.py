@@ -5,9 +5,20 @@ import datetime
 from pyspark.sql import SparkSession
 
 from mealmart.plans import tables
-from mealmart.plans.load import TableLoad, delivery_name, run_load
+from mealmart.plans.load import TableLoad, run_load
 from mealmart.plans.transform import run_transform
+from mealmart.runtime.threads import map_concurrently
+from mealmart.schemas import FOOD, MENU, ORDERS, RESTAURANT
+from mealmart.sinks import declared
 from mealmart.sinks.target import Target
+from mealmart.sources.csv_export import CsvExport
+
+# The files whose rows decide which rows each appended table has.
+_DELIVERED_BY = {
+    declared.COMPLETE_MASTER: (ORDERS,),
+    declared.ORDERS_USERS_MASTER: (ORDERS,),
+    declared.MENU_MASTER: (MENU, FOOD, RESTAURANT),
+}
 
 
 def transform_and_load(
@@ -21,11 +32,17 @@ def transform_and_load(
     """Build all fifteen folders from a CSV export and fill all ten warehouse tables.
 
     `transform_options` go to `run_transform`. With resume=True, a run that was interrupted in
-    either half continues where it stopped. The load is named after the CSV files, so their orders
-    are appended once however often the tables are built from them.
+    either half continues where it stopped. Each master's load is named after the content of its own
+    CSV rows, so the same orders are appended once, however often the tables are built from them
+    and whatever happens to the other files.
     """
     derived = tables.MASTERS + tables.SUMMARIES + tables.ANALYSES
-    output = run_transform(
-        spark, input_dir, output_dir, run_date, derived=derived, **transform_options
-    )
-    return run_load(spark, output_dir, target, load_id=delivery_name(output.run["export"]["files"]))
+    run_transform(spark, input_dir, output_dir, run_date, derived=derived, **transform_options)
+    return run_load(spark, output_dir, target, load_id=delivery_names(CsvExport(spark, input_dir)))
+
+
+def delivery_names(export: CsvExport) -> dict[declared.DeclaredTable, str]:
+    """The name of what an export delivers to each appended table."""
+    entities = list({entity for sources in _DELIVERED_BY.values() for entity in sources})
+    digests = dict(zip(entities, map_concurrently(export.spark, export.content_digest, entities)))
+    return {table: "-".join(map(digests.get, sources)) for table, sources in _DELIVERED_BY.items()}

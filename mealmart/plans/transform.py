@@ -33,7 +33,7 @@ def run_transform(
     *,
     derived: Sequence[DerivedTable] = tables.MASTERS + tables.SUMMARIES,
     resume: bool = False,
-    multi_line: bool = False,
+    multi_line: bool | Collection[str] = False,
     withhold: Collection[str] = (),
 ) -> OutputFolder:
     """Run all three stages. The output folder is created if need be; the input must be complete.
@@ -42,14 +42,15 @@ def run_transform(
         run_date: The date given to orders that have none.
         derived: The tables to build after stage one.
         resume: Keep what an interrupted run with the same input and settings has finished.
-        multi_line: Allow line breaks inside quoted CSV fields.
+        multi_line: Allow line breaks inside quoted CSV fields, everywhere or in the named files.
         withhold: Columns that no later table needs and that must not be stored, such as password.
     """
     export = CsvExport(spark, input_dir, multi_line)
     run = {"export": export.identity(), "run_date": str(run_date), "withhold": sorted(withhold)}
     output = OutputFolder(spark, output_dir, run, resume)
     clean_export(export, output, run_date, withhold)
-    log_profile(output)
+    if "built" in output.outcomes.values():
+        log_profile(output)
     build_tables(output, derived)
     return output
 

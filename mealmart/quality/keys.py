@@ -46,9 +46,21 @@ def profile_key(rows: DataFrame, table_name: str, column: str) -> DataFrame:
 
 def profile_join_keys(cleaned: Mapping[Entity, DataFrame]) -> DataFrame:
     """`profile_key` for both ends of every relation; shows skew before a join runs into it."""
-    ends = [(relation.source, relation.column) for relation in RELATIONS]
-    ends += [(entity, entity.key) for entity in (USERS, RESTAURANT, FOOD)]
-    return union_all(profile_key(cleaned[entity], entity.name, column) for entity, column in ends)
+    uses = [profile_key(cleaned[source], source.name, column) for source, column, _ in RELATIONS]
+    return union_all([*uses, *(_profile_own_key(cleaned[e], e) for e in (USERS, RESTAURANT, FOOD))])
+
+
+def _profile_own_key(cleaned: DataFrame, entity: Entity) -> DataFrame:
+    """Cleaning has made the key unique and never null, so a count tells all."""
+    n_rows = F.count("*")
+    return cleaned.agg(
+        F.lit(entity.name).alias("table_name"),
+        F.lit(entity.key).alias("key_column"),
+        n_rows.alias("n_rows"),
+        F.lit(0).alias("n_null"),
+        n_rows.alias("n_distinct"),
+        F.least(n_rows, F.lit(1)).alias("max_rows_per_key"),
+    )
 
 
 def unmatched_keys(cleaned: Mapping[Entity, DataFrame], relation: Relation) -> DataFrame:

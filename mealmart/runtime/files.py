@@ -1,8 +1,10 @@
 """Folder checks and small notes, on whichever file system Spark itself would use for a path."""
 
+import hashlib
 import json
 import posixpath
-from typing import Any, NamedTuple
+from collections.abc import Iterator
+from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -10,14 +12,6 @@ from pyspark.sql import SparkSession
 join = posixpath.join
 
 
-class Footprint(NamedTuple):
-    """Enough about a file or folder to notice that it was replaced, without reading it."""
-
-    n_files: int
-    n_bytes: int
-    modified_at: int
-
-
 def safe_name(text: str) -> str:
     """Any text as a single name that cannot lead out of its folder."""
     return quote(text, safe="").replace(".", "%2E")
@@ -45,6 +39,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    file_system, location = locate(spark, source)
+    if not file_system.rename(location, locate(spark, destination)[1]):
+        raise OSError(f"could not move {source} to {destination}")
+
+
 def require(spark: SparkSession, path: str, description: str) -> None:
     """Refuse a path that was not given or is not there."""
     if not path:
@@ -66,13 +66,19 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def footprint(spark: SparkSession, path: str) -> Footprint:
+def footprint(spark: SparkSession, path: str, with_times: bool = True) -> str:
+    """A short text that changes with the name, size or time of any file at or below `path`."""
     file_system, location = locate(spark, path)
-    content = file_system.getContentSummary(location)
-    # Object stores keep no time for a folder, so the first file in it speaks for it.
-    listing = file_system.listFiles(location, True)
-    modified_at = listing.next().getModificationTime() if listing.hasNext() else 0
-    return Footprint(content.getFileCount(), content.getLength(), modified_at)
+
+    def described(folder: Any, prefix: str) -> Iterator[tuple]:
+        for status in file_system.listStatus(folder):
+            name = join(prefix, status.getPath().getName())
+            if status.isDirectory():
+                yield from described(status.getPath(), name)
+            else:
+                yield name, status.getLen(), status.getModificationTime() if with_times else 0
+
+    return hashlib.sha256(json.dumps(sorted(described(location, ""))).encode()).hexdigest()[:20]
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -1,24 +1,28 @@
 """A warehouse of Parquet tables in Spark's own catalog. It needs no database server."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mealmart.runtime import files, scratch, threads
 from mealmart.schemas import as_ddl
 from mealmart.sinks.declared import DeclaredTable
-from mealmart.sinks.target import Target
+from mealmart.sinks.target import Receipt, Target
 from mealmart.sinks.totals import Totals, measure
 
 _RECEIPTS = "_finished"
+_CURRENT = "_current.json"
+_COPIES = ("copy-0", "copy-1")
 
 
 class CatalogTarget(Target):
     """The declared tables in one catalog database, which is created if it is absent.
 
     Appended tables have one partition per load. Its folder is written in place of any earlier
-    attempt and joins the table only when the load is finished. Finished loads are also recorded
-    beside the files, so a session whose catalog starts empty picks up where the last one stopped.
+    attempt and joins the table only when the load is finished. Replaced tables take turns between
+    two folders, and move to the new one only then. Finished loads are also recorded beside the
+    files, so a session whose catalog starts empty picks up where the last one stopped.
 
     Args:
         location: Where a new database keeps its files; by default in the session's warehouse.
@@ -43,10 +47,15 @@ class CatalogTarget(Target):
         self.location: str = dict(described.collect())["Location"]
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession, holds_lists: bool = True) -> "CatalogTarget":
-        """A new, empty database in the shared scratch folder, for trial loads."""
+    @contextmanager
+    def on_trial(cls, spark: SparkSession, holds_lists: bool = True) -> Iterator["CatalogTarget"]:
+        """A new, empty database in the shared scratch folder, which is dropped after the block."""
         location = scratch.new_folder(spark, "warehouse")
-        return cls(spark, f"mealmart_{location.rsplit('-', 1)[-1]}", location, holds_lists)
+        target = cls(spark, f"mealmart_{location.rsplit('-', 1)[-1]}", location, holds_lists)
+        try:
+            yield target
+        finally:
+            spark.sql(f"DROP DATABASE {_identifier(target.database)} CASCADE")
 
     def name_of(self, table: DeclaredTable) -> str:
         return f"{_identifier(self.database)}.{table.name}"
@@ -55,6 +64,9 @@ class CatalogTarget(Target):
         name, folder = self.name_of(table), self._path(table)
         if self.spark.catalog.tableExists(name):
             return
+        if table.load_mode == "overwrite":
+            current = files.read_note(self.spark, self._path(table, _CURRENT))
+            folder = self._path(table, current["copy"] if current else _COPIES[0])
         files.make_folder(self.spark, folder)
         types = dict(self.declaration(table).columns)
         types.update({column: f"varchar({limit})" for column, limit in table.max_lengths.items()})
@@ -64,40 +76,52 @@ class CatalogTarget(Target):
         if table.primary_key:
             clauses.append(f"TBLPROPERTIES ('primary_key' = '{table.primary_key}')")
         self.spark.sql(" ".join([*clauses, f"LOCATION {_literal(folder)}"]))
-        if earlier_loads := files.names_in(self.spark, self._path(table, _RECEIPTS)):
+        if earlier_loads := self.receipts(table):
             self._add_partitions(table, earlier_loads)
 
     def read(self, table: DeclaredTable) -> DataFrame:
         return self.spark.table(self.name_of(table)).select(*table.columns)
 
-    def replace(self, table: DeclaredTable, rows: DataFrame) -> None:
-        rows.write.insertInto(self.name_of(table), overwrite=True)
-
     def send(self, table: DeclaredTable, rows: DataFrame, load_id: str) -> None:
-        rows.write.parquet(self._load_folder(table, files.safe_name(load_id)), mode="overwrite")
+        rows.write.parquet(self._load_folder(table, load_id), mode="overwrite")
 
     def sent_totals(self, table: DeclaredTable, load_id: str) -> Totals:
         reader = self.spark.read.schema(as_ddl(self.declaration(table).columns))
-        sent = reader.parquet(self._load_folder(table, files.safe_name(load_id)))
-        return measure(sent, table.amount_column)
-
-    def finish(self, table: DeclaredTable, load_id: str) -> None:
-        name = files.safe_name(load_id)
-        self._add_partitions(table, [name])
-        files.write_note(self.spark, self._path(table, _RECEIPTS, name), {"load_id": load_id})
-
-    def is_finished(self, table: DeclaredTable, load_id: str) -> bool:
-        return files.exists(self.spark, self._path(table, _RECEIPTS, files.safe_name(load_id)))
+        return measure(reader.parquet(self._load_folder(table, load_id)), table.amount_column)
 
-    def _add_partitions(self, table: DeclaredTable, names: Sequence[str]) -> None:
+    def finish(self, table: DeclaredTable, load_id: str, receipt: Receipt) -> None:
+        if table.load_mode == "append":
+            self._add_partitions(table, [load_id])
+            path = self._path(table, _RECEIPTS, files.safe_name(load_id))
+            files.write_note(self.spark, path, {"load_id": load_id, "totals": receipt})
+        else:
+            folder = self._load_folder(table, load_id)
+            self.spark.sql(f"ALTER TABLE {self.name_of(table)} SET LOCATION {_literal(folder)}")
+            note = {"copy": folder.rsplit("/", 1)[-1]}
+            files.write_note(self.spark, self._path(table, _CURRENT), note)
+
+    def receipts(self, table: DeclaredTable) -> dict[str, Receipt]:
+        names = files.names_in(self.spark, self._path(table, _RECEIPTS))
+        notes = (files.read_note(self.spark, self._path(table, _RECEIPTS, name)) for name in names)
+        return {
+            note["load_id"]: Receipt(*map(Totals._make, note["totals"])) for note in notes if note
+        }
+
+    def _add_partitions(self, table: DeclaredTable, load_ids: Iterable[str]) -> None:
         partitions = " ".join(
-            f"PARTITION (load_id = '{name}') LOCATION {_literal(self._load_folder(table, name))}"
-            for name in names
+            f"PARTITION (load_id = '{files.safe_name(load_id)}') "
+            f"LOCATION {_literal(self._load_folder(table, load_id))}"
+            for load_id in load_ids
         )
         self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD IF NOT EXISTS {partitions}")
 
-    def _load_folder(self, table: DeclaredTable, name: str) -> str:
-        return self._path(table, f"load_id={name}")
+    def _load_folder(self, table: DeclaredTable, load_id: str) -> str:
+        """Where a load is sent: to its own partition, or to the copy that is not in use."""
+        if table.load_mode == "append":
+            return self._path(table, f"load_id={files.safe_name(load_id)}")
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name_of(table)}").collect()
+        in_use = {row.col_name: row.data_type for row in details}["Location"].rstrip("/")
+        return self._path(table, next(copy for copy in _COPIES if not in_use.endswith(copy)))
 
     def _path(self, table: DeclaredTable, *parts: str) -> str:
         return files.join(self.location, table.name, *parts)

@@ -17,6 +17,7 @@ class DeclaredTable:
         columns: Names and Spark types, in order.
         max_lengths: The most code points that a text column may hold; others are unlimited.
         amount_column: The money column that a load is reconciled on.
+        optional: Whether the transform builds its folder only on request.
     """
 
     name: str
@@ -26,6 +27,7 @@ class DeclaredTable:
     primary_key: str | None = None
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     amount_column: str | None = None
+    optional: bool = False
 
     @property
     def folder(self) -> str:
@@ -169,6 +171,7 @@ RESTAURANT_PERFORMANCE = DeclaredTable(
         "unique_customers": "bigint",
     },
     amount_column="total_revenue",
+    optional=True,
 )
 CITY_RESTAURANT_SUMMARY = DeclaredTable(
     name="city_restaurant_summary",
@@ -196,6 +199,7 @@ MENU_PRICE_ANALYSIS = DeclaredTable(
         "avg_price": "double",
         "median_price": "double",
     },
+    optional=True,
 )
 
 MASTER_TABLES = (COMPLETE_MASTER, MENU_MASTER, ORDERS_USERS_MASTER)

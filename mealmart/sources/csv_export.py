@@ -1,5 +1,7 @@
 """A full export: one headered CSV file, or folder of part files, per entity."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,20 +13,24 @@ from mealmart.sources.headers import header_names, header_verdict
 # An unquoted empty field always reads as null. Naming a null marker that no export uses keeps
 # Spark from also turning a quoted empty text ("") into null.
 _UNUSED_NULL_MARKER = "\0null\0"
+_UNUSED_SEPARATOR = "\x01\x02\x01"
 
 
 class CsvExport:
     """The five files of an export in one folder.
 
     Args:
-        multi_line: Allow line breaks inside quoted fields. A file can then be read by one task
-            only, so use it for exports that come as many part files.
+        multi_line: Allow line breaks inside quoted fields, for all entities or for those named. A
+            file can then be read by one task only, so use it for exports with many part files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, multi_line: bool = False):
+    def __init__(
+        self, spark: SparkSession, folder: str, multi_line: bool | Collection[str] = False
+    ):
         self.spark = spark
         self.folder = folder
-        self.multi_line = multi_line
+        all_names = [entity.name for entity in ENTITIES]
+        self.multi_line = sorted(all_names if multi_line is True else multi_line or ())
         files.require(spark, folder, "input folder")
         for entity in ENTITIES:
             files.require(spark, self.path(entity), "export file")
@@ -40,7 +46,7 @@ class CsvExport:
             header=True,
             mode="PERMISSIVE",
             nullValue=_UNUSED_NULL_MARKER,
-            multiLine=self.multi_line,
+            multiLine=entity.name in self.multi_line,
         )
 
     def require_sound_headers(self) -> None:
@@ -51,11 +57,20 @@ class CsvExport:
 
     def identity(self) -> dict:
         """A description of the export that changes when any of its files is replaced."""
-        footprints = {
-            entity.name: list(files.footprint(self.spark, self.path(entity))) for entity in ENTITIES
-        }
+        footprints = {e.name: files.footprint(self.spark, self.path(e)) for e in ENTITIES}
         return {"folder": self.folder, "multi_line": self.multi_line, "files": footprints}
 
+    def content_digest(self, entity: Entity) -> str:
+        """A name for an entity's rows, whatever their order, their files and the files' times.
+
+        It adds up the hashes of the unparsed lines, which costs far less than reading the rows.
+        """
+        lines = self.spark.read.csv(
+            self.path(entity), "line string", sep=_UNUSED_SEPARATOR, quote="", header=True
+        )
+        total = lines.agg(F.sum(F.xxhash64("line").cast("decimal(28,0)"))).first()[0]
+        return f"{int(total or 0) % 2**64:016x}"
+
     def _verdicts(self, entity: Entity) -> DataFrame:
         # Within one split, these ids rise in the order of the lines.
         lines = self.spark.read.text(self.path(entity)).select(

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from mealmart.operators.frames import local_frame
 from mealmart.plans import tables
-from mealmart.plans.load import load_in_turn, run_load
+from mealmart.plans.load import load_in_turn, load_table, run_load
 from mealmart.plans.output import OutputFolder
 from mealmart.plans.transform import build_tables, clean_export
 from mealmart.sinks import conform, declared, jdbc
 from mealmart.sinks.catalog import CatalogTarget
+from mealmart.sinks.target import Receipt
+from mealmart.sinks.totals import Totals
 from mealmart.sources.snapshot import CLOSING_DATE, Snapshot
-from tests.support.builders import leave_killed_write
+from tests.support.builders import data_files, leave_killed_write
 from tests.support.comparison import assert_same_rows
 
 
@@ -21,13 +23,22 @@ def jdbc_target(spark):
     return jdbc.JdbcTarget(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
 
+def insert(target, table, rows):
+    """Write into a declared table directly, as another program might."""
+    if isinstance(target, CatalogTarget):
+        rows.write.insertInto(target.name_of(table))
+    else:
+        rows.write.jdbc(target.url, table.name, "append")
+
+
 def dishes(spark, *rows):
     return local_frame(spark, rows, "f_id string, item string, veg_or_non_veg string")
 
 
-@pytest.fixture(params=[CatalogTarget.in_scratch, jdbc_target], ids=["catalog", "jdbc"])
+@pytest.fixture(params=["catalog", "jdbc"])
 def target(spark, request):
-    return request.param(spark)
+    with CatalogTarget.on_trial(spark) as catalog:
+        yield catalog if request.param == "catalog" else jdbc_target(spark)
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +61,9 @@ def test_a_failing_table_does_not_stop_the_others(spark, staged, target, tmp_pat
     for load in (load for load in loads if load.table not in failed):
         assert_same_rows(target.read(load.table), accepted_rows(staged, load.table, target))
         assert load.staged.n_rows == load.loaded.n_rows + load.n_rejected
-        assert spark.read.parquet(f"{tmp_path}/{load.table.name}/*").count() == load.n_rejected
+        rejects = data_files(tmp_path / load.table.name)
+        assert sum(spark.read.parquet(str(path)).count() for path in rejects) == load.n_rejected
+    assert not any(load.is_fault for load in loads)
 
 
 def test_an_interrupted_load_is_finished_without_doubling(spark, staged, target, monkeypatch):
@@ -115,33 +128,92 @@ def test_a_session_with_an_empty_catalog_finds_the_earlier_loads(spark, tmp_path
         return load_in_turn(deliveries, declared.ORDERS_USERS_MASTER, target).select("sales_amount")
 
     assert_same_rows(load("first_catalog", monday=1), [(1,)])
-    assert_same_rows(load("second_catalog", monday=9, tuesday=2), [(1,), (2,)])
+    assert_same_rows(load("second_catalog", monday=1, tuesday=2), [(1,), (2,)])
+    with pytest.raises(RuntimeError, match="amount=9"):
+        load("third_catalog", monday=9)
+
+
+def test_a_session_with_an_empty_catalog_finds_the_last_replacement(spark, tmp_path):
+    for number in range(3):
+        target = CatalogTarget(spark, f"replacing_{number}", str(tmp_path))
+        load_in_turn({}, declared.FOOD_METADATA, target)
+        assert target.totals(declared.FOOD_METADATA).n_rows == number
+        version = dishes(spark, *[(str(n), None, None) for n in range(number + 1)])
+        load_in_turn({"daily": version}, declared.FOOD_METADATA, target)
+
+
+def test_a_skipped_load_must_match_its_receipt(spark, target):
+    def load(*amounts):
+        orders = local_frame(spark, zip(amounts), "sales_amount int")
+        load_in_turn({"monday": orders}, declared.ORDERS_USERS_MASTER, target)
+
+    load(5, 7)
+    load(7, 5)
+    with pytest.raises(RuntimeError, match="amount=13"):
+        load(5, 8)
+    assert target.totals(declared.ORDERS_USERS_MASTER) == (2, 12)
+
+
+def test_a_load_reads_its_source_once_and_no_earlier_load(spark, tmp_path):
+    table, target = declared.ORDERS_USERS_MASTER, CatalogTarget(spark, "one_pass", str(tmp_path))
+    load_in_turn({"monday": local_frame(spark, [(5,)], "sales_amount int")}, table, target)
+    # Reading the earlier load would fail on these deliberately damaged files.
+    for path in data_files(tmp_path):
+        path.write_bytes(b"damaged")
+
+    reads = spark.sparkContext.accumulator(0)
+    counted = spark.sparkContext.parallelize([(7,)], 1).map(lambda row: reads.add(1) or row)
+    rejects = tmp_path / "rejected"
+    done = load_table(counted.toDF("sales_amount int"), table, target, str(rejects), "tuesday")
+    assert (reads.value, done.loaded, rejects.exists()) == (1, (2, 12), False)
+
+
+def test_a_trial_database_is_dropped(spark):
+    with CatalogTarget.on_trial(spark) as target:
+        target.create(declared.FOOD_METADATA)
+    assert not spark.catalog.databaseExists(target.database)
 
 
 def test_replacing_keeps_the_declaration(spark, target):
     versions = {"old": dishes(spark, ("a", "Pie", None)), "new": dishes(spark, ("b", None, "VEG"))}
     assert_same_rows(load_in_turn(versions, declared.FOOD_METADATA, target), [("b", None, "VEG")])
     with pytest.raises(Exception, match="50"):
-        target.replace(declared.FOOD_METADATA, dishes(spark, ("x" * 51, None, None)))
+        insert(target, declared.FOOD_METADATA, dishes(spark, ("x" * 51, None, None)))
 
 
-def test_a_failed_replacement_leaves_a_database_table_as_it_was(spark):
-    target = jdbc_target(spark)
-    load_in_turn({"old": dishes(spark, ("a", "Pie", None))}, declared.FOOD_METADATA, target)
+@pytest.mark.parametrize("fault", ["task fails", "rows go missing"])
+def test_a_failed_replacement_leaves_the_table_as_it_was(spark, target, monkeypatch, fault):
+    table, send = declared.FOOD_METADATA, target.send
+    load_in_turn({"old": dishes(spark, ("a", "Pie", None))}, table, target)
+
+    def send_badly(table, rows, load_id):
+        failing = rows.withColumn("item", F.raise_error("f_id").cast("string"))
+        send(table, failing if fault == "task fails" else rows.where("f_id = 'b'"), load_id)
+
+    monkeypatch.setattr(target, "send", send_badly)
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION|instead of"):
+        load_in_turn({"new": dishes(spark, ("b", None, None), ("c", None, None))}, table, target)
+    assert_same_rows(target.read(table), [("a", "Pie", None)])
+
+
+def test_a_database_that_refuses_a_replacement_keeps_its_rows(spark):
+    table, target = declared.FOOD_METADATA, jdbc_target(spark)
+    load_in_turn({"old": dishes(spark, ("a", "Pie", None))}, table, target)
+    target.send(table, dishes(spark, *[("b", None, None)] * 2), "new")
     with pytest.raises(Exception, match="duplicate key"):
-        target.replace(declared.FOOD_METADATA, dishes(spark, *[("b", None, None)] * 2))
-    assert_same_rows(target.read(declared.FOOD_METADATA), [("a", "Pie", None)])
+        target.finish(table, "new", Receipt(Totals(2, None), Totals(2, None)))
+    assert_same_rows(target.read(table), [("a", "Pie", None)])
 
 
 def test_rows_that_a_repeated_task_sent_twice_do_not_reach_the_table(spark, monkeypatch):
     target = jdbc_target(spark)
-    write, attempts = target._write, []
+    send, attempts = target.send, []
 
-    def doubled_at_first(rows, staging):
-        write(rows if attempts else rows.union(rows), staging)
-        attempts.append(staging)
+    def doubled_at_first(table, rows, load_id):
+        send(table, rows if attempts else rows.union(rows), load_id)
+        attempts.append(load_id)
 
-    monkeypatch.setattr(target, "_write", doubled_at_first)
+    monkeypatch.setattr(target, "send", doubled_at_first)
     orders = local_frame(spark, [(5,), (5,)], "sales_amount int")
     load_in_turn({"only": orders}, declared.ORDERS_USERS_MASTER, target)
     assert target.totals(declared.ORDERS_USERS_MASTER) == (2, 10)
@@ -191,6 +263,6 @@ def test_postgresql_tables_have_keys_lengths_and_arrays():
     assert '"menu_ids" TEXT[]' in with_list
 
 
-def test_a_missing_input_folder_is_refused(spark, tmp_path):
+def test_a_missing_input_folder_is_refused(spark, target, tmp_path):
     with pytest.raises(FileNotFoundError, match="input folder"):
-        run_load(spark, str(tmp_path / "nowhere"), CatalogTarget.in_scratch(spark))
+        run_load(spark, str(tmp_path / "nowhere"), target)

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from mealmart.definitions import Definitions
 from mealmart.plans import reports, tables
+from mealmart.plans.full_run import delivery_names
 from mealmart.plans.output import OutputFolder
 from mealmart.plans.transform import build_tables, run_transform
+from mealmart.sinks import declared
 from mealmart.sources.csv_export import CsvExport
 from mealmart.sources.snapshot import CLOSING_DATE
 from tests.support.builders import data_files, write_csv_export
@@ -86,6 +88,27 @@ def test_a_resumed_run_distrusts_other_input_and_damaged_tables(spark, export_di
     assert "stage1/food" in rebuilt(CLOSING_DATE)
 
 
+def test_a_delivery_is_named_after_its_own_rows_only(spark, export_dir, tmp_path):
+    export = CsvExport(spark, str(shutil.copytree(export_dir, tmp_path / "export")))
+    extra, other = (tmp_path / "export/orders.csv" / name for name in ("part-y.csv", "part-z.csv"))
+
+    def changes_of(edit):
+        identity, names = export.identity(), delivery_names(export)
+        edit()
+        assert export.identity() != identity
+        return {table for table, name in delivery_names(export).items() if name != names[table]}
+
+    def split_in_two():
+        extra.write_text("header\n9002,,1,700,INR,1,1\n")
+        other.write_text("header\n9001,,1,100,INR,1,1\n")
+
+    extra.write_text("header\n9001,,1,100,INR,1,1\n9002,,1,700,INR,1,1\n")
+    assert changes_of(split_in_two) == set()
+    assert changes_of(next((tmp_path / "export/food.csv").glob("part*")).touch) == set()
+    corrected = changes_of(lambda: other.write_text("header\n9001,,1,900,INR,1,1\n"))
+    assert corrected == {declared.COMPLETE_MASTER, declared.ORDERS_USERS_MASTER}
+
+
 def test_withheld_columns_are_not_stored(spark, export_dir, tmp_path):
     run_transform(spark, export_dir, str(tmp_path), CLOSING_DATE, derived=[], withhold=["password"])
     assert "password" not in spark.read.parquet(str(tmp_path / "stage1/users")).columns
