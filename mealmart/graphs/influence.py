@@ -29,11 +29,11 @@ def restaurant_influence(
     `visits` comes from `network.visits`. With probability 1 - `damping` the walker jumps to any
     restaurant. Steps continue until no restaurant's relative error can exceed `tolerance`.
     """
-    state = _first_guess(visits, damping)
+    state, stored = _first_guess(visits, damping), None
     stretch = 2 / (2 - damping)
     stretched = stretch * F.col("walked") + (1 - stretch) * F.col("estimate")
     for step, momentum in zip(range(1, max_steps + 1), _chebyshev_momenta(damping), strict=False):
-        state = materialize(_walk(state, visits, damping), "influence")
+        state = stored = materialize(_walk(state, visits, damping), "influence", supersedes=stored)
         if step % _STEPS_PER_CHECK == 0 and _error_bound(state, damping) <= tolerance:
             return state.select("r_id", "n_orders", F.col("walked").alias("influence"))
         state = state.select(

@@ -30,14 +30,14 @@ def delivery_markets(visits: DataFrame, min_gain: float = 0.02) -> DataFrame:
 
     customers, restaurants = regroup(restaurants.withColumn("market_id", F.col("r_id")))
 
-    trade = _trade(visits, customers, restaurants)
+    trade = materialize(_trade(visits, customers, restaurants), "trade")
     while True:
-        trade = materialize(trade, "trade")
         merges = materialize(_choose_merges(trade, total), "merges")
         restaurants = _relabel(restaurants, merges, "market_id")
         if merges.agg(sum_or_zero("gain")).first()[0] <= min_gain * total:
             break
-        trade = _add_up(_relabel(_relabel(trade, merges, "buyer"), merges, "seller"))
+        merged = _add_up(_relabel(_relabel(trade, merges, "buyer"), merges, "seller"))
+        trade = materialize(merged, "trade", supersedes=trade)
 
     customers, restaurants = regroup(materialize(restaurants, "markets"))
     return _members(customers, "user", "user_id").unionByName(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealmart.operators.joins import lookup
+from mealmart.operators.joins import tiled_join
 from mealmart.runtime.scratch import materialize
 
 
@@ -25,7 +25,7 @@ def count_shared(pairs: DataFrame, members: DataFrame, member: str, name: str) -
     up, so that should be the restaurant with fewer of them.
     """
     members = members.select("r_id", member)
-    own = lookup(members, pairs, "r_id", "inner")
+    own = tiled_join(members, materialize(pairs, "pairs"), "r_id")
     others = members.withColumnRenamed("r_id", "other_r_id")
     shared = own.join(others, ["other_r_id", member], "left_semi")
     return shared.groupBy(*pairs.columns).agg(F.count("*").alias(name))

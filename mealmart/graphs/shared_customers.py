@@ -2,14 +2,15 @@
 
 A customer of k restaurants supports about k*k/2 pairs. That is little for the regulars, who have
 a few dozen restaurants at most. A roamer, such as a company account, may have ordered everywhere.
-So `_roamer_candidates` proposes only those pairs of a roamer that can reach a top list, and the
-roamers of each proposed pair are then counted directly. The proposals per restaurant grow with the
-number of different combinations of roamers that occur, not with the number of restaurants.
+So the pairs of regulars and a few promising pairs of roamers are counted first. They give each
+restaurant an overlap that a further neighbour must reach, and `roamer_candidates` proposes only the
+pairs that still can.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mealmart.functions.measures import or_default
 from mealmart.graphs.network import count_shared
 from mealmart.operators.dedup import top_per_key
 from mealmart.operators.joins import lookup, tiled_join
@@ -17,6 +18,9 @@ from mealmart.operators.sequences import Sequences
 from mealmart.runtime.scratch import materialize
 
 _PAIR = ("r_id", "other_r_id")
+_ALIKE = ["user_id", "roamers_so_far"]
+# Roamers are numbered, and each block of this many is described by one bit mask per restaurant.
+_BLOCK = 63
 
 
 def closest_neighbours(
@@ -36,9 +40,74 @@ def closest_neighbours(
 
     pairs = _pairs_of_regulars(lookup(visits, roamers, "user_id", "left_anti"))
     if not roamers.isEmpty():
-        roaming = lookup(lookup(visits, roamers, "user_id", "inner"), sizes, "r_id", "inner")
-        pairs = _add_roamers(pairs, materialize(roaming, "roaming"), count)
+        walks = walk_roamers(visits, roamers, sizes)
+        smallest = top_per_key(walks, _ALIKE, ["size", "r_id"], count + 1, "rank").drop("rank")
+        partners = materialize(smallest, "partners")
+        alike = partners.select(*_ALIKE, F.col("r_id").alias("other_r_id"))
+        pairs = _with_roamers(pairs, lookup(walks, alike, _ALIKE, "inner"), walks)
+
+        last_places = _closest(pairs, sizes, count, min_shared).where(f"neighbour_rank = {count}")
+        floors = last_places.select("r_id", F.col("overlap").alias("floor"))
+        proposed = _unordered(roamer_candidates(walks, partners, floors, min_shared))
+        further = _with_roamers(pairs.limit(0), proposed.join(pairs, list(_PAIR), "anti"), walks)
+        pairs = pairs.unionByName(further)
+    return _closest(pairs, sizes, count, min_shared)
+
+
+def walk_roamers(visits: DataFrame, roamers: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Go through each restaurant's roamers from the widest reach down, as a stored table.
+
+    At each roamer, `n_so_far` counts them up to there and `roamers_so_far`, a sum of hashes, stands
+    for them. `bit` is the roamer's place in its block, and `mask` has the bits of all the
+    restaurant's roamers in that block.
+    """
+    keyed = roamers.withColumns({"everybody": F.lit(0), "narrowness": -F.col("reach")})
+    numbered = Sequences.of(keyed, "everybody", ["narrowness", "user_id"])
+    numbers = numbered.with_running_total("number", F.lit(1)).rows.select("user_id", "number")
+    roaming = lookup(lookup(visits, numbers, "user_id", "inner"), sizes, "r_id", "inner")
+    walked = (
+        Sequences.of(roaming, "r_id", ["number"])
+        .with_running_total("roamers_so_far", F.xxhash64("user_id").cast("decimal(20,0)"))
+        .with_running_total("n_so_far", F.lit(1))
+        .rows.withColumn("bit", F.expr(f"shiftleft(1L, int(number % {_BLOCK}))"))
+    )
+    in_block = Window.partitionBy("r_id", F.expr(f"number div {_BLOCK}"))
+    mask = F.bit_or("bit").over(in_block).alias("mask")
+    return materialize(walked.select("r_id", "size", *_ALIKE, "n_so_far", "bit", mask), "walks")
+
+
+def roamer_candidates(
+    walks: DataFrame, partners: DataFrame, floors: DataFrame, min_shared: int
+) -> DataFrame:
+    """Pairs that include every top-list entry whose common customers are all roamers.
+
+    For any pair, take the last roamer they share: all that they share lies at or before that one.
+    Restaurants that have the same roamers up to there share at least as many with the first of the
+    pair, so only the smallest of them, the `partners`, can be in its top list. A restaurant looks
+    at a roamer's partners only if it has enough roamers up to there to reach its `floor`. A pair is
+    proposed at its last common roamer of a block only, and only if its masks leave it a chance.
+    """
+    enough = F.col("n_so_far") >= min_shared
+    floor = or_default("floor", 0.0)
+    askers = lookup(walks, floors, "r_id").where(enough & (F.expr("n_so_far / size") >= floor))
+    offered = partners.where(enough).select("user_id", F.struct(*partners.columns).alias("other"))
+    own, other = F.struct("n_so_far", "mask"), F.col("other")
+
+    def in_earlier_blocks(side: Column) -> Column:
+        return side.n_so_far - 1 - F.bit_count(side.mask.bitwiseAND(F.col("bit") - 1))
+
+    common = own.mask.bitwiseAND(other.mask)
+    is_last = common - F.col("bit") < F.col("bit")
+    most = F.bit_count(common) + F.least(in_earlier_blocks(own), in_earlier_blocks(other))
+    has_chance = (most >= min_shared) & (most / (F.col("size") + other.size - most) >= floor)
+    return (
+        tiled_join(materialize(askers, "askers"), offered, "user_id")
+        .where(is_last & has_chance)
+        .select("r_id", other.r_id.alias("other_r_id"))
+    )
 
+
+def _closest(pairs: DataFrame, sizes: DataFrame, count: int, min_shared: int) -> DataFrame:
     shared = F.col("shared_customers")
     overlap = shared / (F.col("size") + F.col("other_size") - shared)
     both_ways = F.array(_pair("r_id", "other_r_id"), _pair("other_r_id", "r_id"))
@@ -63,45 +132,28 @@ def _pairs_of_regulars(visits: DataFrame) -> DataFrame:
     )
 
 
-def _add_roamers(pairs: DataFrame, roaming: DataFrame, count: int) -> DataFrame:
-    """Add the pairs that only roamers support, and the roamers' part in every pair's count."""
-    proposed = _roamer_candidates(roaming, count).withColumn("shared_customers", F.lit(0))
-    candidates = materialize(_add_up(pairs.unionByName(proposed)), "pairs")
-    n_roamers = roaming.groupBy("r_id").agg(F.count("*").alias("size"))
+def _with_roamers(of_regulars: DataFrame, proposed: DataFrame, walks: DataFrame) -> DataFrame:
+    """The pairs of regulars and the proposed ones, with their common roamers counted in."""
+    uncounted = _unordered(proposed).withColumn("shared_customers", F.lit(0))
+    candidates = materialize(_add_up(of_regulars.unionByName(uncounted)), "pairs")
+    n_roamers = walks.groupBy("r_id").agg(F.count("*").alias("size"))
     smaller_first = F.when(
         F.col("size") <= F.col("other_size"), _pair("r_id", "other_r_id")
     ).otherwise(_pair("other_r_id", "r_id"))
     to_count = _with_sizes(candidates, n_roamers).select(F.inline(F.array(smaller_first)))
-    counted = count_shared(to_count, roaming, "user_id", "shared_customers")
-    return _add_up(candidates.unionByName(counted))
-
+    counted = _unordered(count_shared(to_count, walks, "user_id", "shared_customers"), True)
+    return materialize(_add_up(candidates.unionByName(counted)), "pairs", supersedes=candidates)
 
-def _roamer_candidates(roaming: DataFrame, count: int) -> DataFrame:
-    """Pairs that include every top-list entry whose common customers are all roamers.
 
-    Go through a restaurant's roamers from the widest reach down. For any pair, take the last
-    roamer they share: all that they share lies at or before that one. Restaurants that have the
-    same roamers up to there share at least as many with the first of the pair, so the smallest of
-    them have the greatest overlap, and only the `count` smallest (and one more, in case it is the
-    restaurant itself) can be in its top list. A sum of hashes stands for the roamers so far.
-    """
-    widest_first = roaming.withColumn("narrowness", -F.col("reach"))
-    walked = Sequences.of(widest_first, "r_id", ["narrowness", "user_id"]).with_running_total(
-        "roamers_so_far", F.xxhash64("user_id").cast("decimal(20,0)")
-    )
-    alike = ["user_id", "roamers_so_far"]
-    smallest = top_per_key(walked.rows, alike, ["size", "r_id"], count + 1, "rank")
-    partners = smallest.select("user_id", F.col("r_id").alias("other_r_id"))
-    partners = materialize(partners, "partners")
-    proposed = tiled_join(roaming.select("user_id", "r_id"), partners, "user_id")
-    return proposed.where(F.col("r_id") != F.col("other_r_id")).select(*_PAIR)
+def _unordered(pairs: DataFrame, with_counts: bool = False) -> DataFrame:
+    """The pairs of two different restaurants, with the lower id first."""
+    ends = (F.least(*_PAIR).alias("r_id"), F.greatest(*_PAIR).alias("other_r_id"))
+    counts = ["shared_customers"] if with_counts else []
+    return pairs.where(F.col("r_id") != F.col("other_r_id")).select(*ends, *counts)
 
 
 def _add_up(pairs: DataFrame) -> DataFrame:
-    """One row per pair, with the lower id first."""
-    return pairs.groupBy(F.least(*_PAIR).alias("r_id"), F.greatest(*_PAIR).alias("other_r_id")).agg(
-        F.sum("shared_customers").alias("shared_customers")
-    )
+    return pairs.groupBy(*_PAIR).agg(F.sum("shared_customers").alias("shared_customers"))
 
 
 def _with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -1,18 +1,22 @@
 """Which customers will stop ordering."""
 
 import datetime
+import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mealmart.functions.measures import sum_or_zero
 from mealmart.models.fitting import weighted_sum
+from mealmart.operators.frames import local_frame, union_all
 from mealmart.runtime.scratch import materialize
 
 _RECENT_PERIODS_DAYS = (30, 90, 365)
-# With fewer examples of either outcome, a fitted model would be worse than none.
-_MIN_EXAMPLES = 10
+_RECENT_ORDERS = [f"orders_{days}d" for days in _RECENT_PERIODS_DAYS]
+# The model practises on the full horizon and on these fractions of it.
+_PRACTICE_SHARES = (1, 1 / 2, 1 / 4, 1 / 8)
 
 
 def churn_scores(
@@ -20,12 +24,18 @@ def churn_scores(
 ) -> DataFrame:
     """For everybody who ordered before `cutoff`, the chance of no order in the days that follow.
 
-    The model learns from the same question asked one horizon earlier, whose answers are all known
-    by the cut-off. `churned` is what really happened; it is reported but never used.
+    The model learns from the same question asked on earlier days, with horizons that end at the
+    cut-off, so that all answers are known. A history that is too short for the full horizon still
+    teaches it through the shorter ones. No feature grows with the length of the history alone, so
+    what it learns carries over. `churned` is what really happened; it is reported but never used.
     """
-    earlier = cutoff - datetime.timedelta(days=horizon_days)
-    examples = materialize(_standing_on(dated_orders, earlier, horizon_days), "examples")
-    return _standing_on(dated_orders, cutoff, horizon_days).select(
+    horizons = {math.ceil(horizon_days * share) for share in _PRACTICE_SHARES}
+    customer_days = dated_orders.groupBy("user_id", "order_date").agg(F.count("*").alias("n"))
+    days = materialize(customer_days.where(F.col("user_id").isNotNull()), "days")
+    examples = union_all(
+        _standing_on(days, cutoff - datetime.timedelta(horizon), horizon) for horizon in horizons
+    )
+    return _standing_on(days, cutoff, horizon_days).select(
         "user_id",
         "n_orders",
         "recency_days",
@@ -34,18 +44,20 @@ def churn_scores(
     )
 
 
-def _standing_on(dated_orders: DataFrame, day: datetime.date, horizon_days: int) -> DataFrame:
+def _standing_on(days: DataFrame, day: datetime.date, horizon_days: int) -> DataFrame:
     """What was known about each customer before `day`, and whether they then stayed away."""
     age = F.datediff(F.lit(day), "order_date")
     past = F.when(age > 0, age)
+    recent = zip(_RECENT_ORDERS, _RECENT_PERIODS_DAYS, strict=True)
     return (
-        dated_orders.where(F.col("user_id").isNotNull() & (age > -horizon_days))
+        days.where(age > -horizon_days)
         .groupBy("user_id")
         .agg(
-            F.count(past).alias("n_orders"),
+            sum_or_zero(F.when(age > 0, F.col("n"))).alias("n_orders"),
             F.min(past).alias("recency_days"),
             F.max(past).alias("tenure_days"),
-            *(F.count_if(past <= days).alias(f"orders_{days}d") for days in _RECENT_PERIODS_DAYS),
+            *(sum_or_zero(F.when(past <= span, F.col("n"))).alias(name) for name, span in recent),
+            F.lit(horizon_days).alias("horizon_days"),
             (F.min(age) > 0).alias("churned"),
         )
         .where(F.col("n_orders") > 0)
@@ -59,16 +71,24 @@ def _missed_orders() -> Column:
 
 
 def _learn_probability(examples: DataFrame, horizon_days: int) -> Column:
-    n_examples, n_churned = examples.agg(F.count("*"), F.count_if("churned")).first()
-    if min(n_churned, n_examples - n_churned) < _MIN_EXAMPLES:
-        return F.col("recency_days") / (F.col("recency_days") + horizon_days)
+    """A logistic regression in which an example counts by the square of its horizon's share.
 
-    recent = [f"orders_{days}d" for days in _RECENT_PERIODS_DAYS]
-    figures = ["n_orders", "recency_days", "tenure_days", *recent, _missed_orders()]
+    Two imagined customers take part, one who has just ordered and stays and one who has long been
+    silent and leaves. They settle the fit where the history shows one outcome only, or none.
+    """
+    imagined = local_frame(
+        examples.sparkSession,
+        [(1, 1, horizon_days, False), (2 * horizon_days, 2 * horizon_days, horizon_days, True)],
+        "recency_days int, tenure_days int, horizon_days int, churned boolean",
+    )
+    figures = ["n_orders", "recency_days", *_RECENT_ORDERS, _missed_orders()]
     features = [F.log1p(figure) for figure in figures]
-    training = examples.select(
+    training = examples.unionByName(imagined, allowMissingColumns=True).fillna(0)
+    training = training.select(
         array_to_vector(F.array(*features)).alias("features"),
         F.col("churned").cast("double").alias("label"),
+        F.pow(F.col("horizon_days") / horizon_days, 2).alias("weight"),
     )
-    model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50).fit(training)
+    learner = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50, weightCol="weight")
+    model = learner.fit(materialize(training, "examples"))
     return 1 / (1 + F.exp(-weighted_sum(features, model.coefficients, model.intercept)))

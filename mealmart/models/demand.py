@@ -14,28 +14,35 @@ from mealmart.runtime.scratch import materialize
 _WEEKLY_DECAY = 0.85
 # A city's own weekday pattern outweighs the general one once it has this many orders.
 _PATTERN_SMOOTHING = 3000.0
-# Last year's change counts half where it rests on this many orders a week. One beyond the limits
-# is taken for a launch or an outage rather than for the season.
+# Last year's change counts half where it rests on this many orders a week.
 _SEASON_SMOOTHING = 1000.0
-_SEASON_LIMITS = (0.8, 1.25)
 _YEAR_IN_WHOLE_WEEKS = 364
 
 
 def forecast_city_demand(
-    dated_orders: DataFrame, restaurants: DataFrame, start: datetime.date, days: int = 28
+    dated_orders: DataFrame,
+    restaurants: DataFrame,
+    start: datetime.date,
+    days: int = 28,
+    season_limits: tuple[float, float] = (0.8, 1.25),
 ) -> DataFrame:
     """For each city with orders before `start`: the forecast and the actual orders of each day.
 
     The forecast is the city's recent weekly level, moved as all cities together moved at this time
     last year, and spread over the days by its weekday pattern. Small cities borrow that pattern
     from all cities too.
+
+    Args:
+        season_limits: The range in which last year's change is taken for the season. What goes
+            beyond it is taken for a launch or an outage.
     """
     daily = materialize(_daily_orders(dated_orders, restaurants, start, days), "daily")
     history = daily.where(F.col("day") < 0)
     by_weekday = [
         sum_or_zero(F.when(_weekday() == weekday, F.col("n_orders"))) for weekday in range(7)
     ]
-    season, *overall = history.agg(_season(days), *(orders + 1 for orders in by_weekday)).first()
+    change = clamp(_season(days), *season_limits)
+    season, *overall = history.agg(change, *(orders + 1 for orders in by_weekday)).first()
     smoothed_total = F.sum("n_orders") + _PATTERN_SMOOTHING
     pattern = [
         (own + _PATTERN_SMOOTHING * general / sum(overall)) / smoothed_total
@@ -70,7 +77,7 @@ def _season(days: int) -> Column:
     same_days = F.when(F.col("day").between(start, start + days - 1), F.col("n_orders"))
     outcome, level = sum_or_zero(same_days) * 7 / days, _weekly_level(before=start)
     change = (outcome + _SEASON_SMOOTHING) / (level + _SEASON_SMOOTHING)
-    return or_default(clamp(change, *_SEASON_LIMITS), 1.0)
+    return or_default(change, 1.0)
 
 
 def _daily_orders(

@@ -12,17 +12,18 @@ from mealmart.runtime.scratch import materialize
 _EFFECTS = ("cost_class", "f_id", "r_id", "f_id")
 _COST_CLASSES_PER_E_FOLD = 4
 _SHRINKAGE = 0.3
-# In logarithms: a price counts as at most e times, and at least 1/e of, its current estimate.
-_MAX_RESIDUAL = 1.0
 # Keeps the estimate positive and finite whatever the known prices are.
 _LOG_PRICE_LIMIT = 700.0
 
 
-def estimate_prices(menu_master: DataFrame) -> DataFrame:
+def estimate_prices(menu_master: DataFrame, max_residual: float = 1.0) -> DataFrame:
     """Each entry's known price, if it is positive, and an estimate made without it.
 
     A price is modelled as a general level times a factor for the restaurant's cost class, one for
     the dish and one for the restaurant itself.
+
+    Args:
+        max_residual: The most that one entry's error, as a logarithm, counts towards any factor.
     """
     known_price = F.when(F.col("price") > 0, F.col("price"))
     entries = menu_master.select(
@@ -44,6 +45,6 @@ def estimate_prices(menu_master: DataFrame) -> DataFrame:
     fitted = entries.withColumns({fitting.fit_column(f): F.lit(levels[f]) for f in fitting.FOLDS})
     for step, group in enumerate(_EFFECTS):
         stored = materialize(fitted, "fit") if step else fitted
-        fitted = fitting.add_group_effect(stored, "log_price", group, _SHRINKAGE, _MAX_RESIDUAL)
+        fitted = fitting.add_group_effect(stored, "log_price", group, _SHRINKAGE, max_residual)
     log_estimate = fitting.clamp(fitting.held_out_fit(), -_LOG_PRICE_LIMIT, _LOG_PRICE_LIMIT)
     return fitted.select("menu_id", "known_price", F.exp(log_estimate).alias("estimated_price"))

@@ -11,33 +11,37 @@ from mealmart.runtime.scratch import materialize
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
 
-# Figures that say something about a restaurant, with the range in which they are believable.
-# Outside it they are treated as unknown: '1K+ votes' cleans to 1 and '300 for 2' to 3002.
-_BELIEVABLE = {
-    "cost": (10, 2_000),
-    "rating_count": (10, 1e6),
-    "n_orders": (1, float("inf")),
-    "n_customers": (1, float("inf")),
-    "n_items": (1, float("inf")),
-    "typical_price": (1, 1e5),
+# The figures that say something about a restaurant. The regression may bend at the given values, so
+# that misread ones get a slope of their own: '1K+ votes' cleans to 1 and '300 for 2' to 3002.
+_BENDS = {
+    "cost": (100, 1_000, 2_000),
+    "rating_count": (10, 1_000),
+    "n_orders": (),
+    "n_customers": (),
+    "n_items": (),
+    "typical_price": (50, 2_000),
 }
 _RIDGE = 0.01
-_MAX_RESIDUAL = 1.0
 _GROUP_SHRINKAGE = {"cuisine": 20.0, "chain": 2.0}
 
 
-def estimate_ratings(restaurants: DataFrame, menu: DataFrame, orders: DataFrame) -> DataFrame:
+def estimate_ratings(
+    restaurants: DataFrame, menu: DataFrame, orders: DataFrame, max_residual: float = 1.0
+) -> DataFrame:
     """Each restaurant's rating, if it is between 1 and 5, and an estimate made without it.
 
     A ridge regression on cost, votes, sales and menu gives a first estimate. The errors that it
     makes on other restaurants of the same cuisine and the same chain then correct it.
+
+    Args:
+        max_residual: The most, in stars, that one restaurant's error counts in those corrections.
     """
     profiles = fitting.with_fold(_profiles(restaurants, menu, orders), "id")
     profiles = materialize(profiles, "profiles")
-    fitted = profiles.withColumns(_ridge_fits(profiles, _features())).drop(*_BELIEVABLE)
+    fitted = profiles.withColumns(_ridge_fits(profiles, _features())).drop(*_BENDS)
     for group, shrinkage in _GROUP_SHRINKAGE.items():
         stored = materialize(fitted, "fit")
-        fitted = fitting.add_group_effect(stored, "known_rating", group, shrinkage, _MAX_RESIDUAL)
+        fitted = fitting.add_group_effect(stored, "known_rating", group, shrinkage, max_residual)
     estimate = fitting.clamp(fitting.held_out_fit(), LOWEST_RATING, HIGHEST_RATING)
     return fitted.select("id", "known_rating", estimate.alias("estimated_rating"))
 
@@ -59,7 +63,7 @@ def _profiles(restaurants: DataFrame, menu: DataFrame, orders: DataFrame) -> Dat
             F.when(rating.between(LOWEST_RATING, HIGHEST_RATING), rating).alias("known_rating"),
             F.nullif(F.lower("name"), F.lit("")).alias("chain"),
             F.lower("cuisine").alias("cuisine"),
-            *_BELIEVABLE,
+            *_BENDS,
         )
     )
 
@@ -67,9 +71,10 @@ def _profiles(restaurants: DataFrame, menu: DataFrame, orders: DataFrame) -> Dat
 def _features() -> list[Column]:
     """Per figure: whether it is known, and its doubly damped size, so no giant sets the slope."""
     features = []
-    for name, (lowest, highest) in _BELIEVABLE.items():
-        value = F.when(F.col(name).between(lowest, highest), F.col(name))
-        features += [value.isNotNull().cast("double"), or_default(F.log1p(F.log1p(value)), 0.0)]
+    for name, bends in _BENDS.items():
+        size = or_default(F.log1p(F.log1p(name)), 0.0)
+        beyond = [F.greatest(size - np.log1p(np.log1p(bend)), F.lit(0.0)) for bend in bends]
+        features += [F.isnotnull(name).cast("double"), size, *beyond]
     return features
 
 

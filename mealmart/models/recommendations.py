@@ -5,97 +5,93 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mealmart.functions.measures import or_default
 from mealmart.graphs import network
-from mealmart.graphs.shared_customers import closest_neighbours
+from mealmart.graphs.markets import delivery_markets
 from mealmart.operators import masters
 from mealmart.operators.dedup import top_per_key
 from mealmart.operators.joins import lookup
 from mealmart.operators.sequences import Sequences
 from mealmart.runtime.scratch import materialize
-from mealmart.runtime.threads import run_concurrently
 
-# Counted as further customers of every restaurant, so that a few shared ones prove little.
-_SCEPTICISM = 5
-# Lifts are whole multiples of this, so that their sum does not vary with the order of the rows.
-_LIFT_UNIT = 1e-9
+# Each restaurant stands on two lists by popularity: that of its market, and that of all, whose
+# `area` is this value.
+_EVERYWHERE = "all"
 
 
 def recommend_restaurants(
-    dated_orders: DataFrame,
-    restaurants: DataFrame,
-    cutoff: datetime.date,
-    count: int = 5,
-    neighbours: int = 10,
+    dated_orders: DataFrame, restaurants: DataFrame, cutoff: datetime.date, count: int = 5
 ) -> DataFrame:
     """The `count` best untried restaurants for every customer who ordered before `cutoff`.
 
-    This is item-based collaborative filtering. Every restaurant starts with the share of all
-    customers who use it. Each restaurant that the person has tried then lifts its closest
-    `neighbours` by the share of its own customers who use them. Those lifted and the most popular
-    of the rest are scored, which finds the exact best without scoring all restaurants for everyone.
+    The order history is divided into local markets, and `best_untried` scores by those.
     """
     history = dated_orders.where(F.col("order_date") < cutoff)
     listed = masters.by_r_id(restaurants).select("r_id")
-    visits = network.visits(lookup(history, listed, "r_id", "left_semi")).drop("n_orders")
-    customers, popularity, related = run_concurrently(
-        visits.sparkSession,
-        lambda: materialize(visits.groupBy("user_id").agg(F.count("*").alias("n_tried")), "tried"),
-        lambda: _by_popularity(visits),
-        lambda: closest_neighbours(visits, neighbours),
-    )
-    tried = lookup(visits, customers, "user_id")
-    lifts = lookup(tried, _affinities(related, popularity), "r_id", "inner").select(
-        "user_id",
-        F.col("other_r_id").alias("r_id"),
-        "n_customers",
-        F.ceil(F.col("affinity") / F.col("n_tried") / _LIFT_UNIT).alias("lift"),
+    visits = network.visits(lookup(history, listed, "r_id", "left_semi"))
+    members = delivery_markets(visits).where(F.col("member_type") == "restaurant")
+    markets = members.select(F.col("member_id").alias("r_id"), "market_id")
+    return best_untried(visits, markets, count)
+
+
+def best_untried(
+    visits: DataFrame, markets: DataFrame, count: int, straying: float = 0.1
+) -> DataFrame:
+    """Each customer's best untried restaurants, by the chance of being their next one.
+
+    A customer picks a market in proportion to the restaurants they have tried there, or with the
+    chance `straying` looks everywhere, and then picks a restaurant in proportion to its customers.
+    That scores every restaurant for everybody. But within a market, and among all markets that the
+    customer has never used, the more popular restaurant always wins. So the heads of a few lists
+    hold the exact best, and no pairs of restaurants are ever formed.
+
+    Args:
+        markets: The market_id of each r_id.
+    """
+    areas = F.explode(F.array(F.col("market_id").cast("string"), F.lit(_EVERYWHERE)))
+    listed = _by_popularity(
+        visits.groupBy("r_id")
+        .agg(F.count("*").alias("n_customers"))
+        .join(markets, "r_id")
+        .select("r_id", "n_customers", areas.alias("area"))
     )
-    popular = _popular_choices(tried, customers, popularity, count).withColumn("lift", F.lit(0))
-    score = F.max("n_customers") / max(customers.count(), 1) + F.sum("lift") * _LIFT_UNIT
+    tried = materialize(lookup(visits, listed, "r_id").select("user_id", "area", "place"), "tried")
+    habits = materialize(tried.groupBy("user_id", "area").agg(F.count("*").alias("n")), "habits")
+
+    heads = lookup(_leading_places(tried, habits, count), listed, ["area", "place"], "inner")
+    untried = heads.select("user_id", "r_id").distinct().join(visits, ["user_id", "r_id"], "anti")
+    candidates = materialize(untried, "candidates")
+
+    overall = habits.where(F.col("area") == _EVERYWHERE).selectExpr("user_id", "n AS n_all")
+    locally = (1 - straying) * or_default("n", 0) / F.col("n_all")
+    pull = F.when(F.col("area") == _EVERYWHERE, straying).otherwise(locally)
+    placed = lookup(lookup(candidates, listed, "r_id"), overall, "user_id", keys_like=candidates)
     scored = (
-        lifts.unionByName(popular)
-        .unionByName(visits, allowMissingColumns=True)
+        placed.join(habits, ["user_id", "area"], "left")
         .groupBy("user_id", "r_id")
-        .agg(score.alias("score"), F.bool_or(F.isnull("lift")).alias("is_tried"))
-        .where(~F.col("is_tried"))
+        .agg(F.sum(pull * F.col("share")).alias("score"))
     )
     ranked = top_per_key(scored, ["user_id"], [F.desc("score"), "r_id"], count, "rec_rank")
     return ranked.select("user_id", "rec_rank", "r_id", "score")
 
 
-def _affinities(related: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Per restaurant and neighbour: the `affinity`, and the neighbour's own `n_customers`."""
-    affinity = F.col("shared_customers") / (F.col("n_customers") + _SCEPTICISM)
-    pairs = lookup(related, popularity, "r_id").select(
-        "r_id", "other_r_id", affinity.alias("affinity")
-    )
-    others = popularity.select(F.col("r_id").alias("other_r_id"), "n_customers")
-    return materialize(lookup(pairs, others, "other_r_id"), "affinities")
-
+def _by_popularity(entries: DataFrame) -> DataFrame:
+    """Each restaurant's `share` of the customers of an area, and its `place` there, from 1."""
+    keyed = entries.withColumn("obscurity", -F.col("n_customers"))
+    ordered = Sequences.of(keyed, "area", ["obscurity", "r_id"])
+    totals = ordered.rows.groupBy("area").agg(F.sum("n_customers").alias("total"))
+    placed = lookup(ordered.with_running_total("place", F.lit(1)).rows, totals, "area")
+    share = (F.col("n_customers") / F.col("total")).alias("share")
+    return materialize(placed.select("r_id", "area", "place", share), "lists")
 
-def _by_popularity(visits: DataFrame) -> DataFrame:
-    """Each restaurant's `n_customers` and its `place`, from 1, when all are ordered by that."""
-    counted = visits.groupBy("r_id").agg(F.count("*").alias("n_customers"))
-    keyed = counted.withColumns({"everywhere": F.lit(0), "obscurity": -F.col("n_customers")})
-    ordered = Sequences.of(keyed, "everywhere", ["obscurity", "r_id"])
-    placed = ordered.with_running_total("place", F.lit(1)).rows
-    return materialize(placed.select("r_id", "n_customers", "place"), "popularity")
 
-
-def _popular_choices(
-    tried: DataFrame, customers: DataFrame, popularity: DataFrame, count: int
-) -> DataFrame:
-    """Restaurants that include each customer's `count` most popular untried ones.
+def _leading_places(tried: DataFrame, habits: DataFrame, count: int) -> DataFrame:
+    """Places that include a customer's `count` most popular untried ones in each of their areas.
 
     Each of those stands at most `count` places after the top of the list or after a restaurant
     that the customer has tried. That holds even for somebody who has tried nearly all of them.
     """
-    in_the_way = (
-        lookup(tried, popularity, "r_id")
-        .where(F.col("place") < F.col("n_tried") + count)
-        .select("user_id", "place")
-    )
-    starts = in_the_way.unionByName(customers.select("user_id", F.lit(0).alias("place")))
+    in_the_way = lookup(tried, habits, ["user_id", "area"]).where(f"place < n + {count}")
+    starts = in_the_way.unionByName(habits.withColumn("place", F.lit(0)))
     following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + count))
-    places = starts.select("user_id", following.alias("place"))
-    return lookup(places, popularity, "place", "inner").drop("place")
+    return starts.select("user_id", "area", following.alias("place"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealmart.functions.dates import month_of
@@ -12,8 +12,8 @@ from mealmart.operators.dedup import without_redeliveries
 from mealmart.operators.frames import union_all
 from mealmart.schemas import ORDERS, Feed
 
-# Larger orders share the bucket of this many portions.
-_MOST_PORTIONS = 10
+# From this many portions on, a bucket spans a doubling, such as '16-31'.
+_RANGES_FROM = 16
 
 
 def daily_deliveries(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -51,7 +51,7 @@ def order_drift(raw_orders: DataFrame, order_feed: DataFrame) -> DataFrame:
     """
     traits = {
         "currency": F.when(in_home_currency(), "home").otherwise("other"),
-        "portions": F.least("sales_qty", F.lit(_MOST_PORTIONS)).cast("string"),
+        "portions": _portion_bucket(F.col("sales_qty")),
         "amount_digits": F.length(F.col("sales_amount").cast("string")).cast("string"),
         "weekday": or_default(F.dayname("order_date"), "undated"),
         "customer": F.when(F.isnull("user_id"), "guest").otherwise("account"),
@@ -73,6 +73,12 @@ def order_drift(raw_orders: DataFrame, order_feed: DataFrame) -> DataFrame:
     return parts.withColumn("trait_drift", F.sum("part").over(in_trait)).drop("part")
 
 
+def _portion_bucket(quantity: Column) -> Column:
+    lowest = F.pow(2, F.length(F.bin(quantity)) - 1).cast("bigint")
+    span = F.format_string("%d-%d", lowest, 2 * lowest - 1)
+    return F.when(quantity < _RANGES_FROM, quantity.cast("string")).otherwise(span)
+
+
 def _per_day(rows: DataFrame, feed: Feed) -> DataFrame:
     once_each = rows.groupBy(
         "serial_no",

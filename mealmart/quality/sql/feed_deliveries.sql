@@ -8,5 +8,7 @@ FROM (
     UNION ALL
     SELECT 'menu_updates', serial_no, exported_at, menu_id IS NULL OR r_id IS NULL OR f_id IS NULL
     FROM menu_updates
+    UNION ALL
+    SELECT 'user_updates', serial_no, exported_at, user_id IS NULL FROM user_updates
 )
 GROUP BY feed, export_day

@@ -1,7 +1,8 @@
 WITH traits AS (
     SELECT exported_at IS NULL AS in_export,
            if(currency = 'INR', 'home', 'other') AS currency,
-           least(sales_qty, 10)::VARCHAR AS portions,
+           1::BIGINT << (length(bin(sales_qty)) - 1) AS lowest,
+           if(sales_qty < 16, sales_qty::VARCHAR, lowest || '-' || (2 * lowest - 1)) AS portions,
            length(sales_amount::VARCHAR)::VARCHAR AS amount_digits,
            coalesce(strftime(stated_date, '%a'), 'undated') AS weekday,
            if(user_id IS NULL, 'guest', 'account') AS customer

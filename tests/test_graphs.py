@@ -79,6 +79,22 @@ def test_neighbours_are_exact_whoever_counts_as_a_roamer(spark, roamer_threshold
     assert_same_rows(found, expected)
 
 
+def test_many_roamers_propose_few_pairs_and_none_twice(spark, monkeypatch):
+    dice, restaurants, proposals = random.Random(4), 2000, []
+    orders = [(u, r) for u in range(30) for r in dice.sample(range(restaurants), restaurants // 3)]
+    propose = shared_customers.roamer_candidates
+
+    def recording(*arguments):
+        proposed = propose(*arguments)
+        proposals.extend(proposed.collect())
+        return proposed
+
+    monkeypatch.setattr(shared_customers, "roamer_candidates", recording)
+    can_share = sum(size >= 2 for size in Counter(r_id for _, r_id in orders).values())
+    assert shared_customers.closest_neighbours(visits_of(spark, orders)).count() == 5 * can_share
+    assert len(set(proposals)) == len(proposals) < 50 * restaurants
+
+
 def test_customers_of_every_restaurant_do_not_make_all_pairs(spark):
     restaurants = 100_000
     orders = spark.range(2 * restaurants).selectExpr("id % 2 as user_id", "id div 2 as r_id")

@@ -2,6 +2,7 @@
 
 import datetime
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -76,6 +77,30 @@ def test_recommendations(spark, data, has_signal):
         assert hits >= 2 * sum(not later[user].isdisjoint(popular[user]) for user in tried)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_recommendations_equal_a_score_of_every_restaurant_for_everybody(spark):
+    dice = random.Random(1)
+    market = {r_id: dice.choice([0, 0, 1, 2, 3, 4]) for r_id in range(60)}
+    reaches = [60, 58, 30, *dice.choices(range(1, 9), k=80)]
+    tried = {user_id: dice.sample(range(60), reach) for user_id, reach in enumerate(reaches)}
+    customers = Counter(r_id for own in tried.values() for r_id in own)
+    in_market = Counter(market[r_id] for r_id in customers.elements())
+
+    def score(own, r_id):
+        locally = 0.9 * sum(market[other] == market[r_id] for other in own) / len(own)
+        shares = (customers[r_id] / total for total in (in_market[market[r_id]], in_market.total()))
+        return locally * next(shares) + 0.1 * next(shares)
+
+    expected = []
+    for user_id, own in tried.items():
+        best = sorted((-score(own, r_id), r_id) for r_id in market.keys() - own)[:5]
+        expected += [(user_id, n, r_id, -value) for n, (value, r_id) in enumerate(best, 1)]
+    pairs = [(user_id, r_id) for user_id, own in tried.items() for r_id in own]
+    visits = local_frame(spark, pairs, "user_id bigint, r_id bigint")
+    markets = local_frame(spark, market.items(), "r_id bigint, market_id bigint")
+    assert_same_rows(recommendations.best_untried(visits, markets, 5), expected)
+
+
 def test_segments(spark, data_dir, has_signal):
     result = as_pandas(queries.customer_segments(spark, data_dir))
     assert result.segment.isin(range(5)).all()
@@ -115,6 +140,19 @@ def test_churn(spark, data, has_signal):
         assert abs(result.churn_probability.mean() - result.churned.mean()) <= 0.05
 
 
+@pytest.mark.parametrize("history_days", [85, 400])
+def test_churn_is_calibrated_on_short_and_long_histories(spark, history_days):
+    dice, orders = random.Random(2), []
+    for user_id in range(1000):
+        end = 92 if user_id < 300 else -dice.randrange(1, history_days - 5)
+        days = range(-history_days + dice.randrange(5), end, dice.randrange(3, 15))
+        orders += [(user_id, LAST_QUARTER_START + datetime.timedelta(day)) for day in days]
+    dated_orders = local_frame(spark, orders, "user_id bigint, order_date date")
+    result = as_pandas(churn.churn_scores(dated_orders, LAST_QUARTER_START))
+    assert result.churned.mean() == 0.7
+    assert abs(result.churn_probability.mean() - 0.7) <= 0.1
+
+
 def test_demand_forecast(spark, data, has_signal):
     located = masters.with_restaurant(data.dated_orders, data.restaurants, "city")
     counts = Counter(map(tuple, located.select("city", "order_date").collect()))
