@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from mealmart.functions.measures import sum_or_zero
 from mealmart.incremental.order_masters import unseen_orders
 from mealmart.operators import summaries
-from mealmart.operators.joins import lookup
-from mealmart.runtime import files
+from mealmart.operators.joins import equi_join
+from mealmart.runtime import files, scratch
 from mealmart.runtime.threads import run_concurrently
 from mealmart.sinks.keyed import KeyedTable
 from mealmart.sinks.parquet import store
@@ -25,7 +25,7 @@ class CustomerSummaryStore:
         summary: The table itself, keyed by user_id.
         orders/batch=N: The orders of each batch, to recognise them if they come again. Of the
             full export only the row numbers are kept.
-        visits/batch=N: The pairs of customer and restaurant first seen in each batch, which keep
+        visits: Each pair of customer and restaurant with the batch that first had it, which keeps
             the count of restaurants tried exact.
     """
 
@@ -33,6 +33,7 @@ class CustomerSummaryStore:
         self.spark = spark
         self.folder = folder
         self.summary_path = files.join(folder, "summary")
+        self.visits_path = files.join(folder, "visits")
 
     def exists(self) -> bool:
         return KeyedTable.exists(self.spark, self.summary_path)
@@ -41,13 +42,13 @@ class CustomerSummaryStore:
         """Start from the cleaned orders of a full export, which must still carry serial_no."""
         if self.exists():
             raise FileExistsError(f"{self.folder} already holds a customer summary")
-        visits, _ = run_concurrently(
+        numbers = numbered_orders.select("serial_no")
+        run_concurrently(
             self.spark,
-            lambda: store(_visits(numbered_orders), self._path("visits", _FULL_EXPORT)),
-            lambda: store(numbered_orders.select("serial_no"), self._path("orders", _FULL_EXPORT)),
+            lambda: start_visits(numbered_orders, self.visits_path),
+            lambda: store(numbers, self._orders_path(_FULL_EXPORT)),
         )
-        summary = _summarise(_contributions(numbered_orders, visits), users)
-        KeyedTable.create(summary, self.summary_path, ["user_id"])
+        start_summary(numbered_orders, users, self.summary_path)
 
     def read(self) -> DataFrame:
         summary = KeyedTable(self.spark, self.summary_path)
@@ -56,39 +57,55 @@ class CustomerSummaryStore:
     def apply(self, feed: DataFrame, users: DataFrame, run_date: datetime.date) -> None:
         """Fold in the feed's new orders, after finishing a batch that an earlier run left open."""
         summary = KeyedTable(self.spark, self.summary_path)
-        left_open = self._path("orders", summary.last_batch + 1)
+        visits = KeyedTable(self.spark, self.visits_path)
+        left_open = self._orders_path(summary.last_batch + 1)
         if files.is_committed(self.spark, left_open):
-            self._fold(self.spark.read.parquet(left_open), summary, users)
-        batch = summary.last_batch + 1
-        unseen = unseen_orders(feed, self._earlier("orders", "serial_no bigint", batch), run_date)
-        self._fold(store(unseen, self._path("orders", batch)), summary, users)
+            orders = self.spark.read.parquet(left_open)
+            fold_orders(orders, summary.last_batch + 1, summary, visits, users)
 
-    def _fold(self, orders: DataFrame, summary: KeyedTable, users: DataFrame) -> None:
-        if orders.isEmpty():
-            return
         batch = summary.last_batch + 1
-        visits = _visits(orders)
-        history = self._earlier("visits", "user_id bigint, r_id bigint", batch)
-        # Narrowing the history to this batch's pairs first lets a small batch filter it in place.
-        repeats = lookup(history, visits, _VISIT, "left_semi", match_nulls=True)
-        first_visits = store(
-            lookup(visits, repeats, _VISIT, "left_anti", match_nulls=True),
-            self._path("visits", batch),
-        )
-        additions = _contributions(orders, first_visits)
-        summary.accumulate(additions, batch, lambda parts: _summarise(parts, users))
+        reader = self.spark.read.schema("serial_no bigint, batch int")
+        earlier = reader.parquet(files.join(self.folder, "orders")).where(F.col("batch") < batch)
+        unseen = store(unseen_orders(feed, earlier, run_date), self._orders_path(batch))
+        fold_orders(unseen, batch, summary, visits, users)
+
+    def _orders_path(self, batch: int) -> str:
+        return files.join(self.folder, "orders", f"batch={batch}")
+
+
+def start_visits(orders: DataFrame, path: str) -> None:
+    """Create the table of visits from the first orders, unless an interrupted start has."""
+    if not KeyedTable.exists(orders.sparkSession, path):
+        KeyedTable.create(_visits(orders, _FULL_EXPORT), path, _VISIT)
 
-    def _earlier(self, record: str, columns: str, batch: int) -> DataFrame:
-        reader = self.spark.read.schema(f"{columns}, batch int")
-        batches = reader.parquet(files.join(self.folder, record))
-        return batches.where(F.col("batch") < batch).drop("batch")
 
-    def _path(self, record: str, batch: int) -> str:
-        return files.join(self.folder, record, f"batch={batch}")
+def start_summary(orders: DataFrame, users: DataFrame, path: str) -> None:
+    summary = summaries.describe_customers(summaries.customer_totals(orders), users)
+    KeyedTable.create(summary, path, ["user_id"])
+
+
+def fold_orders(
+    orders: DataFrame, batch: int, summary: KeyedTable, visits: KeyedTable, users: DataFrame
+) -> None:
+    """Add a numbered batch of new, cleaned orders to a summary. Doing so again changes nothing.
+
+    Every task reduces its orders to distinct visits and to totals before anything is shuffled.
+    """
+    if batch <= summary.last_batch or orders.isEmpty():
+        return
+    with scratch.scope(orders.sparkSession):
+        made = scratch.materialize(_visits(orders, batch), "visits")
+        repeats = visits.read(made).where(F.col("batch") < batch).drop("batch")
+        first_visits = equi_join(made, repeats, _VISIT, "left_anti", match_nulls=True)
+        first_visits = scratch.materialize(first_visits, "visits")
+        visits.merge(first_visits)
+        additions = _contributions(orders, first_visits)
+        summary.accumulate(additions, batch, lambda parts: _summarise(parts, users))
 
 
-def _visits(orders: DataFrame) -> DataFrame:
-    return orders.where(F.col("r_id").isNotNull()).select(*_VISIT).distinct()
+def _visits(orders: DataFrame, batch: int) -> DataFrame:
+    pairs = orders.where(F.col("r_id").isNotNull()).select(*_VISIT).distinct()
+    return pairs.withColumn("batch", F.lit(batch))
 
 
 def _contributions(orders: DataFrame, first_visits: DataFrame) -> DataFrame:

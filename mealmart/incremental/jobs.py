@@ -17,7 +17,6 @@ from mealmart.operators.dedup import without_redeliveries
 from mealmart.runtime import files
 from mealmart.schemas import MENU_UPDATES, ORDER_FEED, ORDERS, RESTAURANT_UPDATES, Feed
 from mealmart.sinks.keyed import KeyedTable
-from mealmart.sinks.parquet import store
 from mealmart.sinks.partitioned import PartitionedTable
 from mealmart.sources.snapshot import Snapshot
 
@@ -25,10 +24,11 @@ from mealmart.sources.snapshot import Snapshot
 def append_orders(export: Snapshot, feed: DataFrame, folder: str) -> DataFrame:
     """Append the delivery's rows that the keyless order master lacks, and return them."""
     path = _table_path(folder)
-    if not files.is_committed(export.spark, path):
-        store(export.orders_users_master, path)
+    if not PartitionedTable.exists(export.spark, path):
+        order_masters.store_by_month(export.orders_users_master, path)
     orders = cleaning.clean(without_redeliveries(feed), ORDERS, export.run_date)
-    return order_masters.append_missing(masters.orders_users_master(orders, export.users), path)
+    source = masters.orders_users_master(orders, export.users)
+    return order_masters.append_missing(source, PartitionedTable(export.spark, path))
 
 
 def backfill_months(export: Snapshot, feed: DataFrame, folder: str) -> DataFrame:

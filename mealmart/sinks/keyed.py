@@ -4,7 +4,7 @@ A table is a full copy of its rows and the sets of changes since. The newest set
 decides that key's rows, so a merge costs as much as its own rows, however large the table is. Now
 and then all of it is folded into a new copy. Two folders take turns in holding it:
 
-    copy-0/                        the rows as they were when the copy was made
+    copy-0/key_bucket=7/           the rows as they were when the copy was made, by hash of key
     copy-0/_changes/change_set=1/  the rows of the first merge, and the keys it deleted
     copy-1/                        the copy before, until the next one takes its place
 
@@ -15,17 +15,22 @@ job that stops at any point therefore leaves the table either changed or as it w
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mealmart.operators.joins import lookup
+from mealmart.operators.partitioning import scanned_bytes
 from mealmart.runtime import files, scratch
 
 _NOTE = "_version.json"
 _CHANGES = "_changes"
 _SET = "change_set"
 _IS_DELETION = "is_deletion"
+_BUCKET = "key_bucket"
+# A copy has a bucket for about so many bytes of the files that it is made from, up to a limit.
+_BUCKET_BYTES = 128 * 1024 * 1024
+_MAX_BUCKETS = 8192
 
 
 @dataclass(frozen=True)
@@ -35,6 +40,7 @@ class _Version:
     key: list[str]
     schema: dict
     max_change_sets: int
+    n_buckets: int
     copy_no: int = 0
     change_sets: int = 0
     last_batch: int = -1
@@ -57,13 +63,18 @@ class KeyedTable:
 
     @classmethod
     def create(
-        cls, rows: DataFrame, path: str, key: Sequence[str], max_change_sets: int = 32
+        cls,
+        rows: DataFrame,
+        path: str,
+        key: Sequence[str],
+        max_change_sets: int = 32,
+        min_buckets: int = 1,
     ) -> "KeyedTable":
         """Store `rows` as a new table, which is compacted after every `max_change_sets` merges."""
         if cls.exists(rows.sparkSession, path):
             raise FileExistsError(f"{path} already holds a table")
-        version = _Version(list(key), rows.schema.toNullable().jsonValue(), max_change_sets)
-        _commit(rows, _copy_folder(path, version.copy_no), version)
+        schema = rows.schema.toNullable().jsonValue()
+        _commit_copy(rows, path, _Version(list(key), schema, max_change_sets, min_buckets))
         return cls(rows.sparkSession, path)
 
     @property
@@ -72,7 +83,10 @@ class KeyedTable:
         return self._version().last_batch
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The present rows, or those whose key occurs in `keys`. Call again after a change."""
+        """The present rows, or those whose key occurs in `keys`. Call again after a change.
+
+        Of the full copy, only the buckets that `keys` fall in are read.
+        """
 
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if keys is None else self._match(rows, keys, "left_semi")
@@ -80,7 +94,11 @@ class KeyedTable:
         version = self._version()
         schema = StructType.fromJson(version.schema)
         folder = _copy_folder(self.path, version.copy_no)
-        copied = wanted(self.spark.read.schema(schema).parquet(folder))
+        copy = self.spark.read.schema(StructType([*schema]).add(_BUCKET, "long")).parquet(folder)
+        if keys is not None and version.n_buckets > 1:
+            touched = keys.select(_bucket(version)).distinct().collect()
+            copy = copy.where(F.col(_BUCKET).isin([bucket for (bucket,) in touched]))
+        copied = wanted(copy.drop(_BUCKET))
         if version.change_sets == 0:
             return copied
 
@@ -117,7 +135,7 @@ class KeyedTable:
         """Fold all changes into a new copy, which makes reading a plain scan again."""
         version = self._version()
         folded = replace(version, copy_no=version.copy_no + 1, change_sets=0)
-        _commit(self.read(), _copy_folder(self.path, folded.copy_no), folded)
+        _commit_copy(self.read(), self.path, folded)
 
     def _add_change_set(
         self, version: _Version, rows: DataFrame, delete: DataFrame | None = None
@@ -159,8 +177,27 @@ def _change_schema(version: _Version) -> StructType:
     return StructType.fromJson(version.schema).add(_IS_DELETION, "boolean")
 
 
-def _commit(rows: DataFrame, folder: str, version: _Version) -> None:
-    rows.write.parquet(folder, mode="overwrite")
+def _bucket(version: _Version) -> Column:
+    schema = StructType.fromJson(version.schema)
+    key = (F.col(name).cast(schema[name].dataType) for name in version.key)
+    return F.pmod(F.xxhash64(*key), F.lit(version.n_buckets))
+
+
+def _commit_copy(rows: DataFrame, path: str, version: _Version) -> None:
+    """Write a full copy. A table that has grown gets more buckets."""
+    needed = min(scanned_bytes(rows) // _BUCKET_BYTES, _MAX_BUCKETS)
+    version = replace(version, n_buckets=max(version.n_buckets, needed))
+    folder = _copy_folder(path, version.copy_no)
+    if version.n_buckets == 1:
+        _commit(rows, folder, version)
+    else:
+        bucketed = rows.withColumn(_BUCKET, _bucket(version)).hint("rebalance", _BUCKET)
+        _commit(bucketed, folder, version, _BUCKET)
+
+
+def _commit(rows: DataFrame, folder: str, version: _Version, by: str | None = None) -> None:
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(folder, mode="overwrite", partitionBy=by)
     files.write_note(rows.sparkSession, files.join(folder, _NOTE), asdict(version))
 
 

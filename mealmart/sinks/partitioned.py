@@ -55,7 +55,10 @@ class PartitionedTable:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def read_partitions(self, values: Collection) -> DataFrame:
-        return self.read().where(F.col(self.partition_column).isin(list(values)))
+        """The rows of some partitions; None names that of the nulls. No other folder is read."""
+        column = F.col(self.partition_column)
+        listed = column.isin([value for value in values if value is not None])
+        return self.read().where(listed | column.isNull() if None in values else listed)
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the partitions that `rows` fall in. No stored file is touched."""

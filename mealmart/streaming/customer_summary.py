@@ -4,9 +4,11 @@ import datetime
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from mealmart.incremental import customers
 from mealmart.operators import cleaning, summaries
+from mealmart.operators.dedup import without_redeliveries
+from mealmart.runtime import files
 from mealmart.schemas import ORDER_FEED, ORDERS
 from mealmart.sinks.keyed import KeyedTable
 from mealmart.streaming.job import FeedJob
@@ -16,10 +18,9 @@ from mealmart.streaming.job import FeedJob
 class CustomerSummaryJob(FeedJob):
     """After each batch, replaces the summary rows of the customers who ordered in it.
 
-    A stream cannot count distinct values, and a set of restaurants per customer could grow without
-    bound. So each order becomes two events: the sale, identified by its row number, and the visit,
-    identified by customer and restaurant. Once repeated events are dropped, the visits only need
-    counting, and the state of a customer has a fixed size.
+    The stream's state only drops redelivered rows. Which restaurants a customer has tried is kept
+    in a table beside the summary, because a stateful operator would shuffle every order of a busy
+    pair of customer and restaurant to one task.
     """
 
     feed = ORDER_FEED
@@ -27,30 +28,20 @@ class CustomerSummaryJob(FeedJob):
     users: DataFrame
     run_date: datetime.date
 
+    @property
+    def visits_path(self) -> str:
+        return files.join(self.output_dir, "visits")
+
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        is_sale = F.col("is_sale")
-        sale_columns = ("serial_no", "order_date", "sales_qty", "sales_amount")
-        events = (
-            cleaning.tidy(arrivals, ORDERS, self.run_date)
-            .withColumn("is_sale", F.explode(F.lit([True, False])))
-            .select(
-                "user_id",
-                F.when(~is_sale, F.col("r_id")).alias("visited"),
-                *(F.when(is_sale, F.col(name)).alias(name) for name in sale_columns),
-            )
-        )
-        return (
-            events.dropDuplicates(["user_id", "visited", "serial_no"])
-            .groupBy("user_id")
-            .agg(*summaries.spending_totals(), F.count("visited").alias("unique_restaurants"))
-        )
+        return cleaning.clean(without_redeliveries(arrivals), ORDERS, self.run_date)
 
     def create_table(self, no_rows: DataFrame) -> None:
-        summary = summaries.describe_customers(no_rows, self.users)
-        KeyedTable.create(summary, self.table_path, ["user_id"])
+        customers.start_visits(no_rows, self.visits_path)
+        customers.start_summary(no_rows, self.users, self.table_path)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        self.table.merge(summaries.describe_customers(rows, self.users))
+        visits = KeyedTable(self.spark, self.visits_path)
+        customers.fold_orders(rows, batch, self.table, visits, self.users)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*summaries.USER_BEHAVIOR_COLUMNS)

@@ -60,6 +60,29 @@ def test_deliveries_may_be_applied_in_any_order(data, tmp_path, name):
     assert_same_rows(result.drop("outcome"), at_once.drop("outcome"))
 
 
+def test_a_repair_gives_the_same_table_in_either_order(spark, data, tmp_path):
+    job, unlisted = UPDATE_JOBS["repair-restaurants"], data.orders.select("r_id").dropna()
+    r_id = unlisted.subtract(data.restaurants.select("id")).first().r_id
+    older, newer = (
+        raw_rows(spark, RESTAURANT_UPDATES, {"id": r_id, "exported_at": october(day), "name": name})
+        for day, name in [(2, "Older"), (9, "Newer")]
+    )
+    for folder, deliveries in {"forth": [older, newer], "back": [newer, older]}.items():
+        *_, repaired = (job.run(data, rows, str(tmp_path / folder)) for rows in deliveries)
+        assert {row.restaurant_name for row in repaired.collect()} == {"Newer"}
+    assert_same_rows(*(spark.read.parquet(f"{tmp_path}/{way}/table") for way in ("forth", "back")))
+
+
+def test_an_append_reads_only_the_months_of_its_delivery(data, tmp_path):
+    table = order_masters.store_by_month(data.orders, str(tmp_path))
+    # Reading another month would fail on these deliberately damaged files.
+    for path in data_files(tmp_path):
+        if path.parent.name != "order_month=2024-03-01":
+            path.write_bytes(b"damaged")
+    march = data.orders.where(F.trunc("order_date", "month") == "2024-03-01")
+    assert_same_rows(order_masters.append_missing(march.union(march), table), march)
+
+
 def test_only_the_surplus_of_equal_rows_is_appended(spark, tmp_path):
     def orders(**copies):
         counted = local_frame(spark, copies.items(), "currency string, copies int")
@@ -70,11 +93,11 @@ def test_only_the_surplus_of_equal_rows_is_appended(spark, tmp_path):
         return dict(rows.groupBy("currency").count().collect())
 
     path = str(tmp_path / "master")
-    orders(a=3, b=1, c=1).write.parquet(path)
+    table = order_masters.store_by_month(orders(a=3, b=1, c=1), path)
     before = data_files(tmp_path)
     delivery = orders(a=2, b=250_002, d=1)
-    assert copies(order_masters.append_missing(delivery, path)) == {"b": 250_001, "d": 1}
-    assert order_masters.append_missing(delivery, path).isEmpty()
+    assert copies(order_masters.append_missing(delivery, table)) == {"b": 250_001, "d": 1}
+    assert order_masters.append_missing(delivery, table).isEmpty()
     assert copies(spark.read.parquet(path)) == {"a": 3, "b": 250_002, "c": 1, "d": 1}
     assert before.items() <= data_files(tmp_path).items()
 

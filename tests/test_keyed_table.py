@@ -1,6 +1,7 @@
 """Changing stored Parquet tables by key."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from mealmart.operators.frames import local_frame
 from mealmart.runtime import files
 from mealmart.sinks.keyed import KeyedTable
-from tests.support.builders import Stopped, data_files, stop
+from tests.support.builders import Stopped, data_files, final_plan, stop
 from tests.support.comparison import assert_same_rows
 
 
@@ -48,9 +49,18 @@ def test_a_table_can_lose_all_rows_and_gain_new_ones(spark, tmp_path):
     assert_same_rows(table.read(), rows)
 
 
-def test_many_changes_and_compactions_equal_a_dictionary(spark, tmp_path):
+def test_reading_some_keys_scans_only_their_buckets(spark, tmp_path):
+    rows = amounts(spark, (None, 0), *[(n, n) for n in range(99)])
+    table = KeyedTable.create(rows, str(tmp_path), ["id"], min_buckets=16)
+    found = table.read(local_frame(spark, [(7,), (None,)], "id int"))
+    assert_same_rows(found, [(7, 7), (None, 0)])
+    assert re.search(r"PartitionFilters: \[key_bucket#\d+L IN \(\d+,\d+\)", final_plan(found))
+
+
+@pytest.mark.parametrize("n_buckets", [1, 4])
+def test_many_changes_and_compactions_equal_a_dictionary(spark, tmp_path, n_buckets):
     dice, keys, expected = random.Random(6), [None, *range(8)], {}
-    table = KeyedTable.create(amounts(spark), str(tmp_path), ["id"], max_change_sets=3)
+    table = KeyedTable.create(amounts(spark), str(tmp_path), ["id"], 3, n_buckets)
     for step in range(8):
         deleted, merged = (dict.fromkeys(dice.sample(keys, 3), step) for _ in range(2))
         table.merge(amounts(spark, *merged.items()), delete=amounts(spark, *deleted.items()))
