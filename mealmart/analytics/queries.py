@@ -10,6 +10,7 @@ from mealmart.analytics import (
     dishes,
     estimates,
     restaurants,
+    revenue,
     spending,
     suspect_orders,
 )
@@ -43,6 +44,18 @@ def restaurant_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return restaurants.scorecard(data.restaurants, dishes_on_menus, data.orders)
 
 
+def revenue_in_rupees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per restaurant and month, with other currencies converted at the day's rate."""
+    data = Snapshot(spark, data_dir)
+    return revenue.revenue_in_rupees(data.orders, data.exchange_rates)
+
+
+def like_for_like_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's revenue against a year before, at the same restaurants and at the others."""
+    data = Snapshot(spark, data_dir)
+    return revenue.like_for_like_sales(data.dated_orders, data.restaurants)
+
+
 def spending_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, customers and spend per month and currency."""
     return spending.spending_by_month(Snapshot(spark, data_dir).orders)

@@ -1,21 +1,25 @@
 """Clean, join, summarise and load the exports of a food-ordering service."""
 
 import argparse
+import csv
 import datetime
 import inspect
 import logging
 import os
+import sys
 import time
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mealmart.incremental import erasure
 from mealmart.incremental.jobs import UPDATE_JOBS
+from mealmart.incremental.refresh import Refresh
 from mealmart.plans import full_run, intake, load, reports, tables, transform
 from mealmart.plans.output import OutputFolder
 from mealmart.registry import named_queries
 from mealmart.runtime import files, scratch
-from mealmart.schemas import FOOD, RESTAURANT, USERS, as_ddl
+from mealmart.schemas import FEEDS, FOOD, ORDERS, RESTAURANT, USER_UPDATES, USERS, as_ddl
 from mealmart.session import build_session, temporary_settings
 from mealmart.sinks.catalog import CatalogTarget
 from mealmart.sinks.jdbc import JdbcTarget
@@ -114,6 +118,24 @@ def _intake(spark: SparkSession, args: Arguments) -> None:
         log.info("the master holds %d orders", orders.count())
     else:
         _show(intake.run_intake(lines, args.output).refused.groupBy("reason").count())
+    if args.recover:
+        _show(intake.recover_layouts(lines, args.output).groupBy("absent_columns").count())
+
+
+def _refresh(spark: SparkSession, args: Arguments) -> None:
+    """Apply the order, listing, menu and account feeds to the output of a transform."""
+    for role in ("feeds", "snapshot", "output"):
+        files.require(spark, getattr(args, role), f"{role} folder")
+    deliveries, exported = Snapshot(spark, args.feeds), Snapshot(spark, args.snapshot).raw(ORDERS)
+    refresh = Refresh(OutputFolder(spark, args.output), exported, args.run_date)
+    refresh.apply({feed: deliveries.raw(feed) for feed in FEEDS})
+
+
+def _erase(spark: SparkSession, args: Arguments) -> None:
+    """Carry out the deletion requests of an account delivery in the output of a transform."""
+    files.require(spark, args.delivery, "delivery")
+    delivery = spark.read.schema(as_ddl(USER_UPDATES.columns)).parquet(args.delivery)
+    erasure.erase_customers(OutputFolder(spark, args.output), erasure.requested_ids(delivery))
 
 
 def _update(spark: SparkSession, args: Arguments) -> None:
@@ -122,7 +144,8 @@ def _update(spark: SparkSession, args: Arguments) -> None:
     files.require(spark, args.delivery, "delivery")
     job = UPDATE_JOBS[args.job]
     delivery = spark.read.schema(as_ddl(job.feed.columns)).parquet(args.delivery)
-    _show(job.run(Snapshot(spark, args.snapshot, args.run_date), delivery, args.output))
+    export = Snapshot(spark, args.snapshot, args.run_date)
+    _show(job.run(export, delivery, args.output), args.report)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -149,10 +172,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
         raise ValueError(f"{args.name} takes no reference day")
     with temporary_settings(spark, {RUN_DATE: str(args.run_date)} if args.run_date else {}):
         result = query(spark, args.snapshot, **options)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _show(result, args.output)
 
 
 def _transform_options(args: Arguments) -> dict[str, object]:
@@ -188,11 +208,17 @@ def _stream_job(spark: SparkSession, args: Arguments) -> FeedJob:
 
 def _report_loads(spark: SparkSession, loads: Sequence[load.TableLoad]) -> int:
     _show(load.load_report(spark, loads))
-    return int(any(table.status == "failed" for table in loads))
+    return int(any(table.is_fault for table in loads))
 
 
-def _show(report: DataFrame) -> None:
-    report.show(truncate=60)
+def _show(report: DataFrame, folder: str | None = None) -> None:
+    """Write a report to a new folder, or else print all of it, one partition at a time."""
+    if folder:
+        report.write.parquet(folder)
+        return
+    table = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    table.writerow(report.columns)
+    table.writerows(report.toLocalIterator(prefetchPartitions=True))
 
 
 def _set_up_logging(args: Arguments) -> None:
@@ -232,6 +258,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_load, _add_output, _add_target, _add_load_options)
     command(_run, *cleaning, _add_resume, _add_target)
     command(_intake, _add_drops, _add_output, _add_run_date)
+    command(_refresh, _add_feeds, _add_output, _add_run_date)
+    command(_erase, _add_requests, _add_output)
     command(_update, _add_update_source, _add_output, _add_run_date)
     command(_stream, _add_stream_source, _add_output, _add_run_date)
     command(_publish, _add_publication)
@@ -292,6 +320,18 @@ def _add_drops(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--order-master", action="store_true", help="go on to build the complete order master"
     )
+    parser.add_argument(
+        "--recover", action="store_true", help="also read files with a faulty header, by name"
+    )
+
+
+def _add_feeds(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("feeds", help="folder with a delivery of each feed, as <feed>.parquet")
+    parser.add_argument("--snapshot", required=True, help="the full export as a Parquet snapshot")
+
+
+def _add_requests(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("delivery", help="Parquet file or folder with rows of user_updates")
 
 
 def _add_update_source(parser: argparse.ArgumentParser) -> None:
@@ -299,6 +339,7 @@ def _add_update_source(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("job", choices=UPDATE_JOBS, metavar="job", help="one of the jobs below")
     parser.add_argument("delivery", help="Parquet file or folder with rows of the job's feed")
     parser.add_argument("--snapshot", required=True, help="the full export as a Parquet snapshot")
+    parser.add_argument("--report", help="new folder for the job's result (default: print it)")
 
 
 def _add_stream_source(parser: argparse.ArgumentParser) -> None:
@@ -318,7 +359,7 @@ def _add_query(parser: argparse.ArgumentParser) -> None:
     parser.epilog = _listing("queries", queries)
     parser.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
     parser.add_argument("snapshot", help="folder with the raw tables as Parquet")
-    parser.add_argument("--output", help="new folder for the result (default: print some rows)")
+    parser.add_argument("--output", help="new folder for the result (default: print it)")
     parser.add_argument(
         "--run-date",
         type=datetime.date.fromisoformat,

@@ -35,6 +35,17 @@ def text_fields(line: Column, names: Sequence[str]) -> Column:
     return F.from_csv(parsable, ", ".join(f"{name} string" for name in names))
 
 
+def all_fields(line: Column) -> Column:
+    """An array of the line's fields as text, however many they are. Empty fields are null."""
+
+    def unquoted(piece: Column) -> Column:
+        parsed = F.from_csv(piece, "value string").value
+        return F.when(piece.startswith('"'), parsed).when(piece != "", piece)
+
+    pieces = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    return F.transform(pieces, unquoted)
+
+
 def is_plain_record(line: Column, data_types: Iterable[str]) -> Column:
     """A quick proof that a line has sound fields of these types. Most sound lines pass it."""
     return line.rlike(r"\A" + ",".join(_PLAIN_FIELDS[kind] for kind in data_types) + r"\z")

@@ -6,16 +6,44 @@ later deliveries to it.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mealmart.incremental import menus, restaurants
+from mealmart.incremental import erasure, menus, restaurants
 from mealmart.incremental.jobs import UPDATE_JOBS
+from mealmart.incremental.refresh import Refresh
 from mealmart.operators import cleaning
 from mealmart.operators.dedup import without_redeliveries
+from mealmart.plans import reports, tables
+from mealmart.plans.transform import transform_snapshot
 from mealmart.runtime.scratch import new_folder
-from mealmart.schemas import MENU_UPDATES, ORDER_FEED, ORDERS, RESTAURANT_UPDATES
+from mealmart.schemas import (
+    FEEDS,
+    MENU_UPDATES,
+    ORDER_FEED,
+    ORDERS,
+    RESTAURANT_UPDATES,
+    USER_UPDATES,
+)
 from mealmart.sinks.parquet import store_in_scratch
 from mealmart.sources.snapshot import Snapshot
 
 
+def refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored table, the rows that applying all four feeds adds and removes."""
+    data = Snapshot(spark, data_dir)
+    output = transform_snapshot(spark, data_dir, tables.MASTERS + tables.SUMMARIES)
+    before = reports.row_digests(output, list(output.outcomes))
+    Refresh(output, data.raw(ORDERS), data.run_date).apply({feed: data.raw(feed) for feed in FEEDS})
+    return reports.change_report(output, before)
+
+
+def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who is named in the stored tables once all requests for deletion have been carried out."""
+    named = (tables.ORDERS_USERS_MASTER, tables.COMPLETE_MASTER, tables.USER_BEHAVIOR_SUMMARY)
+    output = transform_snapshot(spark, data_dir, named)
+    requests = erasure.requested_ids(Snapshot(spark, data_dir).raw(USER_UPDATES))
+    erasure.erase_customers(output, requests)
+    return reports.named_customers(output)
+
+
 def incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that an overlapping delivery adds to the keyless order master."""
     return _update(spark, data_dir, "append-orders")

@@ -37,6 +37,20 @@ def run_intake(lines: DataFrame, output_dir: str) -> Intake:
     return Intake(stored_refused, dict(zip(accepted, stored, strict=True)))
 
 
+def recover_layouts(lines: DataFrame, output_dir: str) -> DataFrame:
+    """Recover the files that intake refuses for their header, by matching columns by name.
+
+    Their records are stored as typed tables under `recovered/<entity>`, without row numbers. The
+    texts that were taken and the columns that were absent are stored under `matched`, and returned.
+    """
+    headers = store(csv_lines.faulty_headers(lines), files.join(output_dir, "faulty_headers"))
+    found = union_all(csv_lines.match_by_name(lines, headers, entity) for entity in ENTITIES)
+    matched = store(found, files.join(output_dir, "matched"))
+    typed = {f"recovered/{e.name}": csv_lines.typed_matches(matched, e) for e in ENTITIES}
+    _store_all(output_dir, typed)
+    return matched
+
+
 def build_order_master(lines: DataFrame, output_dir: str, run_date: datetime.date) -> DataFrame:
     """Store the complete master of all sound orders, each traceable through its line_id.
 

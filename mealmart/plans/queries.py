@@ -1,16 +1,17 @@
 """Single tables, single stages and trial loads, each run from a Parquet snapshot in `data_dir`.
 
-Every query writes its tables to a new scratch folder, or loads them into a new catalog database,
-and returns what it reads back from there.
+Every query writes its tables to a new scratch folder, or loads them into a catalog database that
+it makes and drops again, and returns what it has read back from there.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmart.incremental.restaurants import current_listings
 from mealmart.operators import masters, summaries
+from mealmart.operators.joins import lookup
 from mealmart.plans import intake, load, reports, tables
 from mealmart.plans.output import OutputFolder
 from mealmart.plans.transform import transform_snapshot
@@ -103,7 +104,11 @@ def restaurant_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def menu_price_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price statistics per cuisine text and diet flag."""
-    return _build(tables.MENU_PRICE_ANALYSIS, Snapshot(spark, data_dir).menu_master)
+    data = Snapshot(spark, data_dir)
+    # Of a restaurant it only matters that it is listed, and cleaning keeps every id.
+    listed = masters.by_r_id(data.raw(RESTAURANT)).select("r_id").distinct()
+    entries = masters.menu_with_dishes(lookup(data.menu, listed, "r_id", "left_semi"), data.food)
+    return _build(tables.MENU_PRICE_ANALYSIS, entries)
 
 
 def master_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +127,12 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.run_intake(lines, scratch.new_folder(spark, "intake")).refused
 
 
+def csv_layout_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the records of files with a faulty header as typed tables, matching columns by name."""
+    lines = Snapshot(spark, data_dir).csv_lines
+    return intake.recover_layouts(lines, scratch.new_folder(spark, "intake"))
+
+
 def csv_to_complete_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete master built from raw CSV lines, with bad files and records kept out."""
     data = Snapshot(spark, data_dir)
@@ -147,8 +158,7 @@ def conform_orders_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the standard tables. The two optional analyses are absent and reported as failed."""
     output = transform_snapshot(spark, data_dir, tables.MASTERS + tables.SUMMARIES)
-    loads = load.run_load(spark, output.folder, CatalogTarget.in_scratch(spark))
-    return load.load_report(spark, loads).select(
+    return _load_part(output, declared.MANIFEST).select(
         "table_name",
         "load_mode",
         "status",
@@ -175,8 +185,7 @@ def load_append_master(spark: SparkSession, data_dir: str) -> DataFrame:
         "export": data.orders_users_master,
         "feed": masters.orders_users_master(data.feed_orders, data.users),
     }
-    target = CatalogTarget.in_scratch(spark)
-    return load.load_in_turn(deliveries, declared.ORDERS_USERS_MASTER, target)
+    return _content_after(spark, deliveries, declared.ORDERS_USERS_MASTER)
 
 
 def load_overwrite_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,8 +196,7 @@ def load_overwrite_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "export": summaries.city_restaurant_summary(data.restaurants),
         "updated": summaries.city_restaurant_summary(updated),
     }
-    target = CatalogTarget.in_scratch(spark, holds_lists=False)
-    return load.load_in_turn(versions, declared.CITY_RESTAURANT_SUMMARY, target)
+    return _content_after(spark, versions, declared.CITY_RESTAURANT_SUMMARY, holds_lists=False)
 
 
 def _cleaned(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
@@ -200,6 +208,16 @@ def _build(table: tables.DerivedTable, *inputs: DataFrame) -> DataFrame:
 
 
 def _load_part(output: OutputFolder, manifest: Sequence[declared.DeclaredTable]) -> DataFrame:
-    spark = output.spark
-    loads = load.run_load(spark, output.folder, CatalogTarget.in_scratch(spark), manifest=manifest)
-    return load.load_report(spark, loads)
+    with CatalogTarget.on_trial(output.spark) as target:
+        loads = load.run_load(output.spark, output.folder, target, manifest=manifest)
+    return load.load_report(output.spark, loads)
+
+
+def _content_after(
+    spark: SparkSession,
+    deliveries: Mapping[str, DataFrame],
+    table: declared.DeclaredTable,
+    holds_lists: bool = True,
+) -> DataFrame:
+    with CatalogTarget.on_trial(spark, holds_lists) as target:
+        return scratch.distil(spark, "loaded", lambda: load.load_in_turn(deliveries, table, target))

@@ -5,7 +5,7 @@ typed values during cleaning.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 
 def as_ddl(columns: Mapping[str, str]) -> str:
@@ -47,14 +47,20 @@ class Entity:
 
 @dataclass(frozen=True, eq=False)
 class Feed:
-    """Later deliveries of an entity. Rows with the same serial_no are copies of each other."""
+    """Later deliveries of an entity. Rows with the same serial_no are copies of each other.
+
+    Attributes:
+        extra: Columns of the feed's own that stand before the entity's fields.
+    """
 
     dataset: str
     entity: Entity
+    extra: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> dict[str, str]:
-        return {"serial_no": "bigint", "exported_at": "timestamp_ntz", **self.entity.fields}
+        envelope = {"serial_no": "bigint", "exported_at": "timestamp_ntz"}
+        return {**envelope, **self.extra, **self.entity.fields}
 
 
 FOOD = Entity(
@@ -134,8 +140,18 @@ ENTITIES = (FOOD, RESTAURANT, MENU, USERS, ORDERS)
 ORDER_FEED = Feed("order_feed", ORDERS)
 RESTAURANT_UPDATES = Feed("restaurant_updates", RESTAURANT)
 MENU_UPDATES = Feed("menu_updates", MENU)
+# `action` tells a new version of an account ('upsert') from a request to erase it ('delete').
+USER_UPDATES = Feed("user_updates", USERS, {"action": "string"})
 
-FEEDS = (ORDER_FEED, RESTAURANT_UPDATES, MENU_UPDATES)
+FEEDS = (ORDER_FEED, RESTAURANT_UPDATES, MENU_UPDATES, USER_UPDATES)
+
+# Quotes of other currencies in rupees.
+RATE_COLUMNS = {
+    "serial_no": "bigint",
+    "quoted_at": "timestamp_ntz",
+    "currency": "string",
+    "inr_per_unit": "double",
+}
 
 # Unparsed CSV files as a table with one row per line; line 1 of a file is its header.
 LINE_COLUMNS = {

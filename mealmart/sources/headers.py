@@ -5,17 +5,13 @@ from pyspark.sql import functions as F
 
 from mealmart.functions import csv_text
 from mealmart.functions.text import lower_trimmed
-from mealmart.schemas import ENTITIES, Entity
+from mealmart.schemas import Entity
 
 
 def header_names(header: Column) -> Column:
     """The names in a header, spelt like column names: 'Family Size' becomes family_size."""
-    # One name more than the widest layout has is enough to see that a header is too long.
-    slots = [f"name_{i}" for i in range(1 + max(len(entity.columns) for entity in ENTITIES))]
-    parsed = F.array(csv_text.text_fields(header, slots))
-    names = F.flatten(F.transform(parsed, lambda row: F.array(*(row[slot] for slot in slots))))
     return F.transform(
-        F.slice(names, 1, csv_text.field_count(header)),
+        csv_text.all_fields(header),
         lambda name: F.translate(lower_trimmed(F.coalesce(name, F.lit(""))), " ", "_"),
     )
 

@@ -18,6 +18,7 @@ from mealmart.schemas import (
     MENU,
     ORDER_FEED,
     ORDERS,
+    RATE_COLUMNS,
     RESTAURANT,
     USERS,
     Entity,
@@ -65,6 +66,10 @@ class Snapshot:
     def csv_lines(self) -> DataFrame:
         return self._read("csv_lines", LINE_COLUMNS)
 
+    @cached_property
+    def exchange_rates(self) -> DataFrame:
+        return self._read("exchange_rates", RATE_COLUMNS)
+
     @cached_property
     def food(self) -> DataFrame:
         return self.cleaned(FOOD)
@@ -115,7 +120,8 @@ class Snapshot:
 
     @cached_property
     def complete_master(self) -> DataFrame:
-        return masters.complete_master_table(self.orders_users_master, self.restaurants)
+        orders = self.spread_orders.drop("serial_no")
+        return masters.widen_orders(orders, self.users, self.restaurants)
 
     def _read(self, dataset: str, columns: Mapping[str, str]) -> DataFrame:
         return self.spark.read.schema(as_ddl(columns)).parquet(self._path(dataset))

@@ -21,6 +21,7 @@ KINDS = ("sample", "awkward", "empty")
 LAYOUTS = {
     **{source.dataset: source.columns for source in (*schemas.ENTITIES, *FEEDS)},
     "csv_lines": schemas.LINE_COLUMNS,
+    "exchange_rates": schemas.RATE_COLUMNS,
 }
 
 _ARROW_TYPES = {
@@ -75,6 +76,7 @@ _ODD_FIELDS = [
     *("₹240.0", '"1,250"', "315.5", " 2", "+7", "2.5e2", "4000000000", "9" * 19, "1f"),
     *('""', 'a"b', '"3"'),
 ]
+_ACTIONS = ["upsert", " Upsert ", "UPSERT", "delete", " DELETE", "delete\t", "merge", None]
 _KEYS = {"id": _IDS, "r_id": _IDS, "user_id": _IDS, "f_id": _DISHES, "menu_id": _ENTRIES}
 _SIZES = {FOOD: 30, RESTAURANT: 90, MENU: 1200, USERS: 90, ORDERS: 1500}
 
@@ -96,7 +98,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     tables = {entity.dataset: _rows(dice, entity, size) for entity, size in _SIZES.items()}
     for feed in FEEDS:
         tables[feed.dataset] = _feed_rows(dice, feed.entity, tables[feed.entity.dataset])
+    for row in tables[schemas.USER_UPDATES.dataset]:
+        row["action"] = _ACTIONS[row["serial_no"] % len(_ACTIONS)]
     tables["csv_lines"] = _csv_lines(dice)
+    tables["exchange_rates"] = [_quote(dice, serial_no) for serial_no in range(150)]
     for rows in tables.values():
         dice.shuffle(rows)
     return tables
@@ -133,6 +138,16 @@ def _feed_rows(dice: random.Random, entity: Entity, exported: list[dict]) -> lis
     return rows + dice.choices(rows, k=len(rows) // 5)
 
 
+def _quote(dice: random.Random, serial_no: int) -> dict:
+    delay = datetime.timedelta(days=dice.randrange(12) * 20, hours=dice.choice([0, 23]))
+    return {
+        "serial_no": serial_no,
+        "quoted_at": datetime.datetime(2024, 2, 1) + delay,
+        "currency": dice.choice(["USD", "USD", " usd ", "INR", "", None, "r" * 10]),
+        "inr_per_unit": _value(dice, "price"),
+    }
+
+
 def _csv_lines(dice: random.Random) -> list[dict]:
     headers: list[Callable[[list[str]], list[str] | None]] = [
         lambda names: ["", *names],

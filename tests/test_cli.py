@@ -1,6 +1,7 @@
 """The command line, from CSV files to warehouse, stream and report."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -22,6 +23,7 @@ def test_a_full_run_fills_all_ten_tables_and_never_doubles_them(spark, export_di
     target = ("--database", "full_run", "--location", tmp_path / "warehouse")
     sizes = []
     for options in (["--check-headers"], ["--resume"], []):
+        next(Path(export_dir, "food.csv").glob("part*")).touch()
         assert mealmart("run", export_dir, tmp_path / "output", *options, *target) == 0
         sizes.append([spark.table(f"full_run.{table.name}").count() for table in MANIFEST])
     assert all(sizes[0]) and sizes[0] == sizes[1] == sizes[2]
@@ -37,6 +39,7 @@ def test_stages_run_one_by_one_and_feed_a_stream(spark, export_dir, awkward_dir,
     assert all(name in printed for name in ("rows_read", "unmatched_rows", "control_total"))
     master = spark.read.parquet(str(output / "stage2/complete_master_table"))
     assert not master.where("order_date = '2030-01-02'").isEmpty()
+    assert mealmart("load", output, "--database", "without_analyses") == 0
 
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -57,6 +60,12 @@ def test_a_named_query_runs_on_a_converted_export(spark, export_dir, tmp_path):
     assert "r_score" in spark.read.parquet(str(result)).columns
 
 
+def test_a_printed_report_is_complete(awkward_dir, capsys):
+    assert mealmart("query", "clean_orders", awkward_dir) == 0
+    header, *rows = capsys.readouterr().out.splitlines()
+    assert header.startswith("order_date\tsales_qty") and len(rows) == 1500
+
+
 def test_a_named_query_takes_its_days_from_the_command_line(spark, awkward_dir, tmp_path):
     def result(name, *options):
         assert mealmart("query", name, awkward_dir, "--output", tmp_path / name, *options) == 0
