@@ -33,6 +33,10 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
+def log_loss(margins: np.ndarray, labels: np.ndarray) -> float:
+    return np.logaddexp(0, margins).sum() - margins @ labels
+
+
 def fit_logistic(
     features: np.ndarray, labels: np.ndarray, ridge: float, prior: float = 0.0
 ) -> tuple[np.ndarray, float]:
@@ -45,9 +49,7 @@ def fit_logistic(
     centre = np.append(np.full(features.shape[1], prior), 0.0)
 
     def loss(weights: np.ndarray) -> float:
-        margins = design @ weights
-        misfit = np.logaddexp(0, margins).sum() - margins @ labels
-        return misfit + ridge / 2 * np.square(weights - centre).sum()
+        return log_loss(design @ weights, labels) + ridge / 2 * np.square(weights - centre).sum()
 
     weights = centre
     for _ in range(_NEWTON_STEPS):

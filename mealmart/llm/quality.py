@@ -3,8 +3,8 @@
 The content view reads the text: which kinds of characters follow each other, which words occur and
 how much repeats. The metadata view reads no words, only the source, the language, the declared size
 and the length of the lines. In every exchange each classifier scores all unlabelled documents, and
-those it is sure about become training rows of the other. Labelled rows that neither has seen then
-calibrate each view and weigh the two against each other.
+those it is sure about become training rows of the other. Labelled rows that neither has seen
+calibrate each view, show how much it has to teach, and weigh the two against each other.
 """
 
 import sys
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealmart.llm.columns import attach
-from mealmart.llm.learning import fit_logistic, with_labels
+from mealmart.llm.learning import fit_logistic, log_loss, with_labels
 from mealmart.llm.words import Words, code_points, sequence_hashes, sorted_distinct
 from mealmart.llm.workers import frugal, text_udf
 from mealmart.operators.frames import unused_name
@@ -136,7 +136,7 @@ class QualityModel:
 
         Args:
             confidence: The calibrated probability from which a view passes its opinion on.
-            labels_per_exchange: About how many more pseudo-labels a view gives each time. They are
+            labels_per_exchange: How many more pseudo-labels a view may give each time. They are
                 drawn afresh, by hash, from all documents that it is sure about.
             max_examples: The most labelled documents that are learned from, chosen by hash. With
                 the last bound, it limits what the fitting process holds.
@@ -155,7 +155,7 @@ class QualityModel:
             classifiers, exchanged = _train(dict.fromkeys(VIEWS, seeds), unseen), []
             for number in range(1, exchanges + 1):
                 quota = number * labels_per_exchange
-                given = _pseudo_labels(unlabelled, classifiers, confidence, quota)
+                given = _pseudo_labels(unlabelled, classifiers, unseen, confidence, quota)
                 lessons = {
                     pupil: pa.concat_tables([seeds, given[teacher].cast(seeds.schema)])
                     for pupil, teacher in zip(VIEWS, reversed(VIEWS))
@@ -194,17 +194,32 @@ def _train(lessons: dict[str, pa.Table], unseen: _Rows) -> dict[str, _Classifier
     return classifiers
 
 
+def _skill(classifier: _Classifier, unseen: _Rows) -> float:
+    """The share of the base rate's log-loss that a classifier saves on rows it has not seen."""
+    odds = (unseen.labels.sum() + 1) / ((1 - unseen.labels).sum() + 1)
+    guessing = log_loss(np.full(len(unseen.labels), np.log(odds)), unseen.labels)
+    return float(1 - (log_loss(classifier.margins(unseen), unseen.labels) + 1) / (guessing + 1))
+
+
 def _pseudo_labels(
-    unlabelled: DataFrame, classifiers: dict[str, _Classifier], confidence: float, quota: int
+    unlabelled: DataFrame,
+    classifiers: dict[str, _Classifier],
+    unseen: _Rows,
+    confidence: float,
+    quota: int,
 ) -> dict[str, pa.Table]:
-    """Per view, about `quota` of the documents that it is sure about, with its labels."""
+    """Per view, up to about `quota` of the documents that it is sure about, with its labels.
+
+    A weak view is often sure by luck, so it passes on only the share that its skill warrants.
+    """
     chances = {view: _chance(classifiers[view].margin(F.col(view))) for view in VIEWS}
     sure = {view: F.abs(chance - 0.5) >= confidence - 0.5 for view, chance in chances.items()}
     n_sure = unlabelled.agg(*(F.count_if(sure[view]).alias(view) for view in VIEWS)).first()
     lot = F.col("draw") / 2.0**64 + 0.5
 
     def drawn(view: str) -> DataFrame:
-        rows = unlabelled.where((lot * n_sure[view] <= quota) & sure[view])
+        share = _skill(classifiers[view], unseen) * quota / max(n_sure[view], quota, 1)
+        rows = unlabelled.where((lot < share) & sure[view])
         return rows.withColumn("label", (chances[view] > 0.5).cast("int"))
 
     return {view: _fetch(drawn(view), 2 * quota) for view in VIEWS}
