@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealmart.llm import corpus, jaccard_join, token_store
+from mealmart.llm import corpus, fingerprints, jaccard_join, token_store
 from mealmart.llm.decontamination import mark_contamination
 from mealmart.llm.html_extraction import extract_main_text
 from mealmart.llm.language_id import LanguageModel
@@ -39,6 +39,12 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mark_contamination(docs, benchmark).select("doc_id", "contaminated", "matches")
 
 
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's fingerprint, to be subtracted from that of a later version."""
+    written = fingerprints.fingerprint(fingerprints.paragraph_digests("text"))
+    return corpus.read(spark, sf_dir, "documents").select("doc_id", written.alias("fingerprint"))
+
+
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of every page."""
     return extract_main_text(corpus.read(spark, sf_dir, "pages"))
@@ -82,6 +88,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         (F.col("score") >= GOOD_FROM).alias("keep"),
         "content_score",
         "metadata_score",
+        corpus.held_out().alias("held_out"),
     )
 
 
