@@ -3,8 +3,12 @@
 Every stage takes (spark, docs, sf_dir) and works on all rows and whole texts that the stage before
 it kept. All but the last return the columns of `documents`; further input columns are ignored, and
 an empty table passes through as an empty one. This module belongs to `mealmart.llm`.
+
+    python corpus_pipeline.py CORPUS STORE
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,8 @@ from mealmart.llm.jaccard_join import near_duplicate_classes
 from mealmart.llm.language_id import LanguageModel
 from mealmart.llm.queries import production_mix, store_and_describe
 from mealmart.operators.dedup import first_per_key
-from mealmart.runtime.scratch import materialize
+from mealmart.runtime.scratch import materialize, scope
+from mealmart.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.5
 # The share of the tokens that the mix keeps. It draws no document twice, so that doc_id stays a key
@@ -77,9 +82,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, stages: list = STAGES) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written as Parquet and read again."""
     docs = corpus.read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name, supersedes=docs)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline into a token store that stays, and remove everything else that it made."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("store", help="new folder for the token ids")
+    parser.add_argument("--tokenizer-dir", help="default: the variable TOKENIZER_DIR")
+    args = parser.parse_args()
+    spark = build_session("mealmart corpus pipeline")
+    with scope(spark):
+        store_and_describe(run(spark, args.corpus, STAGES[:-1]), args.store, args.tokenizer_dir)
+
+
+if __name__ == "__main__":
+    main()
