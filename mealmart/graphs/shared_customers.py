@@ -48,7 +48,7 @@ def closest_neighbours(
 
         last_places = _closest(pairs, sizes, count, min_shared).where(f"neighbour_rank = {count}")
         floors = last_places.select("r_id", F.col("overlap").alias("floor"))
-        proposed = _unordered(roamer_candidates(walks, partners, floors, min_shared))
+        proposed = _unordered(roamer_candidates(walks, partners, floors, count, min_shared))
         further = _with_roamers(pairs.limit(0), proposed.join(pairs, list(_PAIR), "anti"), walks)
         pairs = pairs.unionByName(further)
     return _closest(pairs, sizes, count, min_shared)
@@ -77,7 +77,7 @@ def walk_roamers(visits: DataFrame, roamers: DataFrame, sizes: DataFrame) -> Dat
 
 
 def roamer_candidates(
-    walks: DataFrame, partners: DataFrame, floors: DataFrame, min_shared: int
+    walks: DataFrame, partners: DataFrame, floors: DataFrame, count: int, min_shared: int
 ) -> DataFrame:
     """Pairs that include every top-list entry whose common customers are all roamers.
 
@@ -86,6 +86,7 @@ def roamer_candidates(
     pair, so only the smallest of them, the `partners`, can be in its top list. A restaurant looks
     at a roamer's partners only if it has enough roamers up to there to reach its `floor`. A pair is
     proposed at its last common roamer of a block only, and only if its masks leave it a chance.
+    Where the masks give the exact count, every task keeps just a restaurant's `count` best pairs.
     """
     enough = F.col("n_so_far") >= min_shared
     floor = or_default("floor", 0.0)
@@ -98,13 +99,17 @@ def roamer_candidates(
 
     common = own.mask.bitwiseAND(other.mask)
     is_last = common - F.col("bit") < F.col("bit")
-    most = F.bit_count(common) + F.least(in_earlier_blocks(own), in_earlier_blocks(other))
-    has_chance = (most >= min_shared) & (most / (F.col("size") + other.size - most) >= floor)
-    return (
+    unseen = F.least(in_earlier_blocks(own), in_earlier_blocks(other))
+    most = F.bit_count(common) + unseen
+    ceiling = most / (F.col("size") + other.size - most)
+    hopeful = (
         tiled_join(materialize(askers, "askers"), offered, "user_id")
-        .where(is_last & has_chance)
-        .select("r_id", other.r_id.alias("other_r_id"))
+        .where(is_last & (other.r_id != F.col("r_id")) & (most >= min_shared) & (ceiling >= floor))
+        .select("r_id", other.r_id, ceiling, F.when(unseen > 0, other.r_id))
+        .toDF(*_PAIR, "ceiling", "in_doubt")
     )
+    best_first = [F.desc("ceiling"), "other_r_id"]
+    return top_per_key(hopeful, ["r_id", "in_doubt"], best_first, count, "rank").select(*_PAIR)
 
 
 def _closest(pairs: DataFrame, sizes: DataFrame, count: int, min_shared: int) -> DataFrame:

@@ -92,7 +92,7 @@ def test_many_roamers_propose_few_pairs_and_none_twice(spark, monkeypatch):
     monkeypatch.setattr(shared_customers, "roamer_candidates", recording)
     can_share = sum(size >= 2 for size in Counter(r_id for _, r_id in orders).values())
     assert shared_customers.closest_neighbours(visits_of(spark, orders)).count() == 5 * can_share
-    assert len(set(proposals)) == len(proposals) < 50 * restaurants
+    assert len(set(proposals)) == len(proposals) <= 5 * restaurants
 
 
 def test_customers_of_every_restaurant_do_not_make_all_pairs(spark):
