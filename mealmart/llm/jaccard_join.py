@@ -1,7 +1,9 @@
 """An exact Jaccard self-join on word shingles, through a token-group matrix.
 
 1. Documents with equal shingle sets become one set.
-2. A set with too many shingles that nobody else has can link with nothing, and is settled.
+2. A set with too many shingles that nobody else has can link with nothing, and is settled. Sets
+   of one size that differ only in such shingles, as pages from one form do, are twins: they link
+   with the same sets, so one of them stands for all.
 3. The other sets are partitioned into bounded groups of similar ones. A row of the matrix is a
    group with the union of its shingles.
 4. A set's overlap with that union bounds its overlap with every member. A group is opened, and its
@@ -71,12 +73,15 @@ def _classes(texts: DataFrame, width: int, percent: int, group_sets: int) -> Dat
     sets = materialize(_distinct_sets(profiles, percent), "sets")
     rows = materialize(profiles.select("doc_id", "n_shingles", "digest"), "rows", profiles)
 
-    members = _rare_shingles_first(texts, sets.where("may_link"), width, percent)
-    matrix = materialize(_token_group_matrix(members, percent, group_sets), "matrix", members)
+    ranked = _rare_shingles_first(texts, sets.where("may_link"), width, percent)
+    twins = materialize(_twins(ranked, percent), "twins")
+    eldest = twins.where("set_id = eldest").select("set_id", F.col("n_alike").alias("n_copies"))
+    members = ranked.drop("n_copies").join(eldest, "set_id")
+    matrix = materialize(_token_group_matrix(members, percent, group_sets), "matrix", ranked)
     with temporary_settings(texts.sparkSession, _WIDE_ROWS):
         links = materialize(_links(matrix, percent), "set-links")
 
-    return lookup(rows, _outcomes(sets, links), "digest").select(
+    return lookup(rows, _outcomes(sets, twins, links), "digest").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -160,7 +165,23 @@ def _rare_shingles_first(texts: DataFrame, sets: DataFrame, width: int, percent:
         .join(sets.select("set_id", "n_shingles", "n_copies"), "set_id")
         .where(F.size("shared") >= _least_overlap(percent))
     )
-    return materialize(ranked.withColumn("anchor", _anchor(F.col("shared"))), "members", contents)
+    likeness = F.struct(*(F.xxhash64(F.lit(n), "n_shingles", "shared.shingle") for n in range(2)))
+    marks = {"anchor": _anchor(F.col("shared")), "likeness": likeness}
+    return materialize(ranked.withColumns(marks), "members", contents)
+
+
+def _twins(ranked: DataFrame, percent: int) -> DataFrame:
+    """Per set: its `eldest` twin, the rows of all twins, and its links to rows of other twins."""
+    kinds = ranked.groupBy("likeness").agg(
+        F.min("set_id").alias("eldest"), F.sum("n_copies").alias("n_alike")
+    )
+    overlap = F.size("shared").cast("bigint")
+    close = 100 * overlap >= percent * (2 * F.col("n_shingles") - overlap)
+    own = ranked.select("set_id", "likeness", "n_copies", close.cast("int").alias("close"))
+    n_twin_links = F.col("close") * (F.col("n_alike") - F.col("n_copies"))
+    return lookup(own, kinds, "likeness").select(
+        "set_id", "eldest", "n_alike", n_twin_links.alias("n_twin_links")
+    )
 
 
 def _anchor(shared: Column) -> Column:
@@ -292,12 +313,21 @@ def _summarise(linked: np.ndarray, queries: _Sets, group: _Sets) -> np.ndarray:
     return summary[:, summary[2] > 0]
 
 
-def _outcomes(sets: DataFrame, links: DataFrame) -> DataFrame:
+def _outcomes(sets: DataFrame, twins: DataFrame, links: DataFrame) -> DataFrame:
     """The component and the links of every set that has a copy or a link."""
-    roots = component_roots(links.select("set_id", "hub")).toDF("set_id", "root")
-    degrees = links.groupBy("set_id").agg(F.sum("n_linked").alias("n_linked"))
+    roots = component_roots(links.select("set_id", "hub")).toDF("eldest", "root")
+    degrees = links.groupBy("set_id").agg(F.sum("n_linked")).toDF("eldest", "n_linked")
+    reaching = (
+        lookup(twins, materialize(degrees.join(roots, "eldest", "left"), "degrees"), "eldest")
+        .select(
+            "set_id",
+            F.coalesce("root", "eldest").alias("root"),
+            (F.col("n_twin_links") + or_default("n_linked", 0)).alias("n_linked"),
+        )
+        .where(F.col("n_linked") > 0)
+    )
     linked = (
-        sets.join(degrees.join(roots, "set_id", "left"), "set_id", "left")
+        sets.join(reaching, "set_id", "left")
         .select(
             "digest",
             "first_id",

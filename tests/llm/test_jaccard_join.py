@@ -53,6 +53,24 @@ def test_classes_and_links_equal_brute_force(spark, width, percent, group_sets):
     assert_same_rows(result, brute_force(rows, width, percent))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_pages_from_one_form_are_not_compared_in_pairs(spark):
+    # Besides 20 common shingles, each page has 2 or 3 of its own. With 3, pages do not link with
+    # each other, but they do with a blank form.
+    def filled(form, doc_id, n_own):
+        own = [f"{doc_id}"] * n_own
+        return doc_id, " ".join([*(f"{form}{place}" for place in range(24)), *own])
+
+    many = 100_000
+    rows = [filled("a", doc_id, 2) for doc_id in range(many)]
+    rows += [filled("b", -1, 3), filled("b", -2, 3), filled("b", -2, 3)]
+    rows += [filled("c", -3, 3), filled("c", -4, 3), filled("c", -5, 0)]
+    expected = [(doc_id, 22, 0, many - 1) for doc_id in range(many)]
+    expected += [(-1, 23, -1, 0), (-2, 23, -2, 1), (-2, 23, -2, 1)]
+    expected += [(-3, 23, -5, 1), (-4, 23, -5, 1), (-5, 20, -5, 2)]
+    assert_same_rows(near_duplicate_classes(documents(spark, rows)), expected)
+
+
 def test_odd_rows_and_the_threshold(spark):
     long_text = " ".join(map(str, range(300_004)))
     expected = [
