@@ -7,10 +7,12 @@ other, and each needs to be held against the earliest only: no pairs are listed.
 A line of n characters has 2n + 1 variants for one edit, and nearly none has a partner. They are
 therefore emitted in bundles. A bundle stands for all variants whose last gap lies in one stretch of
 the line, and its key is the hash of everything outside the stretch. Only bundles that several
-lines share are unfolded: halves into blocks, blocks into single variants. No equal variants are
-missed, and a very long line is never hashed once per character.
+lines share are unfolded: halves into ever smaller blocks, and at last into single variants. No
+equal variants are missed, and the work on a line grows only in proportion to its length.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from mealmart.runtime.scratch import distil, materialize
 
 # No line holds a line break, so it can stand for a gap.
 _GAP = "\n"
+# A bundle is unfolded into at most about this many at a time.
+_FAN_OUT = 64
 
 
 def deduplicate_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
@@ -99,21 +103,21 @@ def _suspects(texts: DataFrame, originals: DataFrame) -> DataFrame:
     def fetch(lines: Column) -> Column:
         return F.transform("wanted", lambda one: one.withField("line", lines[one.place.line_no]))
 
-    fetched = texts.join(wanted, "doc").select(F.inline(let(F.split("text", "\n"), fetch)))
-    return materialize(fetched, "suspect-lines")
+    holders = texts.join(wanted, "doc").dropDuplicates(["doc"])
+    return materialize(holders.select(F.inline(let(F.split("text", "\n"), fetch))), "suspect-lines")
 
 
 def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
     """The places of the lines that are within the edit bound of an earlier one."""
     bundle = F.struct("key", "stretch", "n_gaps")
     halves = suspects.select("place", "keys", F.inline(_halves(F.col("line"), max_edits)))
-    blocks = halves.where(F.array_contains("keys", F.col("key"))).select(
-        "place", F.inline(_unfold(bundle, F.sqrt("n_gaps")))
-    )
-    variants = _shared(materialize(blocks, "line-blocks")).select(
-        "place", F.explode(_unfold(bundle, F.lit(1)).key).alias("key")
-    )
-    variants = materialize(variants, "line-variants")
+    bundles = halves.where(F.array_contains("keys", F.col("key")))
+    longest = suspects.agg(F.max(F.length("line"))).first()[0] or 1
+    for steps_left in range(math.ceil(math.log(longest / 2, _FAN_OUT)), 1, -1):
+        blocks = F.inline(_unfold(bundle, F.pow("n_gaps", 1 - 1 / steps_left)))
+        bundles = _shared(materialize(bundles.select("place", blocks), "line-blocks"))
+    single = F.explode(_unfold(bundle, F.lit(1)).key).alias("key")
+    variants = materialize(bundles.select("place", single), "line-variants")
     earliest = (
         variants.groupBy("key")
         .agg(F.min("place").alias("earliest"), F.count("*").alias("n_lines"))
@@ -125,7 +129,7 @@ def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
         .select("place", "earliest")
         .distinct()
     )
-    lines = suspects.select("place", "line").distinct()
+    lines = suspects.select("place", "line")
     later = materialize(pairs.join(lines, "place"), "line-pairs")
     return (
         lookup(later, lines.toDF("earliest", "other"), "earliest", "inner", spread_by=["place"])
