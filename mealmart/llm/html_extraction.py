@@ -10,7 +10,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -26,6 +26,7 @@ from mealmart.runtime.scratch import materialize
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
+_COHORT_CHARS = 16_000_000
 # Unnamed `div` siblings are different parts of the layout, unless there are more than this.
 _LAYOUT_DIVS = 6
 # Longer lists of unlike siblings are aligned in stretches of this many, to keep the time linear.
@@ -67,8 +68,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
         slices = (batch[at : at + 16] for batch in batches for at in range(0, len(batch), 16))
         rows = (row for some in slices for row in some.to_pylist())
         for _, members in groupby(rows, itemgetter("cohort")):
-            # Only repeated rows can overfill a cohort; it is then worked off in parts.
-            while part := list(islice(members, 4 * cohort_pages)):
+            for part in _parts(members, 4 * cohort_pages):
                 for row, text in zip(part, main_texts([row["html"] or "" for row in part])):
                     row["text"] = text
                 yield pa.RecordBatch.from_pylist(part, _RESULT)
@@ -87,6 +87,18 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     )
 
 
+def _parts(pages: Iterator[dict], max_pages: int) -> Iterator[list[dict]]:
+    """A cohort, cut in parts if repeated rows or very long pages make it too large to hold."""
+    part, size = [], 0
+    for page in pages:
+        if len(part) == max_pages or size > _COHORT_CHARS:
+            yield part
+            part, size = [], 0
+        part.append(page)
+        size += len(page["html"] or "")
+    yield part
+
+
 def main_texts(htmls: Sequence[str]) -> list[str]:
     """Induce a wrapper from some pages and apply it to each of them."""
     wrapper = _Slot("body")
