@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from mealmart.incremental import versions
 from mealmart.operators import cleaning, summaries
 from mealmart.operators.dedup import without_redeliveries
-from mealmart.operators.joins import lookup
 from mealmart.operators.sequences import Sequences
 from mealmart.runtime import files, scratch
 from mealmart.schemas import MENU
@@ -48,7 +47,8 @@ class MenuStore:
             entries = changed.drop("before")
             both_ends = F.explode(F.array_compact(F.array("r_id", "before.r_id")))
             affected = changed.select(both_ends.alias("r_id")).distinct()
-            their_menus = lookup(self.menu.read(), affected, "r_id", "left_semi")
+            listed = self.summary.read(affected).select(F.explode("menu_ids").alias("menu_id"))
+            their_menus = self.menu.read(scratch.materialize(listed, "entries"))
             merged = their_menus.join(entries, "menu_id", "left_anti").unionByName(entries)
             self.summary.merge(summaries.restaurant_menu_summary(merged), delete=affected)
             self.menu.merge(entries)

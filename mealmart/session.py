@@ -19,6 +19,8 @@ SETTINGS = {
 _START_SETTINGS = {
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and side-by-side jobs generate more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Wide shuffles report average block sizes, which hides skew, unless a block stands out so much.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
 }
