@@ -10,7 +10,7 @@ import uuid
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
-from itertools import pairwise
+from itertools import compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -29,9 +29,11 @@ _START_COLUMNS = "shard int, shard_start bigint"
 _CHUNK_BYTES = 1024 * 1024
 # A worker forgets the words that it has encoded once it holds this many of their ids.
 _REMEMBERED_IDS = 12_000_000
-# New words are encoded some hundred in one text, with this rare character between them.
 _WORDS_AT_ONCE = 256
-_DIVIDER = "\x01"
+# The ending of the vocabulary's tokens that close a word, if it marks them.
+_WORD_END = "</w>"
+# These are encoded apart from the letters before them, or each would make a known word new again.
+_PUNCTUATION = b'!"#$%&()*,-./:;?@[]_'
 
 
 def write_token_store(
@@ -52,7 +54,8 @@ def write_token_store(
     Args:
         tokenizer_file: A JSON file of the `tokenizers` library on the machine that submits the job.
         word_by_word: Encode each distinct word once per worker, which is several times faster. It
-            is for tokenizers that drop white space and never look across it.
+            is for tokenizers that drop white space and never look across it, nor from a letter to
+            a punctuation mark.
         index_stride: Rows per entry of the row index and per Bloom filter; at least 1,000.
     """
     spark = docs.sparkSession
@@ -128,7 +131,7 @@ class _Encoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lists = [self._ids(text) for text in texts]
-        return np.concatenate(lists), np.cumsum([0, *map(len, lists)])
+        return np.concatenate([np.empty(0, np.int32), *lists]), np.cumsum([0, *map(len, lists)])
 
     def _ids(self, text: str) -> np.ndarray:
         (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -140,13 +143,14 @@ class _WordEncoder(_Encoder):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
-        self.divider = self._ids(_DIVIDER)
+        tokens = map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1))
+        self.closes_word = np.array([(token or "").endswith(_WORD_END) for token in tokens])
         self._forget()
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if len(self.pool) > _REMEMBERED_IDS:
             self._forget()
-        words = Words.between_spaces(texts, fold_case=False)
+        words = Words.between_spaces(texts, fold_case=False, marks=_PUNCTUATION)
         coded = pa.array(words.hashes()).dictionary_encode()
         distinct, kinds = coded.dictionary.to_numpy(), coded.indices.to_numpy()
         examples = np.empty(len(distinct), np.int64)
@@ -173,23 +177,30 @@ class _WordEncoder(_Encoder):
             row = (words.symbols - 1).astype(np.uint8).tobytes()
             edges = zip(words.starts[examples[new]].tolist(), words.ends[examples[new]].tolist())
             spelt = [row[start:end].decode() for start, end in edges]
-            firsts = range(0, len(spelt), _WORDS_AT_ONCE)
-            encoded = (self._encode_words(spelt[at : at + _WORDS_AT_ONCE]) for at in firsts)
-            ids, lengths = map(np.concatenate, zip(*encoded))
-            entries[new] = (len(self.pool) + np.cumsum(lengths) - lengths) * 2**32 + lengths
+            entries[new] = self._learn(spelt)
             self.hashes = np.insert(self.hashes, places[new], hashes[new])
             self.entries = np.insert(self.entries, places[new], entries[new])
-            self.pool = np.concatenate([self.pool, ids])
         return entries
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words and the number of each word's ids."""
-        ids = self._ids(f" {_DIVIDER} ".join(words))
-        dividers = np.flatnonzero(ids == self.divider[0]) if len(self.divider) == 1 else None
-        if dividers is None or len(dividers) != len(words) - 1:
-            ids, bounds = super().encode(words)
-            return ids, np.diff(bounds)
-        return np.delete(ids, dividers), np.diff(dividers, prepend=-1, append=len(ids)) - 1
+    def _learn(self, words: list[str]) -> np.ndarray:
+        """Add the words' ids to the pool and return their entries."""
+        is_plain = np.fromiter(map(str.isalpha, words), bool)
+        plain, others = (list(compress(words, wanted)) for wanted in (is_plain, ~is_plain))
+        firsts = range(0, len(plain), _WORDS_AT_ONCE)
+        parts = [self._encode_plain(plain[at : at + _WORDS_AT_ONCE]) for at in firsts]
+        ids, bounds = zip(*parts, super().encode(others))
+        lengths = np.concatenate([np.diff(edges) for edges in bounds])
+        starts = len(self.pool) + np.cumsum(lengths) - lengths
+        self.pool = np.concatenate([self.pool, *ids])
+        entries = np.empty(len(words), np.int64)
+        entries[np.argsort(~is_plain, kind="stable")] = starts * 2**32 + lengths
+        return entries
+
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words of letters are encoded as one text, if its tokens show where each ends."""
+        ids = self._ids(" ".join(words))
+        ends = np.flatnonzero(self.closes_word[ids]) + 1
+        return (ids, np.append(0, ends)) if len(ends) == len(words) else super().encode(words)
 
 
 @lru_cache(maxsize=1)
@@ -225,9 +236,9 @@ def _encode_shard(
 
 
 def _require_independent_words(tokenizer: Tokenizer) -> None:
-    words = ["Two", "plates,", "hot."]
+    text, words = "Two \n plates, hot.", ["Two", "plates", ",", "hot", "."]
     encoder = _Encoder(tokenizer)
-    if not np.array_equal(encoder.encode([" \n".join(words)])[0], encoder.encode(words)[0]):
+    if not np.array_equal(encoder.encode([text])[0], encoder.encode(words)[0]):
         raise ValueError("this tokenizer keeps white space, so it cannot encode word by word")
 
 

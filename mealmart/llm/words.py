@@ -1,5 +1,6 @@
 """Finding and hashing the words of many texts at once."""
 
+import string
 import sys
 import unicodedata
 from collections.abc import Sequence
@@ -8,6 +9,7 @@ from functools import cache, cached_property
 import numpy as np
 
 _ASCII_SPACES = list(b" \t\n\v\f\r")
+_ASCII_LETTERS = string.ascii_letters.encode()
 # Unicode has no letters beyond its fourth plane.
 _LAST_LETTER = 0x3FFFF
 _SYMBOL_BITS = 21
@@ -21,26 +23,31 @@ class Words:
         bounds: The words of text `i` are those from `bounds[i]` up to `bounds[i + 1]`.
     """
 
-    def __init__(self, symbols: np.ndarray, text_lengths: Sequence[int]):
+    def __init__(
+        self, symbols: np.ndarray, text_lengths: Sequence[int], cuts: np.ndarray | bool = False
+    ):
+        """`cuts` tells, for each pair of neighbouring symbols, whether a word ends there anyway."""
         inside = symbols != 0
-        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         self.symbols = symbols
-        self.starts, self.ends = edges[::2].copy(), edges[1::2].copy()
+        self.starts = np.flatnonzero((inside[1:] > inside[:-1]) | cuts) + 1
+        self.ends = np.flatnonzero((inside[1:] < inside[:-1]) | cuts) + 1
         self.bounds = np.searchsorted(self.starts, np.cumsum([0, *(n + 1 for n in text_lengths)]))
 
     @classmethod
-    def between_spaces(cls, texts: Sequence[str], fold_case: bool) -> "Words":
+    def between_spaces(cls, texts: Sequence[str], fold_case: bool, marks: bytes = b"") -> "Words":
         """Runs of anything but ASCII white space. A symbol is a UTF-8 byte plus one.
 
         Args:
             fold_case: Read A to Z as a to z.
+            marks: Characters that begin a new word where they follow a letter from A to Z.
         """
         encoded = [text.encode() for text in texts]
         row = b" ".join([b"", *encoded, b""])
         table = np.arange(1, 257, dtype=np.uint16)
         table[_ASCII_SPACES] = 0
         symbols = table.take(np.frombuffer(row.lower() if fold_case else row, np.uint8))
-        return cls(symbols, [len(text) for text in encoded])
+        cuts = _is_among(row, _ASCII_LETTERS)[:-1] & _is_among(row, marks)[1:] if marks else False
+        return cls(symbols, [len(text) for text in encoded], cuts)
 
     @classmethod
     def of_letters(cls, texts: Sequence[str]) -> "Words":
@@ -102,6 +109,10 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
+def _is_among(row: bytes, characters: bytes) -> np.ndarray:
+    return np.frombuffer(row.translate(bytes(byte in characters for byte in range(256))), bool)
+
+
 @cache
 def _letter_table() -> np.ndarray:
     table = np.zeros(sys.maxunicode + 1, np.uint32)
