@@ -278,10 +278,14 @@ def _body(blocks: list[_Block]) -> tuple[Node, ...] | None:
     """The path to the element with the most varying text, on this page and on its like."""
     headlines = [block for block in blocks if block.is_headline() and not block.slot.is_template]
     headed = {block.container_path()[-1] for block in headlines}
+    articles = {node for block in blocks for node in block.path if node.tag == "article"}
+    if len(articles) > 1:
+        # Teasers and comments are `article` elements too, but they lack the page's headline.
+        articles &= {node for block in headlines for node in block.path}
     weights: Counter[tuple[Node, ...]] = Counter()
     for block in blocks:
         path = block.container_path()
-        declared = any(node.tag in ("article", "main") for node in path)
+        declared = any(node.tag == "main" or node in articles for node in path)
         if declared or not block.slot.is_menu:
             near_headline = not headed.isdisjoint(path[1:][-2:])
             weights[path] += _weight(block) * _DECLARED**declared * _NEAR_HEADLINE**near_headline
@@ -298,14 +302,8 @@ def _weight(block: _Block) -> float:
 
 
 def _around(body: tuple[Node, ...], blocks: list[_Block]) -> list[_Block]:
-    """Without an `article` element: the body and its siblings of one kind, from the headline on."""
-    *above, container = body
-    if not above:
-        parts = {container}
-    elif container.label == "div" and all(child.tag == TEXT for child in container.children):
-        parts = {child for child in above[-1].children if child.label == "div"}
-    else:
-        parts = set(next(run for run in _runs(above[-1]) if container in run))
+    """Without an `article` element: the body and its further parts, from the headline on."""
+    parts = _parts_of_body(*body[-2:]) if len(body) > 1 else set(body)
     inside = [at for at, block in enumerate(blocks) if not parts.isdisjoint(block.path)]
     headlines = [
         at
@@ -313,3 +311,18 @@ def _around(body: tuple[Node, ...], blocks: list[_Block]) -> list[_Block]:
         if block.is_headline() and not block.is_constant(_WITNESSES)
     ]
     return blocks[min(inside[:1] + headlines[-1:]) : inside[-1] + 1]
+
+
+def _parts_of_body(parent: Node, body: Node) -> set[Node]:
+    """The body with its siblings of the same kind, and those of plain prose under one headline."""
+
+    def holds_only(label: str, node: Node) -> bool:
+        return all(child.label == label for child in node.children)
+
+    has_kind = body.label != "div" or holds_only(TEXT, body)
+    is_story = parent.tag != "body" and any(child.tag == "h1" for child in parent.children)
+    return {body} | {
+        sibling
+        for sibling in parent.children
+        if (has_kind and sibling.label == body.label) or (is_story and holds_only(PROSE, sibling))
+    }

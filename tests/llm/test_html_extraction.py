@@ -28,6 +28,11 @@ LAYOUTS = {
         "<div>{links}</div>{banner}<div><div><h1>{title}</h1>{body}<p>Follow us for more.</p></div>"
         "<div>{advert}</div></div><div><p>{terms}</p></div>"
     ),
+    "teasers": (
+        "<div class='a'><h1>{title}</h1><div class='b'>{body}</div><div class='ad'>{advert}</div>"
+        "<div class='c'>{rest}</div></div><div class='d'><article><p>{advert}</article>"
+        "<article><p>{advert} too</article></div>"
+    ),
     "table": (
         "<form><table><tr><td class='l'>{links}<td class='m'><h1>{title}</h1>{body}"
         "<tr><td class='f'>Made with care</table></form>"
@@ -40,9 +45,11 @@ def page(dice, layout):
     title = prose(dice, 5)
     paragraphs = [prose(dice, dice.randint(20, 60)) for _ in range(dice.randint(1, 7))]
     comment = "<div class='u'><div class='n'>{}</div><div class='t'><p>{}</p></div></div>"
+    marked, cut = [f"<p>{text}" for text in paragraphs], 2 if "{rest}" in LAYOUTS[layout] else 9
     html = LAYOUTS[layout].format(
         title=title,
-        body="".join(f"<p>{paragraph}" for paragraph in paragraphs) + "</p>",
+        body="".join(marked[:cut]) + "</p>",
+        rest="".join(marked[cut:]),
         links="".join(f"<a href='/'>{prose(dice, 3)}</a> " for _ in range(dice.randint(3, 9))),
         advert=prose(dice, 12),
         banner=dice.choice(["", "<div>Sale ends soon</div>"]),
