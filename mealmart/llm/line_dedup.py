@@ -60,8 +60,8 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
             n_near.alias("n_near_copies"),
         )
 
-    judged = equi_join(keyed, verdicts.toDF(doc, verdict), [doc])
-    return attach(judged, let(F.split("text", "\n"), cut)).drop(doc, verdict)
+    decided = equi_join(keyed, verdicts.toDF(doc, verdict), [doc])
+    return attach(decided, let(F.split("text", "\n"), cut)).drop(doc, verdict)
 
 
 def _verdicts(texts: DataFrame, max_edits: int) -> DataFrame:

@@ -32,7 +32,7 @@ _POOLED_WEIGHT = 0.5
 _PRIOR_WEIGHT = 0.5
 # One example in this many is kept from the choice of terms, to calibrate on.
 _CALIBRATION_FOLDS = 5
-_RESULT = "score double, evidence array<struct<example: string, toxic: int, similarity: double>>"
+_RESULT = "score double, evidence array<struct<example: bigint, toxic: int, similarity: double>>"
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,7 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """`docs` with `score`, the chance that the whole text is toxic, and its `evidence`.
 
-        The evidence lists the nearest examples, closest first: each one's doc_id as text, label and
+        The evidence lists the nearest examples, closest first: each one's doc_id, label and
         cosine. Equally near ones are taken in a fixed order. A null or empty text, like any without
         a known term, has no evidence and gets the calibrated base rate. Equal texts score equally,
         columns named like the results are replaced, and an empty table stays empty.
@@ -137,8 +137,8 @@ class ToxicityModel:
     def _assess(self, vector: Vector) -> tuple[float, list[tuple]]:
         found, cosines = self.index.nearest(vector, self.neighbours)
         score = sigmoid(self.slope * self._log_odds(found, cosines) + self.intercept)
-        names = map(str, self.example_ids[found].tolist())
-        return float(score), list(zip(names, self.example_labels[found].tolist(), cosines.tolist()))
+        evidence = (self.example_ids[found], self.example_labels[found], cosines)
+        return float(score), list(zip(*(column.tolist() for column in evidence)))
 
     def _log_odds(self, found: np.ndarray, cosines: np.ndarray) -> float:
         weights = np.square(cosines)

@@ -82,8 +82,8 @@ def test_the_evidence_is_the_nearest_examples_by_cosine(spark, corpus, model):
         nearest = sorted(cosines[cosines > 0], reverse=True)[: model.neighbours]
         assert [found.similarity for found in row.evidence] == pytest.approx(nearest)
         for found in row.evidence:
-            assert found.toxic == corpus[int(found.example)][2]
-            assert found.similarity == pytest.approx(cosines[int(found.example)])
+            assert found.toxic == corpus[found.example][2]
+            assert found.similarity == pytest.approx(cosines[found.example])
 
 
 def test_odd_rows(spark, model):
