@@ -83,18 +83,22 @@ def by_r_id(restaurants: DataFrame) -> DataFrame:
 
 def menu_with_dishes(menu: DataFrame, food: DataFrame) -> DataFrame:
     """The menu entries whose dish is in the catalogue, with its name and diet flag."""
-    return lookup(menu.withColumnRenamed("cuisine", "menu_cuisine"), food, "f_id", "inner")
+    entries = menu.withColumnRenamed("cuisine", "menu_cuisine")
+    return lookup(entries, food, "f_id", "inner", spread_by=["menu_id"])
 
 
-def menu_with_restaurants(menu: DataFrame, restaurants: DataFrame) -> DataFrame:
+def menu_with_restaurants(
+    menu: DataFrame, restaurants: DataFrame, keys_like: DataFrame | None = None
+) -> DataFrame:
     """The menu entries whose restaurant is listed, with its details. Nulls stay null."""
     details = _detail_table(by_r_id(restaurants), "r_id", RESTAURANT_DETAILS)
-    return lookup(menu.withColumnRenamed("cuisine", "menu_cuisine"), details, "r_id", "inner")
+    entries = menu.withColumnRenamed("cuisine", "menu_cuisine")
+    return lookup(entries, details, "r_id", "inner", spread_by=["menu_id"], keys_like=keys_like)
 
 
 def menu_restaurant_master(menu: DataFrame, food: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Menu entries with their dish and restaurant. An entry that lacks either is left out."""
-    return menu_with_restaurants(menu_with_dishes(menu, food), restaurants)
+    return menu_with_restaurants(menu_with_dishes(menu, food), restaurants, keys_like=menu)
 
 
 def orders_users_master(orders: DataFrame, users: DataFrame) -> DataFrame:
