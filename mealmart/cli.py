@@ -135,7 +135,7 @@ def _erase(spark: SparkSession, args: Arguments) -> None:
     """Carry out the deletion requests of an account delivery in the output of a transform."""
     files.require(spark, args.delivery, "delivery")
     delivery = spark.read.schema(as_ddl(USER_UPDATES.columns)).parquet(args.delivery)
-    erasure.erase_customers(OutputFolder(spark, args.output), erasure.requested_ids(delivery))
+    erasure.carry_out_requests(OutputFolder(spark, args.output), delivery)
 
 
 def _update(spark: SparkSession, args: Arguments) -> None:

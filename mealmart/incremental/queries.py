@@ -39,8 +39,7 @@ def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is named in the stored tables once all requests for deletion have been carried out."""
     named = (tables.ORDERS_USERS_MASTER, tables.COMPLETE_MASTER, tables.USER_BEHAVIOR_SUMMARY)
     output = transform_snapshot(spark, data_dir, named)
-    requests = erasure.requested_ids(Snapshot(spark, data_dir).raw(USER_UPDATES))
-    erasure.erase_customers(output, requests)
+    erasure.carry_out_requests(output, Snapshot(spark, data_dir).raw(USER_UPDATES))
     return reports.named_customers(output)
 
 
