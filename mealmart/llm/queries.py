@@ -13,6 +13,7 @@ from mealmart.llm.line_dedup import deduplicate_lines
 from mealmart.llm.mixing import Level, Mix
 from mealmart.llm.quality import QualityModel
 from mealmart.llm.toxicity import ToxicityModel
+from mealmart.llm.workers import frugal
 from mealmart.runtime import scratch
 
 TOXIC_FROM = 0.3
@@ -132,7 +133,9 @@ def store_and_describe(
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     token_store.write_token_store(docs, folder, tokenizer_file, END_ID, word_by_word=True)
     stored = token_store.read_token_store(spark, folder)
-    return stored.withColumn("ids_crc32", token_store.ids_crc32("ids")).drop("ids")
+    described = stored.withColumn("ids_crc32", token_store.ids_crc32("ids")).drop("ids")
+    with frugal(spark):
+        return scratch.materialize(described, "token-index")
 
 
 def _training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:

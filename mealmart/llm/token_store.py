@@ -6,12 +6,10 @@ stripes in parallel and a search for some documents skips nearly all of them. `s
 per shard with the number of ids before it; it is written last and so marks a complete store.
 """
 
-import uuid
 import zlib
 from collections.abc import Iterator, Sequence
-from functools import lru_cache, partial
+from functools import partial
 from itertools import compress, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -59,17 +57,13 @@ def write_token_store(
         index_stride: Rows per entry of the row index and per Bloom filter; at least 1,000.
     """
     spark = docs.sparkSession
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    tokenizer = Tokenizer.from_file(tokenizer_file)
     if word_by_word:
-        _require_independent_words(Tokenizer.from_str(definition))
+        _require_independent_words(tokenizer)
     ship_package(spark)
-    encode = partial(
-        _encode_shard,
-        definition=spark.sparkContext.broadcast(definition),
-        job=uuid.uuid4().hex,
-        end_id=end_id,
-        word_by_word=word_by_word,
-    )
+    # A worker keeps a broadcast value, and so the words it has learned, just for this job.
+    encoder = spark.sparkContext.broadcast((_WordEncoder if word_by_word else _Encoder)(tokenizer))
+    encode = partial(_encode_shard, encoder=encoder, end_id=end_id)
     shards = (
         docs.select("doc_id", "text")
         .repartitionByRange("doc_id")
@@ -203,24 +197,14 @@ class _WordEncoder(_Encoder):
         return (ids, np.append(0, ends)) if len(ends) == len(words) else super().encode(words)
 
 
-@lru_cache(maxsize=1)
-def _encoder(job: str, definition: str, word_by_word: bool) -> _Encoder:
-    """A worker's encoder, which its tasks of one job share."""
-    return (_WordEncoder if word_by_word else _Encoder)(Tokenizer.from_str(definition))
-
-
 def _encode_shard(
-    batches: Iterator[pa.RecordBatch],
-    definition: Broadcast,
-    job: str,
-    end_id: int,
-    word_by_word: bool,
+    batches: Iterator[pa.RecordBatch], encoder: Broadcast, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     offset = 0
     for batch in batches:
-        encoder, done = _encoder(job, definition.value, word_by_word), 0
+        done = 0
         for texts in chunks(batch["text"], _CHUNK_BYTES):
-            ids, bounds = encoder.encode(texts)
+            ids, bounds = encoder.value.encode(texts)
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             rows = batch.slice(done, len(texts))
             yield pa.record_batch(
