@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from mealmart.functions.measures import or_default
 from mealmart.llm.dom import PROSE, TEXT, Node, parse
-from mealmart.llm.workers import ship_package
+from mealmart.llm.workers import prepare_workers
 from mealmart.operators.joins import lookup
 from mealmart.runtime.scratch import materialize
 
@@ -57,7 +57,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     Args:
         cohort_pages: About how many pages one wrapper is induced from.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     host = F.lower(F.regexp_extract(or_default("url", ""), _HOST, 1))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
     sizes = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("n_cohorts"))

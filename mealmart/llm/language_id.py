@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from mealmart.llm.columns import attach
 from mealmart.llm.words import Words
-from mealmart.llm.workers import chunks, frugal, ship_package, text_udf
+from mealmart.llm.workers import chunks, prepare_workers, text_udf
 
 UNDETERMINED = "und"
 
@@ -46,13 +46,12 @@ class LanguageModel:
     @classmethod
     def fit(cls, docs: DataFrame) -> "LanguageModel":
         """Count the n-grams of all rows that have a `lang` and a `text`, whatever their number."""
-        ship_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         stated = docs.select("lang", "text").dropna(subset="lang")
         if stated.select("lang").distinct().count() > _MAX_LANGUAGES:
             raise ValueError(f"lang holds more than {_MAX_LANGUAGES} different values")
         counted = stated.mapInArrow(_count_grams, "lang string, bucket bigint, n bigint")
-        with frugal(docs.sparkSession):
-            totals = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
+        totals = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
 
         languages = sorted(totals["lang"].unique().to_pylist())
         rows = pc.index_in(totals["lang"], pa.array(languages, pa.string())).to_numpy()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mealmart.llm.words import Words, spans
-from mealmart.llm.workers import chunks, frugal, ship_package
+from mealmart.llm.workers import chunks, frugal, prepare_workers
 from mealmart.runtime import files
 
 _SHARD_COLUMNS = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
@@ -60,7 +60,7 @@ def write_token_store(
     tokenizer = Tokenizer.from_file(tokenizer_file)
     if word_by_word:
         _require_independent_words(tokenizer)
-    ship_package(spark)
+    prepare_workers(spark)
     # A worker keeps a broadcast value, and so the words it has learned, just for this job.
     encoder = spark.sparkContext.broadcast((_WordEncoder if word_by_word else _Encoder)(tokenizer))
     encode = partial(_encode_shard, encoder=encoder, end_id=end_id)

@@ -23,6 +23,8 @@ from mealmart.session import temporary_settings
 
 # Array code needs some dozens of bytes per character, so it gets its texts in small helpings.
 _CHUNK_BYTES = 256 * 1024
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -34,7 +36,7 @@ def text_udf(
 
     A null text arrives as the empty one.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 
@@ -55,16 +57,21 @@ def chunks(texts: pa.Array, n_bytes: int = _CHUNK_BYTES) -> Iterator[list[str]]:
 
 
 def frugal(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, Arrow batches are small and a finished write frees its shuffle files."""
-    settings = {
-        "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    }
-    return temporary_settings(spark, settings)
+    """Within the block, a finished write frees its shuffle files at once."""
+    return temporary_settings(spark, {_FREE_SHUFFLE_FILES: "true"})
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once per Spark application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors import this library, and send them small batches.
+
+    A batch size that the session has set itself is left as it is. Otherwise ours stays in force,
+    because the DataFrames that operators return are computed later.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "4m"))
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     if spark.sparkContext in _supplied:
         return
     package = Path(__file__).parent.parent
