@@ -10,6 +10,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mealmart.incremental.erasure import respecting_requests
 from mealmart.operators import cleaning
 from mealmart.operators.partitioning import spread
 from mealmart.plans import tables
@@ -18,7 +19,7 @@ from mealmart.plans.tables import DerivedTable, cleaned_path
 from mealmart.quality import keys, preview
 from mealmart.runtime import scratch
 from mealmart.runtime.threads import map_concurrently
-from mealmart.schemas import ENTITIES, MENU, ORDERS, Entity
+from mealmart.schemas import ENTITIES, MENU, ORDERS, USERS, Entity
 from mealmart.sources.csv_export import CsvExport
 from mealmart.sources.snapshot import Snapshot
 
@@ -72,12 +73,13 @@ def clean_export(
     run_date: datetime.date,
     withhold: Collection[str] = (),
 ) -> None:
-    """Stage one: store the five cleaned tables."""
+    """Stage one: store the five cleaned tables. Customers erased in this folder stay erased."""
 
     def cleaned(entity: Entity) -> DataFrame:
         # The tables with a key are shuffled anyway, to find its repeats.
         raw = export.raw(entity) if entity.key else spread(export.raw(entity), "serial_no")
-        return cleaning.clean(raw, entity, run_date).drop(*withhold)
+        rows = cleaning.clean(raw, entity, run_date).drop(*withhold)
+        return respecting_requests(output, rows) if entity is USERS else rows
 
     def store(entity: Entity) -> None:
         output.ensure(cleaned_path(entity), lambda: cleaned(entity))
