@@ -89,6 +89,10 @@ class CatalogTarget(Target):
         reader = self.spark.read.schema(as_ddl(self.declaration(table).columns))
         return measure(reader.parquet(self._load_folder(table, load_id)), table.amount_column)
 
+    def kept_totals(self, table: DeclaredTable, load_id: str) -> Totals:
+        """The folder that a load was sent to has become its partition."""
+        return self.sent_totals(table, load_id)
+
     def finish(self, table: DeclaredTable, load_id: str, receipt: Receipt) -> None:
         if table.load_mode == "append":
             self._add_partitions(table, [load_id])

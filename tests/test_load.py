@@ -142,6 +142,18 @@ def test_a_session_with_an_empty_catalog_finds_the_last_replacement(spark, tmp_p
         load_in_turn({"daily": version}, declared.FOOD_METADATA, target)
 
 
+def test_a_skipped_load_checks_its_own_stored_rows_and_reads_no_others(spark, tmp_path):
+    table, orders = declared.ORDERS_USERS_MASTER, local_frame(spark, [[5], [7]], "sales_amount int")
+    with CatalogTarget.on_trial(spark) as target:
+        stored = load_in_turn({"monday": orders, "tuesday": orders}, table, target)
+        target.send(table, stored.limit(0), "monday")
+
+        repeated = load_table(orders, table, target, str(tmp_path), "tuesday")
+        assert (repeated.status, repeated.loaded) == ("skipped", (4, 24))
+        with pytest.raises(RuntimeError, match="n_rows=0"):
+            load_table(orders, table, target, str(tmp_path), "monday")
+
+
 def test_a_skipped_load_must_match_its_receipt(spark, target):
     def load(*amounts):
         orders = local_frame(spark, zip(amounts), "sales_amount int")
