@@ -13,11 +13,14 @@ columns and empty tables need no care. A null text is the empty one. The order o
 their repeats do not count.
 """
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealmart.functions.measures import or_default
 from mealmart.llm.columns import let
+from mealmart.operators.frames import unused_name
 
 _PARTS = 3
 # A fingerprint has this many cells, which usually recover some two dozen differing paragraphs.
@@ -30,6 +33,34 @@ _PEELING_PASSES = 16
 _PARAGRAPH = r"\S(?:[^\n]*\S)?"
 
 
+def compare_versions(rows: DataFrame, text: str, versions: Sequence[str]) -> DataFrame:
+    """`rows` with the `fingerprint` of the column `text`, and how other text columns differ.
+
+    Each of `versions` adds `<version>_fingerprint`, `<version>_changes`, which is its complete
+    `difference` from the text, and `near_<version>`, their `likeness`.
+
+    A null text is the empty one, and texts of any length are read whole. Repeated rows each get
+    their result, columns named like the results are replaced, and an empty table stays empty.
+    """
+    prints = {text: "fingerprint", **{name: f"{name}_fingerprint" for name in versions}}
+    digests = {name: unused_name(f"_{name}_digests", rows) for name in prints}
+
+    def changes(version: str) -> Column:
+        first_try = difference(F.col(prints[text]), F.col(prints[version]))
+        return reconcile(first_try, F.col(digests[text]), F.col(digests[version]))
+
+    def near(version: str) -> Column:
+        return likeness(F.col(prints[text]), F.col(f"{version}_changes"))
+
+    return (
+        rows.withColumns({digests[name]: paragraph_digests(name) for name in prints})
+        .withColumns({prints[name]: fingerprint(F.col(digests[name])) for name in prints})
+        .withColumns({f"{name}_changes": changes(name) for name in versions})
+        .withColumns({f"near_{name}": near(name) for name in versions})
+        .drop(*digests.values())
+    )
+
+
 def paragraphs(text: Column | str) -> Column:
     """The paragraphs of a text, in order."""
     return F.regexp_extract_all(or_default(text, ""), F.lit(_PARAGRAPH), 0)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mealmart.llm import fingerprints
 from mealmart.operators.frames import local_frame
+from tests.llm.support import with_clashes
 from tests.support.builders import final_plan
 
 SPARK_HASH_SEED = 42
@@ -72,6 +73,21 @@ def test_odd_texts(spark):
     assert compared(spark, []).collect() == []
 
 
+def test_a_text_is_compared_with_several_versions_beside_clashing_columns(spark):
+    texts = [("a\nb", "b\nc", None)] * 2 + [(numbered(range(200)), numbered(range(100, 400)), "")]
+    plain = local_frame(spark, texts, "text string, draft string, final string")
+    rows = with_clashes(plain, "Fingerprint", "near_draft", "_text_digests")
+    found = fingerprints.compare_versions(rows, "text", ["draft", "final"]).collect()
+    assert [row.near_draft for row in found] == pytest.approx([1 / 3, 1 / 3, 1 / 4])
+    for row in found:
+        old, new = digests(row.text), digests(row.draft)
+        assert row.draft_changes[:3] == (sorted(old - new), sorted(new - old), True)
+        assert row.final_changes[:3] == (sorted(old), [], True) and row.near_final == 0
+        assert len({row.fingerprint, row.draft_fingerprint, row.final_fingerprint, "x"}) == 4
+        assert row["_text_digests"] == row["a.b"] == "x"
+    assert fingerprints.compare_versions(rows.limit(0), "text", ["draft"]).collect() == []
+
+
 def test_nothing_is_shuffled_or_run_in_python(spark):
     digested = fingerprints.paragraph_digests(F.col("id").cast("string"))
     plan = final_plan(spark.range(3).select(fingerprints.fingerprint(digested)))
