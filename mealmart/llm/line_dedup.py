@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from mealmart.functions.measures import or_default
 from mealmart.llm.columns import attach, let
+from mealmart.llm.word_edits import reworded_copies
 from mealmart.llm.workers import frugal
 from mealmart.operators.frames import unused_name
 from mealmart.operators.joins import equi_join, lookup
@@ -29,13 +30,16 @@ _GAP = "\n"
 _FAN_OUT = 64
 
 
-def deduplicate_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, max_edits: int = 1, by_words: bool = False) -> DataFrame:
     """`docs` with the repeated lines cut from `text`, and n_lines, n_exact_copies, n_near_copies.
 
     A line goes if an earlier line, whether kept or not, is at most `max_edits` character edits
     away. Earlier means a lower doc_id, then a lower line number. Blank lines always stay. Each edit
     beyond the first multiplies the work by twice the line length, which suits short lines only.
 
+    With `by_words`, a line of five or more words also goes if an earlier line is within one word
+    edit of it, plus one for every ten of its words.
+
     A null text stays null with no lines, and a text that loses all lines becomes empty. A null
     doc_id is the lowest. Rows equal in doc_id and text are one document and get the same result;
     different texts of one doc_id are ordered by their hash. Columns named like the results are
@@ -47,7 +51,9 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     keyed = docs.withColumn(doc, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
     texts = keyed.select(F.col(doc).alias("doc"), "text")
     with frugal(docs.sparkSession):
-        verdicts = distil(docs.sparkSession, "line-verdicts", lambda: _verdicts(texts, max_edits))
+        verdicts = distil(
+            docs.sparkSession, "line-verdicts", lambda: _verdicts(texts, max_edits, by_words)
+        )
 
     def cut(lines: Column) -> Column:
         kept = F.coalesce(F.col(verdict).kept, F.array().cast("array<int>"))
@@ -64,7 +70,7 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     return attach(decided, let(F.split("text", "\n"), cut)).drop(doc, verdict)
 
 
-def _verdicts(texts: DataFrame, max_edits: int) -> DataFrame:
+def _verdicts(texts: DataFrame, max_edits: int, by_words: bool) -> DataFrame:
     """Per document, the numbers of the lines that stay and how many go as near copies."""
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     place = F.struct("doc", "line_no")
@@ -82,7 +88,10 @@ def _verdicts(texts: DataFrame, max_edits: int) -> DataFrame:
         .select("first.*"),
         "first-lines",
     )
-    near = _near_copies(_suspects(texts, originals), max_edits).withColumn("is_near", F.lit(True))
+    near = _near_copies(_suspects(texts, originals), max_edits)
+    if by_words:
+        near = near.union(reworded_copies(_with_text(texts, originals))).distinct()
+    near = near.withColumn("is_near", F.lit(True))
     stays = F.when(F.col("is_near").isNull(), F.col("place.line_no"))
     verdict = F.struct(
         F.sort_array(F.collect_list(stays)).alias("kept"), F.count("is_near").alias("n_near")
@@ -90,6 +99,16 @@ def _verdicts(texts: DataFrame, max_edits: int) -> DataFrame:
     return originals.join(near, "place", "left").groupBy("place.doc").agg(verdict.alias("verdict"))
 
 
+def _with_text(texts: DataFrame, originals: DataFrame) -> DataFrame:
+    """The place and the text of every line that is the first of its kind."""
+    wanted = originals.groupBy("place.doc").agg(F.collect_list("place.line_no").alias("wanted"))
+    holders = texts.join(wanted, "doc").dropDuplicates(["doc"])
+    lines = holders.withColumn("lines", F.split("text", "\n"))
+    return lines.select("doc", "lines", F.explode("wanted").alias("line_no")).select(
+        F.struct("doc", "line_no").alias("place"), F.get("lines", "line_no").alias("line")
+    )
+
+
 def _suspects(texts: DataFrame, originals: DataFrame) -> DataFrame:
     """The lines that share a half with another line: their place, their text and those keys."""
     wanted = (

@@ -64,8 +64,9 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every text without the lines that are at most one edit away from an earlier line."""
-    return deduplicate_lines(corpus.read(spark, sf_dir, "documents").select("doc_id", "text"))
+    """Every text without the lines that repeat an earlier one but for a letter or a few words."""
+    docs = corpus.read(spark, sf_dir, "documents").select("doc_id", "text")
+    return deduplicate_lines(docs, by_words=True)
 
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ import random
 import pytest
 
 from mealmart.llm.line_dedup import deduplicate_lines
-from tests.llm.support import documents, edit_distance, mutated, with_clashes
+from mealmart.llm.queries import deduplicated_lines
+from tests.llm.support import by_id, documents, edit_distance, mutated, prose, with_clashes
 from tests.support.builders import final_plan
 from tests.support.comparison import assert_same_rows
 
@@ -65,3 +66,47 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert deduplicate_lines(documents(spark, [])).collect() == []
+
+
+def reworded(dice, line, n_edits):
+    words = line.split()
+    kinds = dice.choice([[(1, 0)], [(0, 1)], [(1, 0), (0, 1), (1, 1)]])
+    for _ in range(n_edits):
+        at, (put, skipped) = dice.randrange(len(words) + 1), dice.choice(kinds)
+        words[at : at + skipped] = prose(dice, put).split()
+    return dice.choice([" ", " ", "\t", "  "]).join(words)
+
+
+def is_near(line, earlier):
+    words, others = line.split(), earlier.split()
+    bound = 1 + len(words) // 10
+    if len(set(words) - set(others)) > bound + 1:
+        return False
+    if len(words) >= 5 and edit_distance(words, others) <= bound:
+        return True
+    return abs(len(line) - len(earlier)) <= 1 and edit_distance(line, earlier) <= 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_query_removes_the_reworded_lines_that_brute_force_finds(spark, tmp_path):
+    # The lines and their deliberate corruptions are made up for this test.
+    dice = random.Random(1)
+    lines = [
+        reworded(dice, line, dice.randrange(4 + length // 10))
+        for length in [*range(3, 32), 39, 40, 50, 79, 130]
+        for line in [prose(dice, length)] * 14
+    ]
+    dice.shuffle(lines)
+    documents(spark, enumerate(lines)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (n, "" if line and any(is_near(line, other) for other in lines[:n] if other) else line)
+        for n, line in enumerate(lines)
+    ]
+    assert_same_rows(deduplicated_lines(spark, str(tmp_path)).select("doc_id", "text"), expected)
+
+
+def test_a_reworded_line_is_found_behind_an_earlier_line_with_the_same_start(spark):
+    texts = ["a b c d e f", "a b c x y z", "a b c x q z", "one two", "six ten", None, "\n \n"]
+    result = by_id(deduplicate_lines(documents(spark, [*enumerate(texts)] * 2), by_words=True))
+    assert [result[n].text for n in range(len(texts))] == [*texts[:2], "", *texts[3:]]
+    assert (result[2].n_exact_copies, result[2].n_near_copies) == (0, 1)
