@@ -20,6 +20,7 @@ class BlockMaxIndex:
     """
 
     def __init__(self, vectors: Sequence[Vector], n_terms: int, block_size: int = 32):
+        self.block_size = block_size
         self.n_blocks = len(vectors) // block_size + 1
         terms, weights = map(np.concatenate, zip(NOTHING, *vectors))
         owners = np.repeat(np.arange(len(vectors)), [len(terms) for terms, _ in vectors])
@@ -55,7 +56,8 @@ class BlockMaxIndex:
             top = np.lexsort((best, -scores))[:k]
             best, scores, waiting, helping = best[top], scores[top], waiting[helping:], helping * 4
             if len(best) == k:
-                waiting = waiting[bounds[waiting] >= scores[-1]]
+                wins_tie = (bounds[waiting] == scores[-1]) & (waiting * self.block_size < best[-1])
+                waiting = waiting[(bounds[waiting] > scores[-1]) | wins_tie]
         return best, scores
 
     def _open(

@@ -90,13 +90,18 @@ class ToxicityModel:
 
         The evidence lists the nearest examples, closest first: each one's doc_id, label and
         cosine. Equally near ones are taken in a fixed order. A null or empty text, like any without
-        a known term, has no evidence and gets the calibrated base rate. Equal texts score equally,
+        a word, has no evidence and gets the calibrated base rate. Equal texts score equally,
         columns named like the results are replaced, and an empty table stays empty.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
 
         def assess(texts: list[str]) -> list[tuple]:
-            return [model.value._assess(vector) for vector in model.value.vectors(texts)]
+            # All texts of pooled words alone have the same vector, which is looked up once.
+            vectors = model.value.vectors(texts)
+            keys = [(terms.tobytes(), weights.tobytes()) for terms, weights in vectors]
+            distinct = dict(zip(keys, vectors))
+            results = {key: model.value._assess(vector) for key, vector in distinct.items()}
+            return [results[key] for key in keys]
 
         return attach(docs, text_udf(docs.sparkSession, assess, _RESULT)("text"))
 
@@ -109,7 +114,7 @@ class ToxicityModel:
         cls, rows: list[Row], vocabulary: np.ndarray, idf: np.ndarray, neighbours: int
     ) -> "ToxicityModel":
         examples = [(row, _tf_idf(*map(np.array, row.bag), idf)) for row in rows]
-        silent = [row for row, (terms, _) in examples if not len(terms)]
+        silent = [row for row, (terms, _) in examples if len(terms) <= 1]
         indexed = [(row, vector) for row, vector in examples if len(vector[0])]
         # Examples that give the pooled words a like weight share blocks, which tightens the bounds.
         indexed.sort(key=lambda example: example[1][1][-1])
@@ -124,7 +129,8 @@ class ToxicityModel:
         )
 
         # An example must not vote on itself.
-        trials = [(model._log_odds(*NOTHING), row.label) for row in silent if row.calibrates]
+        wordless = [row for row, (terms, _) in examples if not len(terms)]
+        trials = [(model._log_odds(*NOTHING), row.label) for row in wordless if row.calibrates]
         for position, (row, vector) in enumerate(indexed):
             if row.calibrates:
                 found, cosines = model.index.nearest(vector, neighbours + 1)
@@ -190,7 +196,7 @@ def _count_terms(texts: list[str], vocabulary: np.ndarray) -> list[tuple[np.ndar
 
 
 def _tf_idf(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> Vector:
-    if len(terms) == 1:
+    if not counts[-1]:
         return NOTHING
     own = (1 + np.log(counts[:-1])) * idf[terms[:-1]]
     weights = np.append(own, _POOLED_WEIGHT * math.sqrt(counts[-1]))

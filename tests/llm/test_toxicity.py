@@ -86,6 +86,14 @@ def test_the_evidence_is_the_nearest_examples_by_cosine(spark, corpus, model):
             assert found.similarity == pytest.approx(cosines[found.example])
 
 
+def test_examples_without_a_telling_term_are_neighbours_too(spark, corpus, model):
+    assert sorted(model.example_ids) == list(range(N_LABELLED))
+    rows = [(1, "plain words"), (2, "plain " * 5000 + "quux")]
+    for row in model.score(documents(spark, rows)).collect():
+        assert [found.toxic for found in row.evidence] == [0] * model.neighbours
+        assert min(found.similarity for found in row.evidence) > 0.98 and row.score < 0.1
+
+
 def test_odd_rows(spark, model):
     late = "kalo " * 200_000 + "Grobniks! " * 4000
     rows = [(1, None), (2, ""), (3, "quux zarfle"), (3, "quux zarfle"), (None, "😀"), (5, late)]
