@@ -1,14 +1,21 @@
 """What the learned scorers share: a bounded set of labelled documents, and logistic regression."""
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mealmart.llm.workers import prepare_workers
 from mealmart.runtime.scratch import materialize
 
 _NEWTON_STEPS = 50
 _STEP_SIZES = 0.5 ** np.arange(12)
 
+# A log-loss with its gradient and its curvature.
+_Sums = tuple[float, np.ndarray, np.ndarray]
+
 
 def with_labels(docs: DataFrame, labels: DataFrame, column: str, max_examples: int) -> DataFrame:
     """`docs` with `label`, for at most `max_examples` doc_ids chosen by hash; null for the others.
@@ -63,3 +70,62 @@ def fit_logistic(
             break
         weights = better
     return weights[:-1], float(weights[-1])
+
+
+def fit_logistic_in_spark(
+    rows: DataFrame, centre: np.ndarray, spread: np.ndarray, ridge: float, start: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """`fit_logistic` on all `rows` (features, label, weight), scaled by `centre` and `spread`.
+
+    Each step is one pass, in which the tasks add up the loss and its derivatives. `start`, a guess
+    at the weights and the intercept, only saves steps.
+    """
+    prepare_workers(rows.sparkSession)
+
+    def penalised(weights: np.ndarray) -> _Sums:
+        loss, gradient, curvature = _summed(rows, centre, spread, weights)
+        loss += ridge / 2 * weights @ weights
+        return loss, gradient + ridge * weights, curvature + ridge * np.eye(len(weights))
+
+    weights = _descend(penalised, start)
+    return weights[:-1], float(weights[-1])
+
+
+def _descend(sums_at: Callable[[np.ndarray], _Sums], weights: np.ndarray) -> np.ndarray:
+    loss, gradient, curvature = sums_at(weights)
+    for _ in range(_NEWTON_STEPS):
+        step = np.linalg.solve(curvature, gradient)
+        if gradient @ step < 1e-4 * (1 + loss):
+            return weights - step
+        for size in _STEP_SIZES:
+            sums = sums_at(weights - size * step)
+            if sums[0] < loss:
+                break
+        else:
+            break
+        weights, (loss, gradient, curvature) = weights - size * step, sums
+    return weights
+
+
+def _summed(rows: DataFrame, centre: np.ndarray, spread: np.ndarray, weights: np.ndarray) -> _Sums:
+    width = len(weights)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 + width + width**2)
+        for batch in batches:
+            features = batch["features"].flatten().to_numpy().reshape(-1, width - 1)
+            design = np.column_stack([(features - centre) / spread, np.ones(len(features))])
+            labels, counts = batch["label"].to_numpy(), batch["weight"].to_numpy()
+            margins = design @ weights
+            chances = sigmoid(margins)
+            loss = counts @ (np.logaddexp(0, margins) - margins * labels)
+            gradient = design.T @ (counts * (chances - labels))
+            curvature = (design.T * (counts * chances * (1 - chances))) @ design
+            sums += np.concatenate([[loss], gradient, curvature.ravel()])
+        yield pa.record_batch({"place": np.arange(len(sums)), "part": sums})
+
+    parts = rows.mapInArrow(add_up, "place bigint, part double")
+    totals = np.zeros(1 + width + width**2)
+    places, values = parts.groupBy("place").sum("part").toArrow().columns
+    totals[places.to_numpy()] = values.to_numpy()
+    return totals[0], totals[1 : 1 + width], totals[1 + width :].reshape(width, width)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealmart.llm.columns import attach
-from mealmart.llm.learning import fit_logistic, log_loss, with_labels
+from mealmart.llm.learning import fit_logistic, fit_logistic_in_spark, log_loss, with_labels
 from mealmart.llm.words import Words, code_points, sequence_hashes, sorted_distinct
 from mealmart.llm.workers import frugal, text_udf
 from mealmart.operators.frames import unused_name
@@ -71,6 +71,20 @@ class _ContentClassifier:
         weights, intercept = fit_logistic((rows.content - centre) / spread, rows.labels, ridge=1.0)
         return cls(weights / spread, intercept - centre @ (weights / spread))
 
+    def refit(self, lessons: DataFrame) -> "_ContentClassifier":
+        """A classifier of all `lessons` (features, label, weight)."""
+        value, weight = F.col("value").cast("double"), F.col("weight")
+        moments = (
+            lessons.select("weight", F.posexplode("features").alias("feature", "value"))
+            .groupBy("feature")
+            .agg(*(F.sum(weight * power) / F.sum(weight) for power in (value, value * value)))
+        )
+        _, centre, squares = np.array(sorted(moments.collect())).T
+        spread = np.sqrt(np.maximum(squares - np.square(centre), 0)) + 0.05
+        start = np.append(self.weights * spread, self.intercept + centre @ self.weights)
+        weights, intercept = fit_logistic_in_spark(lessons, centre, spread, 1.0, start)
+        return _ContentClassifier(weights / spread, intercept - centre @ (weights / spread))
+
     def margins(self, rows: _Rows) -> np.ndarray:
         return rows.content @ self.weights + self.intercept
 
@@ -87,12 +101,27 @@ class _MetadataClassifier:
     intercept: float
 
     @classmethod
-    def fit(cls, rows: _Rows, prior_rows: int = 10) -> "_MetadataClassifier":
-        rate = (rows.labels.sum() + 1) / (len(rows.labels) + 2)
+    def fit(cls, rows: _Rows) -> "_MetadataClassifier":
         poor, good = (
             np.bincount(rows.metadata[rows.labels == label].ravel(), minlength=_METADATA_BUCKETS)
             for label in (0, 1)
         )
+        return cls._of_counts(poor, good)
+
+    def refit(self, lessons: DataFrame) -> "_MetadataClassifier":
+        """A classifier of all `lessons` (features, label, weight)."""
+        counts = np.zeros((2, _METADATA_BUCKETS))
+        values = lessons.select("label", "weight", F.explode("features").alias("bucket"))
+        for label, bucket, weight in values.groupBy("label", "bucket").sum("weight").collect():
+            counts[label, bucket] = weight
+        return self._of_counts(*counts)
+
+    @classmethod
+    def _of_counts(
+        cls, poor: np.ndarray, good: np.ndarray, prior_rows: int = 10
+    ) -> "_MetadataClassifier":
+        n_poor, n_good = poor.sum() / _N_METADATA_FIELDS, good.sum() / _N_METADATA_FIELDS
+        rate = (n_good + 1) / (n_poor + n_good + 2)
         odds = (good / rate + prior_rows) / (poor / (1 - rate) + prior_rows)
         return cls(np.log(odds), np.log(rate / (1 - rate)))
 
@@ -127,7 +156,6 @@ class QualityModel:
         labels: DataFrame,
         exchanges: int = 3,
         confidence: float = 0.95,
-        labels_per_exchange: int = 2_000,
         max_examples: int = 40_000,
     ) -> "QualityModel":
         """Learn from `labels` (doc_id, quality), where 1 is good and 0 poor, and from all `docs`.
@@ -136,10 +164,8 @@ class QualityModel:
 
         Args:
             confidence: The calibrated probability from which a view passes its opinion on.
-            labels_per_exchange: How many more pseudo-labels a view may give each time. They are
-                drawn afresh, by hash, from all documents that it is sure about.
-            max_examples: The most labelled documents that are learned from, chosen by hash. With
-                the last bound, it limits what the fitting process holds.
+            max_examples: The most labelled documents that are learned from, chosen by hash. It
+                limits what the fitting process holds; pseudo-labelled rows stay in Spark.
         """
         spark = docs.sparkSession
         with frugal(spark), scope(spark):
@@ -151,17 +177,18 @@ class QualityModel:
             labelled = _fetch(pool.dropna(subset="label"), max_examples)
             calibrates = labelled["draw"].to_numpy() % _CALIBRATION_FOLDS == 0
             seeds, unseen = labelled.filter(~calibrates), _Rows.of(labelled.filter(calibrates))
-
-            classifiers, exchanged = _train(dict.fromkeys(VIEWS, seeds), unseen), []
-            for number in range(1, exchanges + 1):
-                quota = number * labels_per_exchange
-                given = _pseudo_labels(unlabelled, classifiers, unseen, confidence, quota)
-                lessons = {
-                    pupil: pa.concat_tables([seeds, given[teacher].cast(seeds.schema)])
-                    for pupil, teacher in zip(VIEWS, reversed(VIEWS))
-                }
-                classifiers = _train(lessons, unseen)
-                exchanged.append({view: len(table) for view, table in given.items()})
+            known = spark.createDataFrame(seeds, pool.select(*seeds.column_names).schema)
+
+            kinds = zip(VIEWS, (_ContentClassifier, _MetadataClassifier))
+            raw = {view: kind.fit(_Rows.of(seeds)) for view, kind in kinds}
+            classifiers, exchanged = _calibrated(raw, unseen), []
+            for _ in range(exchanges):
+                given = {}
+                for pupil, teacher in zip(VIEWS, reversed(VIEWS)):
+                    sure = _pseudo_labels(unlabelled, teacher, classifiers, unseen, confidence)
+                    raw[pupil], given[teacher] = _taught(raw[pupil], pupil, known, sure)
+                classifiers = _calibrated(raw, unseen)
+                exchanged.append(given)
 
         margins = np.column_stack([classifiers[view].margins(unseen) for view in VIEWS])
         return cls(classifiers, *fit_logistic(margins, unseen.labels, 2.0, prior=0.5), exchanged)
@@ -184,13 +211,25 @@ class QualityModel:
         return attach(rated, results).drop(holder)
 
 
-def _train(lessons: dict[str, pa.Table], unseen: _Rows) -> dict[str, _Classifier]:
+def _taught(
+    pupil: _Classifier, view: str, known: DataFrame, sure: DataFrame
+) -> tuple[_Classifier, int]:
+    """A view's classifier refitted on true and on pseudo-labels, and the number of the latter."""
+    true = known.withColumns({"weight": F.lit(1.0), "is_given": F.lit(False)})
+    rows = true.unionByName(sure.withColumn("is_given", F.lit(True)))
+    in_view = rows.select("draw", F.col(view).alias("features"), "label", "weight", "is_given")
+    with scope(known.sparkSession):
+        lessons = materialize(in_view.distinct().drop("draw"), "lessons")
+        n_rows, n_given = lessons.agg(F.count("*"), F.count_if("is_given")).first()
+        return (pupil.refit(lessons) if n_rows else pupil), n_given
+
+
+def _calibrated(fitted: dict[str, _Classifier], unseen: _Rows) -> dict[str, _Classifier]:
     """Each view's classifier, with its log-odds rescaled to fit rows that it has not seen."""
     classifiers = {}
-    for view, kind in zip(VIEWS, (_ContentClassifier, _MetadataClassifier)):
-        raw = kind.fit(_Rows.of(lessons[view]))
+    for view, raw in fitted.items():
         (slope,), shift = fit_logistic(raw.margins(unseen)[:, None], unseen.labels, 2.0, prior=1.0)
-        classifiers[view] = kind(slope * raw.weights, slope * raw.intercept + shift)
+        classifiers[view] = type(raw)(slope * raw.weights, slope * raw.intercept + shift)
     return classifiers
 
 
@@ -203,26 +242,21 @@ def _skill(classifier: _Classifier, unseen: _Rows) -> float:
 
 def _pseudo_labels(
     unlabelled: DataFrame,
+    view: str,
     classifiers: dict[str, _Classifier],
     unseen: _Rows,
     confidence: float,
-    quota: int,
-) -> dict[str, pa.Table]:
-    """Per view, up to about `quota` of the documents that it is sure about, with its labels.
+) -> DataFrame:
+    """All documents that a view is sure about, with its `label` and a `weight`.
 
-    A weak view is often sure by luck, so it passes on only the share that its skill warrants.
+    A weak view is often sure by luck, so its labels weigh only as much as its skill warrants. A
+    view without skill gives none.
     """
-    chances = {view: _chance(classifiers[view].margin(F.col(view))) for view in VIEWS}
-    sure = {view: F.abs(chance - 0.5) >= confidence - 0.5 for view, chance in chances.items()}
-    n_sure = unlabelled.agg(*(F.count_if(sure[view]).alias(view) for view in VIEWS)).first()
-    lot = F.col("draw") / 2.0**64 + 0.5
-
-    def drawn(view: str) -> DataFrame:
-        share = _skill(classifiers[view], unseen) * quota / max(n_sure[view], quota, 1)
-        rows = unlabelled.where((lot < share) & sure[view])
-        return rows.withColumn("label", (chances[view] > 0.5).cast("int"))
-
-    return {view: _fetch(drawn(view), 2 * quota) for view in VIEWS}
+    chance = _chance(classifiers[view].margin(F.col(view)))
+    skill = F.lit(_skill(classifiers[view], unseen))
+    return unlabelled.where((skill > 0) & (F.abs(chance - 0.5) >= confidence - 0.5)).select(
+        "draw", *VIEWS, (chance > 0.5).cast("int").alias("label"), skill.alias("weight")
+    )
 
 
 def _fetch(rows: DataFrame, bound: int) -> pa.Table:

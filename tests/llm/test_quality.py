@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from mealmart.llm.learning import fit_logistic, sigmoid
+from mealmart.llm.learning import fit_logistic, fit_logistic_in_spark, sigmoid
 from mealmart.llm.quality import QualityModel
 from tests.llm.support import by_id, documents, prose, table, with_clashes
 
@@ -46,6 +46,14 @@ def test_the_metadata_view_teaches_the_content_view_new_damage(spark, models):
     assert all(min(given.values()) > 0 for given in models[2].exchanged)
 
 
+def test_every_confident_document_is_passed_on(spark):
+    kinds = ["none", "shouted"] * 2500
+    docs = documents(spark, corpus(random.Random(3), kinds))
+    labels = table(spark, "labels", [(n, int(kinds[n] == "none"), None) for n in range(300)])
+    model = QualityModel.fit(docs, labels, exchanges=1, confidence=0.9)
+    assert model.exchanged == [{"content": 4700, "metadata": 4700}]
+
+
 def test_odd_rows(spark, models):
     long_junk = "kalo mi. " * 50 + "SALE!! " * 300_000
     rows = [(1, None), (2, ""), (None, "😀\0"), (4, long_junk, "aa", "farm"), (1, None)]
@@ -70,3 +78,16 @@ def test_logistic_regression_recovers_known_weights():
     labels = (dice.random(20_000) < sigmoid(features @ [2, -1] + 0.5)).astype(int)
     weights, intercept = fit_logistic(features, labels, ridge=1.0)
     assert [*weights, intercept] == pytest.approx([2, -1, 0.5], abs=0.1)
+
+
+def test_a_weighted_fit_in_spark_equals_a_local_fit_on_repeated_rows(spark):
+    dice = np.random.default_rng(2)
+    features, repeats = dice.normal(size=(300, 2)), dice.integers(1, 4, 300)
+    labels = (dice.random(300) < sigmoid(features @ [2, -1] + 0.5)).astype(int)
+    rows = spark.createDataFrame(
+        list(zip(features.tolist(), labels.tolist(), repeats.astype(float).tolist())),
+        "features array<double>, label int, weight double",
+    )
+    found = fit_logistic_in_spark(rows, np.zeros(2), np.ones(2), 1.0, np.zeros(3))
+    expected = fit_logistic(features.repeat(repeats, axis=0), labels.repeat(repeats), 1.0)
+    assert np.append(*found) == pytest.approx(np.append(*expected), abs=0.005)
