@@ -5,6 +5,9 @@ piece that their gaps leave whole. A line that may take k edits gets k + 1 piece
 from its two ends. One of them, the j-th from its end, is untouched and has fewer than j edits
 between it and that end, so the other line holds it at nearly the same place. Lines that meet in a
 piece are then compared by their edit distance in words.
+
+Most lines that meet share a common phrase and little else. A small bit set of each line's words
+proves that, so such pairs are neither stored nor given their texts.
 """
 
 from itertools import pairwise
@@ -15,51 +18,94 @@ from pyspark.sql import functions as F
 from mealmart.llm.columns import let
 from mealmart.operators.frames import union_all
 from mealmart.operators.joins import lookup, tiled_join
-from mealmart.runtime.scratch import materialize
+from mealmart.runtime.scratch import distil, materialize
 
 _WORDS_PER_EDIT = 10
 # From so many words on, a line's pieces have so many words. All its pieces must fit side by side.
 _WIDTHS = {5: 2, 6: 3, 12: 4, 24: 6}
 # In a shorter line, another word makes another statement.
 _MIN_WORDS = min(_WIDTHS)
+# Each word of a line sets one bit in one of these 64-bit masks.
+_MASKS = ("mask_0", "mask_1", "mask_2", "mask_3")
+
+
+def with_words(lines: DataFrame) -> DataFrame:
+    """Add an id, n_words and, where that is another text, the line with single spaces."""
+    spaced = F.trim(F.regexp_replace("line", r"\s\s+|[\t\x0B\f\r]", " "))
+    numbered = lines.withColumns({"spaced": spaced, "id": F.monotonically_increasing_id()})
+    n_words = F.octet_length("spaced") - F.octet_length(F.replace("spaced", F.lit(" "))) + 1
+    return numbered.withColumns({"n_words": n_words, "spaced": F.nullif("spaced", "line")})
 
 
 def reworded_copies(lines: DataFrame) -> DataFrame:
-    """The places of those `lines` (place, line) that are a few word edits from an earlier one.
+    """The places of those lines that are a few word edits from an earlier one.
 
     A line of at least five words may take one edit, and one more for every ten words that it has.
     An edit inserts, deletes or replaces a word, and words lie between white space.
+
+    Args:
+        lines: Places and lines `with_words`. They must be stored, which fixes their ids.
     """
-    spaced = F.trim(F.regexp_replace("line", r"\s\s+|[\t\x0B\f\r]", " "))
-    numbered = lines.withColumns({"line": spaced, "id": F.monotonically_increasing_id()})
-    n_words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1
-    lines = materialize(
-        numbered.withColumn("n_words", n_words).where(F.col("n_words") >= _MIN_WORDS - 1),
-        "worded-lines",
+    spark = lines.sparkSession
+    lines = lines.where(F.col("n_words") >= _MIN_WORDS - 1).select(
+        "id", "place", "n_words", F.coalesce("spaced", "line").alias("line")
     )
-    heads = lines.select("id", F.struct("place", "id", "n_words").alias("head"))
     pieces, runs = map(union_all, zip(*(_meetings(lines, back) for back in (False, True))))
-    holders = materialize(
-        runs.join(heads, "id").select("key", F.col("head").alias("other")), "piece-holders"
-    )
-    earliest = holders.groupBy("key").agg(F.min("other").alias("other"))
-    seekers = materialize(
-        lookup(pieces, earliest, "key", "inner")
-        .join(heads, "id")
-        .where(F.col("other.place") < F.col("head.place")),
-        "piece-seekers",
+    heads = materialize(_heads(lines, pieces.union(runs).select("id").distinct()), "line-heads")
+    earliest = (
+        runs.join(heads, "id")
+        .groupBy("key")
+        .agg(F.min(F.struct("head.place", "id"))["id"].alias("other_id"))
     )
+    firsts = lookup(pieces, earliest, "key", "inner").where(F.col("id") != F.col("other_id"))
+    firsts = materialize(firsts, "piece-seekers")
+    others = heads.toDF("other_id", "other")
+    seekers = firsts.select("id", "other_id").distinct().join(heads, "id")
+    seekers = lookup(seekers, others, "other_id", "inner", spread_by=["id"], keys_like=firsts)
     # Most of a family of copies is near its earliest member, and needs no further comparison.
-    settled = _confirmed(seekers, lines)
-    unsettled = seekers.join(settled, "id", "left_anti").select("key", "head")
-    rest = _confirmed(tiled_join(materialize(unsettled, "open-pieces"), holders, "key"), lines)
-    return settled.union(rest).select("place")
+    settled = distil(spark, "reworded-lines", lambda: _confirmed(seekers, lines))
+
+    unsettled = firsts.join(settled, "id", "left_anti").join(heads, "id").select("key", "head")
+    unsettled = materialize(unsettled, "open-pieces", supersedes=firsts)
+    sought = lookup(runs, unsettled.select("key").distinct(), "key", "left_semi")
+    holders = sought.join(heads, "id").select("key", F.col("head").alias("other"))
+    meetings = tiled_join(unsettled, materialize(holders, "piece-holders", supersedes=heads), "key")
+    return settled.union(_confirmed(meetings, lines)).select("place")
 
 
 def _bound(n_words: Column) -> Column:
     return 1 + F.floor(n_words / _WORDS_PER_EDIT).cast("int")
 
 
+def _heads(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """For each of the ids, what is compared ahead of the text: place, length and masks."""
+    hashed = lines.select("id", F.explode(F.split("line", " ")).alias("word")).select(
+        "id", F.pmod(F.xxhash64("word"), F.lit(64 * len(_MASKS))).cast("int").alias("bit")
+    )
+    masks = hashed.groupBy("id").agg(
+        *(
+            F.expr(f"bit_or(if(bit div 64 = {number}, shiftleft(1L, bit % 64), 0L))").alias(name)
+            for number, name in enumerate(_MASKS)
+        )
+    )
+    described = lines.drop("line").join(ids, "id").join(masks, "id")
+    return described.select("id", F.struct("place", "id", "n_words", *_MASKS).alias("head"))
+
+
+def _fewest_edits(head: Column, other: Column) -> Column:
+    """A lower bound of the distance between two lines.
+
+    A bit that only one line has stands for a word of it that must be deleted or replaced. If that
+    line is the shorter, the insertions that make up the length come on top.
+    """
+
+    def edits(source: Column, target: Column) -> Column:
+        own = (source[name].bitwiseAND(F.bitwise_not(target[name])) for name in _MASKS)
+        return sum(map(F.bit_count, own), F.greatest(target.n_words - source.n_words, F.lit(0)))
+
+    return F.greatest(edits(head, other), edits(other, head))
+
+
 def _meetings(lines: DataFrame, backwards: bool) -> tuple[DataFrame, DataFrame]:
     """From one end, the pieces that another line holds and the runs that equal them: key and id."""
     pieces = materialize(_pieces(lines, backwards), "line-pieces")
@@ -112,29 +158,47 @@ def _words(lines: DataFrame, backwards: bool) -> DataFrame:
 
 def _keyed(runs: DataFrame, backwards: bool) -> DataFrame:
     run = F.slice("words", F.col("start") + 1, F.col("width"))
-    return runs.select(F.xxhash64(F.lit(backwards), run).alias("key"), "id")
+    # Short keys shuffle in less space. Runs that collide only add a pair to be compared.
+    key = F.shiftrightunsigned(F.xxhash64(F.lit(backwards), run), 16)
+    return runs.select(key.alias("key"), "id")
 
 
 def _confirmed(candidates: DataFrame, lines: DataFrame) -> DataFrame:
-    """The id and place of each line `head` that is within its bound of an earlier line `other`."""
+    """The id and place of each line `head` that is within its bound of an earlier line `other`.
+
+    One such line is enough, so the likeliest is tried before the others.
+    """
     head, other = F.col("head"), F.col("other")
+    fewest = _fewest_edits(head, other)
     pairs = materialize(
-        candidates.where(other.place < head.place)
-        .where(F.abs(head.n_words - other.n_words) <= _bound(head.n_words))
-        .select(head.id.alias("id"), other.id.alias("other_id"))
+        candidates.where(F.abs(head.n_words - other.n_words) <= _bound(head.n_words))
+        .where((fewest <= _bound(head.n_words)) & (other.place < head.place))
+        .select(head.id.alias("id"), other.id.alias("other_id"), fewest.alias("fewest"))
         .distinct(),
         "word-pairs",
     )
-    later = materialize(lookup(pairs, lines, "id", "inner"), "later-lines", supersedes=pairs)
+    ids = materialize(
+        pairs.select(F.explode(F.array("id", "other_id")).alias("id")).distinct(), "paired-ids"
+    )
+    paired = materialize(lines.join(ids, "id", "left_semi"), "paired-lines", supersedes=ids)
+    likeliest = F.min(F.struct("fewest", "other_id"))["other_id"].alias("other_id")
+    found = _verified(pairs.groupBy("id").agg(likeliest), paired)
+    return found.union(_verified(lookup(pairs, found, "id", "left_anti"), paired))
+
+
+def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The id and place of each line whose text is within its bound of that of an `other_id`."""
+    pairs = materialize(pairs, "tried-pairs")
+    later = lookup(pairs, lines, "id", "inner")
     earlier = lines.select("id", "line").toDF("other_id", "other_line")
     words, other_words = F.split("line", " "), F.split("other_line", " ")
     near = (
-        lookup(later, earlier, "other_id", "inner", spread_by=["id"])
+        lookup(later, earlier, "other_id", "inner", spread_by=["id"], keys_like=pairs)
         .where(_within(words, other_words, _bound(F.col("n_words"))))
         .select("id", "place")
         .distinct()
     )
-    return materialize(near, "reworded-lines", supersedes=later)
+    return materialize(near, "reworded-lines", supersedes=pairs)
 
 
 def _within(one: Column, other: Column, bound: Column) -> Column:

@@ -4,8 +4,10 @@ import random
 
 import pytest
 
+from mealmart.llm import word_edits
 from mealmart.llm.line_dedup import deduplicate_lines
 from mealmart.llm.queries import deduplicated_lines
+from mealmart.runtime.scratch import materialize
 from tests.llm.support import by_id, documents, edit_distance, mutated, prose, with_clashes
 from tests.support.builders import final_plan
 from tests.support.comparison import assert_same_rows
@@ -110,3 +112,19 @@ def test_a_reworded_line_is_found_behind_an_earlier_line_with_the_same_start(spa
     result = by_id(deduplicate_lines(documents(spark, [*enumerate(texts)] * 2), by_words=True))
     assert [result[n].text for n in range(len(texts))] == [*texts[:2], "", *texts[3:]]
     assert (result[2].n_exact_copies, result[2].n_near_copies) == (0, 1)
+
+
+def test_lines_that_only_share_a_phrase_are_not_stored_as_pairs(spark, monkeypatch):
+    sizes = []
+
+    def counted(rows, label, supersedes=None):
+        stored = materialize(rows, label, supersedes)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(word_edits, "materialize", counted)
+    texts = ["one of the most " + " ".join(f"w{n}x{k}" for k in range(10)) for n in range(300)]
+    docs = documents(spark, enumerate([*texts, texts[150].replace("w150x9", "other")]))
+    result = deduplicate_lines(docs, by_words=True)
+    assert_same_rows(result.select("doc_id", "text"), enumerate([*texts, ""]))
+    assert max(sizes) < 5 * len(texts)
