@@ -33,13 +33,14 @@ def delivery_markets(visits: DataFrame, min_gain: float = 0.02) -> DataFrame:
     trade = materialize(_trade(visits, customers, restaurants), "trade")
     while True:
         merges = materialize(_choose_merges(trade, total), "merges")
-        restaurants = _relabel(restaurants, merges, "market_id")
+        moved = _relabel(restaurants, merges, "market_id")
+        restaurants = materialize(moved, "markets", supersedes=restaurants)
         if merges.agg(sum_or_zero("gain")).first()[0] <= min_gain * total:
             break
-        merged = _add_up(_relabel(_relabel(trade, merges, "buyer"), merges, "seller"))
+        merged = _add_up(_relabel(trade, merges, "buyer", "seller"))
         trade = materialize(merged, "trade", supersedes=trade)
 
-    customers, restaurants = regroup(materialize(restaurants, "markets"))
+    customers, restaurants = regroup(restaurants)
     return _members(customers, "user", "user_id").unionByName(
         _members(restaurants, "restaurant", "r_id")
     )
@@ -67,7 +68,7 @@ def _choose_markets(
     by_chance = F.col("n_orders") * (F.col("market_orders") / total)
     best = F.min(F.struct(by_chance - F.col("orders_there"), "market_id"))
     chosen = (
-        lookup(options, choosers.select(chooser, "n_orders"), chooser)
+        lookup(options, choosers.select(chooser, "n_orders"), chooser, keys_like=visits)
         .groupBy(chooser, "n_orders")
         .agg(best["market_id"].alias("market_id"))
     )
@@ -78,7 +79,7 @@ def _trade(visits: DataFrame, customers: DataFrame, restaurants: DataFrame) -> D
     """The orders from one market's customers (buyer) to another's restaurants (seller)."""
     buyers = customers.select("user_id", F.col("market_id").alias("buyer"))
     sellers = restaurants.select("r_id", F.col("market_id").alias("seller"))
-    return _add_up(lookup(lookup(visits, buyers, "user_id"), sellers, "r_id"))
+    return _add_up(lookup(lookup(visits, buyers, "user_id"), sellers, "r_id", keys_like=visits))
 
 
 def _choose_merges(trade: DataFrame, total: int) -> DataFrame:
@@ -97,8 +98,10 @@ def _choose_merges(trade: DataFrame, total: int) -> DataFrame:
         .groupBy("market", "partner")
         .agg(F.sum(F.col("bought") + F.col("sold")).alias("between"))
     )
-    ties = lookup(ties, volumes, "market")
-    ties = lookup(ties, volumes.toDF("partner", "partner_bought", "partner_sold"), "partner")
+    volumes = materialize(volumes, "volumes")
+    partners = volumes.toDF("partner", "partner_bought", "partner_sold")
+    ties = lookup(ties, volumes, "market", keys_like=sides)
+    ties = lookup(ties, partners, "partner", keys_like=sides)
 
     bought, sold = F.col("bought"), F.col("sold")
     partner_bought, partner_sold = F.col("partner_bought"), F.col("partner_sold")
@@ -113,13 +116,17 @@ def _choose_merges(trade: DataFrame, total: int) -> DataFrame:
         .where("best.is_smaller")
         .select("market", "best.partner", "best.gain")
     )
+    movers = materialize(movers, "movers", supersedes=volumes)
     return lookup(movers, movers.select(F.col("market").alias("partner")), "partner", "left_anti")
 
 
-def _relabel(rows: DataFrame, merges: DataFrame, column: str) -> DataFrame:
-    moves = merges.select(F.col("market").alias(column), "partner")
-    moved = lookup(rows, moves, column)
-    return moved.withColumn(column, F.coalesce("partner", column)).drop("partner")
+def _relabel(rows: DataFrame, merges: DataFrame, *columns: str) -> DataFrame:
+    moved = rows
+    for column in columns:
+        moves = merges.select(F.col("market").alias(column), "partner")
+        moved = lookup(moved, moves, column, keys_like=rows)
+        moved = moved.withColumn(column, F.coalesce("partner", column)).drop("partner")
+    return moved
 
 
 def _add_up(trade: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealmart.functions.measures import or_default
 from mealmart.graphs import network
 from mealmart.graphs.markets import delivery_markets
 from mealmart.operators import masters
@@ -58,18 +57,20 @@ def best_untried(
     tried = materialize(lookup(visits, listed, "r_id").select("user_id", "area", "place"), "tried")
     habits = materialize(tried.groupBy("user_id", "area").agg(F.count("*").alias("n")), "habits")
 
-    heads = lookup(_leading_places(tried, habits, count), listed, ["area", "place"], "inner")
-    untried = heads.select("user_id", "r_id").distinct().join(visits, ["user_id", "r_id"], "anti")
-    candidates = materialize(untried, "candidates")
-
     overall = habits.where(F.col("area") == _EVERYWHERE).selectExpr("user_id", "n AS n_all")
-    locally = (1 - straying) * or_default("n", 0) / F.col("n_all")
-    pull = F.when(F.col("area") == _EVERYWHERE, straying).otherwise(locally)
-    placed = lookup(lookup(candidates, listed, "r_id"), overall, "user_id", keys_like=candidates)
+    locally = (1 - straying) * F.col("n") / F.col("n_all")
+    pull = F.when(F.col("area") == _EVERYWHERE, 0.0).otherwise(locally)
+    pulls = lookup(habits, overall, "user_id").select("user_id", "area", "n", pull.alias("pull"))
+    starts = materialize(_starting_places(tried, pulls, count), "starts", supersedes=tried)
+
+    # A leader of the overall list also leads in its market. If the customer has used that market,
+    # the restaurant is reached there too, and with its whole score.
+    heads = lookup(starts, _followers(listed, count), ["area", "place"], "inner")
     scored = (
-        placed.join(habits, ["user_id", "area"], "left")
+        heads.select("user_id", "pull", F.inline("followers"))
         .groupBy("user_id", "r_id")
-        .agg(F.sum(pull * F.col("share")).alias("score"))
+        .agg(F.max(F.col("pull") * F.col("share") + straying * F.col("share_all")).alias("score"))
+        .join(visits, ["user_id", "r_id"], "anti")
     )
     ranked = top_per_key(scored, ["user_id"], [F.desc("score"), "r_id"], count, "rec_rank")
     return ranked.select("user_id", "rec_rank", "r_id", "score")
@@ -85,13 +86,23 @@ def _by_popularity(entries: DataFrame) -> DataFrame:
     return materialize(placed.select("r_id", "area", "place", share), "lists")
 
 
-def _leading_places(tried: DataFrame, habits: DataFrame, count: int) -> DataFrame:
-    """Places that include a customer's `count` most popular untried ones in each of their areas.
+def _followers(listed: DataFrame, count: int) -> DataFrame:
+    """For each place of each list, from 0, the `count` restaurants after it with their shares."""
+    overall = listed.where(F.col("area") == _EVERYWHERE).selectExpr("r_id", "share AS share_all")
+    preceding = F.sequence(F.greatest(F.col("place") - count, F.lit(0)), F.col("place") - 1)
+    return (
+        listed.join(overall, "r_id")
+        .withColumn("place", F.explode(preceding))
+        .groupBy("area", "place")
+        .agg(F.collect_list(F.struct("r_id", "share", "share_all")).alias("followers"))
+    )
+
+
+def _starting_places(tried: DataFrame, pulls: DataFrame, count: int) -> DataFrame:
+    """Places followed by a customer's `count` most popular untried ones in each of their areas.
 
     Each of those stands at most `count` places after the top of the list or after a restaurant
     that the customer has tried. That holds even for somebody who has tried nearly all of them.
     """
-    in_the_way = lookup(tried, habits, ["user_id", "area"]).where(f"place < n + {count}")
-    starts = in_the_way.unionByName(habits.withColumn("place", F.lit(0)))
-    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + count))
-    return starts.select("user_id", "area", following.alias("place"))
+    in_the_way = lookup(tried, pulls, ["user_id", "area"]).where(f"place < n + {count}")
+    return in_the_way.unionByName(pulls.withColumn("place", F.lit(0))).drop("n")

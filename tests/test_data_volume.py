@@ -2,7 +2,9 @@
 
 import pyarrow.parquet
 import pytest
+from pyspark.sql import functions as F
 
+from mealmart.models.recommendations import best_untried
 from mealmart.plans import reports
 from mealmart.plans.output import OutputFolder
 from mealmart.sinks.parquet import store
@@ -17,6 +19,26 @@ def codecs(folder):
     return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
 
 
+def drawn(seed, size):
+    return F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(size))
+
+
+def shuffled(frame, unit):
+    """The Records or Bytes that all shuffles of a frame write."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        is_shuffle, children = node.nodeName() == "Exchange", node.children()
+        own = node.metrics().apply(f"shuffle{unit}Written").value() if is_shuffle else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def test_tables_are_compressed_tightly_unless_the_session_names_a_codec(spark, configure, tmp_path):
     store(spark.range(100), str(tmp_path / "default"))
     configure({"spark.sql.parquet.compression.codec": "snappy"})
@@ -32,3 +54,12 @@ def test_a_table_that_only_gained_files_is_not_compared_row_by_row(spark, tmp_pa
     output.adopt_files("numbers", str(tmp_path / "more"))
     monkeypatch.setattr(reports, "_digests", stop)
     assert_same_rows(reports.change_report(output, before), [("numbers", 5000, 30, 0, 5030)])
+
+
+def test_candidate_restaurants_are_scored_where_they_are_found(spark, tmp_path):
+    pairs = spark.range(8000).select(drawn(1, 2000).alias("user_id"), drawn(2, 600).alias("r_id"))
+    visits = store(pairs.distinct(), str(tmp_path / "visits"))
+    markets = spark.range(600).selectExpr("id AS r_id", "id % 6 AS market_id")
+    best = best_untried(visits, markets, 5)
+    assert best.count() == 5 * visits.select("user_id").distinct().count()
+    assert shuffled(best, "Records") < 15 * 8000
