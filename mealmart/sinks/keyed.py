@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mealmart.operators.joins import lookup
+from mealmart.functions.measures import or_default
+from mealmart.operators.frames import unused_name
+from mealmart.operators.joins import equi_join, is_small, lookup
 from mealmart.operators.partitioning import scanned_bytes
 from mealmart.runtime import files, scratch
 
@@ -106,9 +108,11 @@ class KeyedTable:
         sets = [_set_folder(folder, number + 1) for number in range(version.change_sets)]
         changes = wanted(reader.option("basePath", files.join(folder, _CHANGES)).parquet(*sets))
         changed = self._newest(changes) if version.change_sets > 1 else changes
-        return self._match(copied, changes, "left_anti").unionByName(
-            changed.where(~F.col(_IS_DELETION)).select(*schema.names)
-        )
+        if keys is None and not is_small(changes.select(*self.key)):
+            unchanged = self._unchanged(copy, changes).drop(_BUCKET)
+        else:
+            unchanged = self._match(copied, changes, "left_anti")
+        return unchanged.unionByName(changed.where(~F.col(_IS_DELETION)).select(*schema.names))
 
     def merge(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
         """Make `rows` the only rows of their keys, and remove the other keys of `delete`."""
@@ -150,6 +154,27 @@ class KeyedTable:
         if version.change_sets >= version.max_change_sets:
             self.compact()
 
+    def _unchanged(self, copy: DataFrame, changes: DataFrame) -> DataFrame:
+        """The rows of the full copy whose keys `changes` does not name.
+
+        Only the keys are shuffled by key. The wide rows meet the outcome in runs of 64, so they
+        need no sorting and keep the neighbours with which they compress well.
+        """
+        file, run, bit, gone = (unused_name(n, copy) for n in ("_file", "_run", "_bit", "_gone"))
+        origin = copy.metadataColumn("_metadata")
+        row_no = origin["row_index"]
+        placed = copy.withColumns(
+            {
+                file: F.xxhash64(origin["file_path"]),
+                run: F.shiftright(row_no, 6),
+                bit: F.call_function("shiftleft", F.lit(1).cast("long"), (row_no % 64).cast("int")),
+            }
+        )
+        named = self._match(placed.select(*self.key, file, run, bit), changes, "left_semi")
+        runs = named.groupBy(file, run).agg(F.bit_or(bit).alias(gone))
+        marked = equi_join(placed, runs.hint("shuffle_hash"), [file, run])
+        return marked.where(or_default(gone, 0).bitwiseAND(F.col(bit)) == 0).select(*copy.columns)
+
     def _newest(self, changes: DataFrame) -> DataFrame:
         last_sets = changes.groupBy(*self.key).agg(F.max(_SET).alias(_SET))
         return lookup(changes, last_sets, [*self.key, _SET], "left_semi", match_nulls=True)

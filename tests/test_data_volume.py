@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from mealmart.models.recommendations import best_untried
 from mealmart.plans import reports
 from mealmart.plans.output import OutputFolder
+from mealmart.sinks.keyed import KeyedTable
 from mealmart.sinks.parquet import store
 from tests.support.builders import data_files, stop
 from tests.support.comparison import assert_same_rows
@@ -63,3 +64,15 @@ def test_candidate_restaurants_are_scored_where_they_are_found(spark, tmp_path):
     best = best_untried(visits, markets, 5)
     assert best.count() == 5 * visits.select("user_id").distinct().count()
     assert shuffled(best, "Records") < 15 * 8000
+
+
+@pytest.mark.parametrize("n_buckets", [1, 2])
+def test_reading_a_changed_table_keeps_like_rows_together(spark, configure, tmp_path, n_buckets):
+    configure({"spark.sql.shuffle.partitions": "64"})
+    detail = F.sha2(F.floor(F.col("id") / 32).cast("string"), 512).alias("detail")
+    rows = spark.range(0, 20_000, 1, 2).select(F.nullif("id", F.lit(0)).alias("key"), detail)
+    table = KeyedTable.create(rows, str(tmp_path / "table"), ["key"], min_buckets=n_buckets)
+    replaced = rows.where("key IS NULL OR key % 100 = 63").withColumn("detail", F.lit("new"))
+    table.merge(replaced, delete=rows.where("key % 100 = 64"))
+    assert_same_rows(table.read(), rows.where("key % 100 NOT IN (63, 64)").union(replaced))
+    assert shuffled(table.read(), "Bytes") < 70 * 20_000
