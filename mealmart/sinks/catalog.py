@@ -83,7 +83,7 @@ class CatalogTarget(Target):
         return self.spark.table(self.name_of(table)).select(*table.columns)
 
     def send(self, table: DeclaredTable, rows: DataFrame, load_id: str) -> None:
-        rows.write.parquet(self._load_folder(table, load_id), mode="overwrite")
+        files.parquet_writer(rows).parquet(self._load_folder(table, load_id), mode="overwrite")
 
     def sent_totals(self, table: DeclaredTable, load_id: str) -> Totals:
         reader = self.spark.read.schema(as_ddl(self.declaration(table).columns))

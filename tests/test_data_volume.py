@@ -1,14 +1,22 @@
 """Jobs shuffle and write no more than their work calls for."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
 from mealmart.models.recommendations import best_untried
-from mealmart.plans import reports
+from mealmart.plans import load, reports, tables
 from mealmart.plans.output import OutputFolder
+from mealmart.plans.transform import transform_snapshot
+from mealmart.schemas import FOOD, MENU, ORDERS, RESTAURANT, USERS
+from mealmart.sinks import declared
+from mealmart.sinks.catalog import CatalogTarget
 from mealmart.sinks.keyed import KeyedTable
 from mealmart.sinks.parquet import store
+from mealmart.sources.snapshot import Snapshot
 from tests.support.builders import data_files, stop
 from tests.support.comparison import assert_same_rows
 
@@ -40,6 +48,24 @@ def shuffled(frame, unit):
     return below(frame._jdf.queryExecution().executedPlan())
 
 
+@pytest.fixture(scope="module")
+def busy_dir(spark, tmp_path_factory):
+    """A snapshot in which forty customers keep coming back to ten restaurants."""
+    folder = tmp_path_factory.mktemp("busy")
+    contents = {
+        FOOD: (10, {"f_id": F.col("id")}),
+        RESTAURANT: (9, {"id": F.col("id")}),
+        USERS: (39, {"user_id": F.col("id")}),
+        MENU: (200, {"menu_id": F.col("id"), "r_id": drawn(1, 10), "f_id": drawn(2, 11)}),
+        ORDERS: (2000, {"r_id": drawn(1, 10), "user_id": drawn(2, 40)}),
+    }
+    for entity, (size, values) in contents.items():
+        values = {"serial_no": F.col("id"), **values}
+        columns = (values.get(c, F.lit(None)).cast(t).alias(c) for c, t in entity.columns.items())
+        store(spark.range(size).select(*columns), str(folder / f"{entity.dataset}.parquet"))
+    return str(folder)
+
+
 def test_tables_are_compressed_tightly_unless_the_session_names_a_codec(spark, configure, tmp_path):
     store(spark.range(100), str(tmp_path / "default"))
     configure({"spark.sql.parquet.compression.codec": "snappy"})
@@ -76,3 +102,9 @@ def test_reading_a_changed_table_keeps_like_rows_together(spark, configure, tmp_
     table.merge(replaced, delete=rows.where("key % 100 = 64"))
     assert_same_rows(table.read(), rows.where("key % 100 NOT IN (63, 64)").union(replaced))
     assert shuffled(table.read(), "Bytes") < 70 * 20_000
+
+
+def test_warehouse_tables_are_compressed_tightly(spark, busy_dir):
+    with CatalogTarget.on_trial(spark) as target:
+        load.load_in_turn({"first": Snapshot(spark, busy_dir).food}, declared.FOOD_METADATA, target)
+        assert codecs(Path(urlparse(target.location).path)) == {"ZSTD"}
