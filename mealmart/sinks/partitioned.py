@@ -39,7 +39,7 @@ class PartitionedTable:
 
         Args:
             rebalance: Shuffle the rows into few, well-sized files. Without it every task writes to
-                every partition, which is cheaper if there are only two or three of them.
+                every partition, which is cheaper if those are few or the rows are wide.
         """
         arranged = _rebalanced(rows, partition_column) if rebalance else rows
         _overwriter(arranged, partition_column, "static").parquet(path)
@@ -87,4 +87,5 @@ def _rebalanced(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _overwriter(rows: DataFrame, column: str, scope: str) -> DataFrameWriter:
-    return rows.write.mode("overwrite").partitionBy(column).option("partitionOverwriteMode", scope)
+    writer = files.parquet_writer(rows).mode("overwrite")
+    return writer.partitionBy(column).option("partitionOverwriteMode", scope)

@@ -7,6 +7,7 @@ import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
+from mealmart.incremental.order_masters import store_by_month
 from mealmart.models.recommendations import best_untried
 from mealmart.plans import load, reports, tables
 from mealmart.plans.output import OutputFolder
@@ -108,3 +109,12 @@ def test_warehouse_tables_are_compressed_tightly(spark, busy_dir):
     with CatalogTarget.on_trial(spark) as target:
         load.load_in_turn({"first": Snapshot(spark, busy_dir).food}, declared.FOOD_METADATA, target)
         assert codecs(Path(urlparse(target.location).path)) == {"ZSTD"}
+
+
+def test_a_master_is_stored_by_month_without_a_shuffle(spark, tmp_path):
+    day = F.make_date(F.lit(2024), (1 + drawn(1, 3)).cast("int"), F.lit(1)).alias("order_date")
+    master = spark.range(0, 400, 1, 4).select(day, F.spark_partition_id().alias("task"))
+    stored = store_by_month(master, str(tmp_path)).read()
+    assert_same_rows(stored.drop("order_month"), master)
+    per_file = stored.groupBy(F.input_file_name()).agg(F.count_distinct("task"))
+    assert {n_tasks for _, n_tasks in per_file.collect()} == {1}
