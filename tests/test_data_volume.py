@@ -12,13 +12,14 @@ from mealmart.models.recommendations import best_untried
 from mealmart.plans import load, reports, tables
 from mealmart.plans.output import OutputFolder
 from mealmart.plans.transform import transform_snapshot
+from mealmart.runtime import files
 from mealmart.schemas import FOOD, MENU, ORDERS, RESTAURANT, USERS
 from mealmart.sinks import declared
 from mealmart.sinks.catalog import CatalogTarget
 from mealmart.sinks.keyed import KeyedTable
 from mealmart.sinks.parquet import store
 from mealmart.sources.snapshot import Snapshot
-from tests.support.builders import data_files, stop
+from tests.support.builders import Stopped, data_files, stop
 from tests.support.comparison import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -118,3 +119,20 @@ def test_a_master_is_stored_by_month_without_a_shuffle(spark, tmp_path):
     assert_same_rows(stored.drop("order_month"), master)
     per_file = stored.groupBy(F.input_file_name()).agg(F.count_distinct("task"))
     assert {n_tasks for _, n_tasks in per_file.collect()} == {1}
+
+
+def test_a_rewrite_moves_its_files_in_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    output, move = OutputFolder(spark, str(tmp_path)), files.move
+    output.ensure("numbers", lambda: spark.range(100))
+
+    def move_once(*arguments):
+        move(*arguments)
+        patch.setattr(files, "move", stop)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "move", move_once)
+        output.rewrite("numbers", spark.range(100, 200, 1, 4))
+    assert not files.is_committed(spark, str(tmp_path / "numbers"))
+    written = {path.name for path in data_files(tmp_path)}
+    assert_same_rows(OutputFolder(spark, str(tmp_path)).read("numbers"), spark.range(100, 200))
+    assert set(data_files(tmp_path)) == {tmp_path / "numbers" / name for name in written}
