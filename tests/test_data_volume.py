@@ -136,3 +136,16 @@ def test_a_rewrite_moves_its_files_in_and_survives_a_stop(spark, tmp_path, monke
     written = {path.name for path in data_files(tmp_path)}
     assert_same_rows(OutputFolder(spark, str(tmp_path)).read("numbers"), spark.range(100, 200))
     assert set(data_files(tmp_path)) == {tmp_path / "numbers" / name for name in written}
+
+
+def test_unmatched_rows_are_counted_without_a_shuffle_of_them(spark, configure, busy_dir):
+    output = transform_snapshot(spark, busy_dir, tables.MASTERS)
+    many = spark.range(20_000).where("id <> 10").selectExpr("CAST(id AS string) AS f_id")
+    output.ensure(tables.cleaned_path(FOOD), lambda: many)
+    entries = spark.range(20_000).selectExpr("CAST(id AS string) AS f_id", "id % 10 AS r_id")
+    output.ensure(tables.cleaned_path(MENU), lambda: entries)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    report = reports.master_report(output)
+    assert shuffled(report, "Records") < 1000
+    menu = report.where(F.col("table_name") == tables.MENU_MASTER.name)
+    assert_same_rows(menu.select("rows_in", "unmatched_rows"), [(20_000, 2001)])
