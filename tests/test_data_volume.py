@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mealmart.incremental.order_masters import store_by_month
 from mealmart.models.recommendations import best_untried
+from mealmart.operators import joins
 from mealmart.plans import load, reports, tables
 from mealmart.plans.output import OutputFolder
 from mealmart.plans.transform import transform_snapshot
@@ -19,7 +20,7 @@ from mealmart.sinks.catalog import CatalogTarget
 from mealmart.sinks.keyed import KeyedTable
 from mealmart.sinks.parquet import store
 from mealmart.sources.snapshot import Snapshot
-from tests.support.builders import Stopped, data_files, stop
+from tests.support.builders import Stopped, data_files, final_plan, stop
 from tests.support.comparison import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -149,3 +150,10 @@ def test_unmatched_rows_are_counted_without_a_shuffle_of_them(spark, configure,
     assert shuffled(report, "Records") < 1000
     menu = report.where(F.col("table_name") == tables.MENU_MASTER.name)
     assert_same_rows(menu.select("rows_in", "unmatched_rows"), [(20_000, 2001)])
+
+
+def test_the_search_for_hot_menu_keys_does_not_clean_the_menu_again(spark, busy_dir, monkeypatch):
+    searched = []
+    monkeypatch.setattr(joins, "_slices_per_key", lambda rows, _: searched.append(rows))
+    assert not Snapshot(spark, busy_dir).menu_master.isEmpty()
+    assert ["Exchange" in final_plan(rows) for rows in searched] == [False, False]
