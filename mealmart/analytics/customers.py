@@ -1,6 +1,7 @@
 """How valuable and how loyal customers are. Guests and orders without a real date are left out."""
 
 import datetime
+import math
 import operator
 
 from pyspark.sql import DataFrame, Window
@@ -9,9 +10,12 @@ from pyspark.sql import functions as F
 from mealmart.functions.dates import month_of
 from mealmart.functions.measures import home_currency_total, or_default
 from mealmart.operators import ranking
+from mealmart.operators.joins import shuffle_width
+from mealmart.operators.partitioning import split_hot_keys
 from mealmart.runtime.scratch import materialize
 
 TOP_SCORE = 5
+_ORDERS_PER_TASK = 500_000
 
 
 def rfm_figures(dated_orders: DataFrame, as_of: datetime.date) -> DataFrame:
@@ -96,8 +100,21 @@ def customer_growth(dated_orders: DataFrame) -> DataFrame:
 
 
 def reorder_habits(dated_orders: DataFrame) -> DataFrame:
-    """Per customer: the gaps between order days, the share of reorders, and their favourite."""
-    orders = dated_orders.where(F.col("user_id").isNotNull() & F.col("r_id").isNotNull())
+    """Per customer: the gaps between order days, the share of reorders, and their favourite.
+
+    Few orders share customer, restaurant and day, so a task that groups them holds nearly all that
+    it reads. They are therefore dealt out by customer first, to more tasks the more there are.
+    Customers with too many orders for one task are summed up step by step instead.
+    """
+    orders = dated_orders.select("user_id", "r_id", "order_date").dropna(subset=["user_id", "r_id"])
+    orders = materialize(orders, "orders")
+    ordinary, hot = split_hot_keys(orders, ["user_id"])
+    n_tasks = max(shuffle_width(orders), math.ceil(orders.count() / _ORDERS_PER_TASK))
+    habits = _habits(ordinary.repartition(n_tasks, "user_id"))
+    return habits if hot is None else habits.union(_habits(hot))
+
+
+def _habits(orders: DataFrame) -> DataFrame:
     return (
         _loyalty(orders)
         .join(_gaps(orders), "user_id")

@@ -7,6 +7,7 @@ import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
+from mealmart.analytics import customers
 from mealmart.incremental.order_masters import store_by_month
 from mealmart.models.recommendations import best_untried
 from mealmart.operators import joins
@@ -157,3 +158,17 @@ def test_the_search_for_hot_menu_keys_does_not_clean_the_menu_again(spark, busy_
     monkeypatch.setattr(joins, "_slices_per_key", lambda rows, _: searched.append(rows))
     assert not Snapshot(spark, busy_dir).menu_master.isEmpty()
     assert ["Exchange" in final_plan(rows) for rows in searched] == [False, False]
+
+
+def test_more_orders_get_more_tasks_for_their_reorder_habits(spark, monkeypatch):
+    monkeypatch.setattr(customers, "_ORDERS_PER_TASK", 100, raising=False)
+    orders = spark.range(4000).selectExpr(
+        "greatest(id DIV 4, 99) AS user_id",
+        "id % 2 AS r_id",
+        "date_add(DATE '2000-01-01', CAST(id AS int)) AS order_date",
+    )
+    habits = customers.reorder_habits(orders)
+    regulars = [(user_id, 4, 4, 1.0, 1, 0.5, 1) for user_id in range(100, 1000)]
+    assert_same_rows(habits, [(99, 400, 400, 1.0, 1, 0.995, 1), *regulars])
+    per_task = habits.groupBy(F.spark_partition_id()).count().collect()
+    assert max(count for _, count in per_task) < 60
