@@ -86,3 +86,23 @@ def test_with_very_many_buckets_not_every_task_writes_to_each(spark, tmp_path, m
     monkeypatch.setattr(buckets, "_MAX_FILES_PER_TASK", 2)
     assert_same_rows(buckets.store(rows, str(tmp_path), layout), rows)
     assert len(data_files(tmp_path)) == 3
+
+
+@pytest.fixture(scope="module")
+def transformed(spark, uneven_dir):
+    with scratch.scope(spark):
+        with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            output = transform_snapshot(spark, uneven_dir, [tables.ORDERS_USERS_MASTER])
+        yield output
+
+
+def test_wide_orders_get_their_restaurant_without_a_shuffle(spark, uneven_dir, transformed):
+    master = built(transformed, tables.COMPLETE_MASTER)
+    assert shuffled(master, "Records") == 0
+    assert_same_rows(master, Snapshot(spark, uneven_dir).complete_master)
+
+
+def test_ordinary_customers_are_summed_up_without_a_shuffle(spark, uneven_dir, transformed):
+    summary, data = built(transformed, tables.USER_BEHAVIOR_SUMMARY), Snapshot(spark, uneven_dir)
+    assert shuffled(summary, "Records") < N_ORDERS / 8
+    assert_same_rows(summary, summaries.user_behavior_summary(data.orders, data.users))
