@@ -106,3 +106,9 @@ def test_ordinary_customers_are_summed_up_without_a_shuffle(spark, uneven_dir, t
     summary, data = built(transformed, tables.USER_BEHAVIOR_SUMMARY), Snapshot(spark, uneven_dir)
     assert shuffled(summary, "Records") < N_ORDERS / 8
     assert_same_rows(summary, summaries.user_behavior_summary(data.orders, data.users))
+
+
+def test_the_menu_is_shuffled_once_for_its_two_joins(spark, uneven_dir, transformed):
+    master = built(transformed, tables.MENU_MASTER)
+    assert shuffled(master, "Records") < 1.1 * N_ENTRIES
+    assert_same_rows(master, Snapshot(spark, uneven_dir).menu_master)
