@@ -7,9 +7,13 @@ between it and that end, so the other line holds it at nearly the same place. Li
 piece are then compared by their edit distance in words.
 
 Most lines that meet share a common phrase and little else. A small bit set of each line's words
-proves that, so such pairs are neither stored nor given their texts.
+proves that, so such pairs are neither stored nor given their texts. For the other pairs, each line
+is spelt once with a character per word, and the spellings are compared only as far as the bound.
 """
 
+import operator
+from collections.abc import Callable
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -27,11 +31,18 @@ _WIDTHS = {5: 2, 6: 3, 12: 4, 24: 6}
 _MIN_WORDS = min(_WIDTHS)
 # Each word of a line sets one bit in one of these 64-bit masks.
 _MASKS = ("mask_0", "mask_1", "mask_2", "mask_3")
+# Words are spelt with the characters beyond the first plane of Unicode, which has the surrogates.
+_FIRST_LETTER = 0x10000
+_N_LETTERS = 2**20
 
 
 def with_words(lines: DataFrame) -> DataFrame:
     """Add an id, n_words and, where that is another text, the line with single spaces."""
-    spaced = F.trim(F.regexp_replace("line", r"\s\s+|[\t\x0B\f\r]", " "))
+    line = F.col("line")
+    # Plain searches spare most lines the far slower pattern.
+    is_uneven = reduce(operator.or_, map(line.contains, ("  ", *"\t\v\f\r")))
+    evened = F.regexp_replace(line, r"\s\s+|[\t\x0B\f\r]", " ")
+    spaced = F.trim(F.when(is_uneven, evened).otherwise(line))
     numbered = lines.withColumns({"spaced": spaced, "id": F.monotonically_increasing_id()})
     n_words = F.octet_length("spaced") - F.octet_length(F.replace("spaced", F.lit(" "))) + 1
     return numbered.withColumns({"n_words": n_words, "spaced": F.nullif("spaced", "line")})
@@ -51,7 +62,9 @@ def reworded_copies(lines: DataFrame) -> DataFrame:
         "id", "place", "n_words", F.coalesce("spaced", "line").alias("line")
     )
     pieces, runs = map(union_all, zip(*(_meetings(lines, back) for back in (False, True))))
-    heads = materialize(_heads(lines, pieces.union(runs).select("id").distinct()), "line-heads")
+    met = pieces.union(runs).select("id").distinct()
+    lines = materialize(lines.join(met.hint("shuffle_hash"), "id", "left_semi"), "met-lines")
+    heads = materialize(_heads(lines), "line-heads")
     earliest = (
         runs.join(heads, "id")
         .groupBy("key")
@@ -77,8 +90,8 @@ def _bound(n_words: Column) -> Column:
     return 1 + F.floor(n_words / _WORDS_PER_EDIT).cast("int")
 
 
-def _heads(lines: DataFrame, ids: DataFrame) -> DataFrame:
-    """For each of the ids, what is compared ahead of the text: place, length and masks."""
+def _heads(lines: DataFrame) -> DataFrame:
+    """For each line, what is compared ahead of the text: place, length and masks."""
     hashed = lines.select("id", F.explode(F.split("line", " ")).alias("word")).select(
         "id", F.pmod(F.xxhash64("word"), F.lit(64 * len(_MASKS))).cast("int").alias("bit")
     )
@@ -88,7 +101,7 @@ def _heads(lines: DataFrame, ids: DataFrame) -> DataFrame:
             for number, name in enumerate(_MASKS)
         )
     )
-    described = lines.drop("line").join(ids, "id").join(masks, "id")
+    described = lines.drop("line").join(masks, "id")
     return described.select("id", F.struct("place", "id", "n_words", *_MASKS).alias("head"))
 
 
@@ -124,8 +137,10 @@ def _pieces(lines: DataFrame, backwards: bool) -> DataFrame:
     """The pieces that are laid from one end of each line."""
     n_words, width = F.col("n_words"), F.col("width")
     own = F.coalesce(*(F.when(n_words >= least, _WIDTHS[least]) for least in reversed(_WIDTHS)))
-    starts = F.sequence(F.lit(0), _last_piece(n_words, backwards) * width, width)
-    laid = _words(lines.where(n_words >= _MIN_WORDS), backwards).withColumn("width", own)
+    last = _last_piece(n_words, backwards)
+    starts = F.sequence(F.lit(0), last * width, width)
+    ends = _words(lines.where(n_words >= _MIN_WORDS), (last + 1) * own, backwards)
+    laid = ends.withColumn("width", own)
     return _keyed(laid.withColumn("start", F.explode(starts)), backwards)
 
 
@@ -141,7 +156,9 @@ def _runs(lines: DataFrame, backwards: bool) -> DataFrame:
     last = F.least(_last_piece(longest, backwards) * (width + 1), n_words - width)
     # Piece j, counted from 0, starts at j * width and is moved by at most j words.
     reachable = F.ceil(start / (width + 1)) * (width - 1) <= start
-    laid = _words(lines, backwards).withColumn("width", F.explode(F.array(*widths)))
+    widest = max(_WIDTHS.values())
+    ends = _words(lines, _last_piece(longest, backwards) * (widest + 1) + widest, backwards)
+    laid = ends.withColumn("width", F.explode(F.array(*widths)))
     runs = laid.where(width <= n_words).withColumn("start", F.explode(F.sequence(F.lit(0), last)))
     return _keyed(runs.where(reachable), backwards)
 
@@ -151,8 +168,10 @@ def _last_piece(n_words: Column, backwards: bool) -> Column:
     return F.shiftright(_bound(n_words) - int(backwards), 1)
 
 
-def _words(lines: DataFrame, backwards: bool) -> DataFrame:
-    words = F.split("line", " ")
+def _words(lines: DataFrame, count: Column, backwards: bool) -> DataFrame:
+    """Each line with the `count` words at one end of it, which is as far as its pieces reach."""
+    end = F.call_function("substring_index", lines.line, F.lit(" "), -count if backwards else count)
+    words = F.split(end, " ")
     return lines.select("id", "n_words", (F.reverse(words) if backwards else words).alias("words"))
 
 
@@ -180,7 +199,9 @@ def _confirmed(candidates: DataFrame, lines: DataFrame) -> DataFrame:
     ids = materialize(
         pairs.select(F.explode(F.array("id", "other_id")).alias("id")).distinct(), "paired-ids"
     )
-    paired = materialize(lines.join(ids, "id", "left_semi"), "paired-lines", supersedes=ids)
+    spelling = _spelt(F.split("line", " "), lambda word: F.pmod(F.hash(word), F.lit(_N_LETTERS)))
+    paired = lines.join(ids, "id", "left_semi").withColumn("spelling", spelling)
+    paired = materialize(paired, "paired-lines", supersedes=ids)
     likeliest = F.min(F.struct("fewest", "other_id"))["other_id"].alias("other_id")
     found = _verified(pairs.groupBy("id").agg(likeliest), paired)
     return found.union(_verified(lookup(pairs, found, "id", "left_anti"), paired))
@@ -190,26 +211,44 @@ def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The id and place of each line whose text is within its bound of that of an `other_id`."""
     pairs = materialize(pairs, "tried-pairs")
     later = lookup(pairs, lines, "id", "inner")
-    earlier = lines.select("id", "line").toDF("other_id", "other_line")
-    words, other_words = F.split("line", " "), F.split("other_line", " ")
+    earlier = lines.select("id", "line", "spelling")
+    earlier = earlier.toDF(*(f"other_{name}" for name in earlier.columns))
     near = (
         lookup(later, earlier, "other_id", "inner", spread_by=["id"], keys_like=pairs)
-        .where(_within(words, other_words, _bound(F.col("n_words"))))
+        .where(_is_within(_bound(F.col("n_words"))))
         .select("id", "place")
         .distinct()
     )
     return materialize(near, "reworded-lines", supersedes=pairs)
 
 
-def _within(one: Column, other: Column, bound: Column) -> Column:
-    """Whether two lists of words are within the bound. Each word is spelt as one character."""
+def _is_within(bound: Column) -> Column:
+    """Whether `line` and `other_line` are within so many word edits.
 
-    def distance(vocabulary: Column) -> Column:
-        def code(word: Column) -> Column:
-            return F.lpad(F.hex(0x10000 + F.array_position(vocabulary, word)), 8, "0")
+    Their spellings are never further apart than they are, and just as far unless two of their words
+    hash to one character. Only then is the pair spelt anew, from its own vocabulary.
+    """
+    one, other = F.split("line", " "), F.split("other_line", " ")
+    spellings = F.col("spelling"), F.col("other_spelling")
+
+    def are_close(*spelt: Column) -> Column:
+        return F.call_function("levenshtein", *spelt, bound) >= 0
+
+    def by_vocabulary(vocabulary: Column) -> Column:
+        def number(word: Column) -> Column:
+            return F.array_position(vocabulary, word)
+
+        return are_close(_spelt(one, number), _spelt(other, number))
+
+    n_letters = F.size(F.array_distinct(F.split(F.concat(*spellings), "")))
+    return (
+        F.when(~are_close(*spellings), False)
+        .when(n_letters == F.size(F.array_union(one, other)), True)
+        .otherwise(let(F.array_distinct(one), by_vocabulary))
+    )
 
-        codes = (F.unhex(F.array_join(F.transform(words, code), "")) for words in (one, other))
-        return F.levenshtein(*(F.decode(spelt, "UTF-32") for spelt in codes))
 
-    is_possible = F.size(F.array_except(one, other)) <= bound
-    return F.when(is_possible, let(F.array_distinct(one), distance) <= bound)
+def _spelt(words: Column, number: Callable[[Column], Column]) -> Column:
+    """A text with one character for each word, chosen by the word's number."""
+    codes = F.transform(words, lambda word: F.lpad(F.hex(_FIRST_LETTER + number(word)), 8, "0"))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")

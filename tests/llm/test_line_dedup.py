@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from mealmart.llm import word_edits
 from mealmart.llm.line_dedup import deduplicate_lines
@@ -128,3 +129,21 @@ def test_lines_that_only_share_a_phrase_are_not_stored_as_pairs(spark, monkeypat
     result = deduplicate_lines(docs, by_words=True)
     assert_same_rows(result.select("doc_id", "text"), enumerate([*texts, ""]))
     assert max(sizes) < 5 * len(texts)
+
+
+def test_long_lines_are_compared_without_a_vocabulary_for_each_pair(spark, monkeypatch):
+    # The lines and their deliberate corruptions are made up for this test.
+    monkeypatch.setattr(word_edits, "let", lambda *_: F.raise_error("spelt anew").cast("boolean"))
+    words = [f"w{n}" for n in range(200)]
+    at_bound, beyond = (words[: 200 - n] + [f"x{n}"] * n for n in (21, 22))
+    texts = [" ".join(line) for line in (words, at_bound, beyond, words[:20] + words[:19:-1])]
+    result = deduplicate_lines(documents(spark, enumerate(texts)), by_words=True)
+    assert_same_rows(result.select("doc_id", "text"), enumerate([texts[0], "", *texts[2:]]))
+
+
+def test_words_that_are_spelt_alike_still_count_as_edits(spark, monkeypatch):
+    monkeypatch.setattr(word_edits, "_N_LETTERS", 1)
+    # Swapped words leave the masks equal, so that only the comparison of the texts can tell.
+    texts = ["aa bb cc dd ee ff", "aa bb cc dd ff ee", "aa bb cc xx ee ff"]
+    result = deduplicate_lines(documents(spark, enumerate(texts)), by_words=True)
+    assert_same_rows(result.select("doc_id", "text"), enumerate([*texts[:2], ""]))
