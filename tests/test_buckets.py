@@ -112,3 +112,13 @@ def test_the_menu_is_shuffled_once_for_its_two_joins(spark, uneven_dir, transfor
     master = built(transformed, tables.MENU_MASTER)
     assert shuffled(master, "Records") < 1.1 * N_ENTRIES
     assert_same_rows(master, Snapshot(spark, uneven_dir).menu_master)
+
+
+def test_a_bucketed_master_is_loaded_whole_and_once(spark, transformed):
+    orders, restaurants = map(transformed.read, tables.COMPLETE_MASTER.inputs)
+    assert buckets.aligned_parts(orders, "r_id", restaurants, "id")
+    manifest = [declared.ORDERS_USERS_MASTER]
+    with CatalogTarget.on_trial(spark) as target:
+        for status in ("loaded", "skipped"):
+            (done,) = load.run_load(spark, transformed.folder, target, manifest=manifest)
+            assert (done.status, *done.loaded) == (status, N_ORDERS, sum(range(N_ORDERS)))
