@@ -87,7 +87,8 @@ def clean_export(
         output.ensure(path, lambda: cleaned(entity), tables.layout(path, output.n_buckets))
 
     output.n_buckets = buckets.count_for(map(export.raw, ENTITIES))
-    map_concurrently(output.spark, store, ENTITIES)
+    with buckets.sorting_in_memory(output.spark):
+        map_concurrently(output.spark, store, ENTITIES)
 
 
 def build_tables(output: OutputFolder, wanted: Sequence[DerivedTable]) -> None:

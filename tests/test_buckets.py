@@ -14,7 +14,7 @@ from mealmart.sinks import declared
 from mealmart.sinks.catalog import CatalogTarget
 from mealmart.sinks.parquet import store
 from mealmart.sources.snapshot import CLOSING_DATE, Snapshot
-from tests.support.builders import data_files, write_csv_export
+from tests.support.builders import data_files, final_plan, write_csv_export
 from tests.support.comparison import assert_same_rows
 from tests.test_data_volume import drawn, shuffled
 
@@ -122,3 +122,19 @@ def test_a_bucketed_master_is_loaded_whole_and_once(spark, transformed):
         for status in ("loaded", "skipped"):
             (done,) = load.run_load(spark, transformed.folder, target, manifest=manifest)
             assert (done.status, *done.loaded) == (status, N_ORDERS, sum(range(N_ORDERS)))
+
+
+def test_orders_get_their_customer_without_a_sort(transformed):
+    assert "Sort" not in final_plan(built(transformed, tables.ORDERS_USERS_MASTER))
+
+
+def test_tasks_with_less_memory_get_smaller_buckets_and_splits(spark, uneven_dir, monkeypatch):
+    def orders():
+        return Snapshot(spark, uneven_dir).raw(ORDERS)
+
+    n_buckets, n_splits = buckets.count_for([orders()]), orders().rdd.getNumPartitions()
+    monkeypatch.setattr(buckets, "task_memory", lambda _: 10_000, raising=False)
+    assert buckets.count_for([orders()]) > n_buckets
+    with buckets.sorting_in_memory(spark):
+        assert orders().rdd.getNumPartitions() > n_splits
+    assert orders().rdd.getNumPartitions() == n_splits
