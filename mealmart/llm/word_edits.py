@@ -8,7 +8,10 @@ piece are then compared by their edit distance in words.
 
 Most lines that meet share a common phrase and little else. A small bit set of each line's words
 proves that, so such pairs are neither stored nor given their texts. For the other pairs, each line
-is spelt once with a character per word, and the spellings are compared only as far as the bound.
+is spelt with a character per word, and the spellings are compared only as far as the bound.
+
+One earlier line is enough. Where many lines share a piece, each is first held against the earliest
+of them and the earliest of its own length. Only a line that this leaves open meets the others.
 """
 
 import operator
@@ -16,13 +19,14 @@ from collections.abc import Callable
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealmart.llm.columns import let
 from mealmart.operators.frames import union_all
-from mealmart.operators.joins import lookup, tiled_join
-from mealmart.runtime.scratch import distil, materialize
+from mealmart.operators.joins import lookup, shuffle_width, tiled_join
+from mealmart.operators.partitioning import scanned_bytes, task_memory
+from mealmart.runtime.scratch import materialize
 
 _WORDS_PER_EDIT = 10
 # From so many words on, a line's pieces have so many words. All its pieces must fit side by side.
@@ -30,22 +34,31 @@ _WIDTHS = {5: 2, 6: 3, 12: 4, 24: 6}
 # In a shorter line, another word makes another statement.
 _MIN_WORDS = min(_WIDTHS)
 # Each word of a line sets one bit in one of these 64-bit masks.
-_MASKS = ("mask_0", "mask_1", "mask_2", "mask_3")
+_MASKS = tuple(f"mask_{number}" for number in range(8))
 # Words are spelt with the characters beyond the first plane of Unicode, which has the surrogates.
 _FIRST_LETTER = 0x10000
 _N_LETTERS = 2**20
+# Ample bytes of memory for the hashed pieces of one stored byte of lines.
+_HASHED_GROWTH = 16
+# So many of a line's other keys go with each key. A pair that they miss is merely listed again.
+_N_LOWER_KEYS = 12
+
+
+def words_needed(n_edits: int) -> int:
+    """From so many words on, a line may take `n_edits` word edits."""
+    return max((n_edits - 1) * _WORDS_PER_EDIT, _MIN_WORDS)
 
 
 def with_words(lines: DataFrame) -> DataFrame:
-    """Add an id, n_words and, where that is another text, the line with single spaces."""
+    """Add n_words and, where that is another text, the line with single spaces."""
     line = F.col("line")
     # Plain searches spare most lines the far slower pattern.
     is_uneven = reduce(operator.or_, map(line.contains, ("  ", *"\t\v\f\r")))
     evened = F.regexp_replace(line, r"\s\s+|[\t\x0B\f\r]", " ")
     spaced = F.trim(F.when(is_uneven, evened).otherwise(line))
-    numbered = lines.withColumns({"spaced": spaced, "id": F.monotonically_increasing_id()})
+    lines = lines.withColumn("spaced", spaced)
     n_words = F.octet_length("spaced") - F.octet_length(F.replace("spaced", F.lit(" "))) + 1
-    return numbered.withColumns({"n_words": n_words, "spaced": F.nullif("spaced", "line")})
+    return lines.withColumns({"n_words": n_words, "spaced": F.nullif("spaced", "line")})
 
 
 def reworded_copies(lines: DataFrame) -> DataFrame:
@@ -55,35 +68,49 @@ def reworded_copies(lines: DataFrame) -> DataFrame:
     An edit inserts, deletes or replaces a word, and words lie between white space.
 
     Args:
-        lines: Places and lines `with_words`. They must be stored, which fixes their ids.
+        lines: Ids, places and lines `with_words`. They must be stored, which fixes their ids.
     """
-    spark = lines.sparkSession
     lines = lines.where(F.col("n_words") >= _MIN_WORDS - 1).select(
         "id", "place", "n_words", F.coalesce("spaced", "line").alias("line")
     )
-    pieces, runs = map(union_all, zip(*(_meetings(lines, back) for back in (False, True))))
-    met = pieces.union(runs).select("id").distinct()
-    lines = materialize(lines.join(met.hint("shuffle_hash"), "id", "left_semi"), "met-lines")
+    met = union_all(_meetings(lines, backwards) for backwards in (False, True))
+    direct = met.select(F.explode("owners").alias("id"), F.col("id").alias("other_id"))
+    ids = met.select("id").union(direct.select("id")).distinct()
+    lines = materialize(lines.join(ids.hint("shuffle_hash"), "id", "left_semi"), "met-lines")
     heads = materialize(_heads(lines), "line-heads")
-    earliest = (
-        runs.join(heads, "id")
-        .groupBy("key")
-        .agg(F.min(F.struct("head.place", "id"))["id"].alias("other_id"))
-    )
-    firsts = lookup(pieces, earliest, "key", "inner").where(F.col("id") != F.col("other_id"))
-    firsts = materialize(firsts, "piece-seekers")
+    crowded = met.where(F.isnull("owners")).repartition("id").groupBy("id", "key")
+    holders = crowded.agg(F.bool_or("is_piece").alias("is_piece")).join(heads, "id")
+    holders = materialize(holders, "piece-holders")
+
+    firsts = direct.union(_earliest_holders(holders)).where(F.col("id") != F.col("other_id"))
+    firsts = materialize(firsts.distinct(), "first-pairs")
     others = heads.toDF("other_id", "other")
-    seekers = firsts.select("id", "other_id").distinct().join(heads, "id")
+    seekers = firsts.join(heads, "id")
     seekers = lookup(seekers, others, "other_id", "inner", spread_by=["id"], keys_like=firsts)
-    # Most of a family of copies is near its earliest member, and needs no further comparison.
-    settled = distil(spark, "reworded-lines", lambda: _confirmed(seekers, lines))
+    pairs = materialize(_possible(seekers), "word-pairs", supersedes=firsts)
+    settled = _verified(_likeliest(pairs), lines)
+
+    unsettled = _with_lower_keys(holders.where("is_piece").join(settled, "id", "left_anti"))
+    offered = _with_lower_keys(holders).toDF("key", "other", "other_lower")
+    meetings = tiled_join(materialize(unsettled, "open-pieces"), offered, "key")
+    # Lines that share a passage meet in each of its pieces. The lowest key stands for them all.
+    rest = _possible(meetings, ~F.arrays_overlap("lower", "other_lower"))
+    rest = rest.union(pairs.join(settled, "id", "left_anti")).distinct()
+    return settled.union(_confirmed(rest, lines)).select("place")
 
-    unsettled = firsts.join(settled, "id", "left_anti").join(heads, "id").select("key", "head")
-    unsettled = materialize(unsettled, "open-pieces", supersedes=firsts)
-    sought = lookup(runs, unsettled.select("key").distinct(), "key", "left_semi")
-    holders = sought.join(heads, "id").select("key", F.col("head").alias("other"))
-    meetings = tiled_join(unsettled, materialize(holders, "piece-holders", supersedes=heads), "key")
-    return settled.union(_confirmed(meetings, lines)).select("place")
+
+def _with_lower_keys(holders: DataFrame) -> DataFrame:
+    below = Window.partitionBy("id").orderBy("key").rowsBetween(-_N_LOWER_KEYS, -1)
+    return holders.select("key", "head", F.collect_list("key").over(below).alias("lower"))
+
+
+def _earliest_holders(holders: DataFrame) -> DataFrame:
+    """For each piece of a line `id`, its earliest holder and the earliest of the same length."""
+    groups = F.array("key", F.xxhash64("key", "head.n_words"))
+    grouped = holders.select(F.explode(groups).alias("key"), "id", "is_piece", "head.place")
+    earliest = grouped.groupBy("key").agg(F.min(F.struct("place", "id"))["id"].alias("other_id"))
+    pieces = grouped.where("is_piece").select("key", "id")
+    return lookup(pieces, earliest, "key", "inner").select("id", "other_id")
 
 
 def _bound(n_words: Column) -> Column:
@@ -119,29 +146,52 @@ def _fewest_edits(head: Column, other: Column) -> Column:
     return F.greatest(edits(head, other), edits(other, head))
 
 
-def _meetings(lines: DataFrame, backwards: bool) -> tuple[DataFrame, DataFrame]:
-    """From one end, the pieces that another line holds and the runs that equal them: key and id."""
-    pieces = materialize(_pieces(lines, backwards), "line-pieces")
-    owners = pieces.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    runs = materialize(
-        lookup(_runs(lines, backwards), owners, "key", "inner", keys_like=pieces)
-        .where((F.col("id") != F.col("low")) | (F.col("id") != F.col("high")))
-        .select("key", "id"),
+def _meetings(lines: DataFrame, backwards: bool) -> DataFrame:
+    """From one end, the runs that equal a piece of another line of a like length.
+
+    Each has its key and id, and whether it is_piece of its own line. `owners` are the ids of the
+    lines with that piece, or null if there are more than two.
+    """
+    low, high, fewest, most = map(F.col, ("low", "high", "fewest", "most"))
+    owners = (
+        _pieces(lines, backwards)
+        .groupBy("key")
+        .agg(
+            F.min("id").alias("low"),
+            F.max("id").alias("high"),
+            F.min("n_words").alias("fewest"),
+            F.max("n_words").alias("most"),
+            (F.count("*") <= 2).alias("are_few"),
+        )
+    )
+    needed = scanned_bytes(lines) * _HASHED_GROWTH / shuffle_width(lines)
+    if needed < task_memory(lines.sparkSession):
+        owners = owners.hint("shuffle_hash")
+    # A share of the lines is enough to tell which runs are hot.
+    keys_like = _runs(lines.sample(0.05, seed=0), backwards)
+    n_words = F.abs("signed_length")
+    return materialize(
+        lookup(_runs(lines, backwards), owners, "key", "inner", keys_like=keys_like)
+        .where((F.col("id") != low) | (F.col("id") != high))
+        .where(n_words.between(fewest - _bound(fewest), most + _bound(most)))
+        .select(
+            "key",
+            "id",
+            (F.col("signed_length") < 0).alias("is_piece"),
+            F.when(F.col("are_few") | (low == high), F.array(low, high)).alias("owners"),
+        ),
         "met-runs",
     )
-    met = lookup(pieces, runs.select("key").distinct(), "key", "left_semi")
-    return materialize(met.distinct(), "met-pieces", supersedes=pieces), runs.distinct()
 
 
 def _pieces(lines: DataFrame, backwards: bool) -> DataFrame:
     """The pieces that are laid from one end of each line."""
     n_words, width = F.col("n_words"), F.col("width")
-    own = F.coalesce(*(F.when(n_words >= least, _WIDTHS[least]) for least in reversed(_WIDTHS)))
-    last = _last_piece(n_words, backwards)
+    own, last = _own_width(n_words), _last_piece(n_words, backwards)
     starts = F.sequence(F.lit(0), last * width, width)
     ends = _words(lines.where(n_words >= _MIN_WORDS), (last + 1) * own, backwards)
-    laid = ends.withColumn("width", own)
-    return _keyed(laid.withColumn("start", F.explode(starts)), backwards)
+    laid = ends.withColumn("width", own).withColumn("start", F.explode(starts))
+    return laid.select(_key(backwards), "id", "n_words")
 
 
 def _runs(lines: DataFrame, backwards: bool) -> DataFrame:
@@ -160,7 +210,15 @@ def _runs(lines: DataFrame, backwards: bool) -> DataFrame:
     ends = _words(lines, _last_piece(longest, backwards) * (widest + 1) + widest, backwards)
     laid = ends.withColumn("width", F.explode(F.array(*widths)))
     runs = laid.where(width <= n_words).withColumn("start", F.explode(F.sequence(F.lit(0), last)))
-    return _keyed(runs.where(reachable), backwards)
+    is_piece = (width == _own_width(n_words)) & (start % width == 0)
+    is_piece &= start <= _last_piece(n_words, backwards) * width
+    # These are by far the most rows, so the length carries the mark of a piece as its sign.
+    signed_length = F.when(is_piece, -n_words).otherwise(n_words).alias("signed_length")
+    return runs.where(reachable).select(_key(backwards), "id", signed_length)
+
+
+def _own_width(n_words: Column) -> Column:
+    return F.coalesce(*(F.when(n_words >= least, _WIDTHS[least]) for least in reversed(_WIDTHS)))
 
 
 def _last_piece(n_words: Column, backwards: bool) -> Column:
@@ -175,61 +233,69 @@ def _words(lines: DataFrame, count: Column, backwards: bool) -> DataFrame:
     return lines.select("id", "n_words", (F.reverse(words) if backwards else words).alias("words"))
 
 
-def _keyed(runs: DataFrame, backwards: bool) -> DataFrame:
+def _key(backwards: bool) -> Column:
     run = F.slice("words", F.col("start") + 1, F.col("width"))
     # Short keys shuffle in less space. Runs that collide only add a pair to be compared.
-    key = F.shiftrightunsigned(F.xxhash64(F.lit(backwards), run), 16)
-    return runs.select(key.alias("key"), "id")
-
+    return F.shiftrightunsigned(F.xxhash64(F.lit(backwards), run), 16).alias("key")
 
-def _confirmed(candidates: DataFrame, lines: DataFrame) -> DataFrame:
-    """The id and place of each line `head` that is within its bound of an earlier line `other`.
 
-    One such line is enough, so the likeliest is tried before the others.
-    """
+def _possible(candidates: DataFrame, wanted: Column | bool = True) -> DataFrame:
+    """The `wanted` pairs whose `other` is earlier than `head`, and may be within its bound."""
     head, other = F.col("head"), F.col("other")
     fewest = _fewest_edits(head, other)
-    pairs = materialize(
+    return (
         candidates.where(F.abs(head.n_words - other.n_words) <= _bound(head.n_words))
-        .where((fewest <= _bound(head.n_words)) & (other.place < head.place))
+        .where((fewest <= _bound(head.n_words)) & (other.place < head.place) & wanted)
         .select(head.id.alias("id"), other.id.alias("other_id"), fewest.alias("fewest"))
-        .distinct(),
-        "word-pairs",
     )
+
+
+def _likeliest(pairs: DataFrame) -> DataFrame:
+    best = F.min(F.struct("fewest", "other_id"))
+    return pairs.groupBy("id").agg(best["other_id"].alias("other_id"))
+
+
+def _confirmed(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """`_verified` for lines in many pairs. Each is spelt once; its likeliest pair goes first."""
+    pairs = materialize(pairs, "word-pairs")
     ids = materialize(
         pairs.select(F.explode(F.array("id", "other_id")).alias("id")).distinct(), "paired-ids"
     )
-    spelling = _spelt(F.split("line", " "), lambda word: F.pmod(F.hash(word), F.lit(_N_LETTERS)))
-    paired = lines.join(ids, "id", "left_semi").withColumn("spelling", spelling)
+    paired = lines.join(ids, "id", "left_semi").withColumn("spelling", _spelling("line"))
     paired = materialize(paired, "paired-lines", supersedes=ids)
-    likeliest = F.min(F.struct("fewest", "other_id"))["other_id"].alias("other_id")
-    found = _verified(pairs.groupBy("id").agg(likeliest), paired)
+    found = _verified(_likeliest(pairs), paired)
     return found.union(_verified(lookup(pairs, found, "id", "left_anti"), paired))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The id and place of each line whose text is within its bound of that of an `other_id`."""
+    """The id and place of each line whose text is within its bound of that of an `other_id`.
+
+    Lines that bring no `spelling` are spelt when a pair needs it.
+    """
     pairs = materialize(pairs, "tried-pairs")
     later = lookup(pairs, lines, "id", "inner")
-    earlier = lines.select("id", "line", "spelling")
-    earlier = earlier.toDF(*(f"other_{name}" for name in earlier.columns))
+    earlier = lines.toDF(*(f"other_{name}" for name in lines.columns))
+    spellings = [
+        F.col(f"{side}spelling") if "spelling" in lines.columns else _spelling(f"{side}line")
+        for side in ("", "other_")
+    ]
     near = (
         lookup(later, earlier, "other_id", "inner", spread_by=["id"], keys_like=pairs)
-        .where(_is_within(_bound(F.col("n_words"))))
+        .where(_is_within(_bound(F.col("n_words")), spellings))
         .select("id", "place")
         .distinct()
     )
     return materialize(near, "reworded-lines", supersedes=pairs)
 
 
-def _is_within(bound: Column) -> Column:
+def _is_within(bound: Column, spellings: list[Column]) -> Column:
     """Whether `line` and `other_line` are within so many word edits.
 
-    Their spellings are never further apart than they are, and just as far unless two of their words
-    hash to one character. Only then is the pair spelt anew, from its own vocabulary.
+    Lines that differ in few positions need no alignment. The spellings of the others are never
+    further apart than they are, and just as far unless two of their words hash to one character.
+    Only then is the pair spelt anew, from its own vocabulary.
     """
     one, other = F.split("line", " "), F.split("other_line", " ")
-    spellings = F.col("spelling"), F.col("other_spelling")
 
     def are_close(*spelt: Column) -> Column:
         return F.call_function("levenshtein", *spelt, bound) >= 0
@@ -240,14 +306,20 @@ def _is_within(bound: Column) -> Column:
 
         return are_close(_spelt(one, number), _spelt(other, number))
 
+    n_differing = F.size(F.array_remove(F.zip_with(one, other, F.equal_null), True))
     n_letters = F.size(F.array_distinct(F.split(F.concat(*spellings), "")))
     return (
-        F.when(~are_close(*spellings), False)
+        F.when(n_differing <= bound, True)
+        .when(~are_close(*spellings), False)
         .when(n_letters == F.size(F.array_union(one, other)), True)
         .otherwise(let(F.array_distinct(one), by_vocabulary))
     )
 
 
+def _spelling(line: str) -> Column:
+    return _spelt(F.split(line, " "), lambda word: F.pmod(F.hash(word), F.lit(_N_LETTERS)))
+
+
 def _spelt(words: Column, number: Callable[[Column], Column]) -> Column:
     """A text with one character for each word, chosen by the word's number."""
     codes = F.transform(words, lambda word: F.lpad(F.hex(_FIRST_LETTER + number(word)), 8, "0"))

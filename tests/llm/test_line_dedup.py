@@ -147,3 +147,48 @@ def test_words_that_are_spelt_alike_still_count_as_edits(spark, monkeypatch):
     texts = ["aa bb cc dd ee ff", "aa bb cc dd ff ee", "aa bb cc xx ee ff"]
     result = deduplicate_lines(documents(spark, enumerate(texts)), by_words=True)
     assert_same_rows(result.select("doc_id", "text"), enumerate([*texts[:2], ""]))
+
+
+def test_near_copies_behind_an_unlike_first_line_are_not_paired_up(spark, monkeypatch):
+    sizes = []
+
+    def counted(rows, label, supersedes=None):
+        stored = materialize(rows, label, supersedes)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(word_edits, "materialize", counted)
+    passage = " ".join(f"p{k}" for k in range(30))
+    texts = ["other " * 30 + passage, *(f"a{n} b{n} {passage}" for n in range(300))]
+    result = deduplicate_lines(documents(spark, enumerate(texts)), by_words=True)
+    assert_same_rows(result.select("doc_id", "text"), enumerate(texts[:2] + [""] * 299))
+    assert max(sizes) < 10 * len(texts)
+
+
+def test_a_space_more_or_less_makes_a_near_copy_at_every_length(spark):
+    # The lines and their deliberate corruptions are made up for this test.
+    texts = []
+    for length in range(2, 14):
+        for step in (1, -1):
+            line = " ".join(f"w{length}s{step}n{k}" for k in range(length))
+            texts += [line, line.replace(" ", "", 1)][::step]
+    result = deduplicate_lines(documents(spark, enumerate(texts)), by_words=True)
+    expected = [(n, "" if n % 2 else text, 1, 0, n % 2) for n, text in enumerate(texts)]
+    assert_same_rows(result.select(*RESULTS), expected)
+
+
+def test_lines_that_meet_in_several_pieces_are_paired_once(spark, monkeypatch):
+    listed, possible = [], word_edits._possible
+
+    def collected(*arguments):
+        pairs = possible(*arguments)
+        listed[:] = pairs.collect()
+        return pairs
+
+    monkeypatch.setattr(word_edits, "_possible", collected)
+    # The same words in another order leave the masks equal, though no two lines are near.
+    own = [f"w{k}" for k in range(20)]
+    texts = [" ".join([f"p{k}" for k in range(20)] + own[n:] + own[:n]) for n in (0, 5, 10, 15)]
+    result = deduplicate_lines(documents(spark, enumerate(texts)), by_words=True)
+    assert_same_rows(result.select("doc_id", "text"), enumerate(texts))
+    assert len(listed) == len(set(listed)) == 6
