@@ -16,7 +16,7 @@ from mealmart.plans.output import OutputFolder
 from mealmart.plans.transform import transform_snapshot
 from mealmart.runtime import files
 from mealmart.schemas import FOOD, MENU, ORDERS, RESTAURANT, USERS
-from mealmart.sinks import declared
+from mealmart.sinks import conform, declared
 from mealmart.sinks.catalog import CatalogTarget
 from mealmart.sinks.keyed import KeyedTable
 from mealmart.sinks.parquet import store
@@ -172,3 +172,12 @@ def test_more_orders_get_more_tasks_for_their_reorder_habits(spark, monkeypatch)
     assert_same_rows(habits, [(99, 400, 400, 1.0, 1, 0.995, 1), *regulars])
     per_task = habits.groupBy(F.spark_partition_id()).count().collect()
     assert max(count for _, count in per_task) < 60
+
+
+def test_rows_whose_keys_do_not_repeat_are_screened_without_a_shuffle(spark, tmp_path):
+    dishes = spark.range(2000).selectExpr("nullif(id, 7) AS f_id", "id AS item")
+    rows = store(conform.conform(dishes, declared.FOOD_METADATA), str(tmp_path))
+    accepted, rejected = conform.screen(rows, declared.FOOD_METADATA)
+    assert shuffled(accepted, "Records") == 0
+    assert_same_rows(accepted, rows.where("f_id IS NOT NULL"))
+    assert_same_rows(rejected.select("item", "reject_reason"), [("7", "null_key:f_id")])
