@@ -15,6 +15,7 @@ of them and the earliest of its own length. Only a line that this leaves open me
 """
 
 import operator
+import posixpath
 from collections.abc import Callable
 from functools import reduce
 from itertools import pairwise
@@ -22,15 +23,16 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mealmart.functions.measures import or_default
 from mealmart.llm.columns import let
 from mealmart.operators.frames import union_all
-from mealmart.operators.joins import lookup, shuffle_width, tiled_join
+from mealmart.operators.joins import equi_join, key_census, lookup, shuffle_width, tiled_join
 from mealmart.operators.partitioning import scanned_bytes, task_memory
 from mealmart.runtime.scratch import materialize
 
 _WORDS_PER_EDIT = 10
 # From so many words on, a line's pieces have so many words. All its pieces must fit side by side.
-_WIDTHS = {5: 2, 6: 3, 12: 4, 24: 6}
+_WIDTHS = {5: 2, 6: 3, 12: 4, 15: 5, 24: 6}
 # In a shorter line, another word makes another statement.
 _MIN_WORDS = min(_WIDTHS)
 # Each word of a line sets one bit in one of these 64-bit masks.
@@ -42,6 +44,8 @@ _N_LETTERS = 2**20
 _HASHED_GROWTH = 16
 # So many of a line's other keys go with each key. A pair that they miss is merely listed again.
 _N_LOWER_KEYS = 12
+# Up to so many blocks of 64 ids, about 100 MB, are broadcast. Beyond, the lines are shuffled.
+_MAX_BROADCAST_BLOCKS = 2_000_000
 
 
 def words_needed(n_edits: int) -> int:
@@ -52,8 +56,9 @@ def words_needed(n_edits: int) -> int:
 def with_words(lines: DataFrame) -> DataFrame:
     """Add n_words and, where that is another text, the line with single spaces."""
     line = F.col("line")
-    # Plain searches spare most lines the far slower pattern.
-    is_uneven = reduce(operator.or_, map(line.contains, ("  ", *"\t\v\f\r")))
+    # Plain searches, which are quickest in bytes, spare most lines the far slower pattern.
+    found = (F.contains(line.cast("binary"), F.lit(gap.encode())) for gap in ("  ", *"\t\v\f\r"))
+    is_uneven = reduce(operator.or_, found)
     evened = F.regexp_replace(line, r"\s\s+|[\t\x0B\f\r]", " ")
     spaced = F.trim(F.when(is_uneven, evened).otherwise(line))
     lines = lines.withColumn("spaced", spaced)
@@ -75,8 +80,7 @@ def reworded_copies(lines: DataFrame) -> DataFrame:
     )
     met = union_all(_meetings(lines, backwards) for backwards in (False, True))
     direct = met.select(F.explode("owners").alias("id"), F.col("id").alias("other_id"))
-    ids = met.select("id").union(direct.select("id")).distinct()
-    lines = materialize(lines.join(ids.hint("shuffle_hash"), "id", "left_semi"), "met-lines")
+    lines = materialize(_among(lines, met.select("id").union(direct.select("id"))), "met-lines")
     heads = materialize(_heads(lines), "line-heads")
     crowded = met.where(F.isnull("owners")).repartition("id").groupBy("id", "key")
     holders = crowded.agg(F.bool_or("is_piece").alias("is_piece")).join(heads, "id")
@@ -99,6 +103,24 @@ def reworded_copies(lines: DataFrame) -> DataFrame:
     return settled.union(_confirmed(rest, lines)).select("place")
 
 
+def _among(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """The lines with one of these ids. Ids run in series, so a bit for each takes little room."""
+    block = F.shiftright("id", 6)
+    bit = F.expr("shiftleft(1L, int(id & 63))")
+    blocks = ids.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("bits"))
+    blocks = materialize(blocks, "id-blocks")
+    if blocks.count() <= _MAX_BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
+    is_listed = (block == F.col("block")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return lines.join(blocks, is_listed, "left_semi")
+
+
+def _some_files(lines: DataFrame) -> DataFrame:
+    """The lines of every twentieth stored file. Unlike a sample, this leaves the others unread."""
+    names = sorted(map(posixpath.basename, lines.inputFiles()))[::20]
+    return lines.where(F.col("_metadata.file_name").isin(names))
+
+
 def _with_lower_keys(holders: DataFrame) -> DataFrame:
     below = Window.partitionBy("id").orderBy("key").rowsBetween(-_N_LOWER_KEYS, -1)
     return holders.select("key", "head", F.collect_list("key").over(below).alias("lower"))
@@ -129,7 +151,8 @@ def _heads(lines: DataFrame) -> DataFrame:
         )
     )
     described = lines.drop("line").join(masks, "id")
-    return described.select("id", F.struct("place", "id", "n_words", *_MASKS).alias("head"))
+    n_bits = sum(map(F.bit_count, _MASKS)).alias("n_bits")
+    return described.select("id", F.struct("place", "id", "n_words", n_bits, *_MASKS).alias("head"))
 
 
 def _fewest_edits(head: Column, other: Column) -> Column:
@@ -138,83 +161,79 @@ def _fewest_edits(head: Column, other: Column) -> Column:
     A bit that only one line has stands for a word of it that must be deleted or replaced. If that
     line is the shorter, the insertions that make up the length come on top.
     """
-
-    def edits(source: Column, target: Column) -> Column:
-        own = (source[name].bitwiseAND(F.bitwise_not(target[name])) for name in _MASKS)
-        return sum(map(F.bit_count, own), F.greatest(target.n_words - source.n_words, F.lit(0)))
-
-    return F.greatest(edits(head, other), edits(other, head))
+    n_common = sum(F.bit_count(head[name].bitwiseAND(other[name])) for name in _MASKS)
+    # Counted from the longer length, all words are edits but the common and the unmarked ones.
+    n_unmarked = F.least(head.n_words - head.n_bits, other.n_words - other.n_bits)
+    return F.greatest(head.n_words, other.n_words) - n_unmarked - n_common
 
 
 def _meetings(lines: DataFrame, backwards: bool) -> DataFrame:
     """From one end, the runs that equal a piece of another line of a like length.
 
     Each has its key and id, and whether it is_piece of its own line. `owners` are the ids of the
-    lines with that piece, or null if there are more than two.
+    lines with that piece, or null if there may be more than two. The runs of a hot key are never
+    brought together, so all of them are passed on.
     """
-    low, high, fewest, most = map(F.col, ("low", "high", "fewest", "most"))
-    owners = (
-        _pieces(lines, backwards)
-        .groupBy("key")
-        .agg(
-            F.min("id").alias("low"),
-            F.max("id").alias("high"),
-            F.min("n_words").alias("fewest"),
-            F.max("n_words").alias("most"),
-            (F.count("*") <= 2).alias("are_few"),
-        )
+    # A share of the lines is enough to tell which runs are hot.
+    some_runs = _runs(_some_files(lines), backwards)
+    hot_keys, _ = key_census(some_runs, F.col("key"), shuffle_width(lines))
+    runs, cell, is_hot = _runs(lines, backwards), ["key"], F.lit(False)
+    if hot_keys:
+        is_hot = F.col("key").isin(list(hot_keys))
+        runs = runs.withColumn("slice_no", or_default(F.when(is_hot, F.col("id")), 0))
+        cell.append("slice_no")
+    # The pieces are among the runs, so one shuffle serves both sides of the join. A filter for the
+    # pieces would be moved ahead of that shuffle, and make two of it.
+    runs = runs.repartition(*cell)
+    n_words, is_piece = F.abs("signed_length"), F.col("signed_length") < 0
+    pieces = runs.withColumn("n_words", F.explode(F.when(is_piece, F.array(n_words))))
+    owners = pieces.groupBy(*cell).agg(
+        F.min("id").alias("low"),
+        F.max("id").alias("high"),
+        F.min("n_words").alias("fewest"),
+        F.max("n_words").alias("most"),
+        (F.count("*") <= 2).alias("are_few"),
     )
     needed = scanned_bytes(lines) * _HASHED_GROWTH / shuffle_width(lines)
     if needed < task_memory(lines.sparkSession):
         owners = owners.hint("shuffle_hash")
-    # A share of the lines is enough to tell which runs are hot.
-    keys_like = _runs(lines.sample(0.05, seed=0), backwards)
-    n_words = F.abs("signed_length")
-    return materialize(
-        lookup(_runs(lines, backwards), owners, "key", "inner", keys_like=keys_like)
-        .where((F.col("id") != low) | (F.col("id") != high))
-        .where(n_words.between(fewest - _bound(fewest), most + _bound(most)))
-        .select(
-            "key",
-            "id",
-            (F.col("signed_length") < 0).alias("is_piece"),
-            F.when(F.col("are_few") | (low == high), F.array(low, high)).alias("owners"),
-        ),
-        "met-runs",
-    )
-
-
-def _pieces(lines: DataFrame, backwards: bool) -> DataFrame:
-    """The pieces that are laid from one end of each line."""
-    n_words, width = F.col("n_words"), F.col("width")
-    own, last = _own_width(n_words), _last_piece(n_words, backwards)
-    starts = F.sequence(F.lit(0), last * width, width)
-    ends = _words(lines.where(n_words >= _MIN_WORDS), (last + 1) * own, backwards)
-    laid = ends.withColumn("width", own).withColumn("start", F.explode(starts))
-    return laid.select(_key(backwards), "id", "n_words")
+    low, high, fewest, most = map(F.col, ("low", "high", "fewest", "most"))
+    meets = (F.col("id") != low) | (F.col("id") != high)
+    meets &= n_words.between(fewest - _bound(fewest), most + _bound(most))
+    are_known = ~is_hot & (F.col("are_few") | (low == high))
+    named = F.when(are_known, F.array(low, high)).alias("owners")
+    met = equi_join(runs, owners, cell).where(is_hot | meets)
+    return materialize(met.select("key", "id", is_piece.alias("is_piece"), named), "met-runs")
 
 
 def _runs(lines: DataFrame, backwards: bool) -> DataFrame:
     """Every run of words that could be the untouched piece of a line near this one."""
     n_words, width, start = F.col("n_words"), F.col("width"), F.col("start")
     shortest = n_words - _bound(n_words)
-    longest = n_words + 1 + F.floor((n_words + 1) / (_WORDS_PER_EDIT - 1))
+    longest = n_words + 1 + F.floor((n_words + 1) / (_WORDS_PER_EDIT - 1)).cast("int")
     widths = (
         F.when((longest >= least) & (shortest < beyond), _WIDTHS[least])
         for least, beyond in pairwise([*_WIDTHS, 2**31])
     )
-    last = F.least(_last_piece(longest, backwards) * (width + 1), n_words - width)
-    # Piece j, counted from 0, starts at j * width and is moved by at most j words.
-    reachable = F.ceil(start / (width + 1)) * (width - 1) <= start
+    # A line that is longer still has more pieces, but too few edits to spare to move them further.
+    innermost = _last_piece(F.least(longest, n_words + 2 * _WORDS_PER_EDIT), backwards)
+    last = F.least(innermost * (width + 1), n_words - width)
     widest = max(_WIDTHS.values())
-    ends = _words(lines, _last_piece(longest, backwards) * (widest + 1) + widest, backwards)
-    laid = ends.withColumn("width", F.explode(F.array(*widths)))
-    runs = laid.where(width <= n_words).withColumn("start", F.explode(F.sequence(F.lit(0), last)))
-    is_piece = (width == _own_width(n_words)) & (start % width == 0)
-    is_piece &= start <= _last_piece(n_words, backwards) * width
+    ends = _words(lines, innermost * (widest + 1) + widest, backwards)
+    laid = ends.withColumn("width", F.explode(F.array(*widths))).where(width <= n_words)
+    own_last = F.when(width == _own_width(n_words), _last_piece(n_words, backwards) * width)
+    laid = laid.withColumn("own_last", own_last.otherwise(-1))
+    runs = laid.withColumn("start", F.explode(F.sequence(F.lit(0), last)))
+    # Piece j, counted from 0, starts at j * width and is moved by at most j words.
+    piece_no = F.ceil(start / (width + 1))
+    reachable = piece_no * (width - 1) <= start
+    # The outer pieces cannot reach each other's places, so each has keys of its own.
+    zone = F.least(piece_no, F.shiftright(width, 1))
+    is_piece = (start <= F.col("own_last")) & (start % width == 0)
     # These are by far the most rows, so the length carries the mark of a piece as its sign.
-    signed_length = F.when(is_piece, -n_words).otherwise(n_words).alias("signed_length")
-    return runs.where(reachable).select(_key(backwards), "id", signed_length)
+    signed_length = or_default(F.when(is_piece, -n_words).otherwise(n_words), 0)
+    key = _key(zone, backwards)
+    return runs.where(reachable).select(key, "id", signed_length.alias("signed_length"))
 
 
 def _own_width(n_words: Column) -> Column:
@@ -233,10 +252,13 @@ def _words(lines: DataFrame, count: Column, backwards: bool) -> DataFrame:
     return lines.select("id", "n_words", (F.reverse(words) if backwards else words).alias("words"))
 
 
-def _key(backwards: bool) -> Column:
-    run = F.slice("words", F.col("start") + 1, F.col("width"))
+def _key(zone: Column, backwards: bool) -> Column:
+    run = (
+        F.when(F.col("width") > offset, F.get("words", F.col("start") + offset))
+        for offset in range(max(_WIDTHS.values()))
+    )
     # Short keys shuffle in less space. Runs that collide only add a pair to be compared.
-    return F.shiftrightunsigned(F.xxhash64(F.lit(backwards), run), 16).alias("key")
+    return F.shiftrightunsigned(F.xxhash64(F.lit(backwards), zone, *run), 16).alias("key")
 
 
 def _possible(candidates: DataFrame, wanted: Column | bool = True) -> DataFrame:
@@ -261,7 +283,8 @@ def _confirmed(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     ids = materialize(
         pairs.select(F.explode(F.array("id", "other_id")).alias("id")).distinct(), "paired-ids"
     )
-    paired = lines.join(ids, "id", "left_semi").withColumn("spelling", _spelling("line"))
+    spelling = _spelling(F.split("line", " "))
+    paired = lines.join(ids, "id", "left_semi").withColumn("spelling", spelling)
     paired = materialize(paired, "paired-lines", supersedes=ids)
     found = _verified(_likeliest(pairs), paired)
     return found.union(_verified(lookup(pairs, found, "id", "left_anti"), paired))
@@ -275,49 +298,58 @@ def _verified(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     pairs = materialize(pairs, "tried-pairs")
     later = lookup(pairs, lines, "id", "inner")
     earlier = lines.toDF(*(f"other_{name}" for name in lines.columns))
-    spellings = [
-        F.col(f"{side}spelling") if "spelling" in lines.columns else _spelling(f"{side}line")
-        for side in ("", "other_")
-    ]
     near = (
         lookup(later, earlier, "other_id", "inner", spread_by=["id"], keys_like=pairs)
-        .where(_is_within(_bound(F.col("n_words")), spellings))
+        .where(_is_within(_bound(F.col("n_words")), "spelling" in lines.columns))
         .select("id", "place")
         .distinct()
     )
     return materialize(near, "reworded-lines", supersedes=pairs)
 
 
-def _is_within(bound: Column, spellings: list[Column]) -> Column:
+def _is_within(bound: Column, are_spelt: bool) -> Column:
     """Whether `line` and `other_line` are within so many word edits.
 
     Lines that differ in few positions need no alignment. The spellings of the others are never
     further apart than they are, and just as far unless two of their words hash to one character.
     Only then is the pair spelt anew, from its own vocabulary.
     """
-    one, other = F.split("line", " "), F.split("other_line", " ")
 
     def are_close(*spelt: Column) -> Column:
         return F.call_function("levenshtein", *spelt, bound) >= 0
 
-    def by_vocabulary(vocabulary: Column) -> Column:
-        def number(word: Column) -> Column:
-            return F.array_position(vocabulary, word)
+    def by_words(one: Column, other: Column) -> Column:
+        def by_vocabulary(vocabulary: Column) -> Column:
+            def number(word: Column) -> Column:
+                return F.array_position(vocabulary, word)
 
-        return are_close(_spelt(one, number), _spelt(other, number))
+            return are_close(_spelt(one, number), _spelt(other, number))
 
-    n_differing = F.size(F.array_remove(F.zip_with(one, other, F.equal_null), True))
-    n_letters = F.size(F.array_distinct(F.split(F.concat(*spellings), "")))
-    return (
-        F.when(n_differing <= bound, True)
-        .when(~are_close(*spellings), False)
-        .when(n_letters == F.size(F.array_union(one, other)), True)
-        .otherwise(let(F.array_distinct(one), by_vocabulary))
-    )
+        def by_spellings(*spelt: Column) -> Column:
+            n_letters = F.size(F.array_distinct(F.split(F.concat(*spelt), "")))
+            return (
+                F.when(~are_close(*spelt), False)
+                .when(n_letters == F.size(F.array_union(one, other)), True)
+                .otherwise(let(F.array_distinct(one), by_vocabulary))
+            )
+
+        n_differing = F.size(F.array_remove(F.zip_with(one, other, F.equal_null), True))
+        spellings = stored if are_spelt else map(_spelling, (one, other))
+        return F.when(n_differing <= bound, True).otherwise(_holds(by_spellings, *spellings))
+
+    stored = F.col("spelling"), F.col("other_spelling")
+    is_near = _holds(by_words, F.split("line", " "), F.split("other_line", " "))
+    # Stored spellings rule out most pairs before their lines are split.
+    return F.when(are_close(*stored), is_near).otherwise(False) if are_spelt else is_near
+
+
+def _holds(test: Callable[[Column, Column], Column], one: Column, other: Column) -> Column:
+    """`test(one, other)`, with each of the two computed once."""
+    return F.exists(F.array(F.array(one, other)), lambda pair: test(pair[0], pair[1]))
 
 
-def _spelling(line: str) -> Column:
-    return _spelt(F.split(line, " "), lambda word: F.pmod(F.hash(word), F.lit(_N_LETTERS)))
+def _spelling(words: Column) -> Column:
+    return _spelt(words, lambda word: F.pmod(F.hash(word), F.lit(_N_LETTERS)))
 
 
 def _spelt(words: Column, number: Callable[[Column], Column]) -> Column:

@@ -12,6 +12,7 @@ from mealmart.runtime.scratch import materialize
 from tests.llm.support import by_id, documents, edit_distance, mutated, prose, with_clashes
 from tests.support.builders import final_plan
 from tests.support.comparison import assert_same_rows
+from tests.test_data_volume import shuffled
 
 RESULTS = ("doc_id", "text", "n_lines", "n_exact_copies", "n_near_copies")
 
@@ -192,3 +193,47 @@ def test_lines_that_meet_in_several_pieces_are_paired_once(spark, monkeypatch):
     result = deduplicate_lines(documents(spark, enumerate(texts)), by_words=True)
     assert_same_rows(result.select("doc_id", "text"), enumerate(texts))
     assert len(listed) == len(set(listed)) == 6
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_runs_are_shuffled_once_and_texts_stay_where_they_are(spark, monkeypatch):
+    n_shuffled = {}
+
+    def counted(rows, label, supersedes=None):
+        if label in ("met-runs", "met-lines"):
+            n_shuffled[label] = shuffled(rows, "Records")
+        return materialize(rows, label, supersedes)
+
+    monkeypatch.setattr(word_edits, "materialize", counted)
+    # From either end, a line of seven words has one run, which is also its piece.
+    texts = [" ".join(f"w{n}x{k}" for k in range(7)) for n in range(200)]
+    docs = documents(spark, enumerate([*texts, texts[150].replace("w150x3", "other")]))
+    result = deduplicate_lines(docs, by_words=True)
+    assert_same_rows(result.select("doc_id", "text"), enumerate([*texts, ""]))
+    assert n_shuffled == {"met-runs": 201, "met-lines": 0}
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_long_lines_are_found_at_their_bound_even_through_hot_keys(spark, monkeypatch):
+    def half_are_hot(runs, key, _):
+        return dict(runs.where(key % 2 == 0).groupBy(key).count().collect()), 1
+
+    monkeypatch.setattr(word_edits, "key_census", half_are_hot)
+    monkeypatch.setattr(word_edits, "_MAX_BROADCAST_BLOCKS", 0)
+    # The lines and their deliberate corruptions are made up for this test. A line of 400 words has
+    # 21 pieces at either end, and the earlier line has an edit in each but the spared one.
+    starts = [*range(0, 126, 6), *range(274, 400, 6)]
+    expected = []
+    for front, back in [(0, 0), (2, 0), (0, 2), (2, 2), (1, 1)]:
+        for spared in (0, 6, 12, 18, 120, 274, 394, None):
+            words = [f"w{len(expected)}x{k}" for k in range(400)]
+            earlier = list(words)
+            for start in reversed(starts):
+                if start != spared:
+                    n_put = front if start < 200 else back
+                    earlier[start + 2 : start + 3] = ["new", words[start + 2]][:n_put]
+            first, second = " ".join(earlier), " ".join(words)
+            expected += [(first, first), (second, second if spared is None else "")]
+    texts, kept = zip(*expected, strict=True)
+    result = deduplicate_lines(documents(spark, enumerate(texts)), by_words=True)
+    assert_same_rows(result.select("doc_id", "text"), enumerate(kept))
